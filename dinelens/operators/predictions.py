@@ -118,7 +118,7 @@ def _set_aside(neighbors: DataFrame, prolific: DataFrame, count: int) -> DataFra
         .agg(F.expr("sort_array(collect_list(struct(other_id, similarity))) as late"))
     )
     return (
-        neighbors.join(late, "id", "left")
+        join_lookup(neighbors, late, ["id"], "left")
         .withColumn("late", F.expr("nvl(late, array())"))
         .where("not array_contains(late.other_id, other_id)")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from dinelens.operators.hospitals import hospital_usage, usable_reports, zip_usage
 from dinelens.sources.tables import Table, newest_by
-from dinelens.streaming.job import StreamJob, write_batches
+from dinelens.streaming.job import StreamJob, upsert_stateful, write_batches
 
 
 def track_zip_bed_usage(reports: DataFrame, output_dir: str, min_beds: float) -> StreamJob:
@@ -18,7 +18,7 @@ def track_zip_bed_usage(reports: DataFrame, output_dir: str, min_beds: float) ->
     zips = Table(spark, f"{output_dir}/live_zip_usage")
 
     def commit(changed: DataFrame, label: str) -> None:
-        hospitals.upsert(changed, label)
+        upsert_stateful(hospitals, changed, label)
         zips.replace(zip_usage(hospitals.read()))
 
     usage = hospital_usage(usable_reports(reports, min_beds))

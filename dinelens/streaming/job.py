@@ -47,18 +47,23 @@ def write_batches(
 
     A batch that is repeated after a failure has the same label, so it takes effect only once.
     """
+    return (
+        rows.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{output_dir}/_progress/{name}")
+        .foreachBatch(lambda batch, batch_id: commit(batch, f"batch-{batch_id}"))
+    )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            commit(batch, f"batch-{batch_id}")
-            # State is saved only for partitions that were read, and a repeated commit reads none.
-            batch.write.format("noop").mode("append").save()
-        finally:
-            batch.unpersist()
 
-    progress = f"{output_dir}/_progress/{name}"
-    return rows.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(write)
+def upsert_stateful(table: Table, rows: DataFrame, label: str) -> None:
+    """``Table.upsert`` for rows that come out of a stateful operator.
+
+    Spark saves the state while the batch is read, so a repeated batch is read to its end even
+    though nothing is written.
+    """
+    if label in table.labels():
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.upsert(rows, label)
 
 
 def replay(rows: DataFrame, staging: Table, batches: int) -> DataFrame:

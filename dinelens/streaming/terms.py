@@ -8,7 +8,7 @@ from dinelens.operators.corpus import Corpus, long_reviews, mentions_and_total
 from dinelens.operators.lexicon import Lexicon
 from dinelens.operators.usage import term_usage
 from dinelens.sources.tables import Table, summed_by
-from dinelens.streaming.job import StreamJob, write_batches
+from dinelens.streaming.job import StreamJob, upsert_stateful, write_batches
 
 
 def track_zip_terms(
@@ -43,8 +43,8 @@ def track_weekly_terms(
     documents = lexicon.find(dated.where("week_start is not null")).dropDuplicates(["review_id"])
 
     def commit(batch: DataFrame, label: str) -> None:
-        mentions = batch.select("week_start", mentions_and_total())
-        counts.upsert(mentions.groupBy("week_start", "term").agg(F.expr("count(*) as hits")), label)
+        mentions = batch.select("week_start", mentions_and_total()).groupBy("week_start", "term")
+        upsert_stateful(counts, mentions.agg(F.expr("count(*) as hits")), label)
 
     return StreamJob(
         write_batches(documents, output_dir, "weekly_term_counts", commit),
