@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dinelens.operators import predictions, propagation
-from dinelens.operators.ratings import PAIR, USERS, latest_ratings
-from dinelens.operators.recommender import Recommender, compare_predictions
+from dinelens.operators.ratings import PAIR, latest_ratings
+from dinelens.operators.recommender import Recommender, apply_changes, compare_predictions
 from dinelens.plans.run import Run
 from dinelens.settings import DEFAULTS, Settings
 from dinelens.sources.storage import materialize
-from dinelens.sources.tables import newest_by
 
 
 def recommend_user_based(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -67,7 +66,7 @@ def recommendation_changes(spark: SparkSession, data_dir: str, settings: Setting
     def predict(ratings: DataFrame) -> DataFrame:
         return Recommender(materialize(run.matrix_of(ratings)), settings).user_based(run.target_users)
 
-    table = run.table("refreshed_predictions", _current_predictions)
+    table = run.table("refreshed_predictions", apply_changes)
     old = table.replace(predict(stored))
     changes = run.save("prediction_changes", compare_predictions(old, predict(stored.union(delivered))))
     differing = changes.where("status != 'same' or support != old_support")
@@ -108,7 +107,3 @@ def first_predictions(spark: SparkSession, data_dir: str, settings: Settings = D
     run = Run(spark, data_dir, settings)
     predicted = run.recommender.user_based(run.target_users)
     return predictions.first_businesses(predicted, settings.list_length)
-
-
-def _current_predictions(rows: DataFrame) -> DataFrame:
-    return newest_by(*PAIR)(rows).where("prediction is not null")

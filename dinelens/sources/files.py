@@ -71,3 +71,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
     """A dictionary without a header as ``(line_id, term)``: the first field of each line."""
     return read_lines(spark, path).select("line_id", F.get(csv_fields("raw_line"), 0).alias("term"))
+
+
+def read_ids(spark: SparkSession, path: str) -> DataFrame:
+    """A list with one ``id`` per line. Blank lines are skipped; the empty id is written ``""``."""
+    lines = spark.read.text(path).where("value != ''")
+    return lines.select(F.get(csv_fields("value"), 0).alias("id")).dropna()

@@ -39,7 +39,9 @@ def read_input(spark: SparkSession, name: str, path: str | None) -> DataFrame:
         return files.read_lines(spark, path)
     if name == "lexicon":
         return files.read_lexicon(spark, path)
-    return spark.read.schema(ddl(columns)).csv(path, escape='"', header=name == "pair_requests")
+    if name == "pair_requests":
+        return spark.read.schema(ddl(columns)).csv(path, escape='"', header=True)
+    return files.read_ids(spark, path).toDF(*columns)
 
 
 def listed_ids(spark: SparkSession, column: str, ids: Sequence[str]) -> DataFrame:
