@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from dinelens.operators.ranking import top_per_group
 from dinelens.operators.ratings import Axis
 from dinelens.operators.search import best_matches
-from dinelens.operators.similarity import co_ratings, cosine, deviations
-from dinelens.operators.skew import join_lookup, keep_listed
-from dinelens.sources.storage import is_small, materialize
+from dinelens.operators.similarity import as_other, cosine, deviations
+from dinelens.operators.skew import join_and_group, join_lookup, keep_listed
+from dinelens.sources.storage import materialize, share
 
 CROWD = 500
 
@@ -55,14 +55,22 @@ class NeighborSearch:
 
         # Pairs are only quadratic where both sides are crowded, so count the smaller side.
         fewer = keep_listed(axis.entries(matrix), candidates if sources is None else sources, "id")
-        crowded = fewer.groupBy("feature").count().where(f"count > {CROWD}")
-        self._width = len(crowded.take(MAX_HUBS))
+        holders = share(fewer.groupBy("feature").count())
+        hubs, self._meetings = holders.selectExpr(
+            f"count_if(count > {CROWD})", f"nvl(sum(if(count > {CROWD}, 0, count * count)), 0)"
+        ).first()
+        self._width = min(hubs, MAX_HUBS)
 
         entries = deviations(matrix, axis).where("squares > 0")
         if self._width:
-            self._hubs = _hub_vectors(entries, crowded)
+            entries = share(entries)
+            self._hubs = share(_hub_vectors(entries, holders.where(f"count > {CROWD}")))
             entries = join_lookup(entries, self._hubs.drop("squares"), ["id"], "left")
-        self._entries = entries if is_small(entries) else materialize(entries)
+        entries = share(entries)
+        self._left, self._right = (
+            entries if listed is None else share(keep_listed(entries, listed, "id"))
+            for listed in (sources, candidates)
+        )
 
     def nearest(self, k: int, exhaustive: bool = True) -> DataFrame:
         """Each source's ``k`` most similar candidates with a positive similarity.
@@ -73,8 +81,7 @@ class NeighborSearch:
         """
         pairs = self._joined_pairs()
         if self._width >= self._min_overlap:
-            pairs = materialize(pairs.where("similarity > 0 or hub_similarity > 0"))
-            wanted = materialize(self._open_places(pairs, k))
+            pairs, wanted = self._contenders(pairs, k)
             deepest = wanted.agg(F.max("depth")).first()[0] or 1
             # Equal vectors tie everywhere, so only those with the lowest ids can be chosen.
             stock = top_per_group(self._stock(), ["features", "weights", "squares"], ["id"], deepest)
@@ -103,9 +110,7 @@ class NeighborSearch:
 
     def _joined_pairs(self, grain: float = 0.0) -> DataFrame:
         """The pairs that meet outside their hubs, with the similarity of the hubs alone."""
-        left = keep_listed(self._entries, self._sources, "id")
-        right = keep_listed(self._entries, self._candidates, "id")
-        on = ["feature"]
+        left, right, on = self._left, self._right, ["feature"]
         if self._width:
             # Entries that are set aside meet only those that found no room in their own array.
             aside = "nvl(array_contains(features, feature), false)"
@@ -115,20 +120,11 @@ class NeighborSearch:
             right = right.selectExpr("*", f"{aside} as aside")
             on.append("aside")
 
-        hub_products = [
-            f"get(weights, {i})"
-            f" * get(other_weights, int(array_position(other_features, get(features, {i}))) - 1)"
-            for i in range(self._width)
-        ]
-        met = co_ratings(left, right, on).selectExpr(
-            *_PAIR,
-            "feature",
-            "deviation * other_deviation as product",
-            "squares * other_squares as squares",
-            " + ".join(["0d", *(f"nvl({p}, 0d)" for p in hub_products)]) + " as hub_dot",
-            " + ".join(["0", *(f"nvl2({p}, 1, 0)" for p in hub_products)]) + " as hub_overlap",
-        )
-        sums = (_thin(met, grain) if grain else met).groupBy(*_PAIR)
+        def products(met: DataFrame) -> DataFrame:
+            multiplied = _multiply(met.where("id != other_id"), self._width)
+            return _thin(multiplied, grain) if grain else multiplied
+
+        sums = join_and_group(left, as_other(right, on), on, _PAIR, self._meetings, products)
         return (
             sums.agg(
                 F.expr("count(*) + max(hub_overlap) as overlap"),
@@ -145,24 +141,33 @@ class NeighborSearch:
             )
         )
 
-    def _open_places(self, pairs: DataFrame, k: int) -> DataFrame:
-        """Each source's hubs, with the ``floor`` to reach and the ``depth`` to search to.
+    def _contenders(self, pairs: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+        """The joined pairs that still matter, and each source's hubs with its search limits.
 
-        The search sees hubs alone. Ahead of a true neighbor it can rank ``k - 1`` others, the
-        source itself, and the joined partners that their other ratings pull down.
+        A source's ``floor`` is its ``k``-th best similarity so far. The search sees hubs alone,
+        so ahead of a true neighbor it can rank ``k - 1`` others, the source itself and the joined
+        partners that their other ratings pull down. That gives the ``depth`` to search to.
         """
-        floors = strongest(pairs, k).where(f"rank = {k}").selectExpr("id", "similarity as floor")
+        pairs = materialize(pairs.where("similarity > 0 or hub_similarity > 0"))
+        floors = materialize(
+            strongest(pairs, k).where(f"rank = {k}").selectExpr("id", "similarity as floor")
+        )
         floor = f"nvl(floor, {_SMALLEST_SIMILARITY})"
-        overrated = pairs.where("hub_similarity > similarity").select("id", "hub_similarity")
-        decoys = join_lookup(overrated, floors, ["id"], "left").where(f"hub_similarity >= {floor}")
-        return (
+        kept = materialize(
+            join_lookup(pairs, floors, ["id"], "left")
+            .where(f"greatest(similarity, hub_similarity) >= {floor}")
+            .drop("floor")
+        )
+        overrated = kept.where("hub_similarity > similarity").groupBy("id").count()
+        wanted = (
             keep_listed(self._hubs, self._sources, "id")
             .join(floors, "id", "left")
-            .join(decoys.groupBy("id").count(), "id", "left")
+            .join(overrated, "id", "left")
             .selectExpr(
                 *self._hubs.columns, f"{k} + 1 + nvl(count, 0) as depth", f"{floor} as floor"
             )
         )
+        return kept, materialize(wanted)
 
     def _add_hub_pairs(
         self, pairs: DataFrame, wanted: DataFrame, stock: DataFrame, exhaustive: bool
@@ -227,6 +232,26 @@ def _hub_vectors(entries: DataFrame, crowded: DataFrame) -> DataFrame:
     )
 
 
+def _multiply(met: DataFrame, width: int) -> DataFrame:
+    """Each co-rating's product, and the dot product and overlap of the two arrays of hubs.
+
+    The loop over the arrays is unrolled, because a lambda would end whole-stage code generation.
+    """
+    hub_products = [
+        f"get(weights, {i})"
+        f" * get(other_weights, int(array_position(other_features, get(features, {i}))) - 1)"
+        for i in range(width)
+    ]
+    return met.selectExpr(
+        *_PAIR,
+        "feature",
+        "deviation * other_deviation as product",
+        "squares * other_squares as squares",
+        " + ".join(["0d", *(f"nvl({p}, 0d)" for p in hub_products)]) + " as hub_dot",
+        " + ".join(["0", *(f"nvl2({p}, 1, 0)" for p in hub_products)]) + " as hub_overlap",
+    )
+
+
 def _thin(met: DataFrame, grain: float) -> DataFrame:
     unit = f"{grain} * sqrt(squares)"
     draw = "pmod(xxhash64(id, other_id, feature), 1073741824) / 1073741824"

@@ -1,23 +1,23 @@
 """Predicted ratings: the similarity-weighted mean of the neighbors' raw stars.
 
-Both recommenders use the same code. ``neighbors`` is ``(id, other_id, similarity)`` along an
-axis, and a neighbor's rating of a feature is its *vote* for ``(id, feature)``.
+Both recommenders use the same code. ``neighbors`` is ``(id, other_id, similarity, rank)`` along
+an axis, and a neighbor's rating of a feature is its *vote* for ``(id, feature)``.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinelens.operators.ranking import top_per_group
-from dinelens.operators.ratings import PAIR, Axis
-from dinelens.operators.skew import join_lookup, join_many
-from dinelens.sources.storage import materialize
+from dinelens.operators.ratings import PAIR, USERS, Axis
+from dinelens.operators.skew import join_and_group, join_lookup, join_many
+from dinelens.sources.storage import materialize, share
 
 PROLIFIC = 500
 
 
 def votes(neighbors: DataFrame, matrix: DataFrame, axis: Axis) -> DataFrame:
     """Each neighbor row once per rating of the neighbor, with its ``feature`` and ``stars``."""
-    return join_many(neighbors, _ballots(matrix, axis), ["other_id"], group="id")
+    return join_many(share(neighbors), _ballots(matrix, axis), ["other_id"])
 
 
 def exclude_rated(rows: DataFrame, matrix: DataFrame) -> DataFrame:
@@ -26,30 +26,39 @@ def exclude_rated(rows: DataFrame, matrix: DataFrame) -> DataFrame:
 
 
 def predict_unrated(
-    neighbors: DataFrame, matrix: DataFrame, axis: Axis, min_support: int
+    neighbors: DataFrame, matrix: DataFrame, axis: Axis, min_support: int, fan_out: int = 0
 ) -> DataFrame:
     """``prediction`` and ``support`` of all unrated pairs with at least ``min_support`` votes.
 
     A prolific vector can be everybody's neighbor, and listing its votes for everybody would be
     quadratic. But ``min_support - 1`` neighbors alone can carry no prediction. So that many
     prolific neighbors are only asked about the features that another neighbor has voted for.
+
+    ``fan_out`` is about how many votes each rating becomes, and only sizes the tasks.
     """
     ballots = _ballots(matrix, axis)
-    prolific = ballots.groupBy("other_id").count().where(f"count > {PROLIFIC}")
-    waiting = len(prolific.take(min_support - 1))
-    keys = ["id", "feature"]
-    if waiting:
-        neighbors = _set_aside(materialize(neighbors), prolific, waiting)
-        keys.append("late")
+    sizes = share(ballots.groupBy("other_id").count())
+    prolific = sizes.where(f"count > {PROLIFIC}")
+    found, ratings = sizes.selectExpr(f"count_if(count > {PROLIFIC})", "nvl(sum(count), 0)").first()
+    waiting = min(found, min_support - 1)
 
+    voters = _with_self(neighbors)
+    voters = share(voters) if axis is USERS and not waiting else materialize(voters)
+    if waiting:
+        voters = share(_set_aside(voters, prolific, waiting))
+    # Group by user first, whichever side that is, since lists are cut per user.
+    sides, by = (voters, ballots), ["id", "feature"]
+    if axis is not USERS:
+        sides, by = sides[::-1], by[::-1]
     sums = (
-        votes(neighbors, matrix, axis)
-        .groupBy(*keys)
+        join_and_group(*sides, ["other_id"], by + ["late"] * bool(waiting), ratings * fan_out)
         .agg(
             F.expr("sum(similarity * stars) as weighted"),
             F.expr("sum(similarity) as weight"),
             F.expr("count(*) as support"),
+            F.expr("any(similarity is null) as rated"),
         )
+        .where("not rated")
     )
     if waiting:
         late_ballots = join_lookup(ballots, prolific, ["other_id"], "semi")
@@ -57,13 +66,9 @@ def predict_unrated(
         for slot in range(waiting):
             sums = _add_late_vote(sums, late_ballots, slot)
 
-    predicted = sums.where(f"support >= {min_support}").selectExpr(
-        f"id as {axis.id}",
-        f"feature as {axis.feature}",
-        "weighted / weight as prediction",
-        "support",
+    return sums.where(f"support >= {min_support}").selectExpr(
+        f"{by[0]} as user_id", f"{by[1]} as business_id", "weighted / weight as prediction", "support"
     )
-    return exclude_rated(predicted, matrix)
 
 
 def votes_for(pairs: DataFrame, neighbors: DataFrame, matrix: DataFrame, axis: Axis) -> DataFrame:
@@ -109,9 +114,19 @@ def _ballots(matrix: DataFrame, axis: Axis) -> DataFrame:
     return axis.entries(matrix).withColumnRenamed("id", "other_id")
 
 
+def _with_self(neighbors: DataFrame) -> DataFrame:
+    """Make each id its own neighbor with a null similarity, whose votes mark what it has rated.
+
+    That finds the rated pairs while the votes are summed, and saves shuffling the sums again.
+    """
+    neighbor = "struct(other_id, similarity)"
+    both = f"array({neighbor}, struct(id as other_id, double(null) as similarity))"
+    return neighbors.selectExpr("id", f"inline(if(rank = 1, {both}, array({neighbor})))")
+
+
 def _set_aside(neighbors: DataFrame, prolific: DataFrame, count: int) -> DataFrame:
     """Move each id's ``count`` most prolific neighbors into a ``late`` array on its other rows."""
-    listed = join_lookup(neighbors, prolific, ["other_id"])
+    listed = join_lookup(neighbors.where("id != other_id"), prolific, ["other_id"])
     late = (
         top_per_group(listed, ["id"], [F.desc("count"), "other_id"], count)
         .groupBy("id")

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from dinelens.operators.neighbors import NeighborSearch, strongest
 from dinelens.operators.predictions import exclude_rated, predict_unrated, votes
 from dinelens.operators.ranking import number_rows, top_per_group
-from dinelens.operators.ratings import BUSINESSES, PAIR, USERS
+from dinelens.operators.ratings import BUSINESSES, PAIR, USERS, Axis
 from dinelens.operators.similarity import listed_co_ratings, similarities
 from dinelens.operators.skew import join_lookup, keep_listed
 from dinelens.settings import DEFAULTS, Settings
-from dinelens.sources.storage import materialize
+from dinelens.sources.storage import materialize, share
 from dinelens.sources.tables import newest_by
 
 
@@ -28,7 +28,9 @@ class Recommender:
 
     def ratings_of(self, targets: DataFrame | None) -> DataFrame:
         """The targets' rows of the matrix."""
-        return keep_listed(self.matrix, targets, "user_id")
+        if targets is None:
+            return self.matrix
+        return share(keep_listed(self.matrix, targets, "user_id"))
 
     def businesses_of(self, targets: DataFrame) -> DataFrame:
         """The businesses that any target rated."""
@@ -48,13 +50,12 @@ class Recommender:
 
     def user_based(self, targets: DataFrame | None = None) -> DataFrame:
         """Predict the targets' unrated businesses from the ratings of similar users."""
-        neighbors = self.user_neighbors(targets)
-        return predict_unrated(neighbors, self.matrix, USERS, self.settings.min_support)
+        return self._predict(self.user_neighbors(targets), self.matrix, USERS, targets)
 
     def item_based(self, targets: DataFrame | None = None) -> DataFrame:
         """Predict the targets' unrated businesses from their own ratings of similar ones."""
-        neighbors, own = self.business_neighbors(targets), self.ratings_of(targets)
-        return predict_unrated(neighbors, own, BUSINESSES, self.settings.min_support)
+        neighbors = self.business_neighbors(targets)
+        return self._predict(neighbors, self.ratings_of(targets), BUSINESSES, targets)
 
     def comparable_users(self, targets: DataFrame) -> DataFrame:
         """Every user who overlaps enough with a target, with a ``rank`` if a neighbor."""
@@ -113,6 +114,12 @@ class Recommender:
             "user_id", "rank", "business_id", "score", "source"
         )
 
+    def _predict(
+        self, neighbors: DataFrame, ratings: DataFrame, axis: Axis, targets: DataFrame | None
+    ) -> DataFrame:
+        fan_out = self.settings.neighbors if targets is None else 0
+        return predict_unrated(neighbors, ratings, axis, self.settings.min_support, fan_out)
+
 
 def best_unvisited(
     users: DataFrame, visited: DataFrame, chart: DataFrame, order: Sequence[Column | str], n: int

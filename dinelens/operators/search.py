@@ -84,6 +84,7 @@ def _tile(stock: DataFrame) -> DataFrame:
 
 
 def _scan(visits: DataFrame, tiles: DataFrame, min_overlap: int) -> DataFrame:
+    tasks = task_count(visits.sparkSession)
     chunks = visits.groupBy("shelf").agg(F.expr(f"ceil(count(*) / {CHUNK}) as chunks"))
     asking = join_lookup(visits, chunks, ["shelf"]).selectExpr(
         "shelf",
@@ -96,7 +97,7 @@ def _scan(visits: DataFrame, tiles: DataFrame, min_overlap: int) -> DataFrame:
     )
     offered = (
         join_lookup(tiles, chunks, ["shelf"])
-        .repartition(task_count(tiles.sparkSession), "other_id")
+        .repartition(tasks, "other_id")
         .selectExpr(
             "shelf", "tile", "explode(sequence(0L, chunks - 1)) as chunk", "other_id", *_VECTOR
         )
@@ -107,8 +108,9 @@ def _scan(visits: DataFrame, tiles: DataFrame, min_overlap: int) -> DataFrame:
         .add("overlap", "long")
         .add("score", "double")
     )
-    paired = asking.groupBy(*_TASK).cogroup(offered.groupBy(*_TASK))
-    return paired.applyInPandas(_tile_scorer(min_overlap), schema)
+    # The work grows faster than the bytes, so these partitions must not be merged by size.
+    left, right = (side.repartition(tasks, *_TASK).groupBy(*_TASK) for side in (asking, offered))
+    return left.cogroup(right).applyInPandas(_tile_scorer(min_overlap), schema)
 
 
 def _tile_scorer(min_overlap: int):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dinelens.functions.numbers import round_coefficient
 from dinelens.operators.ratings import USERS, Axis, both_axes
 from dinelens.operators.skew import join_lookup, join_many, keep_listed
-from dinelens.sources.storage import materialize
+from dinelens.sources.storage import materialize, share
 
 
 def profiles(entries: DataFrame, *keys: str) -> DataFrame:
@@ -39,10 +39,9 @@ def cosine(dot: str, squares: str = "squares * other_squares") -> Column:
     return round_coefficient(f"try_divide({dot}, sqrt({squares}))")
 
 
-def co_ratings(sources: DataFrame, others: DataFrame, on: Sequence[str] = ("feature",)) -> DataFrame:
-    """Line up the entries of different vectors by feature; the second's columns get ``other_``."""
-    renamed = others.toDF(*(name if name in on else f"other_{name}" for name in others.columns))
-    return join_many(sources, renamed, on, group="id").where("id != other_id")
+def as_other(entries: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Entries ready to be joined with entries: all columns but the keys get ``other_``."""
+    return entries.toDF(*(name if name in on else f"other_{name}" for name in entries.columns))
 
 
 def listed_co_ratings(
@@ -53,9 +52,10 @@ def listed_co_ratings(
 ) -> DataFrame:
     """The co-ratings between the listed ``sources`` or ``candidates`` and all other vectors."""
     if sources is None and candidates is None:
-        raise ValueError("list sources or candidates; nearest_neighbors compares all with all")
-    entries = deviations(matrix, axis)
-    return co_ratings(keep_listed(entries, sources, "id"), keep_listed(entries, candidates, "id"))
+        raise ValueError("list sources or candidates; NeighborSearch compares all with all")
+    entries = share(deviations(matrix, axis))
+    others = as_other(keep_listed(entries, candidates, "id"), ["feature"])
+    return join_many(keep_listed(entries, sources, "id"), others, ["feature"]).where("id != other_id")
 
 
 def similarities(pairs: DataFrame, min_overlap: int) -> DataFrame:
@@ -107,7 +107,7 @@ def answer_requests(
         )
     )
 
-    walked = join_many(pairs.selectExpr("*", "a.id as id"), entries, ["axis", "id"], group="low")
+    walked = join_many(pairs.selectExpr("*", "a.id as id"), entries, ["axis", "id"])
     probes = walked.selectExpr(*key, "a", "b", "b.id as id", "feature", "stars as a_stars")
     answers = (
         join_lookup(probes, entries, ["axis", "id", "feature"])

@@ -7,15 +7,19 @@ checked, and otherwise salt the keys that are hot.
 The size check looks at what a side reads. Materialize a side first if it is larger than that.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from dinelens.sources.storage import input_bytes, is_small
 
 _BYTES_PER_SPLIT = 4 << 20
 
+# A hash aggregation runs about twice as fast while its table stays this small.
+_GROUPS_PER_TASK = 300_000
+_MAX_EXTRA_TASKS = 2000
+
 
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
@@ -38,9 +42,12 @@ class HotKeys:
         hot = slices.where("_slices > 1").toArrow()
         self._hot = rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Send each row to one slice of its key, chosen by content so that a retry agrees."""
-        salt = F.pmod(F.xxhash64(*rows.columns), F.col("_slices"))
+    def scatter(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Send each row to one slice of its key, by a hash of some or else all of its columns.
+
+        A hash rather than a random number, so that a retried task makes the same choice.
+        """
+        salt = F.pmod(F.xxhash64(*(by or rows.columns)), F.col("_slices"))
         return self._with_slices(rows).withColumn(self.salt, salt).drop("_slices")
 
     def replicate(self, partners: DataFrame) -> DataFrame:
@@ -70,16 +77,10 @@ def join_lookup(
     return hot.scatter(rows).join(hot.replicate(lookup), [*keys, hot.salt], how).drop(hot.salt)
 
 
-def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str], group: str) -> DataFrame:
-    """Inner join in which either side may have hot keys and the result outgrows both.
-
-    ``group`` is the column of ``left`` by which the result will be aggregated. If ``right`` can
-    be broadcast, ``left`` is partitioned by it beforehand and the result is never shuffled.
-    """
-    spark = left.sparkSession
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join in which either side may have hot keys."""
     if is_small(right):
-        tasks = spark.sparkContext.defaultParallelism if is_small(left) else task_count(spark)
-        return left.repartition(tasks, group).join(F.broadcast(right), list(keys))
+        return left.join(F.broadcast(right), list(keys))
     if is_small(left):
         return F.broadcast(left).join(right, list(keys))
     hot_left, hot_right = HotKeys(left, keys, "_row"), HotKeys(right, keys, "_column")
@@ -89,6 +90,31 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str], group: str
     return cells.drop("_row", "_column")
 
 
+def join_and_group(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    by: Sequence[str],
+    expected_rows: int = 0,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> GroupedData:
+    """``join_many``, then ``prepare``, then ``groupBy``, for a join that outgrows its inputs.
+
+    ``by`` starts with a column of ``left``, the owner. Its rows are kept in one task, so that a
+    cut to the best few per owner needs no further large shuffle. If ``right`` can be broadcast,
+    the joined rows are never shuffled. Otherwise they are shuffled once, hot owners in slices.
+    """
+    spark, owner = left.sparkSession, by[0]
+    wanted = min(expected_rows // _GROUPS_PER_TASK, _MAX_EXTRA_TASKS)
+    if is_small(right):
+        least = spark.sparkContext.defaultParallelism if is_small(left) else task_count(spark)
+        owned = left.repartition(max(least, wanted), owner).sortWithinPartitions(owner)
+        return prepare(join_many(owned, right, keys)).groupBy(*by)
+    hot = HotKeys(left, [owner], "_slice")
+    sliced = hot.scatter(prepare(join_many(left, right, keys)), by)
+    return sliced.repartition(max(task_count(spark), wanted), owner, hot.salt).groupBy(*by, hot.salt)
+
+
 def keep_listed(rows: DataFrame, listed: DataFrame | None, column: str) -> DataFrame:
     """The rows whose ``column`` is in a one-column table; all rows if there is no such table."""
     return rows if listed is None else join_lookup(rows, listed.toDF(column), [column], "semi")

@@ -42,6 +42,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def share(rows: DataFrame) -> DataFrame:
+    """Materialize rows that are read several times, unless computing them again is cheaper."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to a folder ran to its end."""
     file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")

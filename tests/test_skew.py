@@ -5,7 +5,7 @@ import random
 import pytest
 
 from dinelens.operators.ranking import average_ranks, number_rows, top_per_group
-from dinelens.operators.skew import HotKeys, join_lookup, join_many
+from dinelens.operators.skew import HotKeys, join_and_group, join_lookup, join_many
 from tests.helpers import assert_rows, frame, tuples
 
 ROWS = [(["hot", None, f"k{i % 40}"][i % 3], i) for i in range(900)]
@@ -21,7 +21,15 @@ def test_a_salted_lookup_equals_a_plain_join(large_spark, how):
 def test_both_sides_of_a_join_can_be_hot(large_spark):
     left = frame(large_spark, ROWS, "key string, a bigint")
     right = frame(large_spark, [(["hot", "k2"][i % 2], i) for i in range(60)], "key string, b bigint")
-    assert_rows(tuples(join_many(left, right, ["key"], "a")), tuples(left.join(right, "key")))
+    assert_rows(tuples(join_many(left, right, ["key"])), tuples(left.join(right, "key")))
+
+
+def test_slices_of_a_hot_owner_keep_each_group_whole(large_spark):
+    left = frame(large_spark, [(owner, i % 50) for owner, i in ROWS], "owner string, key bigint")
+    right = frame(large_spark, [(i % 50, i % 7) for i in range(200)], "key bigint, partner bigint")
+    by = ["owner", "partner"]
+    counts = join_and_group(left, right, ["key"], by).count()
+    assert_rows(tuples(counts, *by, "count"), tuples(left.join(right, "key").groupBy(*by).count()))
 
 
 def test_hot_keys_and_nulls_are_cut_to_a_fair_share(large_spark):
