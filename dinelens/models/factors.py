@@ -17,22 +17,25 @@ from dinelens.operators.search import LENGTH, best_matches
 from dinelens.operators.skew import join_lookup, task_count
 from dinelens.sources.storage import is_small, materialize
 
+# ALS solves each id in one task. An id with more ratings than this is trained in slices.
+MAX_RATINGS_PER_SLICE = 1_000_000
+
 
 def fit_rating_model(
     training: DataFrame, seed: int, rank: int = 8, penalty: float = 0.3, iterations: int = 5
 ) -> DataFrame:
     """Fit biases, and then factors to what the biases leave unexplained."""
-    nodes = materialize(number_rows(fit_biases(training, 3.0, 0.02), ["axis", "id"]))
+    biases = materialize(fit_biases(training, penalty=3.0, tolerance=0.02).select("axis", "id", "bias"))
     overall = training.selectExpr(
         "'overall' as axis", "avg(stars) as bias", "min(stars) as lowest", "max(stars) as highest"
     )
     residuals = (
-        _with_nodes(training, nodes, "inner")
+        _with_nodes(training, biases, "inner")
         .withColumn("mean", overall.select("bias").scalar())
-        .selectExpr("*", "stars - mean - user.bias - business.bias as rating")
+        .selectExpr(*PAIR, "stars - mean - user.bias - business.bias as stars")
     )
     als = ALS(rank=rank, regParam=penalty, maxIter=iterations, seed=seed)
-    model = _factorize(residuals, nodes, als).select("axis", "id", "bias", "factors")
+    model = biases.join(_factorize(materialize(residuals), als), ["axis", "id"])
     return model.unionByName(overall, allowMissingColumns=True)
 
 
@@ -66,13 +69,9 @@ def fit_visit_model(
     iterations: int = 6,
 ) -> DataFrame:
     """Fit factors to who rated what, whatever the stars (Hu, Koren and Volinsky, 2008)."""
-    ids = both_axes(training).select("axis", "id").distinct()
-    nodes = materialize(number_rows(ids, ["axis", "id"]))
-    visits = _with_nodes(training, nodes, "inner").selectExpr("*", "1d as rating")
-    als = ALS(
-        rank=rank, regParam=penalty, alpha=confidence, maxIter=iterations, seed=seed, implicitPrefs=True
-    )
-    return _factorize(visits, nodes, als).selectExpr("axis", "id", "0d as bias", "factors")
+    als = ALS(rank=rank, regParam=penalty, alpha=confidence, maxIter=iterations, seed=seed, implicitPrefs=True)
+    visits = training.selectExpr(*PAIR, "1d as stars")
+    return _factorize(visits, als).selectExpr("axis", "id", "0d as bias", "factors")
 
 
 def recommend_visits(model: DataFrame, visited: DataFrame, n: int) -> DataFrame:
@@ -111,16 +110,32 @@ def _with_nodes(pairs: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
     return pairs
 
 
-def _factorize(rated: DataFrame, nodes: DataFrame, als: ALS) -> DataFrame:
-    """Add ``factors`` to nodes. Their ``position`` serves as the integer id that ALS needs."""
-    if nodes.isEmpty():
-        return nodes.selectExpr("*", "cast(null as array<double>) as factors")
+def _factorize(matrix: DataFrame, als: ALS) -> DataFrame:
+    """The ``(axis, id, factors)`` of a matrix.
+
+    Each slice of a hot id sees a share of its ratings. So the slices' factors are averaged if
+    they predict stars, and added up if they predict visits.
+    """
+    counts = both_axes(matrix).groupBy("axis", "id").agg(
+        F.expr(f"ceil(count(*) / {MAX_RATINGS_PER_SLICE}) as slices")
+    )
+    if matrix.isEmpty():
+        return counts.selectExpr("axis", "id", "cast(null as array<double>) as factors")
+    slices = number_rows(counts.selectExpr("*", "explode(sequence(1, slices)) as slice"), ["axis", "id", "slice"])
     ratings = materialize(
-        rated.selectExpr("user.position as user", "business.position as item", "rating")
+        _with_nodes(matrix, slices.where("slice = 1"), "inner").selectExpr(
+            "user.position + pmod(xxhash64(business_id), user.slices) as user",
+            "business.position + pmod(xxhash64(user_id), business.slices) as item",
+            "stars as rating",
+        )
     )
-    blocks = 4 if is_small(ratings) else task_count(ratings.sparkSession)
-    model = als.setNumBlocks(blocks).fit(ratings)
-    factors = model.userFactors.union(model.itemFactors)
-    return nodes.join(
-        factors.selectExpr("id as position", "cast(features as array<double>) as factors"), "position"
+    model = als.setNumBlocks(4 if is_small(ratings) else task_count(ratings.sparkSession)).fit(ratings)
+
+    weight = "1" if als.getImplicitPrefs() else "1 / slices"
+    add = f"(total, part) -> zip_with(total, part, (a, b) -> a + b * {weight})"
+    return (
+        slices.join(model.userFactors.union(model.itemFactors).toDF("position", "part"), "position")
+        .groupBy("axis", "id", "slices")
+        .agg(F.expr("collect_list(part) as parts"))
+        .selectExpr("axis", "id", f"aggregate(parts, array_repeat(0d, {als.getRank()}), {add}) as factors")
     )

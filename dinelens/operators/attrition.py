@@ -9,7 +9,7 @@ from dinelens.operators.corpus import listings
 from dinelens.operators.ratings import BUSINESSES, PAIR, USERS, is_complete, keep_supported
 from dinelens.operators.skew import join_lookup
 from dinelens.settings import Settings
-from dinelens.sources.storage import materialize
+from dinelens.sources.storage import materialize, share
 
 
 def review_attrition(reviews: DataFrame, businesses: DataFrame, settings: Settings) -> DataFrame:
@@ -26,7 +26,7 @@ def review_attrition(reviews: DataFrame, businesses: DataFrame, settings: Settin
         )
     )
     rated = pairs.where("complete > 0")
-    well_rated = keep_supported(rated, BUSINESSES, settings.min_raters)
+    well_rated = share(keep_supported(rated, BUSINESSES, settings.min_raters))
     copies = listings(businesses).groupBy("business_id").agg(F.expr("sum(copies) as copies"))
     located = join_lookup(pairs, copies, ["business_id"])
     stages = {

@@ -97,13 +97,13 @@ class Corpus:
         return (
             lexicon.find(self.reviews)
             .selectExpr("business_id", "user_id", "explode(array_distinct(matches)) as term")
-            .groupBy("business_id", "term", F.expr(f"{author} as author"))
-            .count()
+            .groupBy("business_id", "term")
+            .agg(F.expr("count(*) as hits"), F.expr(f"hll_sketch_agg({author}, {_SKETCH_BITS}) as sketch"))
             .join(self.listings, "business_id")
             .groupBy("zip_code", "term")
             .agg(
-                F.expr("sum(count * copies) as hits"),
-                F.expr(f"hll_sketch_estimate(hll_sketch_agg(author, {_SKETCH_BITS})) as authors"),
+                F.expr("sum(hits * copies) as hits"),
+                F.expr("hll_sketch_estimate(hll_union_agg(sketch)) as authors"),
             )
         )
 
@@ -118,8 +118,8 @@ class Corpus:
         )
         weights = self.listings.groupBy("business_id").agg(F.expr("sum(copies) as copies"))
         counts = materialize(
-            join_lookup(materialize(found), weights, ["business_id"])
-            .selectExpr("copies", "terms", "posexplode(terms) as (i, term_b)")
+            join_lookup(materialize(found.groupBy(*found.columns).count()), weights, ["business_id"])
+            .selectExpr("count * copies as copies", "terms", "posexplode(terms) as (i, term_b)")
             .selectExpr("copies", "explode(slice(terms, 1, greatest(i, 1))) as term_a", "term_b")
             .groupBy("term_a", "term_b")
             .agg(F.expr("sum(copies) as together"))

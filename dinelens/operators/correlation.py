@@ -15,6 +15,7 @@ from dinelens.functions.numbers import round_coefficient
 from dinelens.functions.significance import bonferroni, p_value, t_statistic
 from dinelens.operators.lexicon import Lexicon
 from dinelens.operators.ranking import top_per_group
+from dinelens.operators.skew import join_lookup
 from dinelens.sources.storage import materialize
 
 
@@ -120,7 +121,7 @@ def strongest_terms(tests: DataFrame, k: int) -> DataFrame:
 
 def standardize(scores: DataFrame, moments: DataFrame) -> DataFrame:
     """Add ``score_z`` and ``usage_z``, in population standard deviations within each term."""
-    return scores.join(moments, "term").selectExpr(
+    return join_lookup(scores, moments, ["term"]).selectExpr(
         *scores.columns,
         "round(try_divide(score - mean_x, sqrt(sxx / n)), 9) as score_z",
         "round(try_divide(bed_usage - mean_y, sqrt(syy / n)), 9) as usage_z",

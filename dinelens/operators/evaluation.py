@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinelens.operators.predictions import votes_for
+from dinelens.operators.ranking import top_per_group
 from dinelens.operators.ratings import PAIR, USERS
 from dinelens.operators.recommender import best_unvisited
 from dinelens.sources.storage import materialize
@@ -23,13 +24,9 @@ class Split(NamedTuple):
 def hold_out_latest(dated_matrix: DataFrame) -> Split:
     """Hold out each user's latest rating; of equally late ones, that of the lowest business id."""
     dated_matrix = materialize(dated_matrix)
-    latest = (
-        dated_matrix.groupBy("user_id", "review_date")
-        .agg(F.expr("min(business_id) as business_id"))
-        .groupBy("user_id")
-        .agg(F.expr("max_by(business_id, review_date) as business_id"), F.expr("true as held"))
-    )
-    marked = materialize(dated_matrix.drop("review_date").join(latest, list(PAIR), "left"))
+    latest = top_per_group(dated_matrix, ["user_id"], [F.desc("review_date"), "business_id"], 1)
+    held = latest.selectExpr(*PAIR, "true as held")
+    marked = materialize(dated_matrix.drop("review_date").join(held, list(PAIR), "left"))
     return Split(marked.where("held is null").drop("held"), marked.where("held").drop("held"))
 
 

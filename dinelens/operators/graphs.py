@@ -17,6 +17,9 @@ from dinelens.sources.storage import materialize
 
 BLOCK_ROWS = 1_000_000
 
+# A user's ratings stay together, unless there are enough of them to unbalance a task.
+_PEEL_KEY = "xxhash64(user_id, if(businesses > 1000, business_id, null))"
+
 
 def rating_core(latest: DataFrame, min_raters: int, min_businesses: int) -> DataFrame:
     """The largest subset of the ratings in which both support thresholds hold at once.
@@ -43,18 +46,15 @@ def rating_core(latest: DataFrame, min_raters: int, min_businesses: int) -> Data
     while True:
         raters = ratings.groupBy("business_id").agg(F.expr("count(*) as raters"))
         activity = ratings.groupBy("user_id").agg(F.expr("count(*) as businesses"))
-        too_thin = raters.where(f"raters < {min_raters}").select("raters")
-        if too_thin.union(activity.where(f"businesses < {min_businesses}").select("businesses")).isEmpty():
+        thin_businesses = raters.where(f"raters < {min_raters}").select("raters")
+        thin_users = activity.where(f"businesses < {min_businesses}").select("businesses")
+        if thin_businesses.union(thin_users).isEmpty():
             return ratings
         counted = join_lookup(join_lookup(ratings, raters, ["business_id"]), activity, ["user_id"])
         ratings = materialize(_map_blocks(counted, size, _PEEL_KEY, peel).select(*ratings.columns))
         size = ratings.count()
 
 
-# A user's ratings stay together, unless there are enough of them to unbalance a task.
-_PEEL_KEY = "xxhash64(user_id, if(businesses > 1000, business_id, null))"
-
-
 def mutual_links(neighbors: DataFrame) -> DataFrame:
     """The pairs ``(high, low)`` in which each lists the other as a neighbor."""
     pairs = neighbors.selectExpr("greatest(id, other_id) as high", "least(id, other_id) as low")

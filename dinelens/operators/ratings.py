@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dinelens.functions.numbers import is_finite
 from dinelens.operators.skew import join_lookup
-from dinelens.sources.storage import materialize
+from dinelens.sources.storage import materialize, share
 
 PAIR = ("user_id", "business_id")
 
@@ -66,7 +66,7 @@ def rating_matrix(latest: DataFrame, min_raters: int, min_businesses: int) -> Da
     Each filter runs once, so a business can end with fewer than ``min_raters`` raters.
     """
     well_rated = keep_supported(materialize(latest), BUSINESSES, min_raters)
-    return keep_supported(well_rated, USERS, min_businesses)
+    return keep_supported(share(well_rated), USERS, min_businesses)
 
 
 def both_axes(matrix: DataFrame) -> DataFrame:

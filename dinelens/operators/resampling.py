@@ -11,7 +11,7 @@ from dinelens.operators.correlation import pearson, term_moments
 from dinelens.operators.lexicon import Lexicon
 from dinelens.operators.products import cross_products
 from dinelens.operators.ranking import number_rows
-from dinelens.operators.skew import join_lookup
+from dinelens.operators.skew import join_lookup, use_all_cores
 from dinelens.sources.storage import materialize
 
 
@@ -96,11 +96,12 @@ class _Design:
         self.zips = number_rows(units, ["zip_code"]).selectExpr(
             "zip_code", "position as unit", f"bed_usage - double('{mean!r}') as y"
         )
-        self.scores = join_lookup(samples.where("term is not null"), self.zips, ["zip_code"]).selectExpr(
-            "unit", "term as i", "score as x"
-        )
-        self.draws = self.zips.selectExpr("*", f"explode(sequence(1, {resamples})) as j").selectExpr(
-            "zip_code", "j", "y", f"xxhash64({seed}, j, zip_code) as draw"
+        mentioned = join_lookup(samples.where("term is not null"), self.zips, ["zip_code"])
+        self.scores = mentioned.selectExpr("unit", "term as i", "score as x")
+        self.draws = (
+            use_all_cores(self.zips)
+            .selectExpr("*", f"explode(sequence(1, {resamples})) as j")
+            .selectExpr("zip_code", "j", "y", f"xxhash64({seed}, j, zip_code) as draw")
         )
         moments = term_moments(samples, lexicon).withColumn("r", pearson())
         self.observed = moments.where("r is not null").select("term", "r", "sxx", "syy")

@@ -117,7 +117,10 @@ def join_and_group(
 
 def keep_listed(rows: DataFrame, listed: DataFrame | None, column: str) -> DataFrame:
     """The rows whose ``column`` is in a one-column table; all rows if there is no such table."""
-    return rows if listed is None else join_lookup(rows, listed.toDF(column), [column], "semi")
+    if listed is None:
+        return rows
+    ids = listed.toDF(column)
+    return join_lookup(rows, ids if is_small(ids) else ids.distinct(), [column], "semi")
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

@@ -56,28 +56,28 @@ def reports_without_headers(spark: SparkSession, data_dir: str, settings: Settin
 
 
 def report_fields(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Step: their hospital, week, zip code and measures, picked by position."""
+    """Step: the hospital, week, zip code and measures of every report, picked by position."""
     records = reports_without_headers(spark, data_dir, settings)
     return files.select_positions(records, HOSPITAL_POSITIONS)
 
 
 def filled_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Step: of those, the reports with no missing value."""
+    """Step: the reports with no missing value."""
     return hospitals.drop_missing(report_fields(spark, data_dir, settings))
 
 
 def numeric_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Step: of those, the reports whose measures are real numbers, converted."""
+    """Step: the reports whose measures are real numbers, converted."""
     return hospitals.cast_measures(filled_reports(spark, data_dir, settings))
 
 
 def large_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Step: of those, the reports with enough beds."""
+    """Step: the converted reports with enough beds."""
     return hospitals.drop_small(numeric_reports(spark, data_dir, settings), settings.min_beds)
 
 
 def report_ratios(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Step: those reports with their share of beds in use."""
+    """Step: the usable reports with their share of beds in use."""
     return hospitals.with_ratio(large_reports(spark, data_dir, settings))
 
 

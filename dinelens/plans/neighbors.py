@@ -82,13 +82,13 @@ def user_overlaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def user_cosines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Step: the similarity of those pairs; null for a user who always gives the same stars."""
+    """Step: each target's similarity with overlapping users; null if either never varies the stars."""
     pairs = _user_pairs(Run(spark, data_dir, settings))
     return similarity.similarities(pairs, settings.min_user_overlap)
 
 
 def neighbor_candidates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Step: of those, the pairs with a positive similarity."""
+    """Step: the users who have a positive similarity with a target."""
     return positive(user_cosines(spark, data_dir, settings))
 
 

@@ -62,7 +62,7 @@ def well_rated_ratings(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def active_user_ratings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Step: of those, the ratings of the users with enough businesses, still with their dates."""
+    """Step: the ratings of the users with enough well-rated businesses, still with their dates."""
     well_rated = well_rated_ratings(spark, data_dir, settings)
     return ratings.keep_supported(well_rated, USERS, settings.min_businesses)
 

@@ -81,7 +81,7 @@ def neighbor_ratings(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 
 def unrated_neighbor_ratings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Step: of those, the ratings of businesses that the target has not rated."""
+    """Step: the neighbors' ratings of businesses that the target has not rated."""
     run = Run(spark, data_dir, settings)
     return predictions.exclude_rated(run.recommender.neighbor_ratings(run.target_users), run.matrix)
 

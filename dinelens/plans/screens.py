@@ -125,12 +125,12 @@ def term_correlations(spark: SparkSession, data_dir: str, settings: Settings = D
 
 
 def term_p_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Step: those correlations with Student's t and their two-sided p-values."""
+    """Step: each term's correlation with Student's t and its two-sided p-value."""
     return correlation.with_p_values(term_correlations(spark, data_dir, settings))
 
 
 def corrected_p_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Step: those p-values beside their Bonferroni correction."""
+    """Step: each term's p-value beside its Bonferroni correction."""
     run = Run(spark, data_dir, settings)
     return screens.screen(run.samples, run.lexicon).select("term", "p", "p_adjusted")
 

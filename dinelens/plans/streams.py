@@ -15,7 +15,7 @@ from dinelens.sources.inputs import is_table
 from dinelens.sources.schemas import HOSPITAL_POSITIONS
 from dinelens.sources.storage import input_bytes
 from dinelens.streaming import hospitals, reviews, terms
-from dinelens.streaming.job import StreamJob, replay, stream_folder
+from dinelens.streaming.job import StreamJob, catch_up, replay, stream_folder
 
 _RATING = (*PAIR, "stars", "review_date")
 _LINE = ("line_id", "file_name", "raw_line")
@@ -25,19 +25,19 @@ _BYTES_PER_PARTITION = 2 << 20
 def stream_review_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load arriving review lines into a table that holds each review once."""
     run = Run(spark, data_dir, settings)
-    return _catch_up(run, "review_lines", _LINE, reviews.ingest_reviews)
+    return _stream(run, "review_lines", _LINE, reviews.ingest_reviews)
 
 
 def stream_latest_ratings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep every user's latest rating of every business current."""
     run = Run(spark, data_dir, settings)
-    return _catch_up(run, "reviews", _RATING, reviews.track_latest_ratings)
+    return _stream(run, "reviews", _RATING, reviews.track_latest_ratings)
 
 
 def stream_business_support(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Track each business's raters and mean stars, and when it had enough raters."""
     run = Run(spark, data_dir, settings)
-    return _catch_up(
+    return _stream(
         run, "reviews", _RATING, reviews.track_business_support, min_raters=settings.min_raters
     )
 
@@ -45,13 +45,13 @@ def stream_business_support(spark: SparkSession, data_dir: str, settings: Settin
 def stream_score_new_reviews(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Set the item-based prediction beside each arriving rating."""
     run = Run(spark, data_dir, settings)
-    return _catch_up(run, "review_lines", _LINE, reviews.score_reviews, recommender=run.recommender)
+    return _stream(run, "review_lines", _LINE, reviews.score_reviews, recommender=run.recommender)
 
 
 def stream_zip_term_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each zip code's term usage current."""
     run = Run(spark, data_dir, settings)
-    return _catch_up(
+    return _stream(
         run,
         "reviews",
         ("business_id", "text"),
@@ -65,7 +65,7 @@ def stream_zip_term_usage(spark: SparkSession, data_dir: str, settings: Settings
 def stream_weekly_term_mentions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow each term's share of reviews by week of writing, as reviews come late or twice."""
     run = Run(spark, data_dir, settings)
-    return _catch_up(
+    return _stream(
         run,
         "reviews",
         ("review_id", "review_date", "text"),
@@ -78,7 +78,7 @@ def stream_weekly_term_mentions(spark: SparkSession, data_dir: str, settings: Se
 def stream_zip_bed_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each zip code's mean bed usage current."""
     run = Run(spark, data_dir, settings)
-    return _catch_up(
+    return _stream(
         run,
         "hospital_reports",
         tuple(HOSPITAL_POSITIONS),
@@ -87,7 +87,7 @@ def stream_zip_bed_usage(spark: SparkSession, data_dir: str, settings: Settings
     )
 
 
-def _catch_up(
+def _stream(
     run: Run, name: str, columns: tuple[str, ...], job: Callable[..., StreamJob], **arguments
 ) -> DataFrame:
     """Stream an input through a job: in place if it has enough files, else from a staged copy."""
@@ -98,4 +98,4 @@ def _catch_up(
     else:
         stream = replay(rows, staging, batches)
     partitions = min(task_count(run.spark), input_bytes(rows) // _BYTES_PER_PARTITION + 2)
-    return job(stream, output_dir=run.output_dir, **arguments).catch_up(partitions)
+    return catch_up(run.spark, job(stream, output_dir=run.output_dir, **arguments), partitions)

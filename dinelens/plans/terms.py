@@ -97,7 +97,7 @@ def zip_document_counts(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def zip_term_hits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Step: the number of them that mention each term."""
+    """Step: the number of long reviews per zip code that mention each term."""
     return Run(spark, data_dir, settings).term_counts.where("term is not null")
 
 

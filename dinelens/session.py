@@ -9,6 +9,8 @@ _CONFIG = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # An iterative job generates more classes than the default cache holds, and would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes building a plan ten times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

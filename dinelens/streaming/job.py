@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from dinelens.sources.storage import input_bytes
@@ -23,21 +23,21 @@ class StreamJob(NamedTuple):
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
 
-    def catch_up(self, partitions: int | None = None) -> DataFrame:
-        """Process all rows that have arrived, stop, and return the result.
-
-        A stream fixes its number of state ``partitions`` at its first start, by default to the
-        session's number of shuffle partitions.
-        """
-        conf = self.writer._spark.conf
-        before = conf.get(_SHUFFLE_PARTITIONS)
-        conf.set(_SHUFFLE_PARTITIONS, partitions or before)
-        try:
-            query = self.writer.trigger(availableNow=True).start()
-        finally:
-            conf.set(_SHUFFLE_PARTITIONS, before)
-        query.awaitTermination()
-        return self.result()
+
+def catch_up(spark: SparkSession, job: StreamJob, partitions: int | None = None) -> DataFrame:
+    """Process all rows that have arrived, stop, and return the job's result.
+
+    A stream fixes its number of state ``partitions`` at its first start, by default to the
+    session's number of shuffle partitions.
+    """
+    before = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, partitions or before)
+    try:
+        query = job.writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+    query.awaitTermination()
+    return job.result()
 
 
 def write_batches(

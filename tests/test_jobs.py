@@ -42,7 +42,7 @@ def results(request, spark, folders):
     """The selected jobs, run a few at a time because tables this small leave the cores idle."""
 
     def run(tables, name):
-        return JOBS[name](spark, folders[tables]).toArrow()
+        return JOBS[name](spark.newSession(), folders[tables]).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)

@@ -31,7 +31,8 @@ def test_biases_reach_the_exact_minimum(spark):
     assert_rows(tuples(fitted, "id", "baseline"), zip(ids, (exact + given.mean()).tolist()), 1e-7)
 
 
-def test_factors_beat_the_business_means(spark, tmp_path):
+def test_factors_beat_the_business_means_even_when_trained_in_slices(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(factors, "MAX_RATINGS_PER_SLICE", 40)
     rng = random.Random(3)
     rows = [
         (f"u{u}", f"b{b}", 1.0 + u % 3 // 2 + 3 * (u % 2 == b % 2), str(rng.random()))
