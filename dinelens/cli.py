@@ -7,6 +7,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
+from dinelens.outputs import open_table
 from dinelens.plans import (
     backtests,
     deliveries,
@@ -23,7 +24,6 @@ from dinelens.plans import (
 from dinelens.session import build_session
 from dinelens.settings import Settings
 from dinelens.sources.schemas import TABLES
-from dinelens.sources.tables import Table
 
 _MODULES = (
     reports,
@@ -63,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     )
     spark = build_session(options.master)
     result = jobs()[options.job](spark, options.data, settings)
-    stored = Table(spark, f"{options.output}/results/{options.job}").replace(result)
+    stored = open_table(spark, options.output, f"results/{options.job}").replace(result)
     stored.orderBy(*stored.columns[:3]).show(options.show, truncate=40)
 
 

@@ -40,12 +40,12 @@ def fit_stars_model(
         Normalizer(inputCol="counts", outputCol="features"),
     ]
 
-    examples = training.distinct().select("stars", words("text").alias("words"))
+    tokens = use_all_cores(training.distinct()).select("stars", words("text").alias("words"))
+    examples = materialize(PipelineModel(features).transform(tokens).select("stars", "features"))
     ridge = LinearRegression(labelCol="stars", predictionCol="raw", regParam=penalty, solver="normal")
-    fitted = ridge.fit(PipelineModel(features).transform(examples))
+    fitted = ridge.fit(examples)
 
-    rated = training.select("review_id", "stars").distinct()
-    lowest, highest, mean = rated.selectExpr("min(stars)", "max(stars)", "avg(stars)").first()
+    lowest, highest, mean = examples.selectExpr("min(stars)", "max(stars)", "avg(stars)").first()
     clip = SQLTransformer(
         statement=f"select *, least({highest}d, greatest({lowest}d, raw)) as prediction,"
         f" {mean}d as baseline from __THIS__"

@@ -1,54 +1,62 @@
 """How many reviews, users and businesses survive each cleaning step."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinelens.operators.corpus import listings
-from dinelens.operators.ratings import BUSINESSES, PAIR, USERS, is_complete, keep_supported
+from dinelens.operators.corpus import listing_counts, listings
+from dinelens.operators.ratings import PAIR, is_complete
 from dinelens.operators.skew import join_lookup
 from dinelens.settings import Settings
 from dinelens.sources.storage import materialize, share
 
+STAGES = ("input", "complete", "latest", "business_support", "user_support", "located", "long_text")
+
 
 def review_attrition(reviews: DataFrame, businesses: DataFrame, settings: Settings) -> DataFrame:
-    """``(stage, n_rows, n_users, n_businesses)`` for the steps of the rating and the text jobs.
+    """``(stage, n_rows, n_users, n_businesses)`` for the steps of the rating and the text jobs."""
+    per_id = (
+        _rows_per_pair(reviews, businesses, settings)
+        .selectExpr("stack(2, true, user_id, false, business_id) as (is_user, id)", *STAGES)
+        .groupBy("is_user", "id")
+        .agg(*(F.sum(stage).alias(stage) for stage in STAGES))
+    )
+    totals = ", ".join(
+        f"""struct(
+            '{stage}' as stage,
+            nvl(sum({stage}) filter (where is_user), 0) as n_rows,
+            count(id) filter (where {stage} > 0 and is_user) as n_users,
+            count(id) filter (where {stage} > 0 and not is_user) as n_businesses)"""
+        for stage in STAGES
+    )
+    return per_id.agg(F.expr(f"array({totals}) as stages")).selectExpr("inline(stages)")
 
-    The reviews are read once and reduced to counts per user and business, from which every
-    stage follows.
-    """
+
+def _rows_per_pair(reviews: DataFrame, businesses: DataFrame, settings: Settings) -> DataFrame:
+    """For each user and business, its number of rows at every stage, from one pass over the reviews."""
     pairs = materialize(
         reviews.groupBy(*PAIR).agg(
-            F.expr("count(*) as reviews"),
+            F.expr("count(*) as input"),
             F.count_if(is_complete()).alias("complete"),
             F.expr(f"count_if(length(text) >= {settings.min_chars}) as long"),
         )
     )
-    rated = pairs.where("complete > 0")
-    well_rated = share(keep_supported(rated, BUSINESSES, settings.min_raters))
-    copies = listings(businesses).groupBy("business_id").agg(F.expr("sum(copies) as copies"))
-    located = join_lookup(pairs, copies, ["business_id"])
-    stages = {
-        "input": (pairs, "reviews"),
-        "complete": (rated, "complete"),
-        "latest": (rated, "1L"),
-        "business_support": (well_rated, "1L"),
-        "user_support": (keep_supported(well_rated, USERS, settings.min_businesses), "1L"),
-        "located": (located, "reviews * copies"),
-        "long_text": (located.where("long > 0"), "long * copies"),
-    }
-    survivors = reduce(
-        DataFrame.union,
-        (
-            rows.selectExpr(f"'{stage}' as stage", *PAIR, f"{weight} as weight")
-            for stage, (rows, weight) in stages.items()
-        ),
+    per_business = (
+        pairs.groupBy("business_id")
+        .agg(F.expr(f"count_if(complete > 0) >= {settings.min_raters} as well_rated"))
+        .join(listing_counts(listings(businesses)), "business_id", "left")
+    )
+    counted = share(
+        join_lookup(pairs, per_business, ["business_id"], "left").selectExpr(
+            *PAIR,
+            "input",
+            "complete",
+            "int(complete > 0) as latest",
+            "int(complete > 0 and well_rated) as business_support",
+            "input * copies as located",
+            "long * copies as long_text",
+        )
     )
-    counts = survivors.groupBy("stage").agg(
-        F.expr("sum(weight) as n_rows"),
-        F.expr("count(distinct user_id) as n_users"),
-        F.expr("count(distinct business_id) as n_businesses"),
+    per_user = counted.groupBy("user_id").agg(F.expr(f"sum(business_support) >= {settings.min_businesses} as active"))
+    return join_lookup(counted, per_user, ["user_id"], "left").selectExpr(
+        "*", "if(active, business_support, 0) as user_support"
     )
-    names = reviews.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(stages))).alias("stage"))
-    return names.join(counts, "stage", "left").fillna(0)

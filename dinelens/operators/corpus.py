@@ -35,6 +35,11 @@ def listings(businesses: DataFrame) -> DataFrame:
     )
 
 
+def listing_counts(listed: DataFrame) -> DataFrame:
+    """Each business's ``copies`` over all of its zip codes."""
+    return listed.groupBy("business_id").agg(F.expr("sum(copies) as copies"))
+
+
 def attach_zip(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Each review once per zip code of its business, with the ``copies`` of that listing."""
     return join_lookup(reviews, listings(businesses), ["business_id"])
@@ -116,9 +121,9 @@ class Corpus:
         found = lexicon.find(self.reviews).selectExpr(
             "business_id", "sort_array(array_append(array_distinct(matches), null)) as terms"
         )
-        weights = self.listings.groupBy("business_id").agg(F.expr("sum(copies) as copies"))
+        alike = materialize(found.groupBy("business_id", "terms").count())
         counts = materialize(
-            join_lookup(materialize(found.groupBy(*found.columns).count()), weights, ["business_id"])
+            join_lookup(alike, listing_counts(self.listings), ["business_id"])
             .selectExpr("count * copies as copies", "terms", "posexplode(terms) as (i, term_b)")
             .selectExpr("copies", "explode(slice(terms, 1, greatest(i, 1))) as term_a", "term_b")
             .groupBy("term_a", "term_b")

@@ -1,27 +1,34 @@
-"""Merge rules for delivered rows.
+"""Merge rules: how the stored rows of a table and delivered rows fold into one table.
 
-Each rule gives the same table whatever the order of its rows and however often they repeat,
-which is what lets a merge be rerun.
+The rules for delivered records give the same table whatever the order of the rows and however
+often they repeat, which is what lets a merge be rerun.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinelens.operators.ratings import PAIR, keep_latest
 from dinelens.operators.skew import join_lookup
+from dinelens.sources.tables import COMMIT
 
 _WEEK = ("hospital_pk", "collection_week")
 
 
-def first_line_wins(rows: DataFrame, *keys: str) -> DataFrame:
-    """One row per key: that with the lowest ``line_id``."""
-    return _one_line(rows, keys, F.min_by)
+def first_delivery(reviews: DataFrame) -> DataFrame:
+    """One row per review: that with the lowest ``line_id``."""
+    return _one_per_key(reviews, ["review_id"], F.min_by, "line_id")
 
 
-def last_line_wins(rows: DataFrame, *keys: str) -> DataFrame:
-    """One row per key: that with the highest ``line_id``. Archived rows have none, and lose."""
-    return _one_line(rows, keys, F.max_by)
+def unseen_reviews(delivered: DataFrame, known: DataFrame) -> DataFrame:
+    """The first delivery of each review whose id is not among the ``known`` reviews."""
+    return first_delivery(delivered).join(known.select("review_id").distinct(), "review_id", "anti")
+
+
+def first_and_latest(ratings: DataFrame) -> DataFrame:
+    """Each pair's latest rating, and the earliest of its ``first_date`` values."""
+    return keep_latest(ratings, F.expr("min(first_date) as first_date"))
 
 
 def archived(rows: DataFrame) -> DataFrame:
@@ -29,14 +36,20 @@ def archived(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("bigint(null) as line_id", "*")
 
 
-def one_postal_code(businesses: DataFrame) -> DataFrame:
-    """One row per business, with its lowest postal code."""
-    return businesses.groupBy("business_id").agg(F.expr("min(postal_code) as postal_code"))
+def archived_postal_codes(businesses: DataFrame) -> DataFrame:
+    """One archived row per business, with its lowest postal code."""
+    return archived(businesses.groupBy("business_id").agg(F.expr("min(postal_code) as postal_code")))
+
+
+def last_postal_code(businesses: DataFrame) -> DataFrame:
+    """One row per business: that with the highest ``line_id``. Archived rows lose to any line."""
+    return _one_per_key(businesses, ["business_id"], F.max_by, "line_id")
 
 
 def hospital_corrections(records: DataFrame) -> DataFrame:
     """The last delivered record of each hospital and week."""
-    return last_line_wins(records.where("hospital_pk != '' and collection_week != ''"), *_WEEK)
+    keyed = records.where("hospital_pk != '' and collection_week != ''")
+    return _one_per_key(keyed, _WEEK, F.max_by, "line_id")
 
 
 def apply_corrections(rows: DataFrame) -> DataFrame:
@@ -46,21 +59,37 @@ def apply_corrections(rows: DataFrame) -> DataFrame:
     return kept.unionByName(corrections)
 
 
-def unseen_reviews(delivered: DataFrame, known: DataFrame) -> DataFrame:
-    """The first delivery of each review whose id is not among the ``known`` reviews."""
-    first = first_line_wins(delivered, "review_id")
-    return first.join(known.select("review_id").distinct(), "review_id", "anti")
+def sum_hits(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up the ``hits`` of each key. Repeats would count twice, so write them under a label."""
+    return counts.groupBy(*keys).agg(F.expr("sum(hits) as hits"))
+
+
+def last_write(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key: that of the table's latest commit."""
+    return _one_per_key(rows, keys, F.max_by, COMMIT)
+
+
+def apply_prediction_changes(rows: DataFrame) -> DataFrame:
+    """Each pair's last written prediction, where a null one stands for a removal."""
+    return last_write(rows, PAIR).where("prediction is not null")
 
 
 def with_action(merged: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add whether each row was ``inserted``, ``updated`` or ``kept``, compared with ``stored``."""
     values = f"struct({', '.join(name for name in merged.columns if name not in keys)})"
     compared = merged.join(stored.selectExpr(*keys, f"{values} as before"), list(keys), "left")
-    action = f"case when before is null then 'inserted' when before = {values} then 'kept'"
-    return compared.selectExpr(*merged.columns, f"{action} else 'updated' end as action")
+    return compared.selectExpr(
+        *merged.columns,
+        f"""case
+            when before is null then 'inserted'
+            when before = {values} then 'kept'
+            else 'updated'
+        end as action""",
+    )
 
 
-def _one_line(rows: DataFrame, keys: Sequence[str], pick) -> DataFrame:
+def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: Callable[..., Column], order: str) -> DataFrame:
     values = [name for name in rows.columns if name not in keys]
-    chosen = pick(F.struct(*values), F.struct("line_id")).alias("chosen")
+    # Inside a struct a null sorts first, where on its own it would be skipped.
+    chosen = pick(F.struct(*values), F.struct(order)).alias("chosen")
     return rows.groupBy(*keys).agg(chosen).select(*keys, "chosen.*")

@@ -13,7 +13,6 @@ from dinelens.operators.similarity import listed_co_ratings, similarities
 from dinelens.operators.skew import join_lookup, keep_listed
 from dinelens.settings import DEFAULTS, Settings
 from dinelens.sources.storage import materialize, share
-from dinelens.sources.tables import newest_by
 
 
 class Recommender:
@@ -162,8 +161,3 @@ def compare_predictions(old: DataFrame, new: DataFrame, tolerance: float = 1e-9)
             end as status""",
         )
     )
-
-
-def apply_changes(rows: DataFrame) -> DataFrame:
-    """The merge rule of a table of predictions: the newest wins, and a null one is a removal."""
-    return newest_by(*PAIR)(rows).where("prediction is not null")

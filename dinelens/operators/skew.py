@@ -43,11 +43,11 @@ class HotKeys:
         self._hot = rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
     def scatter(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Send each row to one slice of its key, by a hash of some or else all of its columns.
+        """Send each row to one slice of its key, by a hash, so that a retried task agrees.
 
-        A hash rather than a random number, so that a retried task makes the same choice.
+        Rows that are equal in ``by`` stay together. Without ``by``, even exact copies are spread.
         """
-        salt = F.pmod(F.xxhash64(*(by or rows.columns)), F.col("_slices"))
+        salt = F.pmod(F.xxhash64(*(by or [*rows.columns, F.spark_partition_id()])), F.col("_slices"))
         return self._with_slices(rows).withColumn(self.salt, salt).drop("_slices")
 
     def replicate(self, partners: DataFrame) -> DataFrame:

@@ -1,20 +1,20 @@
 """Jobs that load delivered files and merge them into stored tables.
 
 A stored table starts from the archive on the first run in an output folder. Later runs in the
-same folder merge into it, and repeating a run changes nothing.
+same folder merge into it, and repeating a run changes nothing. Raw files are numbered in the
+order of their names, so point later runs at a folder that still holds the earlier files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dinelens.operators import merges
 from dinelens.operators.hospitals import zip_bed_usage
-from dinelens.operators.ratings import PAIR, keep_latest, latest_ratings
+from dinelens.operators.ratings import PAIR, latest_ratings
 from dinelens.operators.usage import term_usage
 from dinelens.plans.run import Run
 from dinelens.settings import DEFAULTS, Settings
 from dinelens.sources.deliveries import PARSERS, accepted, fields_by_header, rejected
 from dinelens.sources.schemas import HOSPITAL_POSITIONS
-from dinelens.sources.tables import summed_by
 
 
 def ingest_review_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -35,7 +35,7 @@ def hospital_fields_by_header(spark: SparkSession, data_dir: str, settings: Sett
 def merge_latest_ratings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Upsert delivered reviews into the latest ratings; a late line never beats a newer one."""
     run = Run(spark, data_dir, settings)
-    table = run.table("latest_ratings", keep_latest)
+    table = run.table("latest_ratings")
     stored = table.seed(latest_ratings(run.read("reviews")))
     table.upsert(latest_ratings(run.delivered("review_lines")))
     return merges.with_action(table.read(), stored, PAIR)
@@ -44,16 +44,16 @@ def merge_latest_ratings(spark: SparkSession, data_dir: str, settings: Settings
 def merge_business_updates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Upsert delivered postal codes into the table of businesses; the last line wins."""
     run = Run(spark, data_dir, settings)
-    table = run.table("business_zips", lambda rows: merges.last_line_wins(rows, "business_id"))
-    stored = table.seed(merges.archived(merges.one_postal_code(run.read("businesses"))))
-    table.upsert(merges.last_line_wins(run.delivered("business_lines"), "business_id"))
+    table = run.table("business_zips")
+    stored = table.seed(merges.archived_postal_codes(run.read("businesses")))
+    table.upsert(merges.last_postal_code(run.delivered("business_lines")))
     return merges.with_action(table.read().drop("line_id"), stored, ["business_id"])
 
 
 def merge_hospital_corrections(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Upsert new and corrected weekly reports, and write each zip's usage before and after."""
     run = Run(spark, data_dir, settings)
-    table = run.table("corrected_reports", merges.apply_corrections)
+    table = run.table("corrected_reports")
     stored = table.seed(merges.archived(run.read("hospital_reports").select(*HOSPITAL_POSITIONS)))
     table.upsert(merges.hospital_corrections(run.delivered("hospital_lines")))
     before = zip_bed_usage(stored, settings.min_beds).selectExpr("zip_code", "bed_usage as previous_usage")
@@ -69,7 +69,7 @@ def refresh_zip_term_usage(spark: SparkSession, data_dir: str, settings: Setting
     """
     run = Run(spark, data_dir, settings)
     keys = ["zip_code", "term"]
-    counts, ledger = run.table("zip_term_counts", summed_by(*keys)), run.table("added_reviews")
+    counts, ledger = run.table("zip_term_counts"), run.table("added_reviews")
     archive = counts.seed(run.term_counts)
 
     known = run.read("reviews").select("review_id")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dinelens.operators import predictions, propagation
 from dinelens.operators.ratings import PAIR, latest_ratings
-from dinelens.operators.recommender import Recommender, apply_changes, compare_predictions
+from dinelens.operators.recommender import Recommender, compare_predictions
 from dinelens.plans.run import Run
 from dinelens.settings import DEFAULTS, Settings
 from dinelens.sources.storage import materialize
@@ -66,7 +66,7 @@ def recommendation_changes(spark: SparkSession, data_dir: str, settings: Setting
     def predict(ratings: DataFrame) -> DataFrame:
         return Recommender(materialize(run.matrix_of(ratings)), settings).user_based(run.target_users)
 
-    table = run.table("refreshed_predictions", apply_changes)
+    table = run.table("refreshed_predictions")
     old = table.replace(predict(stored))
     changes = run.save("prediction_changes", compare_predictions(old, predict(stored.union(delivered))))
     differing = changes.where("status != 'same' or support != old_support")

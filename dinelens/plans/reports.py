@@ -51,10 +51,8 @@ def community_health_report(spark: SparkSession, data_dir: str, settings: Settin
     run = Run(spark, data_dir, settings)
     reviews = _with_delivery(run, "reviews", "review_lines")
     reports = _with_delivery(run, "hospital_reports", "hospital_lines")
-    listed = merges.archived(merges.one_postal_code(run.read("businesses")))
-    businesses = merges.last_line_wins(
-        listed.unionByName(run.delivered("business_lines")), "business_id"
-    )
+    listed = merges.archived_postal_codes(run.read("businesses"))
+    businesses = merges.last_postal_code(listed.unionByName(run.delivered("business_lines")))
 
     bed_usage = run.save("zip_bed_usage", hospitals.zip_bed_usage(reports, settings.min_beds))
     counts = Corpus(reviews, businesses, settings.min_chars).term_counts(run.lexicon)

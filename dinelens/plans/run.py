@@ -13,11 +13,12 @@ from dinelens.operators.lexicon import Lexicon
 from dinelens.operators.ratings import latest_ratings, rating_matrix
 from dinelens.operators.recommender import Recommender
 from dinelens.operators.usage import with_scores
+from dinelens.outputs import open_table
 from dinelens.settings import Settings
 from dinelens.sources.deliveries import PARSERS, accepted, rejected
 from dinelens.sources.inputs import listed_ids, read_input
 from dinelens.sources.storage import fresh_folder, materialize
-from dinelens.sources.tables import Merge, Table
+from dinelens.sources.tables import Table
 
 
 class Run:
@@ -48,9 +49,9 @@ class Run:
         """The folder of this run's tables."""
         return self.settings.output_dir or fresh_folder(self.spark, "output")
 
-    def table(self, name: str, merge: Merge | None = None) -> Table:
+    def table(self, name: str) -> Table:
         """A table in the output folder."""
-        return Table(self.spark, f"{self.output_dir}/{name}", merge)
+        return open_table(self.spark, self.output_dir, name)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table in the output folder, and return its rows as written."""

@@ -18,6 +18,9 @@ Merge = Callable[[DataFrame], DataFrame]
 
 COMPACT_AFTER = 32
 
+# The column that tells a merge rule which commit a row came from.
+COMMIT = "_commit"
+
 _FULL = "full"
 _FOLDER = re.compile(r"([0-9]{8})-(.+)")
 _COMMIT_NUMBER = "bigint(regexp_extract(_metadata.file_path, '/([0-9]{8})-[^/]+/[^/]+$', 1))"
@@ -51,7 +54,7 @@ class Table:
         rows = self._scan(current)
         if self._merge is None or current[-1].label == _FULL:
             return rows
-        return self._merge(rows.withColumn("_commit", F.expr(_COMMIT_NUMBER))).drop("_commit")
+        return self._merge(rows.withColumn(COMMIT, F.expr(_COMMIT_NUMBER))).drop(COMMIT)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these the table's only rows, and return them as written."""
@@ -111,24 +114,3 @@ class Table:
         commits = self._commits()
         start = max((i for i, commit in enumerate(commits) if commit.label == _FULL), default=0)
         return commits[start:]
-
-
-def newest_by(*keys: str) -> Merge:
-    """The merge rule under which the last row written for a key wins."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        values = [name for name in rows.columns if name not in (*keys, "_commit")]
-        newest = F.max_by(F.struct(*values), "_commit").alias("newest")
-        return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
-
-    return merge
-
-
-def summed_by(*keys: str) -> Merge:
-    """The merge rule under which the counts written for a key add up."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        counts = [name for name in rows.columns if name not in (*keys, "_commit")]
-        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
-
-    return merge

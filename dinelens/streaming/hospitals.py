@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from dinelens.operators.hospitals import hospital_usage, usable_reports, zip_usage
-from dinelens.sources.tables import Table, newest_by
+from dinelens.outputs import open_table
 from dinelens.streaming.job import StreamJob, upsert_stateful, write_batches
 
 
@@ -13,13 +13,12 @@ def track_zip_bed_usage(reports: DataFrame, output_dir: str, min_beds: float) ->
     The state is one running mean and earliest report per hospital. A late report can move a
     hospital to another zip code, so the zip means are rebuilt from the hospitals in each batch.
     """
-    spark = reports.sparkSession
-    hospitals = Table(spark, f"{output_dir}/live_hospital_usage", newest_by("hospital_pk"))
-    zips = Table(spark, f"{output_dir}/live_zip_usage")
+    hospitals = open_table(reports.sparkSession, output_dir, "live_hospital_usage")
+    zips = open_table(reports.sparkSession, output_dir, "live_zip_usage")
 
     def commit(changed: DataFrame, label: str) -> None:
         upsert_stateful(hospitals, changed, label)
         zips.replace(zip_usage(hospitals.read()))
 
     usage = hospital_usage(usable_reports(reports, min_beds))
-    return StreamJob(write_batches(usage, output_dir, "live_zip_usage", commit), zips.read)
+    return StreamJob(write_batches(usage, hospitals, commit), zips.read)

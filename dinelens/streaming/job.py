@@ -10,7 +10,7 @@ from dinelens.sources.storage import input_bytes
 from dinelens.sources.tables import Table
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_BYTES_PER_FILE = 8 << 20
+_BYTES_PER_FILE = 1 << 20
 
 
 class StreamJob(NamedTuple):
@@ -40,16 +40,15 @@ def catch_up(spark: SparkSession, job: StreamJob, partitions: int | None = None)
     return job.result()
 
 
-def write_batches(
-    rows: DataFrame, output_dir: str, name: str, commit: Callable[[DataFrame, str], object]
-) -> DataStreamWriter:
+def write_batches(rows: DataFrame, table: Table, commit: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Pass each batch's new or changed rows to ``commit``, with a label for ``Table.upsert``.
 
     A batch that is repeated after a failure has the same label, so it takes effect only once.
+    The stream keeps its progress inside ``table``, so that the two cannot be separated.
     """
     return (
         rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{output_dir}/_progress/{name}")
+        .option("checkpointLocation", f"{table.path}/_progress")
         .foreachBatch(lambda batch, batch_id: commit(batch, f"batch-{batch_id}"))
     )
 

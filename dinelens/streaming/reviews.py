@@ -3,43 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinelens.operators.merges import first_line_wins
+from dinelens.operators.merges import first_and_latest, first_delivery
 from dinelens.operators.predictions import predict_pairs
 from dinelens.operators.ranking import top_per_group
 from dinelens.operators.ratings import BUSINESSES, PAIR, complete_ratings, keep_latest
 from dinelens.operators.recommender import Recommender
 from dinelens.operators.skew import keep_listed
+from dinelens.outputs import open_table
 from dinelens.sources.deliveries import accepted, parse_review_lines, rejected
-from dinelens.sources.storage import materialize
-from dinelens.sources.tables import Table, newest_by
+from dinelens.sources.storage import materialize, share
 from dinelens.streaming.job import StreamJob, write_batches
 
 
 def ingest_reviews(lines: DataFrame, output_dir: str) -> StreamJob:
     """Keep each delivered review once, from its first line, and quarantine damaged lines."""
-    spark = lines.sparkSession
-    reviews = Table(spark, f"{output_dir}/reviews", _first_delivery)
-    quarantine = Table(spark, f"{output_dir}/rejected_reviews")
+    reviews = open_table(lines.sparkSession, output_dir, "live_reviews")
+    quarantine = open_table(lines.sparkSession, output_dir, "live_rejected_lines")
 
     def commit(parsed: DataFrame, label: str) -> None:
-        reviews.upsert(_first_delivery(accepted(parsed)), label)
+        reviews.upsert(first_delivery(accepted(parsed)), label)
         quarantine.upsert(rejected(parsed), label)
 
-    return StreamJob(
-        write_batches(parse_review_lines(lines), output_dir, "reviews", commit), reviews.read
-    )
+    return StreamJob(write_batches(parse_review_lines(lines), reviews, commit), reviews.read)
 
 
 def track_latest_ratings(reviews: DataFrame, output_dir: str) -> StreamJob:
     """Keep every user's latest rating of every business. The table itself is the only state."""
-    ratings = Table(reviews.sparkSession, f"{output_dir}/current_ratings", keep_latest)
+    ratings = open_table(reviews.sparkSession, output_dir, "live_ratings")
 
     def commit(batch: DataFrame, label: str) -> None:
         ratings.upsert(keep_latest(batch), label)
 
-    return StreamJob(
-        write_batches(complete_ratings(reviews), output_dir, "current_ratings", commit), ratings.read
-    )
+    return StreamJob(write_batches(complete_ratings(reviews), ratings, commit), ratings.read)
 
 
 def track_business_support(reviews: DataFrame, output_dir: str, min_raters: int) -> StreamJob:
@@ -47,45 +42,33 @@ def track_business_support(reviews: DataFrame, output_dir: str, min_raters: int)
 
     A batch refreshes only the businesses that it mentions.
     """
-    spark = reviews.sparkSession
-    raters = Table(spark, f"{output_dir}/business_raters", _first_and_latest)
-    support = Table(spark, f"{output_dir}/business_support", newest_by("business_id"))
+    raters = open_table(reviews.sparkSession, output_dir, "live_raters")
+    support = open_table(reviews.sparkSession, output_dir, "live_business_support")
 
     def commit(batch: DataFrame, label: str) -> None:
-        touched = raters.upsert(_first_and_latest(batch), label).select("business_id").distinct()
-        support.upsert(_support(keep_listed(raters.read(), touched, "business_id"), min_raters), label)
+        touched = raters.upsert(first_and_latest(batch), label).select("business_id")
+        their_raters = share(keep_listed(raters.read(), touched, "business_id"))
+        support.upsert(_support(their_raters, min_raters), label)
 
     ratings = complete_ratings(reviews).selectExpr("*", "review_date as first_date")
-    return StreamJob(write_batches(ratings, output_dir, "business_support", commit), support.read)
+    return StreamJob(write_batches(ratings, support, commit), support.read)
 
 
 def score_reviews(lines: DataFrame, recommender: Recommender, output_dir: str) -> StreamJob:
     """Set the item-based prediction of a fixed model beside every delivered rating."""
     neighbors = materialize(recommender.business_neighbors().select("id", "other_id", "similarity"))
-    scored = Table(lines.sparkSession, f"{output_dir}/scored_reviews")
+    scored = open_table(lines.sparkSession, output_dir, "live_scores")
     matrix, min_support = recommender.matrix, recommender.settings.min_support
 
     def commit(batch: DataFrame, label: str) -> None:
-        scored.upsert(predict_pairs(batch, neighbors, matrix, BUSINESSES, min_support), label)
+        scored.upsert(predict_pairs(share(batch), neighbors, matrix, BUSINESSES, min_support), label)
 
     ratings = accepted(parse_review_lines(lines)).select("line_id", *PAIR, "stars")
-    return StreamJob(write_batches(ratings, output_dir, "scored_reviews", commit), scored.read)
-
-
-def _first_delivery(reviews: DataFrame) -> DataFrame:
-    return first_line_wins(reviews, "review_id")
-
-
-def _first_and_latest(ratings: DataFrame) -> DataFrame:
-    return keep_latest(ratings, F.expr("min(first_date) as first_date"))
+    return StreamJob(write_batches(ratings, scored, commit), scored.read)
 
 
 def _support(raters: DataFrame, min_raters: int) -> DataFrame:
     earliest = top_per_group(raters, ["business_id"], ["first_date"], min_raters)
-    reached = earliest.where(f"rank = {min_raters}").selectExpr(
-        "business_id", "first_date as eligible_since"
-    )
-    totals = raters.groupBy("business_id").agg(
-        F.expr("count(*) as raters"), F.expr("avg(stars) as mean_stars")
-    )
+    reached = earliest.where(f"rank = {min_raters}").selectExpr("business_id", "first_date as eligible_since")
+    totals = raters.groupBy("business_id").agg(F.expr("count(*) as raters"), F.expr("avg(stars) as mean_stars"))
     return totals.join(reached, "business_id", "left")

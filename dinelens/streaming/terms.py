@@ -7,7 +7,7 @@ from dinelens.functions.dates import week_start_of
 from dinelens.operators.corpus import Corpus, long_reviews, mentions_and_total
 from dinelens.operators.lexicon import Lexicon
 from dinelens.operators.usage import term_usage
-from dinelens.sources.tables import Table, summed_by
+from dinelens.outputs import open_table
 from dinelens.streaming.job import StreamJob, upsert_stateful, write_batches
 
 
@@ -15,15 +15,13 @@ def track_zip_terms(
     reviews: DataFrame, businesses: DataFrame, lexicon: Lexicon, output_dir: str, min_chars: int
 ) -> StreamJob:
     """Keep each zip code's term usage current. The businesses and the lexicon stay fixed."""
-    counts = Table(reviews.sparkSession, f"{output_dir}/live_term_counts", summed_by("zip_code", "term"))
+    counts = open_table(reviews.sparkSession, output_dir, "live_term_counts")
 
     def commit(batch: DataFrame, label: str) -> None:
         counts.upsert(Corpus(batch, businesses, min_chars).term_counts(lexicon), label)
 
     texts = long_reviews(reviews, min_chars).select("business_id", "text")
-    return StreamJob(
-        write_batches(texts, output_dir, "live_term_counts", commit), lambda: term_usage(counts.read())
-    )
+    return StreamJob(write_batches(texts, counts, commit), lambda: term_usage(counts.read()))
 
 
 def track_weekly_terms(
@@ -34,9 +32,7 @@ def track_weekly_terms(
     A review counts once, however late its repeat arrives, so the state holds every review id.
     Texts are matched before that shuffle, which needs a lexicon small enough to be shipped.
     """
-    counts = Table(
-        reviews.sparkSession, f"{output_dir}/weekly_term_counts", summed_by("week_start", "term")
-    )
+    counts = open_table(reviews.sparkSession, output_dir, "live_weekly_counts")
     dated = long_reviews(reviews, min_chars).select(
         "review_id", "text", week_start_of("review_date").alias("week_start")
     )
@@ -46,7 +42,4 @@ def track_weekly_terms(
         mentions = batch.select("week_start", mentions_and_total()).groupBy("week_start", "term")
         upsert_stateful(counts, mentions.agg(F.expr("count(*) as hits")), label)
 
-    return StreamJob(
-        write_batches(documents, output_dir, "weekly_term_counts", commit),
-        lambda: term_usage(counts.read(), ["week_start"]),
-    )
+    return StreamJob(write_batches(documents, counts, commit), lambda: term_usage(counts.read(), ["week_start"]))

@@ -6,10 +6,9 @@ import pytest
 
 from dinelens import Settings
 from dinelens.cli import jobs
-from dinelens.operators.recommender import apply_changes
+from dinelens.outputs import open_table
 from dinelens.plans import deliveries, deliveries_sql, recommendations
 from dinelens.sources import tables
-from dinelens.sources.tables import Table
 from tests import awkward
 from tests.helpers import assert_rows, assert_tables, run_sql, tuples, write_tables
 
@@ -22,12 +21,12 @@ def data_dir(tmp_path_factory):
 @pytest.mark.parametrize(
     "name, table, label",
     [
-        ("stream_review_ingest", "reviews", "batch-1"),
-        ("stream_latest_ratings", "current_ratings", "batch-1"),
-        ("stream_business_support", "business_raters", "batch-1"),
-        ("stream_score_new_reviews", "scored_reviews", "batch-1"),
+        ("stream_review_ingest", "live_reviews", "batch-1"),
+        ("stream_latest_ratings", "live_ratings", "batch-1"),
+        ("stream_business_support", "live_raters", "batch-1"),
+        ("stream_score_new_reviews", "live_scores", "batch-1"),
         ("stream_zip_term_usage", "live_term_counts", "batch-1"),
-        ("stream_weekly_term_mentions", "weekly_term_counts", "batch-1"),
+        ("stream_weekly_term_mentions", "live_weekly_counts", "batch-1"),
         ("stream_zip_bed_usage", "live_hospital_usage", "batch-1"),
         ("refresh_zip_term_usage", "added_reviews", "refresh-0"),
         ("refresh_zip_term_usage", "zip_term_counts", "refresh-0"),
@@ -72,7 +71,7 @@ def test_deliveries_can_be_merged_one_at_a_time_and_out_of_order(spark, data_dir
 def test_applying_the_changes_gives_the_new_predictions(spark, test_data, tmp_path):
     settings = Settings(output_dir=str(tmp_path))
     changes = recommendations.recommendation_changes(spark, str(test_data / "sf0.01"), settings)
-    table = Table(spark, f"{tmp_path}/refreshed_predictions", apply_changes)
+    table = open_table(spark, str(tmp_path), "refreshed_predictions")
     assert {"added", "removed", "changed"} <= {status for (status,) in tuples(changes, "status")}
     assert_rows(
         tuples(table.read(), "user_id", "business_id", "prediction"),

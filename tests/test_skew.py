@@ -39,6 +39,12 @@ def test_hot_keys_and_nulls_are_cut_to_a_fair_share(large_spark):
     assert max(sizes)[0] < 1.3 * len(ROWS) / 8
 
 
+def test_exact_copies_are_spread_too(spark):
+    copies = spark.range(0, 800, 1, 40).selectExpr("'same' as key")
+    hot = HotKeys(copies, ["key"])
+    assert hot.scatter(copies).distinct().count() >= 6
+
+
 def test_groups_are_cut_before_the_shuffle(spark, capsys):
     top_per_group(spark.range(100).selectExpr("id", "id % 2 as key"), ["key"], ["id"], 3).explain()
     assert "Partial" in capsys.readouterr().out.split("Exchange")[1]

@@ -5,14 +5,15 @@ from types import SimpleNamespace
 
 import pytest
 
+from dinelens.operators.merges import last_write, sum_hits
 from dinelens.sources import tables
 from dinelens.sources.storage import materialize, shared_folder
-from dinelens.sources.tables import Table, newest_by, summed_by
+from dinelens.sources.tables import Table
 from tests.helpers import frame, tuples
 
 
 def counts(spark, **values):
-    return frame(spark, values.items(), "key string, n bigint")
+    return frame(spark, values.items(), "key string, hits bigint")
 
 
 def test_an_interrupted_write_leaves_the_previous_rows(spark, tmp_path):
@@ -29,7 +30,7 @@ def test_an_interrupted_write_leaves_the_previous_rows(spark, tmp_path):
 
 def test_a_label_counts_once_even_across_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
-    table = Table(spark, str(tmp_path), summed_by("key"))
+    table = Table(spark, str(tmp_path), lambda rows: sum_hits(rows, ["key"]))
     for label in ("one", "two", "two", "three", "four", "one"):
         table.upsert(counts(spark, a=1), label)
     assert tuples(table.read()) == [("a", 4)]
@@ -37,7 +38,7 @@ def test_a_label_counts_once_even_across_compaction(spark, tmp_path, monkeypatch
 
 
 def test_the_newest_row_wins_and_the_seed_is_kept(spark, tmp_path):
-    table = Table(spark, str(tmp_path), newest_by("key"))
+    table = Table(spark, str(tmp_path), lambda rows: last_write(rows, ["key"]))
     table.seed(counts(spark, a=9, b=1))
     table.upsert(counts(spark, a=2))
     assert sorted(tuples(table.seed(counts(spark, z=0)))) == [("a", 9), ("b", 1)]
