@@ -5,8 +5,8 @@ which is quadratic in the size of the largest such group. So the work is split i
 
 * A feature held by more than ``CROWD`` vectors is a *hub*. Each vector sets its hubs aside in a
   short array, and those entries never meet in a join.
-* Pairs that share any other feature are found by the join, at no more than ``CROWD`` partners
-  per rating. Both arrays travel along, so the similarity of such a pair is complete.
+* Pairs that share any other feature are found by the join, whose size is now linear in the
+  ratings. Both arrays travel along, so the similarity of such a pair is complete.
 * Pairs that share nothing but hubs are found by a pruned search over the arrays, which emits
   only as many pairs as can still enter the result.
 
@@ -26,8 +26,13 @@ from dinelens.sources.storage import materialize, share
 
 CROWD = 500
 
+# The smallest crowds are joined like other features while that adds at most this share of rows
+# to the join, which is cheaper than searching them.
+JOIN_SLACK = 0.5
+
 # A vector with more hubs than this sets the most popular aside and joins on the others.
-MAX_HUBS = 16
+# Much wider arrays would generate a method that is too large for the JVM to compile.
+MAX_HUBS = 10
 
 _SMALLEST_SIMILARITY = 1e-12
 _UNLIMITED = 2**62
@@ -56,15 +61,13 @@ class NeighborSearch:
         # Pairs are only quadratic where both sides are crowded, so count the smaller side.
         fewer = keep_listed(axis.entries(matrix), candidates if sources is None else sources, "id")
         holders = share(fewer.groupBy("feature").count())
-        hubs, self._meetings = holders.selectExpr(
-            f"count_if(count > {CROWD})", f"nvl(sum(if(count > {CROWD}, 0, count * count)), 0)"
-        ).first()
+        limit, hubs, self._meetings = _divide_features(holders)
         self._width = min(hubs, MAX_HUBS)
 
         entries = deviations(matrix, axis).where("squares > 0")
         if self._width:
             entries = share(entries)
-            self._hubs = share(_hub_vectors(entries, holders.where(f"count > {CROWD}")))
+            self._hubs = share(_hub_vectors(entries, holders.where(f"count > {limit}")))
             entries = join_lookup(entries, self._hubs.drop("squares"), ["id"], "left")
         entries = share(entries)
         self._left, self._right = (
@@ -186,13 +189,11 @@ class NeighborSearch:
             .selectExpr(
                 *wanted.columns,
                 "xxhash64(hub, likes, likes_others) as shelf",
-                f"sqrt(greatest(aggregate(weights, -{own}, (s, w) -> s + w * w), 0d) / squares)"
-                " as reach",
+                f"sqrt(greatest(aggregate(weights, -{own}, (s, w) -> s + w * w), 0d) / squares) as reach",
             )
         )
         shelved = self._by_hub(materialize(stock)).selectExpr(
-            "xxhash64(hub, weight >= 0, aggregate(weights, -weight, (s, w) -> s + w) >= 0)"
-            " as shelf",
+            "xxhash64(hub, weight >= 0, aggregate(weights, -weight, (s, w) -> s + w) >= 0) as shelf",
             "id as other_id",
             "features",
             "weights",
@@ -221,6 +222,21 @@ def strongest(pairs: DataFrame, k: int) -> DataFrame:
     return top_per_group(positive(pairs), ["id"], [F.desc("similarity"), "other_id"], k)
 
 
+def _divide_features(holders: DataFrame) -> tuple[int, int, int]:
+    """The most holders that a joined feature has, the number of hubs and the size of the join."""
+    doubling = F.expr(f"shiftleft({CROWD}L, if(count > {CROWD}, length(bin((count - 1) div {CROWD})), 0))")
+    tiers = holders.groupBy(doubling).agg(F.count("*"), F.expr("sum(pow(count, 2))"))
+    limit, hubs, joined, budget = CROWD, 0, 0.0, 0.0
+    for most, features, pairs in sorted(tiers.collect()):
+        if most == CROWD:
+            budget = pairs * (1 + JOIN_SLACK)
+        if not hubs and joined + pairs <= budget:
+            limit, joined = most, joined + pairs
+        else:
+            hubs += features
+    return limit, hubs, int(joined)
+
+
 def _hub_vectors(entries: DataFrame, crowded: DataFrame) -> DataFrame:
     """Each vector's hubs, most popular first, as ``(id, features, weights, squares)``."""
     held = join_lookup(entries, crowded, ["feature"])
@@ -237,18 +253,19 @@ def _multiply(met: DataFrame, width: int) -> DataFrame:
 
     The loop over the arrays is unrolled, because a lambda would end whole-stage code generation.
     """
-    hub_products = [
-        f"get(weights, {i})"
-        f" * get(other_weights, int(array_position(other_features, get(features, {i}))) - 1)"
+    shared = {
+        f"hub_{i}": F.expr(
+            f"get(weights, {i}) * get(other_weights, int(array_position(other_features, get(features, {i}))) - 1)"
+        )
         for i in range(width)
-    ]
-    return met.selectExpr(
+    }
+    return met.withColumns(shared).selectExpr(
         *_PAIR,
         "feature",
         "deviation * other_deviation as product",
         "squares * other_squares as squares",
-        " + ".join(["0d", *(f"nvl({p}, 0d)" for p in hub_products)]) + " as hub_dot",
-        " + ".join(["0", *(f"nvl2({p}, 1, 0)" for p in hub_products)]) + " as hub_overlap",
+        " + ".join(["0d", *(f"nvl({name}, 0d)" for name in shared)]) + " as hub_dot",
+        " + ".join(["0", *(f"nvl2({name}, 1, 0)" for name in shared)]) + " as hub_overlap",
     )
 
 

@@ -40,35 +40,20 @@ def predict_unrated(
     sizes = share(ballots.groupBy("other_id").count())
     prolific = sizes.where(f"count > {PROLIFIC}")
     found, ratings = sizes.selectExpr(f"count_if(count > {PROLIFIC})", "nvl(sum(count), 0)").first()
-    waiting = min(found, min_support - 1)
+    slots = min(found, min_support - 1)
 
     voters = _with_self(neighbors)
-    voters = share(voters) if axis is USERS and not waiting else materialize(voters)
-    if waiting:
-        voters = share(_set_aside(voters, prolific, waiting))
-    # Group by user first, whichever side that is, since lists are cut per user.
-    sides, by = (voters, ballots), ["id", "feature"]
-    if axis is not USERS:
-        sides, by = sides[::-1], by[::-1]
-    sums = (
-        join_and_group(*sides, ["other_id"], by + ["late"] * bool(waiting), ratings * fan_out)
-        .agg(
-            F.expr("sum(similarity * stars) as weighted"),
-            F.expr("sum(similarity) as weight"),
-            F.expr("count(*) as support"),
-            F.expr("any(similarity is null) as rated"),
-        )
-        .where("not rated")
-    )
-    if waiting:
-        late_ballots = join_lookup(ballots, prolific, ["other_id"], "semi")
+    if slots:
+        voters = _set_aside(materialize(voters), prolific, slots)
+    sums = _sum_votes(voters, ballots, axis, expected_votes=ratings * fan_out)
+    if slots:
+        late_ballots = share(join_lookup(ballots, prolific, ["other_id"], "semi"))
         sums = sums.where(f"support + size(late) >= {min_support}")
-        for slot in range(waiting):
+        for slot in range(slots):
             sums = _add_late_vote(sums, late_ballots, slot)
 
-    return sums.where(f"support >= {min_support}").selectExpr(
-        f"{by[0]} as user_id", f"{by[1]} as business_id", "weighted / weight as prediction", "support"
-    )
+    named = sums.withColumnsRenamed({"id": axis.id, "feature": axis.feature})
+    return named.where(f"support >= {min_support}").selectExpr(*PAIR, "weighted / weight as prediction", "support")
 
 
 def votes_for(pairs: DataFrame, neighbors: DataFrame, matrix: DataFrame, axis: Axis) -> DataFrame:
@@ -124,6 +109,21 @@ def _with_self(neighbors: DataFrame) -> DataFrame:
     return neighbors.selectExpr("id", f"inline(if(rank = 1, {both}, array({neighbor})))")
 
 
+def _sum_votes(voters: DataFrame, ballots: DataFrame, axis: Axis, expected_votes: int) -> DataFrame:
+    """Sum the votes per unrated pair, in tasks that own whole users, since lists are cut per user."""
+    carried = voters.drop("id", "other_id", "similarity").columns
+    if axis is USERS:
+        pairs = join_and_group(share(voters), ballots, ["other_id"], ["id", "feature", *carried], expected_votes)
+    else:
+        pairs = join_and_group(ballots, materialize(voters), ["other_id"], ["feature", "id", *carried], expected_votes)
+    return pairs.agg(
+        F.expr("sum(similarity * stars) as weighted"),
+        F.expr("sum(similarity) as weight"),
+        F.expr("count(*) as support"),
+        F.expr("any(similarity is null) as rated"),
+    ).where("not rated")
+
+
 def _set_aside(neighbors: DataFrame, prolific: DataFrame, count: int) -> DataFrame:
     """Move each id's ``count`` most prolific neighbors into a ``late`` array on its other rows."""
     listed = join_lookup(neighbors.where("id != other_id"), prolific, ["other_id"])

@@ -1,6 +1,7 @@
 """Neighbors and predictions, with thresholds lowered so that small matrices have crowds."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -69,6 +70,16 @@ def test_one_side_can_be_limited_to_a_crowded_list(spark, crowds, side):
     assert_rows(tuples(found), brute_force.neighbors(rows, 3, 1, **{side: listed}))
 
 
+def test_small_crowds_are_joined_and_large_ones_set_aside(spark, crowds, monkeypatch):
+    monkeypatch.setattr(neighbors, "CROWD", 8)
+    rows = brute_force.random_matrix(2, hot=1)
+    holders = Counter(feature for _, feature, _ in rows)
+    limit, hubs, _ = neighbors._divide_features(frame(spark, holders.items(), "feature string, count bigint"))
+    assert (limit, hubs) == (16, 1)
+    found = NeighborSearch(frame(spark, rows, RATINGS), USERS, 2).nearest(4)
+    assert_rows(tuples(found), brute_force.neighbors(rows, 4, 2))
+
+
 def test_neighbors_are_the_same_without_broadcasts(large_spark, crowds):
     rows = brute_force.random_matrix(2, hot=1)
     found = NeighborSearch(frame(large_spark, rows, RATINGS), USERS, 2).nearest(4)
