@@ -40,7 +40,7 @@ def test_hot_keys_and_nulls_are_cut_to_a_fair_share(large_spark):
 
 
 def test_exact_copies_are_spread_too(spark):
-    copies = spark.range(0, 800, 1, 40).selectExpr("'same' as key")
+    copies = spark.range(0, 800, 1, 40).selectExpr("id div 800 as key")
     hot = HotKeys(copies, ["key"])
     assert hot.scatter(copies).distinct().count() >= 6
 
