@@ -9,10 +9,11 @@ from dinelens.operators.ratings import BUSINESSES, USERS, both_axes
 from dinelens.operators.skew import join_lookup
 from dinelens.sources.storage import materialize
 
-_MAX_DEGREE = 11
+# Beyond this degree, the coefficients grow large enough to cost precision.
+_MAX_DEGREE = 14
 
 
-def fit_biases(matrix: DataFrame, penalty: float = 10.0, tolerance: float = 1e-7) -> DataFrame:
+def fit_biases(matrix: DataFrame, penalty: float = 10.0, tolerance: float = 1e-9) -> DataFrame:
     """Minimize the squared error of ``mean + user bias + business bias`` with a ridge penalty.
 
     Returns ``(axis, id, ratings, bias, baseline)``, the baseline being the mean plus the bias.

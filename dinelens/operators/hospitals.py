@@ -59,9 +59,9 @@ def with_verdict(reports: DataFrame, min_beds: float) -> DataFrame:
     return reports.withColumn("verdict", verdict)
 
 
-def count_verdicts(judged: DataFrame) -> DataFrame:
+def count_verdicts(checked: DataFrame) -> DataFrame:
     """The number of reports and of hospitals per verdict."""
-    return judged.groupBy("verdict").agg(
+    return checked.groupBy("verdict").agg(
         F.expr("count(*) as n_rows"),
         F.expr("count(distinct nullif(hospital_pk, '')) as hospitals"),
     )

@@ -110,9 +110,12 @@ def _with_self(neighbors: DataFrame) -> DataFrame:
 
 
 def _sum_votes(voters: DataFrame, ballots: DataFrame, axis: Axis, expected_votes: int) -> DataFrame:
-    """Sum the votes per unrated pair, in tasks that own whole users, since lists are cut per user."""
+    """Sum the votes per unrated pair.
+
+    Many votes are summed in tasks that own whole users, since lists are cut per user afterwards.
+    """
     carried = voters.drop("id", "other_id", "similarity").columns
-    if axis is USERS:
+    if axis is USERS or not expected_votes:
         pairs = join_and_group(share(voters), ballots, ["other_id"], ["id", "feature", *carried], expected_votes)
     else:
         pairs = join_and_group(ballots, materialize(voters), ["other_id"], ["feature", "id", *carried], expected_votes)

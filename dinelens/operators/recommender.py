@@ -42,7 +42,7 @@ class Recommender:
 
     def business_neighbors(self, targets: DataFrame | None = None) -> DataFrame:
         """For every business, the most similar among the businesses that any target rated."""
-        rated = None if targets is None else self.businesses_of(targets)
+        rated = None if targets is None else self.ratings_of(targets).select("business_id")
         overlap = self.settings.min_business_overlap
         search = NeighborSearch(self.matrix, BUSINESSES, overlap, candidates=rated)
         return search.nearest(self.settings.neighbors)

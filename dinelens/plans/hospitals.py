@@ -42,9 +42,9 @@ def approx_bed_usage_quantiles(spark: SparkSession, data_dir: str, settings: Set
 def validate_hospital_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the usable and the rejected reports apart, and count the rows per verdict."""
     run = Run(spark, data_dir, settings)
-    judged = hospitals.with_verdict(run.read("hospital_reports"), settings.min_beds)
+    checked = hospitals.with_verdict(run.read("hospital_reports"), settings.min_beds)
     usable = run.save("usable_reports", run.usable_reports)
-    rejected = run.save("rejected_reports", judged.where("verdict != 'usable'"))
+    rejected = run.save("rejected_reports", checked.where("verdict != 'usable'"))
     return hospitals.count_verdicts(
         rejected.select("hospital_pk", "verdict").union(usable.selectExpr("hospital_pk", "'usable'"))
     )

@@ -21,4 +21,4 @@ def track_zip_bed_usage(reports: DataFrame, output_dir: str, min_beds: float) ->
         zips.replace(zip_usage(hospitals.read()))
 
     usage = hospital_usage(usable_reports(reports, min_beds))
-    return StreamJob(write_batches(usage, hospitals, commit), zips.read)
+    return StreamJob(write_batches(usage, hospitals, commit), zips.read, stateful=True)

@@ -22,16 +22,18 @@ class StreamJob(NamedTuple):
 
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
+    stateful: bool = False
 
 
 def catch_up(spark: SparkSession, job: StreamJob, partitions: int | None = None) -> DataFrame:
     """Process all rows that have arrived, stop, and return the job's result.
 
-    A stream fixes its number of state ``partitions`` at its first start, by default to the
-    session's number of shuffle partitions.
+    A stateful stream fixes its number of ``partitions`` at its first start, by default to the
+    session's number of shuffle partitions. Other streams adapt theirs to each batch.
     """
     before = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, partitions or before)
+    if job.stateful and partitions:
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
     try:
         query = job.writer.trigger(availableNow=True).start()
     finally:

@@ -42,4 +42,5 @@ def track_weekly_terms(
         mentions = batch.select("week_start", mentions_and_total()).groupBy("week_start", "term")
         upsert_stateful(counts, mentions.agg(F.expr("count(*) as hits")), label)
 
-    return StreamJob(write_batches(documents, counts, commit), lambda: term_usage(counts.read(), ["week_start"]))
+    writer = write_batches(documents, counts, commit)
+    return StreamJob(writer, lambda: term_usage(counts.read(), ["week_start"]), stateful=True)

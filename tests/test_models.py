@@ -28,7 +28,7 @@ def test_biases_reach_the_exact_minimum(spark):
     given = np.array([row[2] for row in rows])
     exact = np.linalg.solve(design.T @ design + 10 * np.eye(len(ids)), design.T @ (given - given.mean()))
     fitted = biases.fit_biases(frame(spark, rows, RATINGS))
-    assert_rows(tuples(fitted, "id", "baseline"), zip(ids, (exact + given.mean()).tolist()), 1e-7)
+    assert_rows(tuples(fitted, "id", "baseline"), zip(ids, (exact + given.mean()).tolist()))
 
 
 def test_factors_beat_the_business_means_even_when_trained_in_slices(spark, tmp_path, monkeypatch):
@@ -85,6 +85,11 @@ def test_ridge_regression_equals_the_dense_solution(spark):
     assert_rows(tuples(predicted), zip("0123456", (z @ weights + np.mean(USAGE)).tolist()))
 
 
+def test_a_single_zip_gives_only_an_intercept(spark):
+    samples, lexicon = samples_and_lexicon(spark, {"tea": [0.3]}, [0.6])
+    assert tuples(regression.predict_usage(regression.fit_ridge(samples, lexicon), samples)) == [("0", 0.6)]
+
+
 @pytest.mark.parametrize("distinct", [60, 3])
 def test_every_zip_is_nearest_to_its_own_cluster(spark, distinct):
     points = np.random.default_rng(0).random((distinct, 4))[np.arange(90) % distinct]

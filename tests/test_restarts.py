@@ -2,12 +2,13 @@
 
 import importlib
 
+import pyarrow.parquet as pq
 import pytest
 
 from dinelens import Settings
 from dinelens.cli import jobs
 from dinelens.outputs import open_table
-from dinelens.plans import deliveries, deliveries_sql, recommendations
+from dinelens.plans import deliveries, deliveries_sql, recommendations, streams, streams_sql
 from dinelens.sources import tables
 from tests import awkward
 from tests.helpers import assert_rows, assert_tables, run_sql, tuples, write_tables
@@ -58,6 +59,17 @@ def test_a_stopped_job_ends_with_the_same_result(
     assert_tables(job(spark, data_dir, settings).toArrow(), run_sql(data_dir, statement))
 
 
+def test_a_stream_over_a_folder_picks_up_new_files(spark, data_dir, tmp_path):
+    reports = pq.read_table(f"{data_dir}/hospital_reports.parquet")
+    folder = tmp_path / "arriving.parquet"
+    folder.mkdir()
+    settings = Settings(inputs={"hospital_reports": str(folder)}, output_dir=str(tmp_path), replay_batches=1)
+    for number, part in enumerate([reports[:300], reports[300:]]):
+        pq.write_table(part, folder / f"part-{number}.parquet")
+        usage = streams.stream_zip_bed_usage(spark, data_dir, settings)
+    assert_tables(usage.toArrow(), run_sql(data_dir, streams_sql.STREAM_ZIP_BED_USAGE))
+
+
 def test_deliveries_can_be_merged_one_at_a_time_and_out_of_order(spark, data_dir, tmp_path):
     rows = awkward.tables()
     settings = Settings(output_dir=str(tmp_path / "output"))
