@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The folder that ``materialize`` made for each of its results.
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -23,25 +27,36 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/dinelens-{purpose}-{uuid.uuid4().hex}"
 
 
-def write_new(rows: DataFrame, path: str) -> DataFrame:
+def write_new(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write rows to a Parquet folder that must not exist yet, and read them back."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that survives the loss of executors.
 
     A written table also has a known size, which the joins that follow rely on. Its folder is
-    new, and is removed when the application ends.
+    new, and is removed by ``release`` or when the application ends.
     """
     folder = fresh_folder(rows.sparkSession, "step")
-    stored = write_new(rows, folder)
+    stored = write_new(rows, folder, compression)
     file_system, path = _resolve(rows.sparkSession, folder)
     file_system.deleteOnExit(path)
+    _STEP_FOLDERS[stored] = folder
     return stored
 
 
+def release(*steps: DataFrame) -> None:
+    """Remove results of ``materialize`` that nothing will read again. Other DataFrames are left alone."""
+    for step in steps:
+        if folder := _STEP_FOLDERS.pop(step, None):
+            file_system, path = _resolve(step.sparkSession, folder)
+            file_system.cancelDeleteOnExit(path)
+            file_system.delete(path, True)
+
+
 def share(rows: DataFrame) -> DataFrame:
     """Materialize rows that are read several times, unless computing them again is cheaper."""
     return rows if is_small(rows) else materialize(rows)
@@ -61,6 +76,12 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A path with the scheme and authority under which Spark would open it."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything that a DataFrame reads. A source of unknown size counts as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
