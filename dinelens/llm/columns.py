@@ -38,3 +38,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def text_or_empty(column: str) -> Column:
     """A text column with null read as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def keep_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], text: str = "text") -> DataFrame:
+    """The rows, with every column unchanged, that ``choose`` keeps of a table with their ``doc_id`` and ``text``."""
+    wrapped = docs.select("doc_id", F.col(text).alias("text"), F.struct("*").alias("row"))
+    return choose(wrapped).select("row.*")

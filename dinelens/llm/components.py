@@ -1,0 +1,29 @@
+"""Connected components of a table of links, by joins and aggregates alone."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dinelens.sources.storage import materialize, release
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For links between two id columns: every ``node`` with its ``root``, the least id it is connected to.
+
+    Roots themselves are not listed. In each pass, a node hands its links over to its least smaller
+    neighbor, and takes that neighbor's own least neighbor as its parent. Paths so halve until only
+    stars are left. Every pass is stored, and no task ever holds a component.
+    """
+    a, b = links.columns
+    ordered = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
+    edges = materialize(ordered.where("node != root"))
+    while True:
+        parents = materialize(edges.groupBy("node").agg(F.min("root").alias("parent"), F.max("root").alias("rival")))
+        lifted = parents.join(parents.selectExpr("node as parent", "parent as grandparent"), "parent", "left")
+        if lifted.where("rival != parent or grandparent is not null").isEmpty():
+            release(edges)
+            return parents.selectExpr("node", "parent as root")
+        moved = edges.join(lifted, "node").selectExpr(
+            "if(root = parent, node, root) as node", "coalesce(grandparent, parent) as root"
+        )
+        edges, previous = materialize(moved.distinct()), edges
+        release(previous, parents)

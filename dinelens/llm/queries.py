@@ -4,12 +4,23 @@ The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality,
 some of the documents) and ``pages`` (page_id, url, html).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinelens.llm.archive_reader import header, read_index, read_records, resolve_revisits
 from dinelens.llm.archive_writer import PAGE_ID_HEADER, write_archives
+from dinelens.llm.importance import fit_importance, resample
+from dinelens.llm.language import fit_languages, identify_languages
 from dinelens.llm.line_rules import FAULTS, clean_lines
+from dinelens.llm.near_duplicates import near_duplicate_classes
+from dinelens.llm.packing import pack
+from dinelens.llm.piece_model import read_piece_model
+from dinelens.llm.sentence_pieces import round_trip
+from dinelens.llm.tokens import token_pieces
+from dinelens.llm.toxicity import fit_toxicity, score_toxicity
+from dinelens.llm.training import labelled_texts
 from dinelens.llm.url_filter import judge_urls
 from dinelens.operators.skew import use_all_cores
 from dinelens.sources.storage import fresh_folder
@@ -23,12 +34,77 @@ URL_RULES = (
     ("net", "/fr/", "block"),
 )
 
+# The most labelled documents that the toxicity classifier and the quality target are fitted on.
+MAX_TOXICITY_EXAMPLES = 10_000
+MAX_TARGET_DOCUMENTS = 50_000
+
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+END_OF_DOCUMENT = 1
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in a folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """Whether a document is in the third whose language and toxicity labels are kept for evaluation."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1).alias("held_out")
+
+
+def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``score_toxicity`` by a model of the documents' own ``toxic`` labels that are not held out."""
+    return score_toxicity(docs, fit_toxicity(labelled_texts(docs, labels.where(~held_out()), "toxic", MAX_TOXICITY_EXAMPLES)))
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``resample`` towards the documents with ``quality`` 1, keeping the share that they have among the labelled.
+
+    If none of the documents is labelled, all are kept.
+    """
+    rated = labels.select("doc_id", "quality").dropna().distinct().join(docs.select("doc_id"), "doc_id", "semi")
+    share = rated.agg(F.coalesce(F.avg((F.col("quality") == 1).cast("double")), F.lit(1.0))).first()[0]
+    target = labelled_texts(docs, labels.where("quality = 1"), "quality", MAX_TARGET_DOCUMENTS)
+    return resample(docs, fit_importance(docs, target), share)
+
+
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``token_pieces`` with a checksum, ``ids_crc32``. The vocabulary's folder defaults to ``$TOKENIZER_DIR``."""
+    pieces = token_pieces(docs, _vocabulary(BYTE_VOCABULARY, tokenizer_dir), END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, having learned from those that are not held out."""
+    docs = _documents(spark, data_dir)
+    model = fit_languages(docs.where(~held_out()))
+    return identify_languages(docs, model).select("doc_id", held_out(), "lang_pred", "score")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Lay out all documents in training sequences: where each piece comes from and where it goes."""
+    pieces = document_pieces(_documents(spark, data_dir), tokenizer_dir)
+    return pack(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"))
+
+
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's importance weight and sampling key, and whether the sample keeps it."""
+    judged = judge_quality(_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+    return judged.select("doc_id", "log_weight", "sample_key", "kept")
+
+
+def piece_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode every document, and report its number of ids and a digest of each result."""
+    model = read_piece_model(_vocabulary(PIECE_VOCABULARY, tokenizer_dir))
+    return round_trip(_documents(spark, data_dir), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and report on each from the record that is read back."""
     packages = write_archives(read_table(spark, data_dir, "pages"), fresh_folder(spark, "archives"))
@@ -49,6 +125,17 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity."""
+    judged = judge_toxicity(_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+    return judged.select("doc_id", held_out(), "score", "predicted")
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the least id among its exact and near copies."""
+    return near_duplicate_classes(_documents(spark, data_dir))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL, under ``URL_RULES``."""
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
@@ -75,3 +162,7 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "documents"))
+
+
+def _vocabulary(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
