@@ -2,6 +2,7 @@
 
 This is the NB-SVM recipe of Wang and Manning (2012) with the logistic loss. A feature is the
 presence of a hashed n-gram, times the log of how much more often toxic texts have it than others.
+A long enough text has every n-gram somewhere, so presence is averaged over its passages.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dinelens.llm.batches import bounds_of, chunk_slices, map_texts, struct_array
+from dinelens.llm.batches import bounds_of, chunk_slices, enumerate_runs, map_texts, struct_array
 from dinelens.llm.columns import text_or_empty, with_fields
 from dinelens.llm.training import count_buckets
 from dinelens.sources.storage import materialize, release
@@ -30,15 +31,30 @@ _CHUNK_BYTES = 1 << 17
 class CharacterGrams:
     """The n-grams of a lower-cased text with a space at each end, hashed into ``2 ** bits`` buckets."""
 
-    orders: tuple[int, ...] = (3, 4, 5)
+    orders: tuple[int, ...] = (3, 5, 7)
     bits: int = 20
-
-    def present(self, texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct buckets of each text, ascending, and that text's index; only ``wanted`` ones if given."""
-        lower = pc.utf8_lower(texts)
-        bounds = bounds_of(pc.utf8_length(lower).to_numpy() + 2)
-        padded = f" {'  '.join(lower.to_pylist())} ".encode("utf-32-le")
-        characters = np.maximum(np.frombuffer(padded, "<u4"), ord(" "))
+    passage_chars: int = 2000
+
+    def present(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct buckets of each text, and the index of that text."""
+        characters, bounds = _characters(texts)
+        return self._distinct(characters, bounds, bounds[1:], None)
+
+    def shares(self, texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's ``wanted`` buckets, ascending, its index, and the share of its passages that have the bucket."""
+        characters, bounds = _characters(texts)
+        sizes = np.diff(bounds)
+        passages = -(-sizes // self.passage_chars)
+        owners, index = enumerate_runs(passages)
+        edges = np.append(bounds[owners] + index * sizes[owners] // passages[owners], bounds[-1])
+        buckets, holders = self._distinct(characters, edges, bounds[owners + 1], wanted)
+        keys, counts = np.unique(owners[holders] << self.bits | buckets, return_counts=True)
+        return keys & ((1 << self.bits) - 1), keys >> self.bits, counts / passages[keys >> self.bits]
+
+    def _distinct(
+        self, characters: np.ndarray, edges: np.ndarray, limits: np.ndarray, wanted: np.ndarray | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each bucket and stretch such that an n-gram starts between those ``edges`` and ends by that limit."""
         hashes, keys = characters * _MULTIPLIER, []
         for order in range(1, max(self.orders) + 1):
             if order > 1:
@@ -46,8 +62,8 @@ class CharacterGrams:
             if order in self.orders:
                 buckets = (hashes >> (32 - self.bits)).astype(np.intp)
                 starts = np.arange(len(buckets)) if wanted is None else np.flatnonzero(wanted.take(buckets))
-                owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds)))
-                keys.append((owners << self.bits | buckets[starts])[starts + order <= bounds[1:][owners]])
+                stretches = np.repeat(np.arange(len(limits)), np.diff(np.searchsorted(starts, edges)))
+                keys.append((stretches << self.bits | buckets[starts])[starts + order <= limits[stretches]])
         ordered = np.sort(np.concatenate(keys))
         distinct = ordered[np.diff(ordered, prepend=-1) != 0]
         return distinct & ((1 << self.bits) - 1), distinct >> self.bits
@@ -66,14 +82,15 @@ def fit_toxicity(
     examples: DataFrame,
     grams: CharacterGrams = CharacterGrams(),
     min_evidence: float = 15.0,
-    regularization: float = 1.0,
+    regularization: float = 3.0,
     iterations: int = 40,
 ) -> ToxicityModel:
     """Train on all rows of ``text`` and ``label``, where a label other than 0 or false means toxic.
 
     Both the counts and the regression are distributed. A bucket's ratio is taken as 0 unless its
     G statistic reaches ``min_evidence``, since chance ratios would add up over a long text. The
-    penalty is ``regularization`` times half the squared weights, against the summed loss.
+    penalty is ``regularization`` times half the squared weights, against the summed loss, in which
+    both classes weigh the same.
 
     Rows with a null label are ignored, null texts are empty, and repeated rows count each time.
     Without evidence, as with one class or no rows, every text scores the smoothed toxic share.
@@ -86,8 +103,9 @@ def fit_toxicity(
     weights, intercept = np.zeros(len(ratios), np.float32), np.log((sizes[1] + 1) / (sizes[0] + 1))
     if ratios.any() and sizes.all():
         penalty = regularization / int(sizes.sum())
-        regression = LogisticRegression(regParam=penalty, maxIter=iterations, tol=1e-5, standardization=False)
-        fitted = regression.fit(_scaled_features(stored, grams, ratios))
+        balance = F.lit((sizes.mean() / sizes).tolist())[F.col("label")]
+        regression = LogisticRegression(regParam=penalty, maxIter=iterations, standardization=False, weightCol="weight")
+        fitted = regression.fit(_scaled_features(stored, grams, ratios).withColumn("weight", balance))
         weights[ratios != 0], intercept = fitted.coefficients.toArray() * ratios[ratios != 0], fitted.intercept
     release(stored)
     return ToxicityModel(grams, weights, float(intercept))
@@ -96,15 +114,15 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, text: str = "text") -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` on, else 0.
 
-    A null or empty text has no n-grams and scores by the intercept alone. An n-gram counts once
-    however long the text. Rows are scored on their own, so repeats stay and an empty table stays
-    empty. Columns with these two names are replaced.
+    A null or empty text has no n-grams and scores by the intercept alone. A long text gets the mean
+    log odds of all its passages. Rows are scored on their own, so repeats stay and an empty table
+    stays empty. Columns with these two names are replaced.
     """
     wanted = model.weights != 0
 
     def score(texts: pa.Array) -> pa.StructArray:
-        buckets, owners = model.grams.present(texts, wanted)
-        odds = model.intercept + np.bincount(owners, model.weights[buckets], len(texts))
+        buckets, owners, shares = model.grams.shares(texts, wanted)
+        odds = model.intercept + np.bincount(owners, model.weights[buckets] * shares, len(texts))
         scores = (0.5 + 0.5 * np.tanh(odds / 2)).round(6)
         return struct_array(score=scores, predicted=(scores >= threshold).astype(np.int32))
 
@@ -128,6 +146,13 @@ def g_statistic(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return statistic
 
 
+def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The lower-cased code points of the padded texts, with control characters as spaces, and their bounds."""
+    lower = pc.utf8_lower(texts)
+    padded = f" {'  '.join(lower.to_pylist())} ".encode("utf-32-le")
+    return np.maximum(np.frombuffer(padded, "<u4"), ord(" ")), bounds_of(pc.utf8_length(lower).to_numpy() + 2)
+
+
 def _scaled_features(examples: DataFrame, grams: CharacterGrams, ratios: np.ndarray) -> DataFrame:
     """Each example's ``label``, and its ``features`` as a sparse vector over the buckets with a ratio."""
     used = np.flatnonzero(ratios)
@@ -136,13 +161,13 @@ def _scaled_features(examples: DataFrame, grams: CharacterGrams, ratios: np.ndar
     def vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch[rows] for rows in chunk_slices(batch["text"], _CHUNK_BYTES)):
-                buckets, owners = grams.present(part["text"], wanted)
+                buckets, owners, shares = grams.shares(part["text"], wanted)
                 columns, bounds = np.searchsorted(used, buckets), np.searchsorted(owners, np.arange(len(part) + 1))
                 sparse = struct_array(
                     type=np.zeros(len(part), np.int8),
                     size=np.full(len(part), len(used), np.int32),
                     indices=pa.ListArray.from_arrays(bounds, columns.astype(np.int32)),
-                    values=pa.ListArray.from_arrays(bounds, scales[columns]),
+                    values=pa.ListArray.from_arrays(bounds, scales[columns] * shares),
                 )
                 yield pa.record_batch({"label": part["label"], "features": sparse})
 
