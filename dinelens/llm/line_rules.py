@@ -4,6 +4,7 @@ Everything is a built-in expression on one row, so the job is a single scan with
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from dinelens.llm.columns import let, text_or_empty, with_fields
 
 WORD = r"[^\x20\x09-\x0D]+"
-SYMBOL = r"[#*$%&|<>]"
-MENU_SEPARATOR = r"\||\x20[>»›·•/]\x20"
+SYMBOLS = tuple("#*$%&|<>")
+MENU_SEPARATORS = ("|", " > ", " » ", " · ", " • ")
 SENTENCE_END = r"""[.!?…:;。！？؟।]["'”’»)\]]*[\x20\x09-\x0D]*$"""
 
 # Lower-case lines that are nothing but a link or a button.
@@ -111,11 +112,12 @@ def _fault(line: Column, rules: LineRules) -> Column:
     short = chars <= rules.max_notice_chars
     notice = short & F.lower(line).rlike(_any_of(rules.boilerplate_phrases))
     link = short & F.lower(line).rlike(rf"^[^\pL\pN]*(?:{_any_of(rules.navigation_lines)})[^\pL\pN]*$")
-    separators = _count(line, MENU_SEPARATOR)
+    separators = _count(line, MENU_SEPARATORS)
     menu = (separators >= 2) & (chars <= (separators + 1) * rules.max_menu_item_chars)
-    noisy = 100 * _count(line, SYMBOL) > rules.max_symbol_percent * chars
+    noisy = 100 * _count(line, SYMBOLS) > rules.max_symbol_percent * chars
     loose_end = F.length(F.element_at(F.split(line, r"[.!?]\x20"), -1)).cast("long")
-    unfinished = ~line.rlike(SENTENCE_END) & (100 * loose_end > rules.max_loose_end_percent * chars)
+    last_word = F.substring_index(F.rtrim(line), " ", -1)
+    unfinished = ~last_word.rlike(SENTENCE_END) & (100 * loose_end > rules.max_loose_end_percent * chars)
     return (
         F.when(~line.rlike(WORD), None)
         .when(notice, "boilerplate")
@@ -143,7 +145,7 @@ def _measures(text: Column, words: Column) -> Column:
     measures = {
         "n_words": F.size(words),
         "word_chars": _total_chars(words),
-        "n_symbols": _count(text, SYMBOL),
+        "n_symbols": _count(text, SYMBOLS),
         "n_dup_lines": let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
         "n_repeat_words": F.when(F.size(words) > 3, _repeated_words(words)).otherwise(0),
     }
@@ -151,27 +153,46 @@ def _measures(text: Column, words: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many of four or more words lie in a repeated window. Sorting makes equal windows neighbors."""
-    last = F.size(words) - 3
-    starts = F.sequence(F.lit(0), last)
-    windows = F.transform(starts, lambda i: F.concat_ws(" ", words[i], words[i + 1], words[i + 2]))
+    """How many of four or more words lie in a window that occurs twice.
+
+    Sorting makes equal windows neighbors. Numbers sort much faster than texts, so the windows are
+    first sorted by a hash, and only those whose hash repeats are compared as text.
+    """
+    starts = F.sequence(F.lit(0), F.size(words) - 3)
+
+    def window(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
+
+    hashed = F.transform(starts, lambda start: F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start)
+    suspects = _with_twin(hashed, lambda key: F.shiftright(key, 32), lambda key: key.bitwiseAND(0xFFFFFFFF))
+    spelled = F.transform(suspects, lambda start: F.struct(F.array(*window(start)).alias("words"), start.alias("start")))
+    repeated = _with_twin(spelled, lambda entry: entry["words"], lambda entry: entry["start"])
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda start: F.sequence(start, start + 2)))))
 
-    def covered(ordered: Column) -> Column:
-        repeats = F.filter(F.sequence(F.lit(1), last), lambda i: ordered[i]["window"] == ordered[i - 1]["window"])
-        spans = F.transform(
-            repeats, lambda i: F.array(*(ordered[i - back]["start"] + step for back in (0, 1) for step in (0, 1, 2)))
-        )
-        return F.size(F.array_distinct(F.flatten(spans)))
 
-    return let(F.sort_array(F.arrays_zip(windows.alias("window"), starts.alias("start"))), covered)
+def _with_twin(items: Column, key: Callable[[Column], Column], value: Callable[[Column], Column]) -> Column:
+    """The distinct values of the items whose key is not unique. Items must sort by their key first."""
+
+    def neighbors(ordered: Column) -> Column:
+        twins = F.filter(F.sequence(F.lit(1), F.size(ordered) - 1), lambda i: key(ordered[i]) == key(ordered[i - 1]))
+        twins = F.when(F.size(ordered) > 1, twins).otherwise(F.array())
+        return F.flatten(F.transform(twins, lambda i: F.array(value(ordered[i - 1]), value(ordered[i]))))
+
+    return F.array_distinct(let(F.sort_array(items), neighbors))
 
 
 def _total_chars(texts: Column) -> Column:
     return F.length(F.concat_ws("", texts)).cast("long")
 
 
-def _count(text: Column, pattern: str) -> Column:
-    return F.regexp_count(text, F.lit(pattern)).cast("long")
+def _count(text: Column, needles: tuple[str, ...]) -> Column:
+    """How often the needles occur. Most lines have none, which a byte search shows far sooner than a regex."""
+
+    def occurrences(needle: str) -> Column:
+        removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(needle)))
+        return F.when(text.contains(needle.strip()), removed / len(needle.encode())).otherwise(0)
+
+    return sum(map(occurrences, needles)).cast("long")
 
 
 def _any_of(phrases: tuple[str, ...]) -> str:
