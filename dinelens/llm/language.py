@@ -48,8 +48,10 @@ class LanguageModel:
         labels = np.concatenate(parts) if parts else np.zeros(bounds[-1], np.intp)
         labels *= np.repeat(self._has_letter(texts), np.diff(bounds))
         edges = np.union1d(np.flatnonzero(np.diff(labels)) + 1, bounds)
-        runs = struct_array(start=edges[:-1], end=edges[1:], lang=self._names(labels[edges[:-1]]))
-        return pa.ListArray.from_arrays(np.searchsorted(edges, bounds), runs)
+        run_bounds = np.searchsorted(edges, bounds)
+        origins = np.repeat(bounds[:-1], np.diff(run_bounds))
+        runs = struct_array(start=edges[:-1] - origins, end=edges[1:] - origins, lang=self._names(labels[edges[:-1]]))
+        return pa.ListArray.from_arrays(run_bounds, runs)
 
     def _label(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For groups of windows: the texts they are from, their symbols and their probabilities."""
