@@ -1,8 +1,7 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes ratios.
 
 This is the NB-SVM recipe of Wang and Manning (2012) with the logistic loss. A feature is the
-presence of a hashed n-gram, times the log of how much more often toxic texts have it than others.
-A long enough text has every n-gram somewhere, so presence is averaged over its passages.
+frequency of a hashed n-gram, times the log of how much more often toxic texts have it than others.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dinelens.llm.batches import bounds_of, chunk_slices, enumerate_runs, map_texts, struct_array
+from dinelens.llm.batches import bounds_of, chunk_slices, map_texts, struct_array
 from dinelens.llm.columns import text_or_empty, with_fields
 from dinelens.llm.training import count_buckets
 from dinelens.sources.storage import materialize, release
@@ -29,32 +28,32 @@ _CHUNK_BYTES = 1 << 17
 
 @dataclass(frozen=True)
 class CharacterGrams:
-    """The n-grams of a lower-cased text with a space at each end, hashed into ``2 ** bits`` buckets."""
+    """The n-grams of a lower-cased text with a space at each end, hashed into ``2 ** bits`` buckets.
+
+    A frequency rises with the count towards 1, as in BM25. It is one half at ``half_count`` plus one
+    more for every ``half_count_chars`` of text, because a long enough text has every n-gram somewhere.
+    """
 
     orders: tuple[int, ...] = (3, 5, 7)
     bits: int = 20
-    passage_chars: int = 2000
+    half_count: float = 2.0
+    half_count_chars: float = 500.0
 
     def present(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct buckets of each text, and the index of that text."""
+        keys = self._occurrences(texts, None)
+        return self._split(keys[np.diff(keys, prepend=-1) != 0])
+
+    def frequencies(self, texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``wanted`` buckets of each text, ascending, the index of that text, and their frequency there."""
+        keys, counts = np.unique(self._occurrences(texts, wanted), return_counts=True)
+        buckets, owners = self._split(keys)
+        halves = self.half_count + pc.utf8_length(texts).to_numpy() / self.half_count_chars
+        return buckets, owners, counts / (counts + halves[owners])
+
+    def _occurrences(self, texts: pa.Array, wanted: np.ndarray | None) -> np.ndarray:
+        """A sorted key of text and bucket for every n-gram."""
         characters, bounds = _characters(texts)
-        return self._distinct(characters, bounds, bounds[1:], None)
-
-    def shares(self, texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's ``wanted`` buckets, ascending, its index, and the share of its passages that have the bucket."""
-        characters, bounds = _characters(texts)
-        sizes = np.diff(bounds)
-        passages = -(-sizes // self.passage_chars)
-        owners, index = enumerate_runs(passages)
-        edges = np.append(bounds[owners] + index * sizes[owners] // passages[owners], bounds[-1])
-        buckets, holders = self._distinct(characters, edges, bounds[owners + 1], wanted)
-        keys, counts = np.unique(owners[holders] << self.bits | buckets, return_counts=True)
-        return keys & ((1 << self.bits) - 1), keys >> self.bits, counts / passages[keys >> self.bits]
-
-    def _distinct(
-        self, characters: np.ndarray, edges: np.ndarray, limits: np.ndarray, wanted: np.ndarray | None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each bucket and stretch such that an n-gram starts between those ``edges`` and ends by that limit."""
         hashes, keys = characters * _MULTIPLIER, []
         for order in range(1, max(self.orders) + 1):
             if order > 1:
@@ -62,11 +61,12 @@ class CharacterGrams:
             if order in self.orders:
                 buckets = (hashes >> (32 - self.bits)).astype(np.intp)
                 starts = np.arange(len(buckets)) if wanted is None else np.flatnonzero(wanted.take(buckets))
-                stretches = np.repeat(np.arange(len(limits)), np.diff(np.searchsorted(starts, edges)))
-                keys.append((stretches << self.bits | buckets[starts])[starts + order <= limits[stretches]])
-        ordered = np.sort(np.concatenate(keys))
-        distinct = ordered[np.diff(ordered, prepend=-1) != 0]
-        return distinct & ((1 << self.bits) - 1), distinct >> self.bits
+                owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds)))
+                keys.append((owners << self.bits | buckets[starts])[starts + order <= bounds[1:][owners]])
+        return np.sort(np.concatenate(keys))
+
+    def _split(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return keys & ((1 << self.bits) - 1), keys >> self.bits
 
 
 @dataclass(frozen=True)
@@ -82,8 +82,8 @@ def fit_toxicity(
     examples: DataFrame,
     grams: CharacterGrams = CharacterGrams(),
     min_evidence: float = 15.0,
-    regularization: float = 3.0,
-    iterations: int = 40,
+    regularization: float = 0.2,
+    iterations: int = 100,
 ) -> ToxicityModel:
     """Train on all rows of ``text`` and ``label``, where a label other than 0 or false means toxic.
 
@@ -121,8 +121,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     wanted = model.weights != 0
 
     def score(texts: pa.Array) -> pa.StructArray:
-        buckets, owners, shares = model.grams.shares(texts, wanted)
-        odds = model.intercept + np.bincount(owners, model.weights[buckets] * shares, len(texts))
+        buckets, owners, frequencies = model.grams.frequencies(texts, wanted)
+        odds = model.intercept + np.bincount(owners, model.weights[buckets] * frequencies, len(texts))
         scores = (0.5 + 0.5 * np.tanh(odds / 2)).round(6)
         return struct_array(score=scores, predicted=(scores >= threshold).astype(np.int32))
 
@@ -161,13 +161,13 @@ def _scaled_features(examples: DataFrame, grams: CharacterGrams, ratios: np.ndar
     def vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch[rows] for rows in chunk_slices(batch["text"], _CHUNK_BYTES)):
-                buckets, owners, shares = grams.shares(part["text"], wanted)
+                buckets, owners, frequencies = grams.frequencies(part["text"], wanted)
                 columns, bounds = np.searchsorted(used, buckets), np.searchsorted(owners, np.arange(len(part) + 1))
                 sparse = struct_array(
                     type=np.zeros(len(part), np.int8),
                     size=np.full(len(part), len(used), np.int32),
                     indices=pa.ListArray.from_arrays(bounds, columns.astype(np.int32)),
-                    values=pa.ListArray.from_arrays(bounds, scales[columns] * shares),
+                    values=pa.ListArray.from_arrays(bounds, scales[columns] * frequencies),
                 )
                 yield pa.record_batch({"label": part["label"], "features": sparse})
 
