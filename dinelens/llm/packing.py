@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dinelens.functions.literals import array_literal
 from dinelens.llm.columns import spare_name
-from dinelens.llm.packing_plan import Pattern, plan_packing
+from dinelens.llm.packing_plan import Pattern, plan_packing, planned_sizes
 from dinelens.llm.word_cache import TOKEN
 from dinelens.operators.ranking import number_rows
 from dinelens.sources.storage import materialize
@@ -33,22 +34,22 @@ def pack(pieces: DataFrame, window: int = 2048, depth: int = 3, bins: int = 256)
     1 gets nulls, and an empty table stays empty. Columns with these two names are replaced. All
     others are carried along and shuffled only once.
     """
-    step = -(-window // bins)
-    capacity = window // step
     pieces = pieces.drop("sequence_id", "offset")
     row, tie = spare_name(pieces, "row"), spare_name(pieces, "tie")
     stored = materialize(pieces.withColumns({row: F.monotonically_increasing_id(), tie: F.xxhash64("*")}), "zstd")
-    size = F.least(F.ceil(F.col("length") / step), F.lit(capacity))
-    sized = stored.where("length > 0").select(row, tie, "length", size.alias("size"))
+    lengths = stored.where("length > 0").select(row, tie, "length")
 
-    histogram = np.zeros(capacity + 1, np.int64)
-    for size, count, longest in sized.groupBy("size").agg(F.count("*"), F.max("length")).collect():
-        if longest > window:
-            raise ValueError(f"a piece of {longest} tokens does not fit a window of {window}")
-        histogram[size] = count
-    slots = pieces.sparkSession.createDataFrame(_slots(plan_packing(histogram, depth)))
+    histogram = np.zeros(window + 1, np.int64)
+    for length, count in lengths.groupBy(F.least("length", F.lit(window + 1))).count().collect():
+        if length > window:
+            raise ValueError(f"a piece does not fit a window of {window} tokens")
+        histogram[length] = count
+    step = -(-window // bins)
+    sizes = planned_sizes(histogram, step)
+    slots = pieces.sparkSession.createDataFrame(_slots(plan_packing(np.bincount(sizes, histogram), depth, step - 1)))
 
-    numbered = number_rows(sized, ["size", "length", tie, row])
+    size = F.get(array_literal(sizes.tolist(), "long"), F.col("length").cast("int"))
+    numbered = number_rows(lengths, ["length", tie, row]).withColumn("size", size)
     copy = F.col("position") - F.col("first_position")
     dealt = numbered.join(F.broadcast(slots), "size").where((copy >= 0) & (copy < F.col("repeats")))
     placed = dealt.withColumn("sequence_id", F.col("first_sequence") + copy)

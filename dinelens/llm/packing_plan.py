@@ -15,16 +15,15 @@ Pattern = tuple[int, ...]
 _TOLERANCE = 1e-9
 
 
-def plan_packing(histogram: np.ndarray, depth: int = 3) -> Counter[Pattern]:
+def plan_packing(histogram: np.ndarray, depth: int = 3, slack: int = 0) -> Counter[Pattern]:
     """The number of windows to fill with each pattern, so that they hold every item exactly once.
 
     ``histogram[size]`` counts the items of each size, up to that of a whole window. The patterns of at
-    most ``depth`` items that fill a window get their repeats by non-negative least squares. These
-    are rounded, within the items that exist, and what is left over is packed greedily.
+    most ``depth`` items that fill a window, up to ``slack``, get their repeats by non-negative least
+    squares. These are rounded, within the items that exist, and what is left is packed greedily.
     """
     left, plan = np.array(histogram, np.int64), Counter()
-    capacity = len(left) - 1
-    patterns = [sizes for sizes in exact_fills(capacity, depth, capacity) if all(left[size] for size in sizes)]
+    patterns = list(filling_patterns(_sizes(left), len(left) - 1, depth, slack))
     repeats = solve_repeats(patterns, left)
     for chosen in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:
         _take(plan, left, patterns[chosen], round(repeats[chosen]))
@@ -33,15 +32,27 @@ def plan_packing(histogram: np.ndarray, depth: int = 3) -> Counter[Pattern]:
     return +plan
 
 
-def exact_fills(room: int, depth: int, largest: int) -> Iterator[Pattern]:
-    """Every pattern of at most ``depth`` sizes up to ``largest`` that sums to ``room``."""
-    if room == 0:
+def planned_sizes(histogram: np.ndarray, step: int) -> np.ndarray:
+    """For each length, the size that the plan reserves for it, so that there are few sizes.
+
+    Lengths are rounded up to a multiple of ``step``. One that alone is commoner than two average
+    steps stays exact, since rounding it could cost one of its items in every window.
+    """
+    lengths = np.arange(len(histogram))
+    is_common = histogram * (len(histogram) / step) > 2 * histogram.sum()
+    sizes = np.flatnonzero((lengths % step == 0) | (lengths == lengths[-1]) | is_common)
+    return sizes[np.searchsorted(sizes, lengths)]
+
+
+def filling_patterns(sizes: list[int], room: int, depth: int, slack: int) -> Iterator[Pattern]:
+    """Every pattern of at most ``depth`` of the ascending sizes that leaves at most ``slack`` of the room."""
+    if room <= slack:
         yield ()
         return
-    for size in range(min(room, largest), 0, -1):
-        if size * depth < room:
+    for i in reversed(range(bisect_right(sizes, room))):
+        if sizes[i] * depth < room - slack:
             return
-        yield from ((size, *rest) for rest in exact_fills(room - size, depth - 1, size))
+        yield from ((sizes[i], *rest) for rest in filling_patterns(sizes[: i + 1], room - sizes[i], depth - 1, slack))
 
 
 def solve_repeats(patterns: list[Pattern], histogram: np.ndarray) -> np.ndarray:
@@ -59,7 +70,7 @@ def solve_repeats(patterns: list[Pattern], histogram: np.ndarray) -> np.ndarray:
     emphasis = np.linspace(0, 1, len(histogram)) ** 2
     wanted = histogram / histogram.max()
     active, values, gram = np.empty(0, np.intp), np.empty(0), np.empty((0, 0))
-    for _ in range(10 * len(histogram)):
+    for _ in range(10 * np.count_nonzero(histogram)):
         placed = np.bincount(slots[active].ravel(), np.repeat(values, depth), len(histogram))
         gains = (emphasis * (wanted - placed))[slots.T].sum(axis=0)
         gains[active] = 0
@@ -88,10 +99,14 @@ def _take(plan: Counter[Pattern], left: np.ndarray, pattern: Pattern, at_most: i
 
 def _best_fit(left: np.ndarray) -> Pattern:
     """Fill one window by taking the largest remaining item that fits, again and again."""
-    sizes, room, pattern = (np.flatnonzero(left[1:]) + 1).tolist(), len(left) - 1, []
+    sizes, room, pattern = _sizes(left), len(left) - 1, []
     while sizes := sizes[: bisect_right(sizes, room)]:
         size = sizes.pop()
         copies = min(int(left[size]), room // size)
         pattern += [size] * copies
         room -= size * copies
     return tuple(pattern)
+
+
+def _sizes(histogram: np.ndarray) -> list[int]:
+    return (np.flatnonzero(histogram[1:]) + 1).tolist()
