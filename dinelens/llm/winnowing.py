@@ -108,10 +108,10 @@ def as_text(hashes: Column) -> Column:
 def copied_passages(fingerprinted: DataFrame) -> DataFrame:
     """Where each document repeats one with a smaller ``doc_id``, given their ``fingerprint``.
 
-    Each hash is traced only to its first occurrence in the corpus, so a passage in n documents gives
-    n - 1 rows and never all pairs. Columns: ``doc_id``, ``source_id``, the number of ``shared_hashes``,
-    their ``first_position`` and ``last_position``, and the ``source_position`` of the first. Rows
-    with a null id are ignored, and repeated rows count once.
+    Each hash is traced only to its first occurrence in the corpus, so a passage that many share gives
+    a few rows for each of them and never all pairs. Columns: ``doc_id``, ``source_id``, the number of
+    ``shared_hashes``, their ``first_position`` and ``last_position``, and the ``source_position`` of
+    the first. Rows with a null id are ignored, and repeated rows count once.
     """
     marks = F.inline(F.arrays_zip("hashes", "positions")).alias("hash", "position")
     postings = materialize(fingerprinted.dropna(subset="doc_id").select("doc_id", marks))
