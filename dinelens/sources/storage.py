@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The folder that ``materialize`` made for each of its results.
+# The folders that ``write_new`` and ``materialize`` made for their results. No others are ever removed.
+_WRITTEN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCRATCH_STEPS: ContextVar[list[DataFrame]] = ContextVar("scratch_steps")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +36,9 @@ def write_new(rows: DataFrame, path: str, compression: str | None = None) -> Dat
     """Write rows to a Parquet folder that must not exist yet, and read them back."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.parquet(path, compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _WRITTEN_FOLDERS[written] = path
+    return written
 
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
@@ -45,6 +52,7 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     file_system, path = _resolve(rows.sparkSession, folder)
     file_system.deleteOnExit(path)
     _STEP_FOLDERS[stored] = folder
+    _SCRATCH_STEPS.get([]).append(stored)
     return stored
 
 
@@ -57,6 +65,34 @@ def release(*steps: DataFrame) -> None:
             file_system.delete(path, True)
 
 
+@contextmanager
+def scratch() -> Iterator[None]:
+    """Release all that this thread materializes inside the block, when the block ends."""
+    token = _SCRATCH_STEPS.set([])
+    try:
+        yield
+    finally:
+        release(*_SCRATCH_STEPS.get())
+        _SCRATCH_STEPS.reset(token)
+
+
+def materialize_last(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a computation, and release all steps that it stored on the way."""
+    outer_steps = _SCRATCH_STEPS.get([])
+    with scratch():
+        stored = materialize(compute())
+        outer_steps.append(_SCRATCH_STEPS.get().pop())
+    return stored
+
+
+def discard_rows(written: DataFrame) -> None:
+    """Remove the data files that ``write_new`` made for this result. Its folder stays, marked complete."""
+    file_system, parts = _resolve(written.sparkSession, _WRITTEN_FOLDERS.pop(written))
+    for status in file_system.listStatus(parts):
+        if status.getPath().getName().startswith("part-"):
+            file_system.delete(status.getPath(), False)
+
+
 def share(rows: DataFrame) -> DataFrame:
     """Materialize rows that are read several times, unless computing them again is cheaper."""
     return rows if is_small(rows) else materialize(rows)
@@ -76,6 +112,15 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def file_version(spark: SparkSession, location: str) -> str | None:
+    """The size and time of a single file; ``None`` for a folder or a pattern."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.isFile(path):
+        return None
+    status = file_system.getFileStatus(path)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A path with the scheme and authority under which Spark would open it."""
     file_system, path = _resolve(spark, location)
