@@ -9,7 +9,8 @@ repeats, reaches a threshold. A class is a connected component of those links.
 3. A bucket whose members are still in different classes may hide further links. Its pairs across
    classes are verified too: directly if it is small, and else after an exact prefix filter.
 
-So the classes are those that verifying every pair of every bucket would give.
+So the classes are those that verifying every pair of every bucket would give. Every aggregate is
+stored before it is joined back to its rows, which lets adaptive execution split the hot keys.
 """
 
 from collections.abc import Iterator
@@ -23,11 +24,12 @@ from pyspark.sql import functions as F
 
 from dinelens.llm.bag_minhash import band_keys, shingle_bags, signatures
 from dinelens.llm.batches import map_texts, struct_array
+from dinelens.llm.bloom import maybe_listed
 from dinelens.llm.columns import spare_name, text_or_empty, with_fields
 from dinelens.llm.components import connected_components
 from dinelens.llm.hashing import RollingHash
 from dinelens.operators.skew import join_many
-from dinelens.sources.storage import materialize, release
+from dinelens.sources.storage import materialize, materialize_last
 
 # Lets a similarity that equals the threshold pass, whichever way floating point rounds it.
 _MARGIN = 1e-9
@@ -59,25 +61,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     they differ. Other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").alias("node"), text_or_empty(text).alias("text")).dropna()
-    texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    signed = materialize(texts.select("node", "digest", _band_keys(similarity).alias("keys")))
-    copies = _fold_copies(signed)
-    originals = copies.where("node = original").select("node", "digest")
-
-    members = _bucket_members(signed.join(originals, ["node", "digest"], "semi").dropDuplicates(["node"]))
-    candidates = materialize(originals.join(members.select("node").distinct(), "node", "semi"))
-    bags = _bags(texts.join(candidates, ["node", "digest"], "semi"), similarity)
-    release(signed, candidates)
-
-    stars = members.where("node != pivot").select("node", "pivot").distinct()
-    roots = connected_components(_verify(stars, bags, similarity))
-    unsettled = _unsettled(members, roots)
-    if not unsettled.isEmpty():
-        hidden = _verify(_pairs_across_classes(unsettled, bags, similarity), bags, similarity)
-        roots = connected_components(hidden.union(roots))
-    release(members, bags, unsettled)
-    classes = copies.join(roots.toDF("original", "root"), "original", "left")
-    return classes.selectExpr("node as doc_id", "coalesce(root, original) as class_id")
+    return materialize_last(lambda: _classes(texts, similarity))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), text: str = "text") -> DataFrame:
@@ -92,6 +76,35 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     return docs.where("doc_id is null").unionByName(firsts)
 
 
+def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    digest = F.unhex(F.sha2("text", 256))
+    signed = materialize(texts.select("node", digest.alias("digest"), _band_keys(similarity).alias("keys")))
+    named = signed.groupBy("node").agg(F.expr("min(digest) as digest"), F.expr("min_by(keys, digest) as keys"))
+    folded = (F.expr("min(node) as node"), F.expr("any_value(keys) as keys"), F.expr("count(*) as copies"))
+    originals = materialize(named.groupBy("digest").agg(*folded))
+
+    members = _bucket_members(originals)
+    candidates = materialize(originals.select("node", "digest").join(members.select("node").distinct(), "node"))
+    their_texts = maybe_listed(texts, candidates, "node").join(candidates, "node").where(digest <= F.col("digest"))
+    roots = _link(members, _bags(their_texts, similarity), similarity)
+
+    copied = originals.where("copies > 1").selectExpr("digest", "node as original")
+    traced = named.join(copied, "digest", "left").selectExpr("node as doc_id", "coalesce(original, node) as node")
+    return traced.join(roots, "node", "left").selectExpr("doc_id", "coalesce(root, node) as class_id")
+
+
+def _link(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``node`` and ``root`` of all that are linked to a smaller node."""
+    stars = members.where("node != pivot").select("node", "pivot").distinct()
+    roots = connected_components(_verify(stars, bags, similarity))
+    unsettled = _unsettled(members, roots)
+    if unsettled.isEmpty():
+        return roots
+    open_bags = materialize(bags.join(unsettled.select("node").distinct(), "node"))
+    hidden = _verify(_pairs_across_classes(unsettled, open_bags, similarity), open_bags, similarity)
+    return connected_components(hidden.union(roots))
+
+
 def _band_keys(similarity: Similarity) -> Column:
     hasher, words, bands = RollingHash(), similarity.shingle_words, similarity.bands
 
@@ -102,24 +115,12 @@ def _band_keys(similarity: Similarity) -> Column:
     return map_texts(F.col("text"), sign, "array<long>")
 
 
-def _fold_copies(signed: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``digest``, and the ``original``: the least node with the same text."""
-    named = signed.groupBy("node").agg(F.min("digest").alias("digest"))
-    groups = named.groupBy("digest").agg(F.min("node").alias("first"), F.count("*").alias("copies"))
-    repeated = materialize(groups.where("copies > 1"))
-    copies = materialize(named.join(repeated, "digest", "left").selectExpr("node", "digest", "coalesce(first, node) as original"))
-    release(repeated)
-    return copies
-
-
 def _bucket_members(signed: DataFrame) -> DataFrame:
     """``bucket``, ``node`` and the bucket's least node, its ``pivot``, for buckets of two or more."""
     entries = signed.select(F.explode("keys").alias("bucket"), "node")
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("members"))
     shared = materialize(buckets.where("members > 1").drop("members"))
-    members = materialize(entries.join(shared, "bucket"))
-    release(shared)
-    return members
+    return materialize(maybe_listed(entries, shared, "bucket").join(shared, "bucket"))
 
 
 def _bags(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -176,15 +177,14 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     labelled = members.where("node != pivot").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     buckets = labelled.groupBy("bucket").agg(F.expr("min(root) != max(root) as mixed"), F.expr("count(*) as crowd"))
     mixed = materialize(buckets.where("mixed"))
-    unsettled = materialize(labelled.join(mixed, "bucket").select("bucket", "node", "root", "crowd"))
-    release(mixed)
-    return unsettled
+    return materialize(labelled.join(mixed, "bucket").select("bucket", "node", "root", "crowd"))
 
 
 def _pairs_across_classes(unsettled: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
     is_small = F.col("crowd") <= similarity.small_bucket
     few = unsettled.where(is_small).select("bucket", "node", "root")
-    pairs = few.join(few.toDF("bucket", "other", "other_root"), "bucket").where("root != other_root").select("node", "other")
+    meetings = few.join(few.toDF("bucket", "other", "other_root"), "bucket")
+    pairs = meetings.where("root != other_root").select("node", "other")
     crowded = unsettled.where(~is_small)
     if not crowded.isEmpty():
         pairs = pairs.union(_prefix_pairs(bags.join(crowded.select("node", "root").distinct(), "node"), similarity))
@@ -199,22 +199,19 @@ def _prefix_pairs(bags: DataFrame, similarity: Similarity) -> DataFrame:
     ``reach``. A passage that a whole crowd shares comes last in the order, where the rest is too
     small, and so pairs up nobody who does not consist almost entirely of it.
     """
-    postings = bags.select("node", "root", "size", F.inline(F.arrays_zip("shingles", "counts")).alias("shingle", "count"))
+    postings = bags.selectExpr("node", "root", "size", "inline(arrays_zip(shingles, counts)) as (shingle, count)")
     spread = postings.groupBy("shingle").agg(F.expr("count(*) as holders"), F.expr("min(root) != max(root) as mixed"))
     bridging = materialize(spread.where("mixed").drop("mixed"))
     from_commonest = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
     ranked = postings.join(bridging, "shingle").withColumn("rest", F.sum("count").over(from_commonest))
-    prefixes = materialize(
-        ranked.where(F.col("rest") >= (similarity.threshold - _MARGIN) * F.col("size")).select(
-            "shingle", "node", "root", "size", (F.col("rest") / _overlap_share(similarity) - F.col("size")).alias("reach")
-        )
-    )
-    release(bridging)
+    early = ranked.where(F.col("rest") >= (similarity.threshold - _MARGIN) * F.col("size"))
+    reach = F.col("rest") / _overlap_share(similarity) - F.col("size")
+    prefixes = materialize(early.select("shingle", "node", "root", "size", reach.alias("reach")))
 
-    # Every pair has a member outside its shingle's largest class, so that class never meets itself.
-    limits = materialize(prefixes.groupBy("shingle").agg(F.expr("mode(root) as majority"), F.expr("min(size) as least"), F.expr("max(reach) as most")))
+    summary = (F.expr("mode(root) as majority"), F.expr("min(size) as least"), F.expr("max(reach) as most"))
+    limits = materialize(prefixes.groupBy("shingle").agg(*summary))
     viable = materialize(prefixes.join(limits, "shingle").where("reach >= least and size <= most"))
-    release(prefixes, limits)
-    outsiders = viable.where("root != majority").select("shingle", F.struct("node", "root", "size", "reach").alias("it"))
-    meetings = join_many(viable, outsiders, ["shingle"])
-    return meetings.where("root != it.root and size <= it.reach and it.size <= reach").selectExpr("node", "it.node as other")
+    # Every pair has a member outside its shingle's largest class, so that class never meets itself.
+    outsiders = viable.where("root != majority").selectExpr("shingle", "struct(node, root, size, reach) as it")
+    meetings = join_many(viable, outsiders, ["shingle"]).where("root != it.root")
+    return meetings.where("size <= it.reach and it.size <= reach").selectExpr("node", "it.node as other")

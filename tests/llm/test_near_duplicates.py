@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from dinelens.llm import near_duplicates
+from dinelens.llm import bloom, near_duplicates
 from dinelens.llm.bag_minhash import Bags, signatures
 from dinelens.llm.batches import bounds_of
 from dinelens.llm.components import connected_components
@@ -69,6 +69,13 @@ def test_the_signature_of_a_union_is_the_minimum_of_signatures():
         assert np.array_equal(np.minimum(*sign([a, b], 64)), sign([a | b], 64)[0])
 
 
+@pytest.mark.parametrize("max_words, most_others", [(bloom.MAX_WORDS, 200), (1, 9000)])
+def test_the_bloom_filter_passes_every_listed_row_even_when_too_small(spark, monkeypatch, max_words, most_others):
+    monkeypatch.setattr(bloom, "MAX_WORDS", max_words)
+    passed = {key for (key,) in tuples(bloom.maybe_listed(spark.range(10_000), spark.range(1000), "id"))}
+    assert set(range(1000)) <= passed and len(passed) <= 1000 + most_others
+
+
 def test_components_of_long_paths_and_random_links(spark):
     rng = random.Random(9)
     path = rng.sample(range(60), 60)
@@ -82,7 +89,9 @@ def test_classes_equal_comparing_all_pairs(spark, small_bucket):
     passage = numbered("p", 0, 100)
     texts = [f"{passage} {numbered(f'own{i}x', 0, 8 + 2 * i)}" for i in range(20, 0, -1)]
     # A similarity of exactly 0.8, one just under it, and bags that are equal only as sets.
-    texts += [numbered("e", 0, 44), numbered("e", 0, 54), numbered("u", 0, 44), numbered("u", 0, 55), "a b " * 20, "a b " * 40]
+    texts += [
+        numbered("e", 0, 44), numbered("e", 0, 54), numbered("u", 0, 44), numbered("u", 0, 55), "a b " * 20, "a b " * 40
+    ]
     texts += [numbered("chain", shift, shift + 60) for shift in (10, 0, 20, 5, 15)] + [texts[0], texts[0].upper()]
     # The last two differ so little that the first, which matches neither, is in nearly all their buckets.
     texts += [numbered("h", 0, 300), numbered("h", 0, 230), numbered("h", 0, 229)]
@@ -93,7 +102,9 @@ def test_classes_equal_comparing_all_pairs(spark, small_bucket):
 @pytest.mark.parametrize("small_bucket", [1, 1000])
 def test_a_link_behind_an_unrelated_pivot_is_found(spark, small_bucket):
     texts = [numbered(f"g{group}x", 0, words) for group in range(10) for words in (3000, 2300, 2299)]
-    classes = near_duplicate_classes(documents(spark, texts), Similarity(bands=1, band_rows=1, small_bucket=small_bucket))
+    classes = near_duplicate_classes(
+        documents(spark, texts), Similarity(bands=1, band_rows=1, small_bucket=small_bucket)
+    )
     assert sorted(tuples(classes)) == [(i, i - (i % 3 == 2)) for i in range(30)]
 
 
@@ -115,8 +126,18 @@ def test_crowds_cost_a_few_verifications_per_document(large_spark, monkeypatch):
 
 def test_odd_rows_and_clashing_columns(spark):
     long = prose(3, 150_000)
-    kept = [(0, None), (3, "two words"), (5, "three short words"), (6, long), (8, "same id"), (None, "no id"), (None, "no id")]
-    dropped = [(1, ""), (2, " \n"), (3, "two words"), (4, "Two  words"), (7, f"start {long}"), (8, "same id, other text")]
+    kept = [
+        (0, None),
+        (3, "two words"),
+        (5, "three short words"),
+        (6, long),
+        (8, "same id"),
+        (None, "no id"),
+        (None, "no id"),
+    ]
+    dropped = [
+        (1, ""), (2, " \n"), (3, "two words"), (4, "Two  words"), (7, f"start {long}"), (8, "same id, other text")
+    ]
     rows = [(doc_id, text, "a", "b", "c") for doc_id, text in dropped + kept]
     docs = frame(spark, rows, "doc_id bigint, text string, class_id string, node string, rank string")
     assert_rows(tuples(drop_near_duplicates(docs)), [(*row, "a", "b", "c") for row in kept])
