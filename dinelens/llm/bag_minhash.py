@@ -110,7 +110,8 @@ def _descend(nodes: _Nodes) -> _Nodes:
         width, upper = nodes.width // 2, (nodes.seed & 1).astype(bool)
         lower_seed, upper_seed = mix(nodes.seed + GOLDEN), mix(nodes.seed - GOLDEN)
         own, other = np.where(upper, upper_seed, lower_seed), np.where(upper, lower_seed, upper_seed)
-        passed = _Nodes(nodes.bag, other, nodes.time + _waiting_time(other) / width, width, nodes.holds - width * ~upper)
+        later = nodes.time + _waiting_time(other) / width
+        passed = _Nodes(nodes.bag, other, later, width, nodes.holds - width * ~upper)
         nodes = _Nodes(nodes.bag, own, nodes.time, width, nodes.holds - width * upper)
         found += [passed.where(passed.holds > 0), nodes.where((nodes.holds > 0) & (width == 1))]
         nodes = nodes.where((nodes.holds > 0) & (width > 1))

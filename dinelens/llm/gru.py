@@ -88,7 +88,8 @@ def train(symbols: np.ndarray, labels: np.ndarray, hidden: int, steps: int, batc
     slow, slower = _ADAM_DECAYS
     for step, chosen in enumerate(random.choice(len(labels), (steps, batch), p=chances / chances.sum()), 1):
         stride = rate * min(1, 2 * (1 - (step - 1) / steps)) * (1 - slower**step) ** 0.5 / (1 - slow**step)
-        for part, slope, (mean, square) in zip(weights, gradients(weights, symbols[:, chosen], labels[chosen]), moments):
+        slopes = gradients(weights, symbols[:, chosen], labels[chosen])
+        for part, slope, (mean, square) in zip(weights, slopes, moments):
             mean += (1 - slow) * (slope - mean)
             square += (1 - slower) * (slope**2 - square)
             part -= stride * mean / (np.sqrt(square) + 1e-7)

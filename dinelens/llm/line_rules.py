@@ -165,7 +165,7 @@ def _repeated_words(words: Column) -> Column:
 
     hashed = F.transform(starts, lambda start: F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start)
     suspects = _with_twin(hashed, lambda key: F.shiftright(key, 32), lambda key: key.bitwiseAND(0xFFFFFFFF))
-    spelled = F.transform(suspects, lambda start: F.struct(F.array(*window(start)).alias("words"), start.alias("start")))
+    spelled = F.transform(suspects, lambda at: F.struct(F.array(*window(at)).alias("words"), at.alias("start")))
     repeated = _with_twin(spelled, lambda entry: entry["words"], lambda entry: entry["start"])
     return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda start: F.sequence(start, start + 2)))))
 

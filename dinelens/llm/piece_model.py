@@ -41,7 +41,9 @@ def read_piece_model(path: str) -> PieceModel:
     fields = list(_fields(Path(path).read_bytes()))
     entries = [dict(_fields(value)) for number, value in fields if number == _PIECES]
     specs = dict(fields)
-    trainer, normalizer, denormalizer = (dict(_fields(specs.get(n, b""))) for n in (_TRAINER, _NORMALIZER, _DENORMALIZER))
+    trainer, normalizer, denormalizer = (
+        dict(_fields(specs.get(n, b""))) for n in (_TRAINER, _NORMALIZER, _DENORMALIZER)
+    )
     kinds = tuple(entry.get(_KIND, NORMAL) for entry in entries)
     obstacles = {
         "is not a merge model": trainer.get(_MODEL_TYPE) != _MERGE_MODEL,

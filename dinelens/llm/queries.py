@@ -55,7 +55,8 @@ def held_out() -> Column:
 
 def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``score_toxicity`` by a model of the documents' own ``toxic`` labels that are not held out."""
-    return score_toxicity(docs, fit_toxicity(labelled_texts(docs, labels.where(~held_out()), "toxic", MAX_TOXICITY_EXAMPLES)))
+    examples = labelled_texts(docs, labels.where(~held_out()), "toxic", MAX_TOXICITY_EXAMPLES)
+    return score_toxicity(docs, fit_toxicity(examples))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:

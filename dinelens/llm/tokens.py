@@ -20,7 +20,9 @@ _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_CHARACTERS = [chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)]
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 2048, text: str = "text") -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 2048, text: str = "text"
+) -> DataFrame:
     """Tokenize every whole text, append ``end_id``, and cut the ids after every ``window``.
 
     ``tokenizer_path`` is a JSON file of the ``tokenizers`` library; only the submitting machine needs
@@ -33,7 +35,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int
     return texts.mapInArrow(cut, f"doc_id {texts.dtypes[0][1]}, start long, length long, doc_tokens long, ids binary")
 
 
-def _cut_batches(batches: Iterable[pa.RecordBatch], definition: str, end_id: int, window: int) -> Iterator[pa.RecordBatch]:
+def _cut_batches(
+    batches: Iterable[pa.RecordBatch], definition: str, end_id: int, window: int
+) -> Iterator[pa.RecordBatch]:
     tokenizer = None
     for batch in batches:
         tokenizer = tokenizer or _TextTokenizer(definition)

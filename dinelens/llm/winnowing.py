@@ -95,9 +95,10 @@ def fingerprint(docs: DataFrame, winnowing: Winnowing = Winnowing(), text: str =
 
 
 def likeness(hashes: Column, other: Column) -> Column:
-    """The Jaccard similarity of two arrays of hashes as sets; 1 if both are empty."""
+    """The Jaccard similarity of two arrays of hashes as sets; 1 if both are empty, null if either is null."""
     together = F.size(F.array_distinct(hashes)) + F.size(F.array_distinct(other))
-    return let(F.size(F.array_union(hashes, other)), lambda union: F.coalesce(F.try_divide(together - union, union), F.lit(1.0)))
+    union = F.size(F.array_union(hashes, other))
+    return let(union, lambda size: F.when(size == 0, 1.0).otherwise((together - size) / size))
 
 
 def as_text(hashes: Column) -> Column:
@@ -115,7 +116,7 @@ def copied_passages(fingerprinted: DataFrame) -> DataFrame:
     """
     marks = F.inline(F.arrays_zip("hashes", "positions")).alias("hash", "position")
     postings = materialize(fingerprinted.dropna(subset="doc_id").select("doc_id", marks))
-    owners = postings.groupBy("hash").agg(F.min(F.struct("doc_id", "position")).alias("source"), F.max("doc_id").alias("last"))
+    owners = postings.groupBy("hash").agg(F.expr("min((doc_id, position)) as source"), F.expr("max(doc_id) as last"))
     sources = materialize(owners.where("source.doc_id < last").drop("last"))
     copies = join_lookup(postings, sources, ["hash"]).where("doc_id != source.doc_id")
     return copies.groupBy("doc_id", F.col("source.doc_id").alias("source_id")).agg(

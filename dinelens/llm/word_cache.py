@@ -42,7 +42,7 @@ class WordCache:
         is_edge[bounds] = True
         edges = np.flatnonzero(is_edge)
         words = binary_array(data, edges).dictionary_encode()
-        known, longest = self._known, self._max_word_bytes
-        encoded = [known[word] if len(word) <= longest else self._encode(word) for word in words.dictionary.to_numpy(False)]
+        distinct, known, longest = words.dictionary.to_numpy(zero_copy_only=False), self._known, self._max_word_bytes
+        encoded = [known[word] if len(word) <= longest else self._encode(word) for word in distinct]
         packed, word_bounds = utf8_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
         return packed.view(TOKEN), word_bounds[np.searchsorted(edges, bounds)] // TOKEN.itemsize

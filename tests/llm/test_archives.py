@@ -29,7 +29,9 @@ def foreign_package(path, warc_method=zipfile.ZIP_STORED, shift=0):
             content = b""
             for number in numbers:
                 packed = pack(record(number))
-                entry = {"url": f"u{number}", "filename": name, "offset": str(len(content) + shift), "length": len(packed)}
+                entry = {
+                    "url": f"u{number}", "filename": name, "offset": str(len(content) + shift), "length": len(packed)
+                }
                 lines.append(f"key 20200101000000 {json.dumps(entry)}\n".encode())
                 content += packed
             package.writestr(f"archive/{name}", content + bytes(shift), warc_method)
@@ -69,7 +71,8 @@ def test_a_filtered_index_reads_only_its_records(spark, tmp_path, monkeypatch):
 
 # These packages are damaged on purpose.
 @pytest.mark.parametrize(
-    "flaw, message", [({"warc_method": zipfile.ZIP_DEFLATED}, "not a stored member"), ({"shift": 3}, "not a whole WARC")]
+    "flaw, message",
+    [({"warc_method": zipfile.ZIP_DEFLATED}, "not a stored member"), ({"shift": 3}, "not a whole WARC")],
 )
 def test_an_unreadable_package_fails_by_name(spark, tmp_path, flaw, message):
     foreign_package(tmp_path / "bad.wacz", **flaw)
@@ -93,9 +96,12 @@ def test_pages_come_back_with_repeated_payloads_stored_once(request, session, tm
     # What a failed task attempt would leave behind.
     (tmp_path / "abandoned.wacz").write_bytes(b"half a package")
     records = read_records(read_index(list_archives(spark, str(tmp_path))))
-    resolved = resolve_revisits(records.withColumn("page_id", header(PAGE_ID_HEADER).cast("long")), "page_id", "payload")
+    resolved = resolve_revisits(
+        records.withColumn("page_id", header(PAGE_ID_HEADER).cast("long")), "page_id", "payload"
+    )
+    columns = ("page_id", "record_type", "length(payload)", "original.page_id as holder", "original.payload")
     assert_rows(
-        tuples(resolved.selectExpr("page_id", "record_type", "length(payload)", "original.page_id as holder", "original.payload")),
+        tuples(resolved.selectExpr(*columns)),
         [(i, "response", len((html or "").encode()), i, (html or "").encode()) for i, _, html in responses]
         + [(i, "revisit", 0, 1, html.encode()) for i, _, html in revisits],
     )

@@ -25,9 +25,13 @@ def test_weights_equal_the_ratio_of_unhashed_models(spark):
     raw, target = ["A b, c.", "b c b c!!", "é", ""], ["a b", "c b c."]
     in_raw, in_target = (Counter(gram for text in texts for gram in grams(text)) for texts in (raw, target))
     scale = in_target.total() / in_raw.total()
-    expected = [sum(math.log((in_target[gram] + 1) / (in_raw[gram] * scale + 1)) for gram in grams(text)) for text in raw]
+    expected = [
+        sum(math.log((in_target[gram] + 1) / (in_raw[gram] * scale + 1)) for gram in grams(text)) for text in raw
+    ]
     model = fit_importance(documents(spark, raw), documents(spark, target))
-    assert [row["log_weight"] for row in by_id(weigh(documents(spark, raw), model))] == pytest.approx(expected, abs=1e-4)
+    assert [
+        row["log_weight"] for row in by_id(weigh(documents(spark, raw), model))
+    ] == pytest.approx(expected, abs=1e-4)
 
 
 def test_the_sample_resembles_the_target_beyond_its_own_texts(spark):
@@ -68,6 +72,8 @@ def test_empty_tables(spark):
 
 def test_labelled_samples_are_bounded_and_keep_the_rare_label(spark):
     docs = frame(spark, [(i, str(i)) for i in range(1000)], DOCS)
-    labels = frame(spark, [(i, int(i < 10)) for i in range(1000)] + [(0, 1), (None, 1), (5, None)], "doc_id bigint, mark bigint")
+    labels = frame(
+        spark, [(i, int(i < 10)) for i in range(1000)] + [(0, 1), (None, 1), (5, None)], "doc_id bigint, mark bigint"
+    )
     sample = Counter(label for (label,) in tuples(labelled_texts(docs, labels, "mark", 100), "label"))
     assert sample[1] == 10 and 30 <= sample[0] <= 90

@@ -48,7 +48,9 @@ def test_each_rule_removes_its_lines(spark):
         f"The privacy policy was debated. {prose(1, 60)}": None,
         " ": None,
     }
-    for row, (line, fault) in zip(by_id(clean_lines(documents(spark, [f"Hi.\n{line}" for line in faults]))), faults.items()):
+    for row, (line, fault) in zip(
+        by_id(clean_lines(documents(spark, [f"Hi.\n{line}" for line in faults]))), faults.items()
+    ):
         removed = [rule for rule in ("boilerplate", "navigation", "punctuation") if row[f"{rule}_lines"]]
         assert (removed, row["clean_text"]) == (([fault], "Hi.") if fault else ([], f"Hi.\n{line}"))
 

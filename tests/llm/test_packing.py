@@ -28,7 +28,9 @@ def filled_share(placed, window):
 
 def test_every_shallow_combination_is_enumerated():
     combinations = (sizes for depth in (1, 2, 3) for sizes in combinations_with_replacement(range(12, 0, -1), depth))
-    assert sorted(filling_patterns(list(range(1, 13)), 12, 3, 0)) == sorted(sizes for sizes in combinations if sum(sizes) == 12)
+    assert sorted(filling_patterns(list(range(1, 13)), 12, 3, 0)) == sorted(
+        sizes for sizes in combinations if sum(sizes) == 12
+    )
 
 
 @settings(max_examples=100, deadline=None)
@@ -43,7 +45,8 @@ def test_a_plan_holds_every_item_once(counts, depth):
 
 
 def test_the_repeats_are_the_least_squares_optimum():
-    histogram, patterns = np.array([0, *np.random.default_rng(5).integers(0, 1000, 32)]), list(filling_patterns(list(range(1, 33)), 32, 3, 0))
+    histogram = np.array([0, *np.random.default_rng(5).integers(0, 1000, 32)])
+    patterns = list(filling_patterns(list(range(1, 33)), 32, 3, 0))
     repeats = solve_repeats(patterns, histogram)
     items = np.array([np.bincount(pattern, minlength=33) for pattern in patterns])
     slopes = items @ (np.linspace(0, 1, 33) ** 2 * (repeats @ items - histogram))

@@ -38,7 +38,9 @@ def sample(test_data):
 
 @pytest.fixture(scope="module")
 def odd(tmp_path_factory):
-    urls = [None, "example.com/en/", "http://WWW.Example.com/en/", "ftp://a.example.com/en/?x", "http://a.net/fr", "x://com"]
+    urls = [
+        None, "example.com/en/", "http://WWW.Example.com/en/", "ftp://a.example.com/en/?x", "http://a.net/fr", "x://com"
+    ]
     pages = [(i, urls[i % 6], [None, "", "é" * 50, "x" * 99, "y" * 500][i % 5]) for i in range(20)]
     docs = [(i, text, None, None, None) for i, text in enumerate(ODD_TEXTS)]
     return write_tables(tmp_path_factory.mktemp("odd"), documents=docs * 2, pages=pages * 2)
@@ -64,7 +66,8 @@ def test_held_out_languages_are_recognized(spark, sample):
 
 def test_held_out_toxic_documents_are_flagged(spark, test_data):
     folder = str(test_data / "sf0.1")
-    flagged = with_tables(queries.toxicity_scores(spark, folder), folder).query("held_out").groupby("toxic")["predicted"].mean()
+    scored = with_tables(queries.toxicity_scores(spark, folder), folder)
+    flagged = scored.query("held_out").groupby("toxic")["predicted"].mean()
     assert flagged[1] > 0.85 and flagged[0] < 0.01
 
 
@@ -87,7 +90,9 @@ def test_every_token_is_packed_once_with_little_padding(spark, sample, tokenizer
     library, expected = Tokenizer.from_file(str(tokenizer_dir / queries.BYTE_VOCABULARY)), []
     for doc_id, text in tuples(pq.read_table(f"{sample}/documents.parquet"), "doc_id", "text"):
         ids = np.array([*library.encode(text, add_special_tokens=False).ids, 1], "<u4")
-        expected += [(doc_id, start, zlib.crc32(ids[start : start + 2048]), len(ids)) for start in range(0, len(ids), 2048)]
+        expected += [
+            (doc_id, start, zlib.crc32(ids[start : start + 2048]), len(ids)) for start in range(0, len(ids), 2048)
+        ]
     placed = queries.packed_pieces(spark, sample).toArrow()
     assert sorted(tuples(placed, "doc_id", "start", "ids_crc32", "doc_tokens")) == sorted(expected)
     assert filled_share(placed, 2048) > 0.99

@@ -31,7 +31,9 @@ def merge(word, scores):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(0, 3), max_size=30), st.text("abc", max_size=30))
+@given(
+    st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(0, 3), max_size=30), st.text("abc", max_size=30)
+)
 def test_backtracking_equals_merging_for_any_vocabulary(scores, word):
     splitter = BacktrackingSplitter(scores)
     for variant in (word, word.replace("c", "a"), word.replace("c", "ab")):
@@ -74,7 +76,9 @@ def test_markers_repeats_empty_tables_and_clashing_columns(spark, model, library
 
 def test_a_model_that_normalizes_is_refused(tokenizer_dir, tmp_path):
     # The real model, altered for the test so that it squeezes spaces.
-    altered = (tokenizer_dir / PIECE_VOCABULARY).read_bytes().replace(b"identity\x12\x00\x18\x01 \x00", b"identity\x12\x00\x18\x01 \x01")
+    altered = (tokenizer_dir / PIECE_VOCABULARY).read_bytes().replace(
+        b"identity\x12\x00\x18\x01 \x00", b"identity\x12\x00\x18\x01 \x01"
+    )
     (tmp_path / "altered.model").write_bytes(altered)
     with pytest.raises(ValueError, match="squeezes spaces"):
         read_piece_model(tmp_path / "altered.model")

@@ -59,7 +59,9 @@ def test_buckets_are_the_distinct_grams_of_each_text():
     buckets, owners = grams.present(pa.array(texts))
     for i, text in enumerate(texts):
         padded = f" {text.lower()} ".replace("\n", " ")
-        assert (owners == i).sum() == len({padded[at : at + n] for n in grams.orders for at in range(len(padded) - n + 1)})
+        assert (owners == i).sum() == len(
+            {padded[at : at + n] for n in grams.orders for at in range(len(padded) - n + 1)}
+        )
         assert buckets[owners == i].tolist() == grams.present(pa.array([text]))[0].tolist()
 
 

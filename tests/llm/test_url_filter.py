@@ -26,7 +26,9 @@ def test_the_join_equals_trying_every_rule(request, session, prefix_bytes):
     places = [place(5) for _ in range(400)]
     expected = []
     for host, path in places:
-        fits = [(len(h + p), len(h), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fits = [
+            (len(h + p), len(h), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)
+        ]
         *_, verdict, rule = max(fits, default=("allow", None))
         expected.append((host, path, rule, verdict))
     urls = [f"https://{host}{path}?q=/x" for host, path in places]
@@ -46,13 +48,17 @@ def test_odd_urls_and_rules(spark):
         "x://c.net/r\n/http://a.com/en/": ("c.net", "/r\n/http://a.com/en/", "c.net/r", "block"),
         f"http://{long_host}{long_path}": (long_host, long_path, "a.com/en/", "allow"),
     }
-    rules = [("A.com", "/en/", "allow")] * 2 + [("b.org", None, "allow"), ("c.net", "r", "allow"), ("c.net", "/r", "block")]
+    rules = [("A.com", "/en/", "allow")] * 2 + [
+        ("b.org", None, "allow"), ("c.net", "r", "allow"), ("c.net", "/r", "block")
+    ]
     rules += [(None, "/", "allow"), ("", "", "allow"), ("com", "/", None), ("com", "/", "maybe")]
     assert judged(spark, cases, rules, default="block") == list(cases.values())
 
 
 def test_repeats_empty_tables_and_clashing_columns(spark):
-    pages = frame(spark, [("http://a.com/", "x", "y", "z")] * 2, "url string, verdict string, place string, winner string")
+    pages = frame(
+        spark, [("http://a.com/", "x", "y", "z")] * 2, "url string, verdict string, place string, winner string"
+    )
     rules = frame(spark, [("com", "/", "block")], RULES)
     rows = by_id(judge_urls(pages, rules), "url")
     assert [(row["verdict"], row["place"], row["winner"]) for row in rows] == [("block", "y", "z")] * 2

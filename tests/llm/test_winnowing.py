@@ -26,7 +26,10 @@ def test_each_window_gives_its_rightmost_minimum(values, window):
 def test_a_shared_passage_of_the_guaranteed_length_is_always_located(spark):
     winnowing = Winnowing(k=8, window=9)
     passages = [letters(seed, 8 + 9 - 1) for seed in range(200)]
-    texts = [f"{letters(-i, i % 50)} {passage[:5].upper()}\n{passage[5:]}{letters(i + 0.5, 30)}" for i, passage in enumerate(passages, 1)]
+    texts = [
+        f"{letters(-i, i % 50)} {passage[:5].upper()}\n{passage[5:]}{letters(i + 0.5, 30)}"
+        for i, passage in enumerate(passages, 1)
+    ]
     rows = by_id(fingerprint(documents(spark, passages + texts), winnowing))
     for alone, within in zip(rows, rows[len(passages) :]):
         [mark], [position] = alone["hashes"], alone["positions"]
@@ -56,7 +59,9 @@ def test_likeness_is_the_jaccard_similarity_of_sets(spark):
 
 def test_each_hash_of_a_common_passage_is_traced_to_its_first_holder_only(spark):
     passage = prose(0, 40, "vo")
-    printed = fingerprint(documents(spark, [letters(-1, 300), *(f"{letters(i + 2, 100)} {passage}" for i in range(50))]))
+    printed = fingerprint(
+        documents(spark, [letters(-1, 300), *(f"{letters(i + 2, 100)} {passage}" for i in range(50))])
+    )
     firsts, traced = {}, defaultdict(list)
     for row in by_id(printed):
         for mark, position in zip(row["hashes"], row["positions"]):
