@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinelens.operators.ratings import PAIR
-from dinelens.operators.skew import join_lookup
-from dinelens.sources.storage import materialize
+from dinelens.operators.skew import join_lookup, task_count
+from dinelens.sources.storage import materialize, release
 
 BLOCK_ROWS = 1_000_000
 
@@ -51,7 +51,7 @@ def rating_core(latest: DataFrame, min_raters: int, min_businesses: int) -> Data
         if thin_businesses.union(thin_users).isEmpty():
             return ratings
         counted = join_lookup(join_lookup(ratings, raters, ["business_id"]), activity, ["user_id"])
-        ratings = materialize(_map_blocks(counted, size, _PEEL_KEY, peel).select(*ratings.columns))
+        ratings = _supersede(ratings, _map_blocks(counted, size, _PEEL_KEY, peel).select(*ratings.columns))
         size = ratings.count()
 
 
@@ -81,13 +81,13 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     links = materialize(links)
     while True:
-        links = materialize(_map_blocks(links, links.count(), "high", small_star).distinct())
+        links = _supersede(links, _map_blocks(links, links.count(), "high", small_star).distinct())
         lowest = links.groupBy("high").agg(F.expr("min(low) as root"), F.expr("count(*) as ways"))
         onward = join_lookup(links, lowest.selectExpr("high as low", "root"), ["low"], "left")
         unsettled = onward.where("root is not null").select("high")
         if unsettled.union(lowest.where("ways > 1").select("high")).isEmpty():
             break
-        links = materialize(onward.selectExpr("high", "nvl(root, low) as low"))
+        links = _supersede(links, onward.selectExpr("high", "nvl(root, low) as low"))
 
     labelled = nodes.join(links.selectExpr("high as id", "low"), "id", "left")
     sizes = links.groupBy(F.expr("low as component")).count()
@@ -96,10 +96,17 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ).selectExpr("id", "component", "nvl(count, 0) + 1 as members")
 
 
+def _supersede(previous: DataFrame, rows: DataFrame) -> DataFrame:
+    """Store a pass and release the one before, so that the passes take the room of two."""
+    stored = materialize(rows)
+    release(previous)
+    return stored
+
+
 def _map_blocks(
     rows: DataFrame, size: int, key: str, transform: Callable[[pd.DataFrame], pd.DataFrame]
 ) -> DataFrame:
-    """Partition ``size`` rows by a key, and transform them about ``BLOCK_ROWS`` at a time."""
+    """Partition ``size`` rows by a key over all tasks, and transform them a bounded block at a time."""
     limit = BLOCK_ROWS
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -112,5 +119,6 @@ def _map_blocks(
         if block:
             yield transform(pd.concat(block, ignore_index=True))
 
-    blocks = rows.repartition(size // limit + 1, F.expr(key)).sortWithinPartitions(F.expr(key))
+    tasks = max(task_count(rows.sparkSession), size // limit + 1)
+    blocks = rows.repartition(tasks, F.expr(key)).sortWithinPartitions(F.expr(key))
     return blocks.mapInPandas(run, rows.schema)

@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which a
-table joined with its own aggregate does not. These joins broadcast a side whose size has been
-checked, and otherwise salt the keys that are hot.
+A side whose size has been checked is broadcast. Otherwise a lookup is planned so that adaptive
+execution can split its hot keys, which costs no extra pass. Where a join's output outgrows its
+input, the input's size does not show the skew, so there the hot keys are counted and salted.
 
 The size check looks at what a side reads. Materialize a side first if it is larger than that.
 """
@@ -73,10 +73,24 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), list(keys), how)
     if is_small(rows):
         return rows.join(lookup, list(keys), how)
+    if _splits_skewed_joins(rows.sparkSession):
+        return join_splittable(rows, lookup, keys, how)
     hot = HotKeys(rows, keys)
     return hot.scatter(rows).join(hot.replicate(lookup), [*keys, hot.salt], how).drop(hot.salt)
 
 
+def join_splittable(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join whose hot keys adaptive execution is free to split.
+
+    Spark splits a partition only if both sides come straight from a shuffle and nothing relies on
+    the result's partitioning. A table joined with its own aggregate, or grouped by the key next,
+    fails that. One more key, which is always 0 but not known to be, unties the join from both.
+    """
+    lane = F.pmod(F.hash(*keys), F.lit(1))
+    joined = rows.withColumn("_lane", lane).join(lookup.withColumn("_lane", lane), [*keys, "_lane"], how)
+    return joined.drop("_lane")
+
+
 def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join in which either side may have hot keys."""
     if is_small(right):
@@ -100,16 +114,18 @@ def join_and_group(
 ) -> GroupedData:
     """``join_many``, then ``prepare``, then ``groupBy``, for a join that outgrows its inputs.
 
-    ``by`` starts with a column of ``left``, the owner. Its rows are kept in one task, so that a
-    cut to the best few per owner needs no further large shuffle. If ``right`` can be broadcast,
-    the joined rows are never shuffled. Otherwise they are shuffled once, hot owners in slices.
+    If one side is small, the other is joined where it lies and only partial groups are shuffled.
+    Otherwise the joined rows are shuffled by their owner, the first of ``by`` and a column of
+    ``left``, hot owners in slices. Two small sides that make many ``expected_rows`` are dealt by
+    owner beforehand, so that the joined rows are never shuffled.
     """
     spark, owner = left.sparkSession, by[0]
     wanted = min(expected_rows // _GROUPS_PER_TASK, _MAX_EXTRA_TASKS)
-    if is_small(right):
-        least = spark.sparkContext.defaultParallelism if is_small(left) else task_count(spark)
-        owned = left.repartition(max(least, wanted), owner).sortWithinPartitions(owner)
-        return prepare(join_many(owned, right, keys)).groupBy(*by)
+    small = [is_small(left), is_small(right)]
+    if all(small) and wanted:
+        left = left.repartition(max(spark.sparkContext.defaultParallelism, wanted), owner).sortWithinPartitions(owner)
+    if any(small):
+        return prepare(join_many(left, right, keys)).groupBy(*by)
     hot = HotKeys(left, [owner], "_slice")
     sliced = hot.scatter(prepare(join_many(left, right, keys)), by)
     return sliced.repartition(max(task_count(spark), wanted), owner, hot.salt).groupBy(*by, hot.salt)
@@ -129,3 +145,8 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     if rows.isStreaming or input_bytes(rows) >= cores * _BYTES_PER_SPLIT // 2:
         return rows
     return rows.repartition(cores)
+
+
+def _splits_skewed_joins(spark: SparkSession) -> bool:
+    settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    return all(spark.conf.get(name).lower() == "true" for name in settings)

@@ -11,13 +11,48 @@ from tests.helpers import assert_rows, frame, tuples
 ROWS = [(["hot", None, f"k{i % 40}"][i % 3], i) for i in range(900)]
 
 
+def session_with(spark, **settings):
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(f"spark.sql.{name.replace('_', '.')}", value)
+    return session
+
+
+def final_plan(rows):
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize("adaptive", [True, False])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_salted_lookup_equals_a_plain_join(large_spark, how):
-    rows = frame(large_spark, ROWS, "key string, a bigint")
-    lookup = frame(large_spark, [("hot", 1), ("hot", 2), ("k5", 3), (None, 4)], "key string, b bigint")
+def test_a_split_or_salted_lookup_equals_a_plain_join(spark, how, adaptive):
+    session = session_with(spark, autoBroadcastJoinThreshold=-1, adaptive_skewJoin_enabled=adaptive)
+    rows = frame(session, ROWS, "key string, a bigint")
+    lookup = frame(session, [("hot", 1), ("hot", 2), ("k5", 3), (None, 4)], "key string, b bigint")
     assert_rows(tuples(join_lookup(rows, lookup, ["key"], how)), tuples(rows.join(lookup, "key", how)))
 
 
+def test_a_hot_key_is_split_even_in_a_join_with_its_own_aggregate(spark):
+    session = session_with(
+        spark,
+        autoBroadcastJoinThreshold=-1,
+        shuffle_partitions=40,
+        adaptive_skewJoin_skewedPartitionThresholdInBytes="10k",
+        adaptive_advisoryPartitionSizeInBytes="10k",
+    )
+    rows = session.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) as key", "xxhash64(id) as value")
+    joined = join_lookup(rows, rows.groupBy("key").count(), ["key"])
+    assert "skew=true" in final_plan(joined.groupBy("key").max("value", "count"))
+
+
+def test_a_large_side_is_not_shuffled_before_it_meets_a_small_one(spark):
+    session = session_with(spark, autoBroadcastJoinThreshold="1k")
+    left = session.range(10_000).selectExpr("id % 3 as owner", "id as key")
+    right = session.range(5).selectExpr("id as key", "id % 2 as partner")
+    plan = final_plan(join_and_group(left, right, ["key"], ["owner", "partner"], expected_rows=10**9).count())
+    assert "hashpartitioning" not in plan.split("BroadcastHashJoin")[1]
+
+
 def test_both_sides_of_a_join_can_be_hot(large_spark):
     left = frame(large_spark, ROWS, "key string, a bigint")
     right = frame(large_spark, [(["hot", "k2"][i % 2], i) for i in range(60)], "key string, b bigint")
