@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The trie has a state per byte of the needles, and numbers its states with 16 bits.
-MAX_NEEDLE_BYTES = 60_000
+# Nearly all steps start near the root. So many states look up the next in a table, the others search.
+DENSE_STATES = 4096
 
 _ROOT = 1
 # This byte never occurs in UTF-8, so no term can match across it.
@@ -35,9 +35,11 @@ def find_patterns(text: Column, patterns: Sequence[Pattern], with_words: bool =
     A needle matches where no word character precedes it and, unless it is a prefix, none follows.
     ``with_words`` gives ``(term, word)`` structs, the word being the match up to its word's end.
     """
-    steps, endings = _build_trie([pattern.needle for pattern in patterns])
+    edges, targets, endings = _build_trie([pattern.needle for pattern in patterns])
+    steps = np.zeros(256 * min(_ROOT + 1 + len(edges), DENSE_STATES), np.int32)
+    steps[edges[edges < len(steps)]] = targets[edges < len(steps)]
     by_ending = np.argsort(endings, kind="stable")
-    ending_count = np.bincount(endings, minlength=len(steps))
+    ending_count = np.bincount(endings, minlength=_ROOT + 1 + len(edges))
     ending_start = np.cumsum(ending_count) - ending_count
     is_prefix = np.array([pattern.is_prefix for pattern in patterns], dtype=bool)
     terms = pa.array([pattern.term for pattern in patterns], pa.string())
@@ -61,12 +63,20 @@ def find_patterns(text: Column, patterns: Sequence[Pattern], with_words: bool =
         in_word[wide] = np.char.isalnum(chars)[np.cumsum(data[wide] >= 0xC0) - 1]
         return data, in_word, offsets - offsets[0] + np.arange(len(offsets))
 
+    def follow(wanted: np.ndarray) -> np.ndarray:
+        """The state at the end of each edge, or 0 if the trie has no such edge."""
+        reached = steps.take(wanted, mode="clip")
+        deep = np.flatnonzero(wanted >= len(steps))
+        nearest = np.minimum(np.searchsorted(edges, wanted[deep]), len(edges) - 1)
+        reached[deep] = targets[nearest] * (edges[nearest] == wanted[deep])
+        return reached
+
     def walk(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The start, end and pattern of every needle that begins at one of the starts."""
         found = [np.empty((3, 0), np.int64)]
         state, length = np.full(len(starts), _ROOT), 0
         while len(starts):
-            state = steps[state, data[starts + length]]
+            state = follow(state.astype(np.int64) << 8 | data[starts + length])
             alive = np.flatnonzero(state)
             starts, state, length = starts[alive], state[alive], length + 1
             ended = np.flatnonzero(ending_count[state])
@@ -95,16 +105,17 @@ def find_patterns(text: Column, patterns: Sequence[Pattern], with_words: bool =
     return F.arrow_udf(scan, f"array<{element}>")(F.make_valid_utf8(text))
 
 
-def _build_trie(needles: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The next state by state and byte, 0 being a dead end, and each needle's last state."""
-    edges: dict[tuple[int, int], int] = {}
-    endings = []
-    for needle in needles:
-        state = _ROOT
-        for byte in needle.encode():
-            state = edges.setdefault((state, byte), _ROOT + 1 + len(edges))
-        endings.append(state)
-    steps = np.zeros((_ROOT + 1 + len(edges), 256), np.uint16)
-    for edge, state in edges.items():
-        steps[edge] = state
-    return steps, np.array(endings, np.int64)
+def _build_trie(needles: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted edges as ``256 * state + byte``, where each leads, and each needle's last state.
+
+    States are numbered level by level, so those near the root come first.
+    """
+    edges: dict[int, int] = {}
+    endings, depth = [_ROOT] * len(needles), 0
+    unfinished = [(i, needle.encode()) for i, needle in enumerate(needles)]
+    while unfinished := [(i, needle) for i, needle in unfinished if len(needle) > depth]:
+        for i, needle in unfinished:
+            endings[i] = edges.setdefault(endings[i] << 8 | needle[depth], _ROOT + 1 + len(edges))
+        depth += 1
+    ordered = np.array(sorted(edges.items()), np.int64).reshape(-1, 2)
+    return *np.ascontiguousarray(ordered.T), np.array(endings, np.int64)

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinelens.functions.literals import array_literal
-from dinelens.functions.matching import MAX_NEEDLE_BYTES, Pattern, find_patterns
+from dinelens.functions.matching import Pattern, find_patterns
 from dinelens.functions.text import leading_word, openings
 from dinelens.operators.ranking import number_rows
 from dinelens.operators.skew import join_lookup
 from dinelens.sources.storage import materialize
 
-MAX_SHIPPED_TERMS = 10_000
+MAX_SHIPPED_TERMS = 200_000
+MAX_SHIPPED_BYTES = 4 << 20
 
 
 def prepare_lexicon(lines: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ class Lexicon:
         head = terms.orderBy("term").limit(MAX_SHIPPED_TERMS + 1).toArrow()
         self._shipped = head.to_pylist()
         size = sum(max(len(row[name].encode()) for name in ("term", "stem")) for row in self._shipped)
-        if head.num_rows <= MAX_SHIPPED_TERMS and size <= MAX_NEEDLE_BYTES:
+        if head.num_rows <= MAX_SHIPPED_TERMS and size <= MAX_SHIPPED_BYTES:
             self.terms = lines.sparkSession.createDataFrame(head)
             self.size = head.num_rows
         else:
@@ -56,6 +57,11 @@ class Lexicon:
             self.terms = self._numbered.drop("position")
             self.size = self.terms.count()
 
+    @property
+    def is_shipped(self) -> bool:
+        """Whether ``find`` works row by row, without a join."""
+        return self._shipped is not None
+
     def find(self, rows: DataFrame, with_words: bool = False) -> DataFrame:
         """Replace the ``text`` column by ``matches``: the term of every match, repeats included.
 

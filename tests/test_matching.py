@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from dinelens.functions import matching
 from dinelens.operators import lexicon as lexicon_module
 from dinelens.operators.corpus import Corpus, frequent_words
 from dinelens.operators.lexicon import Lexicon
@@ -53,6 +54,11 @@ def test_both_ways_of_matching_find_every_occurrence(spark, monkeypatch, max_shi
     assert_matches(spark, TEXTS, awkward.TERMS, mixed_case)
 
 
+def test_terms_are_found_beyond_the_dense_part_of_the_trie(spark, monkeypatch):
+    monkeypatch.setattr(matching, "DENSE_STATES", 5)
+    assert_matches(spark, TEXTS, awkward.TERMS)
+
+
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
 @given(
     st.lists(st.text("aAb_ -*é𝐀🙂\n\0", max_size=30), min_size=20, max_size=40),
