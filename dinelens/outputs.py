@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from dinelens.operators import merges
 from dinelens.operators.ratings import keep_latest
@@ -14,6 +14,7 @@ MERGE_RULES: dict[str, Merge] = {
     "business_zips": merges.last_postal_code,
     "corrected_reports": merges.apply_corrections,
     "zip_term_counts": partial(merges.sum_hits, keys=["zip_code", "term"]),
+    "delivered_files": DataFrame.distinct,
     "refreshed_predictions": merges.apply_prediction_changes,
     "live_reviews": merges.first_delivery,
     "live_ratings": keep_latest,
@@ -27,4 +28,4 @@ MERGE_RULES: dict[str, Merge] = {
 
 def open_table(spark: SparkSession, output_dir: str, name: str) -> Table:
     """A table of an output folder, to read or to write."""
-    return Table(spark, f"{output_dir}/{name}", MERGE_RULES.get(name))
+    return Table(spark, f"{output_dir}/{name}", MERGE_RULES.get(name.partition("/")[0]))

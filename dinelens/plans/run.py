@@ -35,7 +35,8 @@ class Run:
 
     def read(self, name: str) -> DataFrame:
         """An input in its declared layout."""
-        return read_input(self.spark, name, self.path(name))
+        ledger = self.table(f"delivered_files/{name}") if self.settings.output_dir else None
+        return read_input(self.spark, name, self.path(name), ledger)
 
     def delivered(self, name: str, quarantine: bool = True) -> DataFrame:
         """The accepted lines of a delivery. The rejected ones go to ``rejected_<name>``."""
@@ -79,7 +80,9 @@ class Run:
 
     @cached_property
     def matrix(self) -> DataFrame:
-        """The stored rating matrix of the archived reviews."""
+        """The stored rating matrix: that of an earlier job if one is named, else that of the archived reviews."""
+        if self.settings.matrix_table:
+            return Table(self.spark, self.settings.matrix_table).read()
         return materialize(self.matrix_of(self.read("reviews")))
 
     @cached_property

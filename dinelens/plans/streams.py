@@ -1,6 +1,7 @@
 """Jobs that run a stream over the rows stored so far and return the table it leaves.
 
-Run again with the same output folder, each resumes where it stopped.
+Run again with the same output folder, each resumes where it stopped and takes in the files that
+have been added to its input folder since.
 """
 
 from collections.abc import Callable
@@ -8,18 +9,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from dinelens.operators.ratings import PAIR
-from dinelens.operators.skew import task_count
 from dinelens.plans.run import Run
 from dinelens.settings import DEFAULTS, Settings
-from dinelens.sources.inputs import is_table
+from dinelens.sources.inputs import stream_input
 from dinelens.sources.schemas import HOSPITAL_POSITIONS
-from dinelens.sources.storage import input_bytes
+from dinelens.sources.storage import file_version, input_bytes
 from dinelens.streaming import hospitals, reviews, terms
-from dinelens.streaming.job import StreamJob, catch_up, replay, stream_folder
+from dinelens.streaming.job import StreamJob, catch_up, replay
 
 _RATING = (*PAIR, "stars", "review_date")
 _LINE = ("line_id", "file_name", "raw_line")
-_BYTES_PER_PARTITION = 2 << 20
 
 
 def stream_review_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -90,12 +89,12 @@ def stream_zip_bed_usage(spark: SparkSession, data_dir: str, settings: Settings
 def _stream(
     run: Run, name: str, columns: tuple[str, ...], job: Callable[..., StreamJob], **arguments
 ) -> DataFrame:
-    """Stream an input through a job: in place if it has enough files, else from a staged copy."""
-    rows, batches = run.read(name).select(*columns), run.settings.replay_batches
-    staging = run.table(f"staged_{job.__name__}")
-    if is_table(run.path(name)) and len(rows.inputFiles()) >= batches and not staging.folders():
-        stream = stream_folder(rows, run.path(name), batches)
+    """Stream a folder through a job in place. A single file is first split, keeping ``columns``."""
+    spark, path, settings = run.spark, run.path(name), run.settings
+    if version := "empty" if path is None else file_version(spark, path):
+        staging = run.table(f"staged_{job.__name__}")
+        stream = replay(run.read(name).select(*columns), staging, version, settings.replay_batches)
     else:
-        stream = replay(rows, staging, batches)
-    partitions = min(task_count(run.spark), input_bytes(rows) // _BYTES_PER_PARTITION + 2)
-    return catch_up(run.spark, job(stream, output_dir=run.output_dir, **arguments), partitions)
+        share = input_bytes(spark.read.load(path, "binaryFile")) // settings.replay_batches + 1
+        stream = stream_input(spark, name, path, min(share, settings.batch_bytes))
+    return catch_up(spark, job(stream, output_dir=run.output_dir, **arguments))

@@ -13,6 +13,8 @@ class Settings:
             not end in ``.parquet`` is read as raw text. ``None`` stands for an empty table.
         output_dir: Folder for the tables a job writes. By default each run gets a new folder
             under ``spark.checkpoint.dir``.
+        matrix_table: The ``rating_matrix`` table that an earlier job wrote, to use instead of
+            building it again. Backtests and jobs that take in deliveries build their own.
         target_users: Users to recommend to, in place of the ``target_users`` table.
         target_zips: Zip codes to report on, in place of the ``target_zips`` table.
         min_raters: Raters that a business needs to enter the rating matrix.
@@ -29,11 +31,13 @@ class Settings:
         top_correlated: Terms listed per direction of correlation.
         resamples: Shuffles of a permutation test, and resamples of a bootstrap.
         seed: Seed of all random choices.
-        replay_batches: Batches in which a stored table is replayed as a stream.
+        replay_batches: The fewest batches in which a stream reads the files that it finds.
+        batch_bytes: The most input that a stream takes per batch, unless one file is larger.
     """
 
     inputs: Mapping[str, str | None] = field(default_factory=dict)
     output_dir: str | None = None
+    matrix_table: str | None = None
     target_users: Sequence[str] | None = None
     target_zips: Sequence[str] | None = None
 
@@ -54,6 +58,7 @@ class Settings:
     resamples: int = 2000
     seed: int = 17
     replay_batches: int = 3
+    batch_bytes: int = 64 << 30
 
     def __post_init__(self) -> None:
         for name in _AT_LEAST_ONE:
@@ -71,6 +76,7 @@ _AT_LEAST_ONE = (
     "top_correlated",
     "resamples",
     "replay_batches",
+    "batch_bytes",
 )
 
 DEFAULTS = Settings()

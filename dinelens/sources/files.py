@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from dinelens.functions.records import csv_fields
 from dinelens.operators.ranking import number_rows
 from dinelens.operators.skew import join_lookup
+from dinelens.sources.tables import Table
 
 _OFFSET_BITS = 41
 
+# A file that is written again under the same name is a new delivery.
+_DELIVERY = ["file_name", "file_size", "modified"]
+
 
 def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """One JSON object per line. An archive must be sound, so a damaged line fails the job."""
@@ -46,23 +50,36 @@ def select_positions(records: DataFrame, positions: Mapping[str, int]) -> DataFr
     return records.select(*fields).toDF(*positions)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as ``(line_id, file_name, raw_line)``.
+def read_lines(spark: SparkSession, path: str, ledger: Table | None = None) -> DataFrame:
+    """Text files as ``(line_id, file_name, raw_line)``; see ``with_line_ids``."""
+    return with_line_ids(located_lines(spark.read.text(path)), ledger)
 
-    Ids rise within a file, and from file to file in the order of their names. Each split of a
-    file is numbered on its own, starting from its offset, so a large file needs no single task.
-    """
-    lines = spark.read.text(path).selectExpr(
+
+def located_lines(text: DataFrame) -> DataFrame:
+    """The lines of a batch or streaming text source, each with its file and the offset of its split."""
+    return text.selectExpr(
         "_metadata.file_path as file_name",
+        "_metadata.file_size as file_size",
+        "_metadata.file_modification_time as modified",
         "_metadata.file_block_start as offset",
-        "monotonically_increasing_id() as arrival",
         "value as raw_line",
     )
-    files = number_rows(lines.select("file_name").distinct(), ["file_name"])
+
+
+def with_line_ids(lines: DataFrame, ledger: Table | None = None) -> DataFrame:
+    """Number a batch of ``located_lines``. Lines that have a ``line_id`` already are left as they are.
+
+    Ids rise within a file, and from file to file in the order of their names. A ``ledger``
+    remembers the files of earlier runs, so that a later delivery gets higher ids whatever it is
+    called. Each split of a file is numbered on its own, so a large file needs no single task.
+    """
+    if "line_id" in lines.columns:
+        return lines
     in_split = Window.partitionBy("file_name", "offset").orderBy("arrival")
-    numbered = lines.withColumn("line", F.row_number().over(in_split))
-    return join_lookup(numbered, files, ["file_name"]).selectExpr(
-        f"shiftleft(position - 1, {_OFFSET_BITS}) + 2 * offset + line as line_id",
+    arrived = lines.withColumn("arrival", F.monotonically_increasing_id())
+    numbered = arrived.withColumn("line", F.row_number().over(in_split))
+    return join_lookup(numbered, _number_files(lines.select(*_DELIVERY).distinct(), ledger), _DELIVERY).selectExpr(
+        f"(position - 1) * {1 << _OFFSET_BITS} + 2 * offset + line as line_id",
         "file_name",
         "raw_line",
     )
@@ -77,3 +94,14 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
     """A list with one ``id`` per line. Blank lines are skipped; the empty id is written ``""``."""
     lines = spark.read.text(path).where("value != ''")
     return lines.select(F.get(csv_fields("value"), 0).alias("id")).dropna()
+
+
+def _number_files(files: DataFrame, ledger: Table | None) -> DataFrame:
+    if ledger is None:
+        return number_rows(files, _DELIVERY)
+    if not ledger.folders():
+        return ledger.upsert(number_rows(files, _DELIVERY))
+    known = ledger.read()
+    new = number_rows(files.join(known, _DELIVERY, "anti"), _DELIVERY)
+    ledger.upsert(new.withColumn("position", F.col("position") + known.count()))
+    return ledger.read()

@@ -1,12 +1,16 @@
 """The named inputs of the jobs, read from Parquet tables or from raw files."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from dinelens.sources import files
 from dinelens.sources.schemas import JSON_KEYS, TABLES, ddl
+from dinelens.sources.tables import Table
+
+# By default a stream skips any file that is a week older than the newest, such as a late copy.
+_ANY_AGE = "36500d"
 
 
 def is_table(path: str | None) -> bool:
@@ -14,12 +18,13 @@ def is_table(path: str | None) -> bool:
     return path is not None and path.rstrip("/").endswith(".parquet")
 
 
-def read_input(spark: SparkSession, name: str, path: str | None) -> DataFrame:
+def read_input(spark: SparkSession, name: str, path: str | None, ledger: Table | None = None) -> DataFrame:
     """Read an input in its declared layout. ``None`` gives an empty table.
 
     A path that ends in ``.parquet`` is a table. Otherwise reviews and businesses are JSON
     lines, hospital reports and pair requests are CSV with a header, deliveries are unparsed
-    text, and the lexicon and the targets are CSV without a header.
+    text, and the lexicon and the targets are CSV without a header. The ``ledger`` keeps the
+    order of delivered files from run to run.
     """
     columns = TABLES[name]
     if path is None:
@@ -29,14 +34,11 @@ def read_input(spark: SparkSession, name: str, path: str | None) -> DataFrame:
     if is_table(path):
         return spark.read.schema(ddl(columns)).parquet(path)
     if name in ("reviews", "businesses"):
-        keys = {column: JSON_KEYS.get(column, column) for column in columns}
-        schema = ddl({keys[column]: data_type for column, data_type in columns.items()})
-        return files.select_fields(files.read_json_lines(spark, path, schema), keys)
+        return _json_records(name, lambda schema: files.read_json_lines(spark, path, schema))
     if name == "hospital_reports":
-        records = files.drop_header_rows(files.read_csv_with_header(spark, path))
-        return files.select_positions(records, {column: i for i, column in enumerate(columns)})
+        return _hospital_reports(files.read_csv_with_header(spark, path))
     if name.endswith("_lines"):
-        return files.read_lines(spark, path)
+        return files.read_lines(spark, path, ledger)
     if name == "lexicon":
         return files.read_lexicon(spark, path)
     if name == "pair_requests":
@@ -44,6 +46,36 @@ def read_input(spark: SparkSession, name: str, path: str | None) -> DataFrame:
     return files.read_ids(spark, path).toDF(*columns)
 
 
+def stream_input(spark: SparkSession, name: str, folder: str, batch_bytes: int) -> DataFrame:
+    """The files in a folder, and all that are added later, as a stream with batches of about that size.
+
+    The formats and columns are those of ``read_input``, except that raw deliveries come as
+    ``located_lines``, to be numbered batch by batch.
+    """
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes).option("maxFileAge", _ANY_AGE)
+    if is_table(folder):
+        return reader.schema(ddl(TABLES[name])).parquet(folder)
+    if name in ("reviews", "businesses"):
+        return _json_records(name, lambda schema: reader.schema(schema).json(folder, mode="FAILFAST"))
+    if name == "hospital_reports":
+        header = files.read_csv_with_header(spark, folder).schema
+        return _hospital_reports(reader.schema(header).csv(folder, escape='"', header=True))
+    if name.endswith("_lines"):
+        return files.located_lines(reader.text(folder))
+    raise ValueError(f"raw {name} files cannot be streamed")
+
+
 def listed_ids(spark: SparkSession, column: str, ids: Sequence[str]) -> DataFrame:
     """A caller's list of ids as a table with one column."""
     return spark.createDataFrame(pa.table({column: pa.array(list(ids), pa.string())}))
+
+
+def _json_records(name: str, read: Callable[[str], DataFrame]) -> DataFrame:
+    keys = {column: JSON_KEYS.get(column, column) for column in TABLES[name]}
+    schema = ddl({keys[column]: data_type for column, data_type in TABLES[name].items()})
+    return files.select_fields(read(schema), keys)
+
+
+def _hospital_reports(records: DataFrame) -> DataFrame:
+    positions = {column: i for i, column in enumerate(TABLES["hospital_reports"])}
+    return files.select_positions(files.drop_header_rows(records), positions)

@@ -2,7 +2,8 @@
 
 Every write goes to a new numbered subfolder, a *commit*, and counts only once it is complete.
 A table's rows are its last full commit plus the additions since, folded by its merge rule.
-Nothing is overwritten or deleted, so the previous rows stay readable while a job runs.
+Nothing is overwritten, so the previous rows stay readable while a job runs. A job that supersedes
+its own commits again and again, as a stream does, discards all but the last two generations.
 """
 
 import re
@@ -12,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinelens.sources.storage import is_complete, list_folder, write_new
+from dinelens.sources.storage import discard_rows, is_complete, list_folder, write_new
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -45,25 +46,31 @@ class Table:
         self._merge = merge
         self._schema = None
         self._complete: set[str] = set()
+        self._own_current: list[DataFrame] = []
+        self._own_previous: list[DataFrame] = []
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. ``keys`` may filter on the merge rule's key, so that only those rows are merged."""
         current = self._current()
         if not current:
             raise FileNotFoundError(f"no complete table at {self.path}")
         rows = self._scan(current)
         if self._merge is None or current[-1].label == _FULL:
-            return rows
-        return self._merge(rows.withColumn(COMMIT, F.expr(_COMMIT_NUMBER))).drop(COMMIT)
+            return keys(rows)
+        return self._merge(keys(rows.withColumn(COMMIT, F.expr(_COMMIT_NUMBER)))).drop(COMMIT)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these the table's only rows, and return them as written."""
-        return self._write(rows, _FULL)
+        written = self._write(rows, _FULL)
+        for superseded in self._own_previous:
+            discard_rows(superseded)
+        self._own_previous, self._own_current = self._own_current, [written]
+        return written
 
     def seed(self, rows: DataFrame) -> DataFrame:
         """Start the table with these rows unless it exists; return the rows it started with."""
         commits = self._commits()
-        return self._scan(commits[:1]) if commits else self.replace(rows)
+        return self._scan(commits[:1]) if commits else self._write(rows, _FULL)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows under the merge rule, and return them as written.
@@ -74,7 +81,8 @@ class Table:
             return self.added(label)
         if self._merge is not None and len(self._current()) > COMPACT_AFTER:
             self.compact()
-        return self._write(rows, label or "upsert")
+        self._own_current.append(self._write(rows, label or "upsert"))
+        return self._own_current[-1]
 
     def compact(self) -> DataFrame:
         """Fold the additions into one full commit, so that reading needs no merge."""

@@ -6,10 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from dinelens.sources.storage import input_bytes
+from dinelens.sources.storage import input_bytes, scratch
 from dinelens.sources.tables import Table
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _BYTES_PER_FILE = 1 << 20
 
 
@@ -25,19 +26,21 @@ class StreamJob(NamedTuple):
     stateful: bool = False
 
 
-def catch_up(spark: SparkSession, job: StreamJob, partitions: int | None = None) -> DataFrame:
+def catch_up(spark: SparkSession, job: StreamJob) -> DataFrame:
     """Process all rows that have arrived, stop, and return the job's result.
 
-    A stateful stream fixes its number of ``partitions`` at its first start, by default to the
-    session's number of shuffle partitions. Other streams adapt theirs to each batch.
+    A stateful stream fixes two things at its first start: its partitions, as many as the session
+    shuffles to, and its state store, RocksDB unless the session names one, so that the state need
+    not fit the executors' memory.
     """
-    before = spark.conf.get(_SHUFFLE_PARTITIONS)
-    if job.stateful and partitions:
-        spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
+    choose_store = job.stateful and spark.conf.get(_STATE_STORE, None) is None
+    if choose_store:
+        spark.conf.set(_STATE_STORE, _ON_DISK)
     try:
         query = job.writer.trigger(availableNow=True).start()
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+        if choose_store:
+            spark.conf.unset(_STATE_STORE)
     query.awaitTermination()
     return job.result()
 
@@ -47,12 +50,15 @@ def write_batches(rows: DataFrame, table: Table, commit: Callable[[DataFrame, st
 
     A batch that is repeated after a failure has the same label, so it takes effect only once.
     The stream keeps its progress inside ``table``, so that the two cannot be separated.
+    Whatever a batch materializes is released when it is done.
     """
-    return (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{table.path}/_progress")
-        .foreachBatch(lambda batch, batch_id: commit(batch, f"batch-{batch_id}"))
-    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with scratch():
+            commit(batch, f"batch-{batch_id}")
+
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/_progress")
+    return writer.foreachBatch(write)
 
 
 def upsert_stateful(table: Table, rows: DataFrame, label: str) -> None:
@@ -67,19 +73,16 @@ def upsert_stateful(table: Table, rows: DataFrame, label: str) -> None:
         table.upsert(rows, label)
 
 
-def replay(rows: DataFrame, staging: Table, batches: int) -> DataFrame:
-    """A table as a stream of about ``batches`` batches, to backfill a streaming job.
+def replay(rows: DataFrame, staging: Table, version: str, batches: int) -> DataFrame:
+    """The rows of one file as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    The rows are dealt into files once. A resumed job finds the same files again.
+    They are dealt into smaller files once, and a resumed job finds the same ones again. If the
+    file's ``version`` has changed, nothing tells its new rows from the old, so that is an error.
     """
-    files = batches * (input_bytes(rows) // (batches * _BYTES_PER_FILE) + 1)
+    if staging.labels() not in ([], [version]):
+        raise ValueError("the stream's input file has changed; stream a folder and add new files to it instead")
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    staged = staging.seed(rows.repartition(min(files, batches * cores)))
-    return stream_folder(staged, staging.folders()[0], batches)
-
-
-def stream_folder(stored: DataFrame, folder: str, batches: int) -> DataFrame:
-    """The Parquet folder behind ``stored`` as a stream, its present files in ``batches`` batches."""
-    per_batch = max(1, len(stored.inputFiles()) // batches)
-    reader = stored.sparkSession.readStream.schema(stored.schema)
-    return reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
+    per_batch = min(input_bytes(rows) // (batches * _BYTES_PER_FILE) + 1, cores)
+    staged = staging.upsert(rows.repartition(batches * per_batch), version)
+    reader = staged.sparkSession.readStream.schema(staged.schema)
+    return reader.option("maxFilesPerTrigger", per_batch).parquet(staging.folders()[0])

@@ -11,6 +11,7 @@ from dinelens.operators.recommender import Recommender
 from dinelens.operators.skew import keep_listed
 from dinelens.outputs import open_table
 from dinelens.sources.deliveries import accepted, parse_review_lines, rejected
+from dinelens.sources.files import with_line_ids
 from dinelens.sources.storage import materialize, share
 from dinelens.streaming.job import StreamJob, write_batches
 
@@ -19,12 +20,14 @@ def ingest_reviews(lines: DataFrame, output_dir: str) -> StreamJob:
     """Keep each delivered review once, from its first line, and quarantine damaged lines."""
     reviews = open_table(lines.sparkSession, output_dir, "live_reviews")
     quarantine = open_table(lines.sparkSession, output_dir, "live_rejected_lines")
+    ledger = open_table(lines.sparkSession, output_dir, "delivered_files/live_reviews")
 
-    def commit(parsed: DataFrame, label: str) -> None:
+    def commit(batch: DataFrame, label: str) -> None:
+        parsed = parse_review_lines(with_line_ids(batch, ledger))
         reviews.upsert(first_delivery(accepted(parsed)), label)
         quarantine.upsert(rejected(parsed), label)
 
-    return StreamJob(write_batches(parse_review_lines(lines), reviews, commit), reviews.read)
+    return StreamJob(write_batches(lines, reviews, commit), reviews.read)
 
 
 def track_latest_ratings(reviews: DataFrame, output_dir: str) -> StreamJob:
@@ -40,14 +43,14 @@ def track_latest_ratings(reviews: DataFrame, output_dir: str) -> StreamJob:
 def track_business_support(reviews: DataFrame, output_dir: str, min_raters: int) -> StreamJob:
     """Keep each business's raters, mean stars, and the date on which it reached ``min_raters``.
 
-    A batch refreshes only the businesses that it mentions.
+    A batch merges and refreshes only the businesses that it mentions.
     """
     raters = open_table(reviews.sparkSession, output_dir, "live_raters")
     support = open_table(reviews.sparkSession, output_dir, "live_business_support")
 
     def commit(batch: DataFrame, label: str) -> None:
         touched = raters.upsert(first_and_latest(batch), label).select("business_id")
-        their_raters = share(keep_listed(raters.read(), touched, "business_id"))
+        their_raters = share(raters.read(lambda stored: keep_listed(stored, touched, "business_id")))
         support.upsert(_support(their_raters, min_raters), label)
 
     ratings = complete_ratings(reviews).selectExpr("*", "review_date as first_date")
@@ -58,13 +61,15 @@ def score_reviews(lines: DataFrame, recommender: Recommender, output_dir: str) -
     """Set the item-based prediction of a fixed model beside every delivered rating."""
     neighbors = materialize(recommender.business_neighbors().select("id", "other_id", "similarity"))
     scored = open_table(lines.sparkSession, output_dir, "live_scores")
+    ledger = open_table(lines.sparkSession, output_dir, "delivered_files/live_scores")
     matrix, min_support = recommender.matrix, recommender.settings.min_support
 
     def commit(batch: DataFrame, label: str) -> None:
-        scored.upsert(predict_pairs(share(batch), neighbors, matrix, BUSINESSES, min_support), label)
+        ratings = share(accepted(parse_review_lines(with_line_ids(batch, ledger))).select("line_id", *PAIR, "stars"))
+        their_ratings = share(keep_listed(matrix, ratings.select("user_id"), "user_id"))
+        scored.upsert(predict_pairs(ratings, neighbors, their_ratings, BUSINESSES, min_support), label)
 
-    ratings = accepted(parse_review_lines(lines)).select("line_id", *PAIR, "stars")
-    return StreamJob(write_batches(ratings, scored, commit), scored.read)
+    return StreamJob(write_batches(lines, scored, commit), scored.read)
 
 
 def _support(raters: DataFrame, min_raters: int) -> DataFrame:

@@ -8,6 +8,7 @@ from dinelens.operators.corpus import Corpus, long_reviews, mentions_and_total
 from dinelens.operators.lexicon import Lexicon
 from dinelens.operators.usage import term_usage
 from dinelens.outputs import open_table
+from dinelens.sources.storage import materialize
 from dinelens.streaming.job import StreamJob, upsert_stateful, write_batches
 
 
@@ -30,16 +31,18 @@ def track_weekly_terms(
     """Keep each term's share of reviews current by the week of writing.
 
     A review counts once, however late its repeat arrives, so the state holds every review id.
-    Texts are matched before that shuffle, which needs a lexicon small enough to be shipped.
+    Texts are matched before that shuffle, or batch by batch if the lexicon is too large to ship.
     """
     counts = open_table(reviews.sparkSession, output_dir, "live_weekly_counts")
     dated = long_reviews(reviews, min_chars).select(
         "review_id", "text", week_start_of("review_date").alias("week_start")
     )
-    documents = lexicon.find(dated.where("week_start is not null")).dropDuplicates(["review_id"])
+    dated = dated.where("week_start is not null")
+    documents = (lexicon.find(dated) if lexicon.is_shipped else dated).dropDuplicates(["review_id"])
 
     def commit(batch: DataFrame, label: str) -> None:
-        mentions = batch.select("week_start", mentions_and_total()).groupBy("week_start", "term")
+        found = batch if lexicon.is_shipped else lexicon.find(materialize(batch))
+        mentions = found.select("week_start", mentions_and_total()).groupBy("week_start", "term")
         upsert_stateful(counts, mentions.agg(F.expr("count(*) as hits")), label)
 
     writer = write_batches(documents, counts, commit)

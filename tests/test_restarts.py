@@ -1,17 +1,30 @@
 """Jobs that are stopped at a write and run again in the same output folder."""
 
 import importlib
+import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from dinelens import Settings
 from dinelens.cli import jobs
+from dinelens.operators import lexicon
 from dinelens.outputs import open_table
-from dinelens.plans import deliveries, deliveries_sql, recommendations, streams, streams_sql
+from dinelens.plans import (
+    deliveries,
+    deliveries_sql,
+    ratings,
+    recommendations,
+    recommendations_sql,
+    streams,
+    streams_sql,
+)
 from dinelens.sources import tables
+from dinelens.sources.schemas import HOSPITAL_COLUMNS, TABLES
 from tests import awkward
-from tests.helpers import assert_rows, assert_tables, run_sql, tuples, write_tables
+from tests.helpers import arrow_table, assert_rows, assert_tables, run_sql, tuples, write_tables
+from tests.test_files import write_raw_files
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +83,90 @@ def test_a_stream_over_a_folder_picks_up_new_files(spark, data_dir, tmp_path):
     assert_tables(usage.toArrow(), run_sql(data_dir, streams_sql.STREAM_ZIP_BED_USAGE))
 
 
+def deliver(folder, name, rows, file_name):
+    """Add one file to a folder: Parquet if the folder's name says so, else raw text."""
+    folder.mkdir(exist_ok=True)
+    if folder.suffix == ".parquet":
+        pq.write_table(arrow_table(rows, TABLES[name]), folder / f"{file_name}.parquet")
+        return
+    if name.endswith("_lines"):
+        rows = [(line_id, "rows.txt", line) for line_id, _, line in rows]
+    write_raw_files(folder.parent / file_name, {name: [HOSPITAL_COLUMNS] * (name == "hospital_reports") + rows})
+    (folder / file_name).write_bytes((folder.parent / file_name / name / "rows.txt").read_bytes())
+
+
+@pytest.mark.parametrize("inbox", ["inbox.parquet", "inbox"])
+@pytest.mark.parametrize(
+    "job, name",
+    [
+        ("stream_review_ingest", "review_lines"),
+        ("stream_latest_ratings", "reviews"),
+        ("stream_business_support", "reviews"),
+        ("stream_score_new_reviews", "review_lines"),
+        ("stream_zip_term_usage", "reviews"),
+        ("stream_weekly_term_mentions", "reviews"),
+        ("stream_zip_bed_usage", "hospital_reports"),
+    ],
+)
+def test_every_stream_takes_in_files_that_arrive_between_runs(spark, tmp_path, job, name, inbox):
+    rows = awkward.tables()
+    rows["hospital_reports"] = [row for row in rows["hospital_reports"] if "50\n" not in row]
+    folder, half = write_tables(tmp_path / "tables", **rows), len(rows[name]) // 2
+    settings = Settings(inputs={name: str(tmp_path / inbox)}, output_dir=str(tmp_path / "output"))
+    for file_name, part in (("z-earlier", rows[name][:half]), ("a-later", rows[name][half:])):
+        deliver(tmp_path / inbox, name, part, file_name)
+        result = jobs()[job](spark, folder, settings).drop("line_id")
+    assert_tables(result.toArrow(), run_sql(folder, getattr(streams_sql, job.upper())).select(result.columns))
+
+
+def test_a_changed_single_file_is_not_silently_ignored(spark, tmp_path):
+    reviews, settings = awkward.tables()["reviews"], Settings(output_dir=str(tmp_path / "output"), replay_batches=1)
+    streams.stream_latest_ratings(spark, write_tables(tmp_path, reviews=reviews[:9]), settings)
+    with pytest.raises(ValueError, match="has changed"):
+        streams.stream_latest_ratings(spark, write_tables(tmp_path, reviews=reviews[:99]), settings)
+
+
+@pytest.mark.parametrize("max_shipped", [lexicon.MAX_SHIPPED_TERMS, 10])
+def test_the_weekly_stream_takes_a_large_lexicon_and_leaves_no_scratch(
+    spark, data_dir, tmp_path, monkeypatch, max_shipped
+):
+    monkeypatch.setattr(lexicon, "MAX_SHIPPED_TERMS", max_shipped)
+    rows, shared = awkward.tables(), Path(spark.conf.get("spark.checkpoint.dir"))
+    rows["lexicon"] = [*rows["lexicon"], *((1000 + i, f"unused{i}") for i in range(20_000))]
+    before = set(shared.iterdir())
+    result = streams.stream_weekly_term_mentions(
+        spark, write_tables(tmp_path, **rows), Settings(output_dir=str(tmp_path))
+    )
+    assert_tables(result.toArrow(), run_sql(data_dir, streams_sql.STREAM_WEEKLY_TERM_MENTIONS))
+    stored_lexicon = 2 * (max_shipped == 10)
+    assert len(set(shared.iterdir()) - before) == stored_lexicon
+
+
+@pytest.mark.parametrize(
+    "job, name", [("merge_business_updates", "business_lines"), ("merge_hospital_corrections", "hospital_lines")]
+)
+def test_a_later_raw_delivery_wins_whatever_it_is_called(spark, tmp_path, job, name):
+    folder = write_tables(tmp_path / "tables")
+    for file_name, code, repeats in (("z.txt", "OLD", 3), ("a.txt", "NEW", 1), ("z.txt", "OLD", 3)):
+        line = json.dumps({"business_id": "b", "postal_code": code})
+        if name == "hospital_lines":
+            line = f"h,week,,,,,,{code},,,,50,,,25"
+        if not (tmp_path / file_name).exists():
+            (tmp_path / file_name).write_text("header\n" + f"{line}\n" * repeats)
+        merged = jobs()[job](
+            spark, folder, Settings(inputs={name: str(tmp_path / file_name)}, output_dir=str(tmp_path))
+        )
+    assert tuples(merged, "zip_code" if name == "hospital_lines" else "postal_code") == [("NEW",)]
+
+
+def test_a_later_job_can_start_from_the_stored_matrix(spark, data_dir, tmp_path):
+    for _ in range(2):
+        ratings.prepare_ratings(spark, data_dir, Settings(output_dir=str(tmp_path)))
+    settings = Settings(inputs={"reviews": None}, matrix_table=f"{tmp_path}/rating_matrix")
+    result = recommendations.recommend_user_based(spark, data_dir, settings)
+    assert_tables(result.toArrow(), run_sql(data_dir, recommendations_sql.RECOMMEND_USER_BASED))
+
+
 def test_deliveries_can_be_merged_one_at_a_time_and_out_of_order(spark, data_dir, tmp_path):
     rows = awkward.tables()
     settings = Settings(output_dir=str(tmp_path / "output"))

@@ -7,7 +7,7 @@ import pytest
 
 from dinelens.operators.merges import last_write, sum_hits
 from dinelens.sources import tables
-from dinelens.sources.storage import materialize, shared_folder
+from dinelens.sources.storage import materialize, materialize_last, release, shared_folder
 from dinelens.sources.tables import Table
 from tests.helpers import frame, tuples
 
@@ -45,6 +45,24 @@ def test_the_newest_row_wins_and_the_seed_is_kept(spark, tmp_path):
     assert sorted(tuples(table.read())) == [("a", 2), ("b", 1)]
 
 
+def test_a_job_that_keeps_replacing_a_table_holds_two_generations(spark, tmp_path):
+    Table(spark, str(tmp_path)).replace(counts(spark, earlier_run=0))
+    table = Table(spark, str(tmp_path))
+    for generation in range(4):
+        table.replace(counts(spark, own=generation))
+    stored = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
+    assert sorted(tuples(stored)) == [("earlier_run", 0), ("own", 2), ("own", 3)]
+
+
+def test_only_intermediate_results_are_released(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, output = set(shared.iterdir()), Table(spark, str(tmp_path)).replace(counts(spark, a=1))
+    last = materialize_last(lambda: materialize(output))
+    assert len(set(shared.iterdir()) - before) == 1 and last.count() == 1
+    release(last, output)
+    assert set(shared.iterdir()) == before and output.count() == 1
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path / "absent")).read()
