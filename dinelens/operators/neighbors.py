@@ -10,6 +10,9 @@ which is quadratic in the size of the largest such group. So the work is split i
 * Pairs that share nothing but hubs are found by a pruned search over the arrays, which emits
   only as many pairs as can still enter the result.
 
+The arrays are as wide as all but ``CROWD`` vectors need. Those few join on their other hubs, which
+pairs an entry with no more partners than an ordinary feature does.
+
 The result is exact. With a single hub and a required overlap of two, no pair can share nothing
 but hubs, and the search is skipped.
 """
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from dinelens.operators.ranking import top_per_group
 from dinelens.operators.ratings import Axis
-from dinelens.operators.search import best_matches
+from dinelens.operators.search import best_matches, even_tiles, keep_best, scan_tiles
 from dinelens.operators.similarity import as_other, cosine, deviations
 from dinelens.operators.skew import join_and_group, join_lookup, keep_listed
 from dinelens.sources.storage import materialize, share
@@ -30,10 +33,16 @@ CROWD = 500
 # to the join, which is cheaper than searching them.
 JOIN_SLACK = 0.5
 
-# A vector with more hubs than this sets the most popular aside and joins on the others.
-# Much wider arrays would generate a method that is too large for the JVM to compile.
+# Arrays of up to this many hubs are multiplied in generated code. Much wider ones would generate
+# a method that is too large for the JVM to compile.
 MAX_HUBS = 10
 
+# The quick search looks far enough for a sample of this many sources to get this share of their
+# true neighbors' summed similarity, and for this share of those with a neighbor to get one.
+PROBES = 400
+SIMILARITY_GOAL = 0.93
+COVERAGE_GOAL = 0.99
+
 _SMALLEST_SIMILARITY = 1e-12
 _UNLIMITED = 2**62
 _PAIR = ("id", "other_id")
@@ -67,7 +76,11 @@ class NeighborSearch:
         entries = deviations(matrix, axis).where("squares > 0")
         if self._width:
             entries = share(entries)
-            self._hubs = share(_hub_vectors(entries, holders.where(f"count > {limit}")))
+            held = join_lookup(entries, holders.where(f"count > {limit}"), ["feature"])
+            if hubs > MAX_HUBS:
+                held = share(held)
+                self._width = max(MAX_HUBS, _usual_width(held))
+            self._hubs = share(_hub_vectors(held, self._width))
             entries = join_lookup(entries, self._hubs.drop("squares"), ["id"], "left")
         entries = share(entries)
         self._left, self._right = (
@@ -79,8 +92,8 @@ class NeighborSearch:
         """Each source's ``k`` most similar candidates with a positive similarity.
 
         Returns ``(id, other_id, overlap, similarity, rank)``; lower ids win ties. If not
-        ``exhaustive``, pairs that share nothing but hubs are sought only among the vectors
-        that weigh those hubs most. Similarities are exact either way.
+        ``exhaustive``, pairs that share nothing but hubs are sought only as far as a sample of
+        the sources needs to reach ``SIMILARITY_GOAL``. Similarities are exact either way.
         """
         pairs = self._joined_pairs()
         if self._width >= self._min_overlap:
@@ -88,7 +101,8 @@ class NeighborSearch:
             deepest = wanted.agg(F.max("depth")).first()[0] or 1
             # Equal vectors tie everywhere, so only those with the lowest ids can be chosen.
             stock = top_per_group(self._stock(), ["features", "weights", "squares"], ["id"], deepest)
-            pairs = self._add_hub_pairs(pairs, wanted, stock, exhaustive)
+            found = self._search_hubs(wanted, stock) if exhaustive else self._sample_hubs(pairs, wanted, stock, k)
+            pairs = _with_new(pairs, found)
         return strongest(pairs.select(*_RESULT), k)
 
     def above(self, threshold: float, grain: float) -> DataFrame:
@@ -105,7 +119,7 @@ class NeighborSearch:
             wanted = keep_listed(self._hubs, self._sources, "id").selectExpr(
                 "*", f"{_UNLIMITED} as depth", f"{threshold}d as floor"
             )
-            pairs = self._add_hub_pairs(pairs, wanted, self._stock(), exhaustive=True)
+            pairs = _with_new(pairs, self._search_hubs(wanted, self._stock()))
         return pairs.select(*_RESULT).where(f"id < other_id and similarity >= {threshold}")
 
     def _stock(self) -> DataFrame:
@@ -117,7 +131,7 @@ class NeighborSearch:
         if self._width:
             # Entries that are set aside meet only those that found no room in their own array.
             aside = "nvl(array_contains(features, feature), false)"
-            no_room = f"size(features) = {MAX_HUBS} and not {aside}"
+            no_room = f"size(features) = {self._width} and not {aside}"
             lanes = f"explode(if({no_room}, array(false, true), array(false)))"
             left = left.selectExpr("*", f"{lanes} as aside")
             right = right.selectExpr("*", f"{aside} as aside")
@@ -172,10 +186,8 @@ class NeighborSearch:
         )
         return kept, materialize(wanted)
 
-    def _add_hub_pairs(
-        self, pairs: DataFrame, wanted: DataFrame, stock: DataFrame, exhaustive: bool
-    ) -> DataFrame:
-        """Add the best pairs that share nothing but hubs.
+    def _search_hubs(self, wanted: DataFrame, stock: DataFrame) -> DataFrame:
+        """The best pairs by their hubs alone.
 
         Each hub has four shelves, by the sign of its own weight and of the other hubs' sum.
         Against the opposite sign a query can gain only from its other hubs.
@@ -199,9 +211,50 @@ class NeighborSearch:
             "weights",
             "squares",
         )
-        found = best_matches(queries, shelved, self._min_overlap, exhaustive)
-        new = found.where("id != other_id").join(pairs, list(_PAIR), "anti")
-        return pairs.select(*_RESULT).unionByName(new.withColumnRenamed("score", "similarity"))
+        return best_matches(queries, shelved, self._min_overlap)
+
+    def _sample_hubs(self, pairs: DataFrame, wanted: DataFrame, stock: DataFrame, k: int) -> DataFrame:
+        """Nearly the best pairs by their hubs alone, from a few tiles per source.
+
+        Each hub's holders are sorted by their weight on it. With some ``effort``, a source reads
+        that many tiles of its strongest hub, from the end that agrees with it, half as many of its
+        second strongest, and so on. The effort grows until the probes meet both goals.
+        """
+        shelved = materialize(stock).selectExpr(
+            "id as other_id",
+            "features",
+            "weights",
+            "squares",
+            "inline(arrays_zip(features, weights)) as (shelf, weight)",
+        )
+        tiles = materialize(even_tiles(shelved, F.expr("-weight / sqrt(squares)")))
+        hubs = "zip_with(features, weights, (f, w) -> (-abs(w) as pull, f as shelf, w >= 0 as likes))"
+
+        def search(sources: DataFrame, effort: int) -> DataFrame:
+            choices = sources.selectExpr("*", f"posexplode(sort_array({hubs})) as (i, hub)").where(f"i < {effort}")
+            visits = join_lookup(choices.select("*", "hub.shelf"), tiles.select("shelf", "tiles").distinct(), ["shelf"])
+            spans = visits.selectExpr(
+                *sources.columns,
+                "shelf",
+                f"least(tiles, {effort} div (i + 1)) as reads",
+                "if(hub.likes, 0, tiles - reads) as first_tile",
+                "first_tile + reads - 1 as last_tile",
+            )
+            return keep_best(scan_tiles(materialize(spans), tiles, self._min_overlap)).drop("depth")
+
+        probes = materialize(wanted.orderBy(F.xxhash64("id")).limit(PROBES))
+        their_pairs = materialize(keep_listed(pairs, probes.select("id"), "id"))
+
+        def quality(effort: int) -> tuple[float, int]:
+            lists = strongest(_with_new(their_pairs, search(probes, effort)), k)
+            return lists.selectExpr("round(nvl(sum(similarity), 0d), 6)", "count_if(rank = 1)").first()
+
+        (best_total, best_served), effort = quality(_UNLIMITED), 1
+        while True:
+            total, served = quality(effort)
+            if total >= SIMILARITY_GOAL * best_total and served >= COVERAGE_GOAL * best_served:
+                return search(wanted, effort)
+            effort *= 2
 
     def _by_hub(self, vectors: DataFrame) -> DataFrame:
         """A row per hub that can be the least popular one of a large enough overlap."""
@@ -222,6 +275,12 @@ def strongest(pairs: DataFrame, k: int) -> DataFrame:
     return top_per_group(positive(pairs), ["id"], [F.desc("similarity"), "other_id"], k)
 
 
+def _with_new(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """The joined pairs, and those found by their hubs that share nothing else."""
+    new = found.where("id != other_id").join(pairs, list(_PAIR), "anti")
+    return pairs.select(*_RESULT).unionByName(new.withColumnRenamed("score", "similarity"))
+
+
 def _divide_features(holders: DataFrame) -> tuple[int, int, int]:
     """The most holders that a joined feature has, the number of hubs and the size of the join."""
     doubling = F.expr(f"shiftleft({CROWD}L, if(count > {CROWD}, length(bin((count - 1) div {CROWD})), 0))")
@@ -237,11 +296,16 @@ def _divide_features(holders: DataFrame) -> tuple[int, int, int]:
     return limit, hubs, int(joined)
 
 
-def _hub_vectors(entries: DataFrame, crowded: DataFrame) -> DataFrame:
+def _usual_width(held: DataFrame) -> int:
+    """The number of hubs that at most ``CROWD`` vectors exceed."""
+    widest = held.groupBy("id").count().orderBy(F.desc("count")).select("count").take(CROWD + 1)
+    return widest[CROWD][0] if len(widest) > CROWD else 0
+
+
+def _hub_vectors(held: DataFrame, width: int) -> DataFrame:
     """Each vector's hubs, most popular first, as ``(id, features, weights, squares)``."""
-    held = join_lookup(entries, crowded, ["feature"])
     return (
-        top_per_group(held, ["id"], [F.desc("count"), "feature"], MAX_HUBS)
+        top_per_group(held, ["id"], [F.desc("count"), "feature"], width)
         .groupBy("id", "squares")
         .agg(F.expr("sort_array(collect_list(struct(rank, feature, deviation))) as hubs"))
         .selectExpr("id", "hubs.feature as features", "hubs.deviation as weights", "squares")
@@ -251,21 +315,25 @@ def _hub_vectors(entries: DataFrame, crowded: DataFrame) -> DataFrame:
 def _multiply(met: DataFrame, width: int) -> DataFrame:
     """Each co-rating's product, and the dot product and overlap of the two arrays of hubs.
 
-    The loop over the arrays is unrolled, because a lambda would end whole-stage code generation.
+    The loop over narrow arrays is unrolled, because a lambda would end whole-stage code generation.
     """
-    shared = {
-        f"hub_{i}": F.expr(
-            f"get(weights, {i}) * get(other_weights, int(array_position(other_features, get(features, {i}))) - 1)"
-        )
-        for i in range(width)
-    }
-    return met.withColumns(shared).selectExpr(
+    other = "get(other_weights, int(array_position(other_features, {})) - 1)"
+    if width <= MAX_HUBS:
+        terms = {f"hub_{i}": f"get(weights, {i}) * {other.format(f'get(features, {i})')}" for i in range(width)}
+        dot = " + ".join(["0d", *(f"nvl({name}, 0d)" for name in terms)])
+        overlap = " + ".join(["0", *(f"nvl2({name}, 1, 0)" for name in terms)])
+    else:
+        terms = {"shared": "nvl(array_intersect(features, other_features), array())"}
+        own = "weights[int(array_position(features, f)) - 1]"
+        dot = f"aggregate(shared, 0d, (s, f) -> s + {own} * {other.format('f')})"
+        overlap = "size(shared)"
+    return met.withColumns({name: F.expr(term) for name, term in terms.items()}).selectExpr(
         *_PAIR,
         "feature",
         "deviation * other_deviation as product",
         "squares * other_squares as squares",
-        " + ".join(["0d", *(f"nvl({name}, 0d)" for name in shared)]) + " as hub_dot",
-        " + ".join(["0", *(f"nvl2({name}, 1, 0)" for name in shared)]) + " as hub_overlap",
+        f"{dot} as hub_dot",
+        f"{overlap} as hub_overlap",
     )
 
 

@@ -11,7 +11,7 @@ query, so no pairs are shuffled and a large shelf is spread over many tasks.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,9 +30,7 @@ _VECTOR = ("features", "weights", "squares")
 _TASK = ("shelf", "tile", "chunk")
 
 
-def best_matches(
-    queries: DataFrame, stock: DataFrame, min_overlap: int = 0, exhaustive: bool = True
-) -> DataFrame:
+def best_matches(queries: DataFrame, stock: DataFrame, min_overlap: int = 0) -> DataFrame:
     """The ``depth`` best scores of at least ``floor`` per query id; lower ids win ties.
 
     A vector is ``(features, weights, squares)``: two parallel arrays, and the square of the
@@ -43,7 +41,6 @@ def best_matches(
             ``reach`` bounds the query's score there against a vector of length 1.
         stock: ``shelf``, ``other_id`` and vector.
         min_overlap: Features that a match must share with the query.
-        exhaustive: If false, search only the longest tile of each shelf.
 
     Returns:
         ``(id, other_id, overlap, score)``, with scores at 12 decimals.
@@ -56,7 +53,7 @@ def best_matches(
             F.expr("max(tile) as last_tile"),
         )
     )
-    last_level = (levels.agg(F.max("level")).first()[0] or 0) if exhaustive else 0
+    last_level = levels.agg(F.max("level")).first()[0] or 0
     within_reach = round_coefficient("reach * longest * (1 + 1e-12)") >= F.col("floor")
 
     found = None
@@ -66,12 +63,21 @@ def best_matches(
         visits = materialize(join_lookup(open_queries, shelves, ["shelf"]).where(within_reach))
         if found is not None and visits.isEmpty():
             break
-        matches = _scan(visits, tiles.where(f"level = {level}"), min_overlap)
-        found = materialize(_keep_best(matches if found is None else matches.unionByName(found)))
+        matches = scan_tiles(visits, tiles.where(f"level = {level}"), min_overlap)
+        found = materialize(keep_best(matches if found is None else matches.unionByName(found)))
         queries = visits.select(*queries.columns)
     return found.drop("depth")
 
 
+def even_tiles(stock: DataFrame, order: Column) -> DataFrame:
+    """Sort each ``shelf`` and cut it into ``tiles`` of equal size, adding each row's ``tile``."""
+    numbered = number_rows(stock, ["shelf", order, "other_id"])
+    shelves = numbered.groupBy("shelf").agg(F.expr("min(position) as start"), F.expr("count(*) as stocked"))
+    return join_lookup(numbered, shelves, ["shelf"]).selectExpr(
+        *stock.columns, f"ceil(stocked / {TILE}) as tiles", "(position - start) * tiles div stocked as tile"
+    )
+
+
 def _tile(stock: DataFrame) -> DataFrame:
     measured = stock.selectExpr("*", f"{LENGTH} as length")
     numbered = number_rows(measured, ["shelf", F.desc("length"), "other_id"])
@@ -83,20 +89,19 @@ def _tile(stock: DataFrame) -> DataFrame:
     )
 
 
-def _scan(visits: DataFrame, tiles: DataFrame, min_overlap: int) -> DataFrame:
+def scan_tiles(visits: DataFrame, tiles: DataFrame, min_overlap: int) -> DataFrame:
+    """Score stored queries against the tiles of their shelf from ``first_tile`` to ``last_tile``.
+
+    Returns the best ``(id, other_id, depth, overlap, score)`` of each query in each tile.
+    """
     tasks = task_count(visits.sparkSession)
-    chunks = visits.groupBy("shelf").agg(F.expr(f"ceil(count(*) / {CHUNK}) as chunks"))
-    asking = join_lookup(visits, chunks, ["shelf"]).selectExpr(
-        "shelf",
-        "explode(sequence(first_tile, last_tile)) as tile",
-        "pmod(xxhash64(id), chunks) as chunk",
-        "id",
-        "depth",
-        "floor",
-        *_VECTOR,
+    stops = visits.selectExpr(
+        "shelf", "explode(sequence(first_tile, last_tile)) as tile", "id", "depth", "floor", *_VECTOR
     )
+    chunks = stops.groupBy("shelf", "tile").agg(F.expr(f"ceil(count(*) / {CHUNK}) as chunks"))
+    asking = join_lookup(stops, chunks, ["shelf", "tile"]).selectExpr("*", "pmod(xxhash64(id), chunks) as chunk")
     offered = (
-        join_lookup(tiles, chunks, ["shelf"])
+        join_lookup(tiles, chunks, ["shelf", "tile"])
         .repartition(tasks, "other_id")
         .selectExpr(
             "shelf", "tile", "explode(sequence(0L, chunks - 1)) as chunk", "other_id", *_VECTOR
@@ -160,7 +165,7 @@ def _tile_scorer(min_overlap: int):
     return score_tile
 
 
-def _keep_best(matches: DataFrame) -> DataFrame:
+def keep_best(matches: DataFrame) -> DataFrame:
     once = matches.groupBy("id", "other_id", "depth", "overlap").agg(F.expr("max(score) as score"))
     order = Window.partitionBy("id").orderBy(F.desc("score"), "other_id")
     return once.withColumn("rank", F.row_number().over(order)).where("rank <= depth").drop("rank")

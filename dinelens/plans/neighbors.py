@@ -40,7 +40,7 @@ def similar_businesses(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def approx_user_neighbors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Nearly the best neighbors of every user, at linear cost however many businesses are hot."""
+    """Nearly the best neighbors of every user, from a few candidates where many businesses are hot."""
     neighbors = Run(spark, data_dir, settings).recommender.user_neighbors(exhaustive=False)
     return _graph(neighbors, USERS).drop("overlap")
 

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from dinelens import Settings
@@ -10,6 +11,7 @@ from dinelens.operators import neighbors, predictions, search
 from dinelens.operators.neighbors import NeighborSearch
 from dinelens.operators.ratings import USERS, latest_ratings, rating_matrix, rating_vector_blocks
 from dinelens.operators.recommender import Recommender
+from dinelens.sources.storage import materialize
 from tests import brute_force
 from tests.helpers import RATINGS, assert_rows, frame, tuples
 
@@ -105,6 +107,59 @@ def test_the_quick_search_finds_nearly_the_best_and_true_similarities(spark, cro
     assert sum(row[3] for row in found) >= 0.9 * sum(row[3] for row in brute_force.neighbors(rows, 4, 2))
 
 
+def crowded_ratings(users):
+    """Users who each rate 13 of 20 popular businesses, and one more that they share with a few."""
+    rng = random.Random(users)
+    rated = ((user, business) for user in range(users) for business in [*rng.sample(range(20), 13), 100 + user // 4])
+    return [(f"u{user:04}", f"b{business}", float(rng.randint(1, 5))) for user, business in rated]
+
+
+def dense_neighbors(rows, k):
+    """The cosines of all pairs, and each user's best as rows, by one matrix product. All users overlap."""
+    (users, user), (_, business) = (np.unique([row[i] for row in rows], return_inverse=True) for i in (0, 1))
+    stars = np.zeros((len(users), business.max() + 1))
+    stars[user, business] = [row[2] for row in rows]
+    centered = (14 * stars - stars.sum(axis=1, keepdims=True)) * (stars > 0)
+    dots = centered @ centered.T
+    cosines = (dots / np.sqrt(np.outer(dots.diagonal(), dots.diagonal()))).round(12) - 2 * np.eye(len(users))
+    best = np.argsort(-cosines, axis=1, kind="stable")[:, :k]
+    return cosines, [(f"u{a:04}", f"u{b:04}", cosines[a, b].item()) for a in range(len(users)) for b in best[a]]
+
+
+def test_many_hubs_per_user_shuffle_a_linear_number_of_pairs_and_the_quick_search_far_fewer(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "CROWD", 50)
+    monkeypatch.setattr(search, "TILE", 64)
+    scan, multiply, shuffled = search.scan_tiles, neighbors._multiply, []
+
+    def counted(step):
+        def run(*arguments):
+            pairs = materialize(step(*arguments))
+            shuffled.append(pairs.count())
+            return pairs
+
+        return run
+
+    monkeypatch.setattr(search, "scan_tiles", counted(scan))
+    monkeypatch.setattr(neighbors, "scan_tiles", counted(scan))
+    monkeypatch.setattr(neighbors, "_multiply", counted(multiply))
+    monkeypatch.setattr(neighbors, "PROBES", 60)
+
+    def graph(users, exhaustive):
+        shuffled.clear()
+        found = NeighborSearch(frame(spark, crowded_ratings(users), RATINGS), USERS, 2).nearest(10, exhaustive)
+        return tuples(found, "id", "other_id", "similarity"), sum(shuffled)
+
+    (_, half_cost), (exact, cost), (quick, quick_cost) = graph(600, True), graph(1200, True), graph(1200, False)
+    cosines, expected = dense_neighbors(crowded_ratings(1200), 10)
+    assert_rows(exact, expected)
+    assert cost < 2.5 * half_cost
+
+    assert all(value == pytest.approx(cosines[int(a[1:]), int(b[1:])]) for a, b, value in quick)
+    assert sum(row[2] for row in quick) >= 0.9 * sum(row[2] for row in exact)
+    assert len({row[0] for row in quick}) >= 0.95 * 1200
+    assert quick_cost < cost / 3
+
+
 def test_estimated_pairs_are_close_to_the_truth(spark):
     rng = random.Random(1)
     taste = [rng.random() for _ in range(3000)]
