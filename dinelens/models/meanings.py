@@ -16,7 +16,8 @@ from dinelens.operators.ranking import top_per_group
 from dinelens.operators.skew import use_all_cores
 from dinelens.sources.storage import materialize
 
-DIMENSIONS = 2000
+# A context needs one in so many of all occurrences, so there are at most this many contexts.
+RAREST_CONTEXT = 200_000
 
 # Flattening the context counts keeps rare contexts from dominating the vectors.
 _SMOOTHING = 0.75
@@ -35,12 +36,12 @@ def word_vectors(reviews: DataFrame, min_count: int = 10) -> DataFrame:
         .where("word not in ('^', '$')")
     )
     vocabulary = sides.groupBy("word").agg(F.expr("sum(count) div 2 as occurrences"))
-    contexts = sides.groupBy("context").agg(F.expr(f"pow(sum(count), {_SMOOTHING}) as pull"))
-    dimensions = (
-        contexts.orderBy(F.desc("pull"), "context")
-        .limit(DIMENSIONS)
-        .withColumn("share", F.col("pull") / contexts.agg(F.sum("pull")).scalar())
+    contexts = materialize(
+        sides.groupBy("context").agg(F.expr("sum(count) as uses"), F.expr(f"pow(sum(count), {_SMOOTHING}) as pull"))
     )
+    uses, pull = contexts.selectExpr("nvl(sum(uses), 0)", "nvl(sum(pull), 1d)").first()
+    frequent = contexts.where(F.col("uses") >= max(min_count, uses / RAREST_CONTEXT))
+    dimensions = frequent.select("context", (F.col("pull") / pull).alias("share"))
     information = (
         sides.join(F.broadcast(dimensions), "context")
         .join(vocabulary.where(f"occurrences >= {min_count}"), "word")
@@ -71,7 +72,7 @@ def suggest_words(vectors: DataFrame, lexicon: Lexicon, k: int = 5) -> DataFrame
         _unit_length(meanings, "term").selectExpr("context as unit", "term as i", "weight as x"),
         vectors.join(missing, "word", "semi").selectExpr("context as unit", "word as j", "weight as y"),
         {"cosine": ("x", "y")},
-        DIMENSIONS,
+        vectors.select("context").distinct().count(),
         vocabulary.count(),
     ).select(F.expr("i as term"), F.expr("j as word"), round_coefficient("cosine").alias("similarity"))
     best = top_per_group(cosines.where("similarity > 0"), ["term"], [F.desc("similarity"), "word"], k)
@@ -79,6 +80,6 @@ def suggest_words(vectors: DataFrame, lexicon: Lexicon, k: int = 5) -> DataFrame
 
 
 def _unit_length(weights: DataFrame, owner: str) -> DataFrame:
-    # A vector has at most DIMENSIONS rows.
+    # A vector has at most RAREST_CONTEXT rows.
     length = F.sqrt(F.sum(F.expr("weight * weight")).over(Window.partitionBy(owner)))
     return weights.withColumn("weight", F.col("weight") / length)

@@ -1,17 +1,21 @@
 """Ridge regression of a zip code's bed usage on all of its term scores together."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dinelens.operators.correlation import term_moments
 from dinelens.operators.lexicon import Lexicon
-from dinelens.operators.products import cross_products
 from dinelens.operators.skew import join_lookup
+from dinelens.sources.storage import materialize
 
-# The normal equations have one cell per pair of terms, and are solved in one process.
-MAX_TERMS = 4096
+# The normal equations have one cell per pair of terms. More terms than this are fitted iteratively.
+MAX_DIRECT_TERMS = 1024
 
 _MODEL = pa.schema(
     {"term": pa.string(), "weight": pa.float64(), "mean": pa.float64(), "deviation": pa.float64()}
@@ -22,28 +26,24 @@ def fit_ridge(samples: DataFrame, lexicon: Lexicon, penalty: float = 1.0) -> Dat
     """Minimize the mean squared error plus ``penalty`` times the sum of squared weights.
 
     Scores are standardized, and constant ones dropped. Returns ``(term, weight, mean, deviation)``
-    and a row with a null term whose weight is the intercept; no rows without samples. The sums
-    over zip codes are distributed, and only their totals per pair of terms are collected.
+    and a row with a null term whose weight is the intercept; no rows without samples. The fit is
+    distributed, and only one row per varying term is collected.
     """
-    if lexicon.size > MAX_TERMS:
-        raise ValueError(f"the regression takes up to {MAX_TERMS} terms, not {lexicon.size}")
     spark = samples.sparkSession
-    n, intercept = samples.where("term is null").selectExpr("count(*)", "avg(bed_usage)").first()
+    zips = samples.where("term is null")
+    n, intercept, spread = zips.selectExpr("count(*)", "avg(bed_usage)", "stddev_pop(bed_usage)").first()
     if not n:
         return spark.createDataFrame(_MODEL.empty_table())
 
-    terms = term_moments(samples, lexicon).where("sxx > 0").toArrow().to_pandas().set_index("term")
-    scores = samples.where("term is not null").select("zip_code", "term", "score")
-    products = cross_products(
-        scores.toDF("unit", "i", "x"), scores.toDF("unit", "j", "y"), {"xy": ("x", "y")}, n, len(terms)
-    )
-    gram = products.toArrow().to_pandas().pivot(index="i", columns="j", values="xy")
-    gram = gram.reindex(index=terms.index, columns=terms.index).fillna(0.0).to_numpy(float)
-
+    terms = term_moments(samples, lexicon).where("sxx > 0").toArrow().sort_by("term").to_pandas().set_index("term")
     mean, deviation = terms["mean_x"].to_numpy(), np.sqrt(terms["sxx"].to_numpy() / n)
-    correlations = (gram / n - np.outer(mean, mean)) / np.outer(deviation, deviation)
-    target = terms["sxy"].to_numpy() / n / deviation
-    weights = np.linalg.solve(correlations + penalty * np.eye(len(terms)), target)
+    weights = np.zeros(len(terms))
+    if terms["syy"].any():
+        # Spark divides the penalty by the outcome's deviation, of the population or of the sample by solver.
+        solver, freedom = ("normal", n) if len(terms) <= MAX_DIRECT_TERMS else ("l-bfgs", n - 1)
+        scale = spread * (n / freedom) ** 0.5
+        ridge = LinearRegression(solver=solver, regParam=penalty * scale, standardization=False, maxIter=500, tol=1e-14)
+        weights = ridge.fit(_examples(samples, terms.index, deviation)).coefficients.toArray()
     columns = [*terms.index, None], [*weights, intercept], [*mean, None], [*deviation, None]
     return spark.createDataFrame(pa.table(list(columns), schema=_MODEL))
 
@@ -58,3 +58,22 @@ def predict_usage(model: DataFrame, scored: DataFrame) -> DataFrame:
         .select("zip_code", (at_zero + F.col("effect")).alias("prediction"))
         .where("prediction is not null")
     )
+
+
+def _examples(samples: DataFrame, terms: pd.Index, deviations: np.ndarray) -> DataFrame:
+    """Each zip code's bed usage as ``label``, and its scores over their deviations as sparse ``features``."""
+    positions = np.arange(len(terms), dtype=np.int32)
+    columns = pa.table({"term": list(terms), "position": positions, "deviation": deviations})
+    cell = "if(position is null, null, struct(position, score / deviation as value))"
+    rows = (
+        join_lookup(samples, samples.sparkSession.createDataFrame(columns), ["term"], "left")
+        .groupBy("zip_code", "bed_usage")
+        .agg(F.expr(f"sort_array(collect_list({cell})) as cells"))
+        .selectExpr(
+            "bed_usage as label",
+            f"struct(0Y as type, {len(terms)} as size, cells.position as indices, cells.value as values) as features",
+        )
+    )
+    # That struct is how a sparse vector is stored. Passing it through Arrow gives it the vector type.
+    schema = StructType().add("label", "double").add("features", VectorUDT())
+    return materialize(rows.mapInArrow(lambda batches: batches, schema))

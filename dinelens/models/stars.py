@@ -3,7 +3,7 @@
 import uuid
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, Normalizer, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,28 +25,20 @@ def split_by_date(reviews: DataFrame, cutoff: str = "2022") -> tuple[DataFrame,
     return texts.where(trains).select(*columns), texts.where(~trains).select(*columns)
 
 
-def fit_stars_model(
-    training: DataFrame, vocabulary_size: int = 1000, penalty: float = 0.05
-) -> PipelineModel:
-    """Fit a ridge regression of stars on the normalized counts of the most frequent words.
+def fit_stars_model(training: DataFrame, buckets: int = 1 << 16, penalty: float = 1.0) -> PipelineModel:
+    """Fit a ridge regression of stars on the normalized counts of all words, hashed into buckets.
 
-    The vocabulary is small enough for the normal equations, so the fit needs no iterations over
-    the texts. A repeated review counts once.
+    The ``penalty`` weighs against the summed squared errors. A repeated review counts once.
     """
-    occurrences = use_all_cores(training).select(F.explode_outer(words("text")).alias("word"))
-    frequent = occurrences.groupBy("word").count().orderBy(F.desc("count"), "word")
-    vocabulary = [row["word"] or "" for row in frequent.take(vocabulary_size)]
     features = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts"),
+        HashingTF(numFeatures=buckets, inputCol="words", outputCol="counts"),
         Normalizer(inputCol="counts", outputCol="features"),
     ]
-
     tokens = use_all_cores(training.distinct()).select("stars", words("text").alias("words"))
     examples = materialize(PipelineModel(features).transform(tokens).select("stars", "features"))
-    ridge = LinearRegression(labelCol="stars", predictionCol="raw", regParam=penalty, solver="normal")
-    fitted = ridge.fit(examples)
-
-    lowest, highest, mean = examples.selectExpr("min(stars)", "max(stars)", "avg(stars)").first()
+    lowest, highest, mean, count = examples.selectExpr("min(stars)", "max(stars)", "avg(stars)", "count(*)").first()
+    ridge = LinearRegression(labelCol="stars", predictionCol="raw", standardization=False, maxIter=30)
+    fitted = ridge.setRegParam(penalty / count).fit(examples)
     clip = SQLTransformer(
         statement=f"select *, least({highest}d, greatest({lowest}d, raw)) as prediction,"
         f" {mean}d as baseline from __THIS__"

@@ -2,14 +2,14 @@
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinelens.functions.literals import array_literal
 from dinelens.functions.text import words
+from dinelens.models.dirichlet import fit_topic_words, topic_shares
 from dinelens.operators.corpus import Corpus, mentions_and_total
 from dinelens.operators.correlation import (
     pair_with_usage,
@@ -33,22 +33,23 @@ def learn_topics(
     corpus: Corpus,
     seed: int,
     count: int = 10,
-    vocabulary_size: int = 2000,
+    min_share: float = 1e-4,
     max_share: float = 0.1,
     min_documents: int = 5,
-    iterations: int = 20,
+    batches: int = 12,
 ) -> Topics:
     """Fit online latent Dirichlet allocation, and average the documents' topics per zip code.
 
-    Words in more than ``max_share`` of the reviews are left out, which removes filler words in
-    any language without a list of them.
+    Every document enters the fit, in one of the ``batches``. Words in more than ``max_share`` of
+    the reviews are left out, which removes filler words in any language without a list of them.
+    So are words in under ``min_share`` or ``min_documents``, which bounds the vocabulary by a
+    review's mean number of words over that share.
     """
     tokens = use_all_cores(corpus.reviews).select("business_id", words("text").alias("words"))
     held = materialize(tokens.select(mentions_and_total("words")).groupBy("term").count())
-    most = held.where("term is null").select(F.col("count") * max_share).scalar()
-    telling = held.where(F.col("count").between(min_documents, most)).where("term is not null")
-    chosen = telling.orderBy(F.desc("count"), "term").limit(vocabulary_size)
-    vocabulary = [row["term"] for row in chosen.collect()]
+    total = held.where("term is null").select("count").scalar()
+    telling = held.where(F.col("count").between(F.greatest(total * min_share, F.lit(min_documents)), total * max_share))
+    vocabulary = sorted(telling.where("term is not null").toArrow()["term"].to_pylist())
     if not vocabulary:
         nothing = held.limit(0)
         return Topics(
@@ -57,20 +58,16 @@ def learn_topics(
         )
 
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    documents = materialize(vectorizer.transform(tokens).drop("words"))
-    lda = LDA(k=count, maxIter=iterations, seed=seed, learningOffset=4.0)
-    model = lda.setSubsamplingRate(1 / iterations).fit(documents)
-
-    names = array_literal(vocabulary, "string")
-    top_words = F.array_join(F.transform("termIndices", lambda i: F.get(names, i)), " ")
-    descriptions = model.describeTopics(8).select(
-        F.expr("bigint(topic) as topic"), top_words.alias("top_words")
-    )
-    shares = (
-        model.transform(documents)
-        .select("business_id", F.posexplode(vector_to_array("topicDistribution")))
-        .selectExpr("business_id", "bigint(pos) as topic", "col as share")
+    bags = vectorizer.transform(tokens).select(
+        "business_id", F.unwrap_udt("features").alias("bag"), F.pmod(F.xxhash64("words"), F.lit(batches)).alias("batch")
     )
+    documents = materialize(bags.sortWithinPartitions("batch"))
+    weights = fit_topic_words(documents, count, len(vocabulary), seed)
+
+    top_words = [" ".join(vocabulary[i] for i in np.argsort(-topic)[:8]) for topic in weights]
+    descriptions = documents.sparkSession.createDataFrame(pa.table({"topic": np.arange(count), "top_words": top_words}))
+    mixtures = documents.select("business_id", F.posexplode(topic_shares("bag", weights)))
+    shares = mixtures.selectExpr("business_id", "bigint(pos) as topic", "col as share")
     totals = corpus.tally(shares, ["zip_code", "topic"], ["share"])
     return Topics(descriptions, totals.selectExpr("zip_code", "topic", "share / hits as share"))
 

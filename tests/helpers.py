@@ -42,8 +42,10 @@ def write_tables(folder: Path, **rows) -> str:
     return str(folder)
 
 
-def run_sql(data_dir, statement) -> pa.Table:
+def run_sql(data_dir, statement, **extra: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
+        for name, table in extra.items():
+            connection.register(name, table)
         for name in TABLES:
             connection.execute(f"create view {name} as from '{data_dir}/{name}.parquet'")
         return connection.sql(statement).to_arrow_table()

@@ -5,11 +5,13 @@ import random
 import numpy as np
 import pytest
 
-from dinelens.models import biases, clusters, factors, meanings, regression, stars, topics
+from dinelens.models import biases, clusters, dirichlet, factors, meanings, regression, stars, topics
+from dinelens.operators import cones, search
 from dinelens.operators.corpus import Corpus
 from dinelens.operators.evaluation import hold_out_latest, prediction_errors
 from dinelens.operators.hospitals import weekly_quantiles
 from dinelens.operators.lexicon import Lexicon
+from dinelens.sources.storage import materialize
 from dinelens.sources.tables import Table
 from tests import brute_force
 from tests.helpers import RATINGS, assert_rows, frame, lexicon_lines, tuples
@@ -71,7 +73,51 @@ def test_visit_lists_are_the_best_of_the_model_and_find_the_next_visit(spark, tm
     assert len(set(listed) & set(tuples(held_out, "user_id", "business_id"))) > 0.9 * 240
 
 
-def test_ridge_regression_equals_the_dense_solution(spark):
+def test_a_hot_business_in_slices_gives_the_same_visit_lists(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(f"u{u}", f"town{u % 4}-{b}", 3.0) for u in range(160) for b in rng.sample(range(8), 6)]
+    training = frame(spark, rows + [(f"u{u}", "hot", 3.0) for u in range(40, 160)], RATINGS)
+
+    def lists():
+        listed = factors.recommend_visits(factors.fit_visit_model(training, seed=1, rank=4, iterations=10), training, 3)
+        return {(user, business) for user, _, business, _ in tuples(listed) if int(user[1:]) < 40}
+
+    whole = lists()
+    monkeypatch.setattr(factors, "MAX_RATINGS_PER_SLICE", 40)
+    assert lists() == whole
+    assert sum(business == "hot" for _, business in whole) == 40
+
+
+def test_a_large_catalog_is_searched_exactly_with_most_pairs_never_scored(spark, monkeypatch):
+    monkeypatch.setattr(cones, "CONE_SIZE", 40)
+    monkeypatch.setattr(search, "TILE", 32)
+    rng, scan, scored = np.random.default_rng(1), search.scan_tiles, []
+    tastes = rng.normal(size=(12, 8))
+    users, places = (
+        tastes[np.arange(n) % 12] * rng.uniform(0.5, 2, (n, 1)) + rng.normal(0, 0.2, (n, 8)) for n in (200, 800)
+    )
+    users[0] = 0
+
+    def counting(visits, tiles, min_overlap):
+        scored.append(visits.select("shelf").join(tiles.select("shelf"), "shelf").count())
+        return scan(visits, tiles, min_overlap)
+
+    monkeypatch.setattr(search, "scan_tiles", counting)
+    queries = spark.createDataFrame(
+        [(i, row, 5) for i, row in enumerate(users.tolist())], "id long, weights array<double>, depth long"
+    )
+    stock = spark.createDataFrame(list(enumerate(places.tolist())), "other_id long, weights array<double>")
+    best = np.argsort(-users @ places.T, axis=1, kind="stable")[:, :5]
+    found = cones.best_dense_matches(queries, materialize(stock))
+    assert_rows(
+        tuples(found, "id", "other_id"), [(user, place) for user, row in enumerate(best.tolist()) for place in row]
+    )
+    assert sum(scored) < 0.35 * 200 * 800
+
+
+@pytest.mark.parametrize("max_direct, tolerance", [(regression.MAX_DIRECT_TERMS, 2e-9), (0, 1e-7)])
+def test_ridge_regression_equals_the_dense_solution(spark, monkeypatch, max_direct, tolerance):
+    monkeypatch.setattr(regression, "MAX_DIRECT_TERMS", max_direct)
     samples, lexicon = samples_and_lexicon(spark, SCORES, USAGE)
     x = np.array([SCORES[term] for term in ("up", "noise", "rare")]).T
     z = (np.vstack([x, [0.7, 0, 0]]) - x.mean(axis=0)) / x.std(axis=0)
@@ -82,7 +128,16 @@ def test_ridge_regression_equals_the_dense_solution(spark):
         frame(spark, extra, "zip_code string, term string, score double")
     )
     predicted = regression.predict_usage(regression.fit_ridge(samples, lexicon), scored)
-    assert_rows(tuples(predicted), zip("0123456", (z @ weights + np.mean(USAGE)).tolist()))
+    assert_rows(tuples(predicted), zip("0123456", (z @ weights + np.mean(USAGE)).tolist()), tolerance)
+
+
+def test_the_regression_takes_twenty_thousand_varying_terms(spark):
+    x = np.random.default_rng(2).random((len(USAGE), 20_000))
+    samples, lexicon = samples_and_lexicon(spark, {f"t{j}": scores for j, scores in enumerate(x.T.tolist())}, USAGE)
+    z = (x - x.mean(axis=0)) / x.std(axis=0)
+    fitted = z @ z.T @ np.linalg.solve(z @ z.T + 6 * np.eye(6), USAGE - np.mean(USAGE)) + np.mean(USAGE)
+    predicted = regression.predict_usage(regression.fit_ridge(samples, lexicon), samples)
+    assert_rows(tuples(predicted), zip("012345", fitted.tolist()), 1e-7)
 
 
 def test_a_single_zip_gives_only_an_intercept(spark):
@@ -135,7 +190,14 @@ def test_words_in_the_same_places_are_suggested(spark):
     assert sorted(tuples(suggested, "term", "word")) == [("rye bread", "toast"), ("tea*", "cocoa")]
 
 
-def test_a_planted_topic_goes_with_bed_usage(spark):
+def test_a_planted_topic_goes_with_bed_usage_and_every_word_enters_the_fit(spark, monkeypatch):
+    count, counted = dirichlet._expected_counts, []
+
+    def recording(*arguments):
+        counted.append(count(*arguments))
+        return counted[-1]
+
+    monkeypatch.setattr(dirichlet, "_expected_counts", recording)
     rng = random.Random(8)
     menus = ["fries burger shake bacon", "kale tofu lentil quinoa"]
     rows = [
@@ -154,6 +216,7 @@ def test_a_planted_topic_goes_with_bed_usage(spark):
     lean, rich = sorted(tuples(tests, "r", "p_adjusted", "top_words"))
     assert lean[0] < -0.9 and rich[0] > 0.9 and rich[1] < 0.01
     assert set(rich[2].split()[:4]) == set(menus[0].split())
+    assert np.sum(counted) == pytest.approx(20 * len(rows))
 
 
 def test_weekly_quantiles_are_within_a_hundredth_in_rank(spark):
