@@ -72,8 +72,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     leaders = near_duplicate_classes(docs, similarity, text).where("doc_id = class_id").select("doc_id")
     nth = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.sha2(text_or_empty(text), 256)))
     rank = spare_name(docs, "rank")
-    firsts = docs.join(leaders, "doc_id", "semi").withColumn(rank, nth).where(F.col(rank) == 1).drop(rank)
-    return docs.where("doc_id is null").unionByName(firsts)
+    firsts = docs.where("doc_id is not null").withColumn(rank, nth).where(F.col(rank) == 1).drop(rank)
+    return docs.where("doc_id is null").unionByName(firsts.join(leaders, "doc_id", "semi"))
 
 
 def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -84,9 +84,9 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     originals = materialize(named.groupBy("digest").agg(*folded))
 
     members = _bucket_members(originals)
-    candidates = materialize(originals.select("node", "digest").join(members.select("node").distinct(), "node"))
-    their_texts = maybe_listed(texts, candidates, "node").join(candidates, "node").where(digest <= F.col("digest"))
-    roots = _link(members, _bags(their_texts, similarity), similarity)
+    candidates = materialize(members.select("node").distinct())
+    likely = maybe_listed(texts, candidates, "node").groupBy("node").agg(F.min_by("text", digest).alias("text"))
+    roots = _link(members, _bags(likely.join(candidates, "node"), similarity), similarity)
 
     copied = originals.where("copies > 1").selectExpr("digest", "node as original")
     traced = named.join(copied, "digest", "left").selectExpr("node as doc_id", "coalesce(original, node) as node")
@@ -136,7 +136,7 @@ def _bags(texts: DataFrame, similarity: Similarity) -> DataFrame:
         )
 
     bag = map_texts(F.col("text"), count, "shingles array<long>, counts array<int>, size long")
-    return materialize(with_fields(texts.select("node", "text").dropDuplicates(["node"]), bag).drop("text"))
+    return materialize(with_fields(texts, bag).drop("text"))
 
 
 def _verify(pairs: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
