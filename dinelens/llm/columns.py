@@ -36,8 +36,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def text_or_empty(column: str) -> Column:
-    """A text column with null read as the empty text."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """A text column with null read as the empty text, and bytes that are not UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
 def keep_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], text: str = "text") -> DataFrame:

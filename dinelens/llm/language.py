@@ -87,8 +87,8 @@ def fit_languages(
     two bounds fix the size of the training set. The model depends only on the set of texts and
     languages. Rows with a null language or without a letter are ignored, and copies count once.
     """
-    body, length = F.col(text), F.length(text)
-    start = 1 + F.pmod(F.xxhash64(body, F.lit("excerpt")), F.greatest(length - excerpt_chars, F.lit(0)) + 1)
+    body = text_or_empty(text)
+    start = 1 + F.pmod(F.xxhash64(body, F.lit("excerpt")), F.greatest(F.length(body) - excerpt_chars, F.lit(0)) + 1)
     examples = docs.where(F.col(lang).isNotNull()).select(
         F.col(lang).cast("string").alias("label"),
         F.substring(body, start.cast("int"), excerpt_chars).alias("excerpt"),

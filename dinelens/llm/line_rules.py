@@ -97,7 +97,7 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules(), text: str = "te
     at its limit passes. Columns with these names are replaced and all others are carried along.
     """
     body = text_or_empty(text)
-    measured = with_fields(docs, let(F.regexp_extract_all(body, F.lit(WORD), 0), lambda words: _measures(body, words)))
+    measured = with_fields(docs, let(body, lambda whole: let(_words(whole), lambda words: _measures(whole, words))))
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * words)
 
@@ -140,6 +140,10 @@ def _cleaning(judged: Column, rules: LineRules) -> Column:
     )
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
+
+
 def _measures(text: Column, words: Column) -> Column:
     worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     measures = {

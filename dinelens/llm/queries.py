@@ -22,6 +22,7 @@ from dinelens.llm.tokens import token_pieces
 from dinelens.llm.toxicity import fit_toxicity, score_toxicity
 from dinelens.llm.training import labelled_texts
 from dinelens.llm.url_filter import judge_urls
+from dinelens.llm.winnowing import copied_passages, fingerprint
 from dinelens.operators.skew import use_all_cores
 from dinelens.sources.storage import fresh_folder
 
@@ -137,6 +138,11 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(_documents(spark, data_dir))
 
 
+def passage_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document repeats a passage of an earlier one, by their fingerprints."""
+    return copied_passages(fingerprint(_documents(spark, data_dir)))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL, under ``URL_RULES``."""
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))

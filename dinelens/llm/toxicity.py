@@ -114,9 +114,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, text: str = "text") -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` on, else 0.
 
-    A null or empty text has no n-grams and scores by the intercept alone. A long text gets the mean
-    log odds of all its passages. Rows are scored on their own, so repeats stay and an empty table
-    stays empty. Columns with these two names are replaced.
+    A null or empty text has no n-grams and scores by the intercept alone. Every n-gram of a long
+    text counts, by its density there. Rows are scored on their own, so repeats stay and an empty
+    table stays empty. Columns with these two names are replaced.
     """
     wanted = model.weights != 0
 

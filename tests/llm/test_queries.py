@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from dinelens.llm import queries, queries_sql
+from dinelens.llm.__main__ import main
 from dinelens.sources.storage import materialize
 from tests.helpers import arrow_table, assert_tables, tuples
 from tests.llm.test_packing import filled_share
@@ -58,6 +59,14 @@ def test_a_job_equals_its_sql(spark, request, name, tables):
     assert_tables(getattr(queries, name)(spark, folder).toArrow(), run_sql(folder, getattr(queries_sql, name.upper())))
 
 
+def test_the_command_line_runs_a_job_even_on_bytes_that_are_not_text(spark, tmp_path):
+    # Each text ends in a byte that is corrupted on purpose.
+    docs = spark.range(2).selectExpr("id as doc_id", f"'{prose(0, 30)}' || string(x'ff') as text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    main(["passage_sources", "--data", str(tmp_path), "--output", f"{tmp_path}/out"])
+    assert tuples(pq.read_table(tmp_path / "out"), "doc_id", "source_id") == [(1, 0)]
+
+
 def test_held_out_languages_are_recognized(spark, sample):
     rows = with_tables(queries.document_languages(spark, sample), sample)
     assert rows["held_out"].tolist() == [zlib.crc32(b"%d" % i) % 3 == 1 for i in rows["doc_id"]]
