@@ -2,15 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinelens.functions.significance import bonferroni, p_value
 from dinelens.operators.predictions import votes_for
 from dinelens.operators.ranking import top_per_group
-from dinelens.operators.ratings import PAIR, USERS
+from dinelens.operators.ratings import PAIR, USERS, Axis
 from dinelens.operators.recommender import best_unvisited
+from dinelens.operators.skew import join_lookup
 from dinelens.sources.storage import materialize
 
 
@@ -41,6 +44,24 @@ def prediction_errors(scored: DataFrame, methods: Sequence[str] = ("prediction",
     return totals.selectExpr("inline(methods)")
 
 
+def with_mean_stars(rows: DataFrame, training: DataFrame, axis: Axis) -> DataFrame:
+    """Add ``user_mean`` or ``business_mean``: the mean training stars, null where there are none."""
+    means = training.groupBy(axis.id).agg(F.expr(f"avg(stars) as {axis.name}_mean"))
+    return join_lookup(rows, means, [axis.id], "left")
+
+
+def compare_errors(scored: DataFrame, methods: Sequence[str]) -> DataFrame:
+    """A paired t test of the absolute errors of every two prediction columns, in one pass.
+
+    Each pair is compared on the ratings that both predict, and corrected for the number of pairs.
+    """
+    pairs = list(combinations(sorted(methods), 2))
+    totals = scored.agg(F.expr(f"array({', '.join(_paired_errors(*pair) for pair in pairs)}) as pairs"))
+    # Student's t has the same p-value as the correlation that would give it.
+    tested = totals.selectExpr("inline(pairs)").selectExpr("*", "t / sqrt(t * t + n - 1) as r")
+    return tested.withColumn("p", p_value("r", "n - 1")).withColumn("p_adjusted", bonferroni("p", len(pairs))).drop("r")
+
+
 def neighborhood_errors(
     split: Split, neighbors: DataFrame, sizes: Sequence[int], supports: Sequence[int]
 ) -> DataFrame:
@@ -108,3 +129,11 @@ def _errors(prediction: str) -> str:
         f" sqrt(avg(pow({prediction} - stars, 2))) as rmse,"
         f" avg(abs({prediction} - stars)) as mae"
     )
+
+
+def _paired_errors(a: str, b: str) -> str:
+    gap = f"round(abs({a} - stars) - abs({b} - stars), 9)"
+    return f"""struct(
+        '{a}' as method_a, '{b}' as method_b, count({gap}) as n,
+        avg(nvl2({b}, abs({a} - stars), null)) as mae_a, avg(nvl2({a}, abs({b} - stars), null)) as mae_b,
+        if(min({gap}) < max({gap}), try_divide(avg({gap}) * sqrt(count({gap})), stddev_samp({gap})), null) as t)"""

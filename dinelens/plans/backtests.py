@@ -50,6 +50,21 @@ def evaluate_top_ten(spark: SparkSession, data_dir: str, settings: Settings = DE
     return evaluation.list_quality(lists, split.held_out)
 
 
+def recommender_significance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Test whether the recommenders' errors differ from each other's and from those of plain averages."""
+    training, scored = Run(spark, data_dir, settings).split
+    recommender = Recommender(training, settings)
+    graphs = {
+        "user_based": (USERS, recommender.user_neighbors), "item_based": (BUSINESSES, recommender.business_neighbors)
+    }
+    for name, (axis, find_neighbors) in graphs.items():
+        neighbors = materialize(find_neighbors().select("id", "other_id", "similarity"))
+        predicted = predict_pairs(scored, neighbors, training, axis, settings.min_support)
+        named = predicted.drop("support").withColumnRenamed("prediction", name)
+        scored = materialize(evaluation.with_mean_stars(named, training, axis))
+    return evaluation.compare_errors(scored, [*graphs, "user_mean", "business_mean"])
+
+
 def _backtest(run: Run, name: str, neighbors: DataFrame, axis: Axis) -> DataFrame:
     training, held_out = run.split
     neighbors = materialize(neighbors.select("id", "other_id", "similarity"))

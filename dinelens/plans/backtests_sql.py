@@ -1,6 +1,6 @@
 """The backtests in DuckDB SQL."""
 
-from dinelens.plans.common_sql import MATRIX, SPLIT, filtering, query
+from dinelens.plans.common_sql import MATRIX, SPLIT, filtering, query, tested
 
 
 def _backtest(axis: str) -> str:
@@ -54,3 +54,31 @@ EVALUATE_TOP_TEN = query(
     from unnest(['user_based', 'item_based', 'popular']) m(method) left join lists using (method)
     left join held_out using (user_id, business_id) group by method""",
 )
+
+RECOMMENDER_SIGNIFICANCE = query(
+    MATRIX,
+    SPLIT,
+    filtering("user", "training"),
+    filtering("business", "training"),
+    """guesses as (
+        select 'user_based' as method, user_id, abs(prediction - stars) as error
+        from held_out join user_tallies using (user_id, business_id) where support >= 3
+        union all select 'item_based', user_id, abs(prediction - stars)
+        from held_out join business_tallies using (user_id, business_id) where support >= 3
+        union all select 'user_mean', user_id, abs(avg(t.stars) - h.stars)
+        from held_out h join training t using (user_id) group by user_id, h.stars
+        union all select 'business_mean', user_id, abs(mean - stars)
+        from held_out join (select business_id, avg(stars) as mean from training group by all) using (business_id)),
+    methods as (from unnest(['business_mean', 'item_based', 'user_based', 'user_mean']) m(method)),
+    gaps as (
+        select a.method as method_a, b.method as method_b, a.error as error_a, b.error as error_b,
+               round(a.error - b.error, 9) as gap
+        from guesses a join guesses b using (user_id)),
+    compared as (
+        select method_a, method_b, count(gap) as n, avg(error_a) as mae_a, avg(error_b) as mae_b,
+               case when min(gap) < max(gap) then avg(gap) / sqrt(avg(gap * gap)) end as r
+        from (select a.method as method_a, b.method as method_b from methods a join methods b on a.method < b.method)
+        left join gaps using (method_a, method_b) group by all)""",
+    tested("compared", count="6", freedom="n - 1"),
+    "select * exclude (r) from tests",
+)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dinelens.operators import predictions, propagation
+from dinelens.operators import cold_start, predictions, propagation
 from dinelens.operators.ratings import PAIR, latest_ratings
 from dinelens.operators.recommender import Recommender, compare_predictions
 from dinelens.plans.run import Run
@@ -48,6 +48,17 @@ def blended_recommendations(spark: SparkSession, data_dir: str, settings: Settin
     return run.recommender.blended(run.target_users, run.read("reviews"))
 
 
+def cold_start_recommendations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each target's best businesses among those with too few raters, judging by their reviews' terms."""
+    run = Run(spark, data_dir, settings)
+    reviews = run.read("reviews")
+    profiles = cold_start.term_profiles(reviews, run.lexicon, settings.min_chars)
+    predicted = cold_start.predict_from_profiles(
+        profiles, run.matrix, reviews, run.target_users, settings.neighbors, settings.min_support
+    )
+    return predictions.best_predictions(predicted, settings.list_length)
+
+
 def random_walk_recommendations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each target's best unvisited businesses along chains of liked businesses."""
     run = Run(spark, data_dir, settings)

@@ -4,6 +4,7 @@ from dinelens.plans.common_sql import (
     DELIVERED_REVIEWS,
     IS_TARGET,
     MATRIX,
+    MENTIONS,
     TARGET_ITEM_FILTERING,
     TARGET_USER_FILTERING,
     filtering,
@@ -16,6 +17,29 @@ RECOMMEND_ITEM_BASED = query(
     MATRIX, TARGET_ITEM_FILTERING, f"from business_predictions where {IS_TARGET}"
 )
 
+COLD_START_RECOMMENDATIONS = query(
+    MATRIX,
+    MENTIONS,
+    f"""profiles as (
+        select *, sum(hits * hits) over (partition by business_id) as squares
+        from (select business_id, term, count(distinct review_id) as hits from reviews join text_terms using (text)
+              where length(text) >= 256 and business_id is not null group by all)),
+    cosines as (
+        select user_id, cold.business_id, rated.business_id as other_id, stars,
+               round(sum(cold.hits * rated.hits) / sqrt(cold.squares * rated.squares), 12) as similarity
+        from (from profiles anti join matrix using (business_id)) cold
+        join (from profiles join matrix using (business_id) where {IS_TARGET}) rated using (term)
+        group by user_id, cold.business_id, other_id, stars, cold.squares, rated.squares),
+    predicted as (
+        select user_id, business_id, sum(similarity * stars) / sum(similarity) as prediction, count(*) as support
+        from (from cosines anti join reviews using (user_id, business_id) where similarity > 0
+              qualify row_number() over (partition by user_id, business_id order by similarity desc, other_id) <= 50)
+        group by all having support >= 3)""",
+    """select *, row_number() over (
+        partition by user_id order by round(prediction, 9) desc, support desc, business_id) as rank
+    from predicted qualify rank <= 10""",
+)
+
 EXPLAIN_USER_PREDICTIONS = query(
     MATRIX,
     TARGET_USER_FILTERING,

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dinelens.functions.numbers import is_finite
 from dinelens.operators import correlation, hospitals, resampling, screens, usage
+from dinelens.operators.corpus import Corpus
+from dinelens.operators.skew import keep_listed
 from dinelens.plans.run import Run
 from dinelens.settings import DEFAULTS, Settings
 from dinelens.sources.storage import materialize
@@ -112,6 +114,17 @@ def term_correlation_matrix(spark: SparkSession, data_dir: str, settings: Settin
     return screens.term_pair_correlations(usage.with_scores(run.term_counts), run.lexicon)
 
 
+def target_zip_samples(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every term's score beside the bed usage in each target zip code, with its top terms ranked."""
+    run = Run(spark, data_dir, settings)
+    local = materialize(keep_listed(run.read("businesses"), run.target_zips, "postal_code"))
+    reviews = keep_listed(run.read("reviews"), local.select("business_id"), "business_id")
+    counts = Corpus(reviews, local, settings.min_chars).term_counts(run.lexicon)
+    samples = materialize(correlation.pair_with_usage(usage.with_scores(counts), run.bed_usage))
+    ranks = usage.top_terms(samples, run.lexicon, settings.top_terms).selectExpr("term", "zip_code", "rank as top_rank")
+    return _dense(samples, run).join(ranks, ["term", "zip_code"], "left")
+
+
 def paired_samples(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Step: every term's score beside the bed usage, in each zip code that has both."""
     run = Run(spark, data_dir, settings)

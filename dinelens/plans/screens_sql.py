@@ -6,6 +6,7 @@ from dinelens.plans.common_sql import (
     MONTHLY_SCORES,
     SAMPLES,
     SCREEN,
+    TOP_TERMS,
     WORD_CHAR,
     correlation,
     documents,
@@ -167,6 +168,13 @@ TERM_CORRELATION_MATRIX = query(
     left join pairs using (term_a, term_b)""",
 )
 
+TARGET_ZIP_SAMPLES = query(
+    *_SAMPLES,
+    TOP_TERMS,
+    """select samples.*, rank as top_rank from samples left join top_terms using (zip_code, term)
+    where zip_code in (select zip_code from target_zips)""",
+)
+
 PAIRED_SAMPLES = query(*_SAMPLES, "from samples")
 TERM_CORRELATIONS = query(*_SCREEN, "from correlations")
 TERM_P_VALUES = query(*_SCREEN, "select * exclude (p_adjusted) from tests")

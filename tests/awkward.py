@@ -33,7 +33,7 @@ def tables():
     ids = [*users[:6], *users[-6:], *businesses[:6], None, "unknown"]
     reviews = _reviews(rng, users, businesses)
     return {
-        "reviews": reviews,
+        "reviews": reviews + _hardly_rated(),
         "businesses": _businesses(businesses),
         "hospital_reports": _hospital_reports(rng),
         "review_lines": _numbered(_review_lines(rng, users, businesses, reviews)),
@@ -75,6 +75,12 @@ def _reviews(rng, users, businesses):
     return rng.sample(rows + rows[:20] + copies, len(rows) + 520)
 
 
+def _hardly_rated():
+    anonymous = ("thin1", None, "new1", None, None, "ice cream always".ljust(256))
+    visited = ("thin2", "u00", "new2", None, "soon", "tea always".ljust(300))
+    return [anonymous, anonymous, visited, ("thin3", "u05", "new3", 3.0, "2021-01-01", "-" * 300)]
+
+
 def _businesses(ids):
     states = ["QA", "QA", "QB", "", None]
     rows = [(key, "name", "city", states[i % 5], ZIPS[i % 8]) for i, key in enumerate(ids[:-1])]
