@@ -4,21 +4,18 @@ This is the NB-SVM recipe of Wang and Manning (2012) with the logistic loss. A f
 frequency of a hashed n-gram, times the log of how much more often toxic texts have it than others.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from dinelens.llm.batches import bounds_of, chunk_slices, map_texts, struct_array
+from dinelens.llm.batches import bounds_of, map_texts, struct_array
 from dinelens.llm.columns import text_or_empty, with_fields
-from dinelens.llm.training import count_buckets
+from dinelens.llm.logistic import fit_logistic, sigmoid
+from dinelens.llm.training import count_buckets, uniform
 from dinelens.sources.storage import materialize, release
 
 # An odd multiplier near 2^32 over the golden ratio; the leading bits of the product are the bucket.
@@ -83,30 +80,30 @@ def fit_toxicity(
     grams: CharacterGrams = CharacterGrams(),
     min_evidence: float = 15.0,
     regularization: float = 0.2,
-    iterations: int = 100,
+    max_entries: int = 5_000_000,
 ) -> ToxicityModel:
-    """Train on all rows of ``text`` and ``label``, where a label other than 0 or false means toxic.
+    """Train on rows of ``text`` and ``label``, where a label other than 0 or false means toxic.
 
-    Both the counts and the regression are distributed. A bucket's ratio is taken as 0 unless its
-    G statistic reaches ``min_evidence``, since chance ratios would add up over a long text. The
-    penalty is ``regularization`` times half the squared weights, against the summed loss, in which
-    both classes weigh the same.
+    The ratios are counted over all rows. One is taken as 0 unless its G statistic reaches
+    ``min_evidence``, since chance ratios would add up over a long text. The regression is then fitted
+    in one process, on a sample of the rows that has about ``max_entries`` feature values at most.
 
-    Rows with a null label are ignored, null texts are empty, and repeated rows count each time.
-    Without evidence, as with one class or no rows, every text scores the smoothed toxic share.
+    Rows with a null label are ignored, null texts are empty, and repeated rows count once. Without
+    evidence, as with one class or no rows, every text scores the smoothed toxic share.
     """
     label = (F.col("label").cast("double") != 0).cast("int").alias("label")
-    stored = materialize(examples.select(text_or_empty("text").alias("text"), label).dropna())
+    stored = materialize(examples.select(text_or_empty("text").alias("text"), label).dropna().distinct())
     sizes = np.array(stored.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first())
     counts = count_buckets(stored, grams.present, 1 << grams.bits)
     ratios = np.where(g_statistic(counts, sizes) >= min_evidence, log_count_ratios(counts), 0)
     weights, intercept = np.zeros(len(ratios), np.float32), np.log((sizes[1] + 1) / (sizes[0] + 1))
-    if ratios.any() and sizes.all():
-        penalty = regularization / int(sizes.sum())
-        balance = F.lit((sizes.mean() / sizes).tolist())[F.col("label")]
-        regression = LogisticRegression(regParam=penalty, maxIter=iterations, standardization=False, weightCol="weight")
-        fitted = regression.fit(_scaled_features(stored, grams, ratios).withColumn("weight", balance))
-        weights[ratios != 0], intercept = fitted.coefficients.toArray() * ratios[ratios != 0], fitted.intercept
+    if ratios.any():
+        drawn = stored.withColumn("draw", uniform(F.col("text")))
+        sample = drawn.where(F.col("draw") < max_entries / int(counts[:, ratios != 0].sum()))
+        *matrix, labels = _scaled_features(sample, grams, ratios)
+        if 0 < labels.sum() < len(labels):
+            fitted, intercept = fit_logistic(*matrix, labels, np.count_nonzero(ratios), regularization)
+            weights[ratios != 0] = fitted * ratios[ratios != 0]
     release(stored)
     return ToxicityModel(grams, weights, float(intercept))
 
@@ -123,7 +120,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     def score(texts: pa.Array) -> pa.StructArray:
         buckets, owners, frequencies = model.grams.frequencies(texts, wanted)
         odds = model.intercept + np.bincount(owners, model.weights[buckets] * frequencies, len(texts))
-        scores = (0.5 + 0.5 * np.tanh(odds / 2)).round(6)
+        scores = sigmoid(odds).round(6)
         return struct_array(score=scores, predicted=(scores >= threshold).astype(np.int32))
 
     return with_fields(docs, map_texts(text_or_empty(text), score, "score double, predicted int", _CHUNK_BYTES))
@@ -153,22 +150,19 @@ def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.maximum(np.frombuffer(padded, "<u4"), ord(" ")), bounds_of(pc.utf8_length(lower).to_numpy() + 2)
 
 
-def _scaled_features(examples: DataFrame, grams: CharacterGrams, ratios: np.ndarray) -> DataFrame:
-    """Each example's ``label``, and its ``features`` as a sparse vector over the buckets with a ratio."""
+def _scaled_features(sample: DataFrame, grams: CharacterGrams, ratios: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The row, column and value of each feature, and each row's label. The columns are the buckets with a ratio."""
     used = np.flatnonzero(ratios)
     wanted, scales = ratios != 0, ratios[used]
 
-    def vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch[rows] for rows in chunk_slices(batch["text"], _CHUNK_BYTES)):
-                buckets, owners, frequencies = grams.frequencies(part["text"], wanted)
-                columns, bounds = np.searchsorted(used, buckets), np.searchsorted(owners, np.arange(len(part) + 1))
-                sparse = struct_array(
-                    type=np.zeros(len(part), np.int8),
-                    size=np.full(len(part), len(used), np.int32),
-                    indices=pa.ListArray.from_arrays(bounds, columns.astype(np.int32)),
-                    values=pa.ListArray.from_arrays(bounds, scales[columns] * frequencies),
-                )
-                yield pa.record_batch({"label": part["label"], "features": sparse})
-
-    return examples.mapInArrow(vectors, StructType().add("label", "integer").add("features", VectorUDT()))
+    def featurize(texts: pa.Array) -> pa.ListArray:
+        buckets, owners, frequencies = grams.frequencies(texts, wanted)
+        columns = np.searchsorted(used, buckets).astype(np.int32)
+        entries = struct_array(column=columns, value=(scales[columns] * frequencies).astype(np.float32))
+        return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), entries)
+
+    features = map_texts(F.col("text"), featurize, "array<struct<column int, value float>>", _CHUNK_BYTES)
+    collected = sample.select("draw", "label", features.alias("features")).toArrow()
+    table = collected.sort_by([("draw", "ascending"), ("label", "ascending")])
+    lists = table["features"].combine_chunks()
+    return tuple(part.to_numpy() for part in (lists.value_parent_indices(), *lists.flatten().flatten(), table["label"]))

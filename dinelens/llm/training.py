@@ -13,6 +13,8 @@ from dinelens.llm.columns import text_or_empty
 # Gives the bucket of every feature in some texts, and the index of the text that holds it.
 Features = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
+_CHUNK_BYTES = 1 << 17
+
 
 def uniform(*columns: Column) -> Column:
     """A number strictly between 0 and 1 that looks random, and that a retried task draws again."""
@@ -55,7 +57,7 @@ def count_buckets(texts: DataFrame, features: Features, buckets: int) -> np.ndar
         counts = np.zeros(2 * buckets, np.int64)
         for batch in batches:
             shift = batch["label"].to_numpy() * buckets
-            for rows in chunk_slices(batch["text"]):
+            for rows in chunk_slices(batch["text"], _CHUNK_BYTES):
                 found, owners = features(batch["text"][rows])
                 np.add.at(counts, found + shift[rows][owners], 1)
         cells = np.flatnonzero(counts)

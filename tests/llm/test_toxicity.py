@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from dinelens.llm.logistic import fit_logistic, sigmoid
 from dinelens.llm.toxicity import CharacterGrams, fit_toxicity, g_statistic, log_count_ratios, score_toxicity
 from tests.helpers import frame
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose
@@ -32,6 +33,26 @@ def test_unseen_texts_of_any_length_are_told_apart(spark, model):
     assert [row["predicted"] for row in rows] == [toxic for _, toxic, _ in cases]
 
 
+@pytest.mark.parametrize("max_entries", [5_000_000, 15_000])
+def test_near_copies_among_the_examples_do_not_drown_the_insults(spark, max_entries):
+    rows = [(example(seed, seed % 2, 30 + seed // 2), seed % 2) for seed in range(300)]
+    rows += [
+        (f"{example(group, 1, 60)} {prose(group, 40, 'vo')} {copy}", 1) for group in range(3) for copy in range(20)
+    ]
+    fitted = fit_toxicity(frame(spark, rows, EXAMPLES), max_entries=max_entries)
+    scored = by_id(score_toxicity(documents(spark, [example(seed, seed % 2) for seed in range(1000, 1040)]), fitted))
+    assert [row["predicted"] for row in scored] == [0, 1] * 20
+
+
+def test_the_regression_reaches_its_optimum():
+    rng = np.random.default_rng(0)
+    matrix = rng.exponential(size=(200, 30)) * (rng.random((200, 30)) < np.geomspace(0.5, 0.005, 30))
+    labels = (matrix[:, 0] + rng.normal(size=200) > 1.5).astype(int)
+    weights, intercept = fit_logistic(*np.nonzero(matrix), matrix[matrix > 0], labels, 30, 0.5)
+    errors = (sigmoid(matrix @ weights + intercept) - labels) * 100 / np.bincount(labels)[labels]
+    assert np.abs([*(matrix.T @ errors + 0.5 * weights), errors.sum()]).max() < 0.05
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     clean = example(1, 0, 2000)
     without, with_tail = by_id(score_toxicity(documents(spark, [clean, f"{clean} grobz fnurk blyx"]), model))
@@ -48,7 +69,7 @@ def test_odd_rows_and_clashing_columns(spark, model):
     assert score_toxicity(docs.limit(0), model).count() == 0
 
 
-@pytest.mark.parametrize("rows, share", [([], 0.5), ([("calm words", 0)] * 8, 0.1)])
+@pytest.mark.parametrize("rows, share", [([], 0.5), ([(f"calm words {i}", 0) for i in range(8)] * 2, 0.1)])
 def test_without_evidence_the_score_is_the_smoothed_share(spark, rows, share):
     [row] = by_id(score_toxicity(documents(spark, ["anything"]), fit_toxicity(frame(spark, rows, EXAMPLES))))
     assert row["score"] == pytest.approx(share)
