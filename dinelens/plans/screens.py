@@ -6,6 +6,7 @@ from dinelens.functions.numbers import is_finite
 from dinelens.operators import correlation, hospitals, resampling, screens, usage
 from dinelens.operators.corpus import Corpus
 from dinelens.operators.skew import keep_listed
+from dinelens.operators.zip_audit import audit_zips
 from dinelens.plans.run import Run
 from dinelens.settings import DEFAULTS, Settings
 from dinelens.sources.storage import materialize
@@ -114,6 +115,12 @@ def term_correlation_matrix(spark: SparkSession, data_dir: str, settings: Settin
     return screens.term_pair_correlations(usage.with_scores(run.term_counts), run.lexicon)
 
 
+def zip_match_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Which zip codes enter the screen, which drop out and why, and which look misspelled."""
+    run = Run(spark, data_dir, settings)
+    return audit_zips(run.corpus, run.bed_usage)
+
+
 def target_zip_samples(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every term's score beside the bed usage in each target zip code, with its top terms ranked."""
     run = Run(spark, data_dir, settings)

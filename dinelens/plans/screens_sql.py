@@ -168,6 +168,23 @@ TERM_CORRELATION_MATRIX = query(
     left join pairs using (term_a, term_b)""",
 )
 
+ZIP_MATCH_AUDIT = query(
+    BED_USAGE,
+    documents(),
+    r"""zips as (
+        select zip_code, coalesce(businesses, 0) as businesses, coalesce(documents, 0) as documents,
+               coalesce(zip_usage.hospitals, 0) as hospitals, trim(zip_code, ' ') as bare,
+               case when regexp_full_match(bare, '\d{3,4}') then right('00' || bare, 5)
+                    when regexp_full_match(bare, '\d{5}(-\d{4})?') then left(bare, 5) end as repaired
+        from (select postal_code as zip_code, count(distinct business_id) as businesses
+              from businesses where postal_code is not null group by all)
+        left join zip_docs using (zip_code) full join zip_usage using (zip_code))""",
+    """select zip_code, businesses, documents, hospitals,
+        ['neither', 'no_hospital', 'no_documents', 'matched'][1 + sign(documents) + 2 * sign(hospitals)] as status,
+        case when repaired != zip_code and repaired in (select zip_code from zips) then repaired end as likely_zip
+    from zips""",
+)
+
 TARGET_ZIP_SAMPLES = query(
     *_SAMPLES,
     TOP_TERMS,
