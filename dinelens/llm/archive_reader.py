@@ -107,8 +107,8 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Add ``original``: a struct of ``columns`` as they are in the record that holds the payload.
 
     For a revisit that is the record it ``refers_to``, or null if that is not among ``records``.
-    For any other record it is the record itself. Only the revisits are joined, and a much
-    revisited record is salted. Select just the columns you need first, since they are stored.
+    For any other record it is the record itself. Only the revisits are joined, those of a much
+    revisited record over several tasks. Select just the columns you need first, since they are stored.
     """
     stored, original = materialize(records.drop("original")), F.struct(*columns).alias("original")
     is_revisit = F.col("record_type").eqNullSafe("revisit")

@@ -36,7 +36,8 @@ def pack(pieces: DataFrame, window: int = 2048, depth: int = 3, bins: int = 256)
     """
     pieces = pieces.drop("sequence_id", "offset")
     row, tie = spare_name(pieces, "row"), spare_name(pieces, "tie")
-    stored = materialize(pieces.withColumns({row: F.monotonically_increasing_id(), tie: F.xxhash64("*")}), "zstd")
+    hashable = [pieces[i] for i, (_, kind) in enumerate(pieces.dtypes) if "map<" not in kind and "variant" not in kind]
+    stored = materialize(pieces.withColumns({row: F.monotonically_increasing_id(), tie: F.xxhash64(*hashable)}), "zstd")
     lengths = stored.where("length > 0").select(row, tie, "length")
 
     histogram = np.zeros(window + 1, np.int64)

@@ -35,10 +35,6 @@ URL_RULES = (
     ("net", "/fr/", "block"),
 )
 
-# The most labelled documents that the toxicity classifier and the quality target are fitted on.
-MAX_TOXICITY_EXAMPLES = 10_000
-MAX_TARGET_DOCUMENTS = 50_000
-
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
@@ -54,20 +50,21 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1).alias("held_out")
 
 
-def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``score_toxicity`` by a model of the documents' own ``toxic`` labels that are not held out."""
-    examples = labelled_texts(docs, labels.where(~held_out()), "toxic", MAX_TOXICITY_EXAMPLES)
+def judge_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> DataFrame:
+    """``score_toxicity`` by a model of at most ``max_examples`` documents whose ``toxic`` label is not held out."""
+    examples = labelled_texts(docs, labels.where(~held_out()), "toxic", max_examples)
     return score_toxicity(docs, fit_toxicity(examples))
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> DataFrame:
     """``resample`` towards the documents with ``quality`` 1, keeping the share that they have among the labelled.
 
+    The target model is counted on at most ``max_examples`` of them, the raw model on all documents.
     If none of the documents is labelled, all are kept.
     """
     rated = labels.select("doc_id", "quality").dropna().distinct().join(docs.select("doc_id"), "doc_id", "semi")
     share = rated.agg(F.coalesce(F.avg((F.col("quality") == 1).cast("double")), F.lit(1.0))).first()[0]
-    target = labelled_texts(docs, labels.where("quality = 1"), "quality", MAX_TARGET_DOCUMENTS)
+    target = labelled_texts(docs, labels.where("quality = 1"), "quality", max_examples)
     return resample(docs, fit_importance(docs, target), share)
 
 

@@ -98,6 +98,7 @@ def test_sequences_hold_their_pieces_and_then_padding(spark):
 def test_odd_pieces_empty_tables_and_clashing_columns(spark):
     columns = "length bigint, offset string, size string, row string, position string"
     pieces = frame(spark, [(length, "a", "b", "c", None) for length in (4, 4, 0, None)], columns)
+    pieces = pieces.selectExpr("*", "map('a', 1) as `tags.map`")
     assert_rows(
         tuples(pack(pieces, 8), "length", "sequence_id", "offset", "size", "row"),
         [(4, 0, 0, "b", "c"), (4, 0, 4, "b", "c"), (0, None, None, "b", "c"), (None, None, None, "b", "c")],
