@@ -42,10 +42,7 @@ class Recommender:
 
     def business_neighbors(self, targets: DataFrame | None = None) -> DataFrame:
         """For every business, the most similar among the businesses that any target rated."""
-        rated = None if targets is None else self.ratings_of(targets).select("business_id")
-        overlap = self.settings.min_business_overlap
-        search = NeighborSearch(self.matrix, BUSINESSES, overlap, candidates=rated)
-        return search.nearest(self.settings.neighbors)
+        return self._nearest_among(None if targets is None else self.ratings_of(targets))
 
     def user_based(self, targets: DataFrame | None = None) -> DataFrame:
         """Predict the targets' unrated businesses from the ratings of similar users."""
@@ -53,8 +50,8 @@ class Recommender:
 
     def item_based(self, targets: DataFrame | None = None) -> DataFrame:
         """Predict the targets' unrated businesses from their own ratings of similar ones."""
-        neighbors = self.business_neighbors(targets)
-        return self._predict(neighbors, self.ratings_of(targets), BUSINESSES, targets)
+        ratings = self.ratings_of(targets)
+        return self._predict(self._nearest_among(None if targets is None else ratings), ratings, BUSINESSES, targets)
 
     def comparable_users(self, targets: DataFrame) -> DataFrame:
         """Every user who overlaps enough with a target, with a ``rank`` if a neighbor."""
@@ -113,6 +110,11 @@ class Recommender:
             "user_id", "rank", "business_id", "score", "source"
         )
 
+    def _nearest_among(self, ratings: DataFrame | None) -> DataFrame:
+        rated = None if ratings is None else ratings.select("business_id")
+        search = NeighborSearch(self.matrix, BUSINESSES, self.settings.min_business_overlap, candidates=rated)
+        return search.nearest(self.settings.neighbors)
+
     def _predict(
         self, neighbors: DataFrame, ratings: DataFrame, axis: Axis, targets: DataFrame | None
     ) -> DataFrame:

@@ -86,9 +86,10 @@ def join_splittable(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
     the result's partitioning. A table joined with its own aggregate, or grouped by the key next,
     fails that. One more key, which is always 0 but not known to be, unties the join from both.
     """
-    lane = F.pmod(F.hash(*keys), F.lit(1))
-    joined = rows.withColumn("_lane", lane).join(lookup.withColumn("_lane", lane), [*keys, "_lane"], how)
-    return joined.drop("_lane")
+    lane, zero = "_lane", F.pmod(F.hash(*keys), F.lit(1))
+    while lane in map(str.lower, [*rows.columns, *lookup.columns]):
+        lane += "_"
+    return rows.withColumn(lane, zero).join(lookup.withColumn(lane, zero), [*keys, lane], how).drop(lane)
 
 
 def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
