@@ -11,25 +11,32 @@ import numpy as np
 
 _REMEMBERED_STEPS = 10
 _MAX_STEPS = 200
+_ROWS_AT_ONCE = 256
 _TOLERANCE = 1e-7
 
 
 def fit_logistic(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, width: int, penalty: float
+    bounds: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, width: int, penalty: float
 ) -> tuple[np.ndarray, float]:
-    """The ``width`` weights and the intercept for a matrix given by its entries, and a 0 or 1 per row.
+    """The ``width`` weights and the intercept, for rows whose entries lie between ``bounds`` and a 0 or 1 for each.
 
     They minimize the summed loss, in which both classes weigh the same, plus ``penalty`` times half
     the squared weights.
     """
-    balance = len(labels) / 2 / np.bincount(labels)[labels]
+    balance, sizes = len(labels) / 2 / np.bincount(labels)[labels], np.diff(bounds)
 
     def loss_and_slope(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights = point[:-1]
-        odds = np.bincount(rows, weights[columns] * values, len(labels)) + point[-1]
-        errors = balance * (sigmoid(odds) - labels)
-        loss = balance @ (np.logaddexp(0, odds) - labels * odds) + penalty / 2 * weights @ weights
-        return loss, np.append(np.bincount(columns, errors[rows] * values, width) + penalty * weights, errors.sum())
+        weights, intercept = point[:-1], point[-1]
+        loss, slope = penalty / 2 * weights @ weights, np.append(penalty * weights, 0)
+        for first in range(0, len(labels), _ROWS_AT_ONCE):
+            some = slice(first, min(first + _ROWS_AT_ONCE, len(labels)))
+            entries = slice(bounds[some.start], bounds[some.stop])
+            rows = np.repeat(np.arange(some.stop - first), sizes[some])
+            odds = np.bincount(rows, weights[columns[entries]] * values[entries], some.stop - first) + intercept
+            errors = balance[some] * (sigmoid(odds) - labels[some])
+            loss += balance[some] @ (np.logaddexp(0, odds) - labels[some] * odds)
+            slope += np.append(np.bincount(columns[entries], errors[rows] * values[entries], width), errors.sum())
+        return loss, slope
 
     best = _minimize(loss_and_slope, np.zeros(width + 1))
     return best[:-1], float(best[-1])

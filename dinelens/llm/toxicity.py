@@ -151,7 +151,7 @@ def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _scaled_features(sample: DataFrame, grams: CharacterGrams, ratios: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The row, column and value of each feature, and each row's label. The columns are the buckets with a ratio."""
+    """The rows' bounds, each feature's column and value, and the labels. A column is a bucket with a ratio."""
     used = np.flatnonzero(ratios)
     wanted, scales = ratios != 0, ratios[used]
 
@@ -162,7 +162,7 @@ def _scaled_features(sample: DataFrame, grams: CharacterGrams, ratios: np.ndarra
         return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), entries)
 
     features = map_texts(F.col("text"), featurize, "array<struct<column int, value float>>", _CHUNK_BYTES)
-    collected = sample.select("draw", "label", features.alias("features")).toArrow()
-    table = collected.sort_by([("draw", "ascending"), ("label", "ascending")])
-    lists = table["features"].combine_chunks()
-    return tuple(part.to_numpy() for part in (lists.value_parent_indices(), *lists.flatten().flatten(), table["label"]))
+    examples = sample.select("draw", "label", features.alias("features"))
+    table = examples.toArrow().combine_chunks().sort_by([("draw", "ascending"), ("label", "ascending")])
+    bounds = bounds_of(pc.list_value_length(table["features"]).to_numpy())
+    return bounds, *(part.to_numpy() for part in (*pc.list_flatten(table["features"]).flatten(), table["label"]))

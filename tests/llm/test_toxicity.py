@@ -46,10 +46,11 @@ def test_near_copies_among_the_examples_do_not_drown_the_insults(spark, max_entr
 
 def test_the_regression_reaches_its_optimum():
     rng = np.random.default_rng(0)
-    matrix = rng.exponential(size=(200, 30)) * (rng.random((200, 30)) < np.geomspace(0.5, 0.005, 30))
-    labels = (matrix[:, 0] + rng.normal(size=200) > 1.5).astype(int)
-    weights, intercept = fit_logistic(*np.nonzero(matrix), matrix[matrix > 0], labels, 30, 0.5)
-    errors = (sigmoid(matrix @ weights + intercept) - labels) * 100 / np.bincount(labels)[labels]
+    matrix = rng.exponential(size=(600, 30)) * (rng.random((600, 30)) < np.geomspace(0.5, 0.005, 30))
+    labels = (matrix[:, 0] + rng.normal(size=600) > 1.5).astype(int)
+    rows, columns = np.nonzero(matrix)
+    weights, intercept = fit_logistic(np.searchsorted(rows, range(601)), columns, matrix[matrix > 0], labels, 30, 0.5)
+    errors = (sigmoid(matrix @ weights + intercept) - labels) * 300 / np.bincount(labels)[labels]
     assert np.abs([*(matrix.T @ errors + 0.5 * weights), errors.sum()]).max() < 0.05
 
 
