@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 19
@@ -14,6 +14,17 @@ CHUNK_BYTES = 1 << 19
 # Every row counts for this much besides its text, which bounds the rows of a chunk too.
 _ROW_BYTES = 128
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python 4 MB at a time, unless it has a limit of its own.
+
+    Documents fill Spark's default of 64 MB, and each task keeps several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "4m")
+
 
 def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of rows that hold about ``chunk_bytes`` of text, or more by one long text."""
@@ -26,6 +37,7 @@ def map_texts(
     text: Column, compute: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
     """``compute`` over chunks of a text column without nulls; it returns one value per text."""
+    limit_batches(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from dinelens.llm.batches import binary_array, bounds_of, chunk_slices, enumerate_runs, utf8_bytes
+from dinelens.llm.batches import binary_array, bounds_of, chunk_slices, enumerate_runs, limit_batches, utf8_bytes
 from dinelens.llm.columns import text_or_empty
 from dinelens.llm.word_cache import CHUNK_BYTES, TOKEN, WordCache
 
@@ -30,6 +30,7 @@ def token_pieces(
     32-bit) per piece; other columns are ignored. A null or empty text is one piece with just the end
     id. A null ``doc_id`` is carried along, repeated rows repeat their pieces, and no rows give none.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select("doc_id", text_or_empty(text).alias("text"))
     cut = partial(_cut_batches, definition=Path(tokenizer_path).read_text("utf-8"), end_id=end_id, window=window)
     return texts.mapInArrow(cut, f"doc_id {texts.dtypes[0][1]}, start long, length long, doc_tokens long, ids binary")

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinelens.llm.batches import chunk_slices
+from dinelens.llm.batches import chunk_slices, limit_batches
 from dinelens.llm.columns import text_or_empty
 
 # Gives the bucket of every feature in some texts, and the index of the text that holds it.
@@ -63,6 +63,7 @@ def count_buckets(texts: DataFrame, features: Features, buckets: int) -> np.ndar
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts[cells]})
 
+    limit_batches(texts.sparkSession)
     by_task = texts.select("text", F.col("label").cast("long")).mapInArrow(count, "cell long, count long")
     summed = by_task.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     totals = np.zeros(2 * buckets, np.int64)
