@@ -4,9 +4,13 @@ A rule is a host and a path. It fits that host and its subdomains wherever the U
 with the rule's. So a URL is expanded into the expressions, host suffix plus path prefix, under
 which a rule could be listed. The join is on four bytes of each expression's SHA-256, and the
 whole digest then confirms a hit. The work per URL does not depend on the number of rules.
+
+URLs that differ only beyond the deepest host and the longest path of any rule have the same
+expressions. They share a *stem*, which is expanded and judged once for all of them.
 """
 
 from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +24,17 @@ VERDICTS = ("allow", "block")
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
+class _Shapes(NamedTuple):
+    """The distinct sizes of the rules, so no list is longer than the longest rule.
+
+    ``depths`` counts host labels. The cuts are the lengths of paths that end in a slash, and of the others.
+    """
+
+    depths: list[int]
+    slash_cuts: list[int]
+    other_cuts: list[int]
+
+
 def judge_urls(
     rows: DataFrame, rules: DataFrame, url: str = "url", default: str = "allow", prefix_bytes: int = 4
 ) -> DataFrame:
@@ -37,18 +52,19 @@ def judge_urls(
     """
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {VERDICTS}")
-    place, winner = spare_name(rows, "place"), spare_name(rows, "winner")
-    located = rows.withColumn(place, split_url(text_or_empty(url)))
     listed = materialize(_hash_rules(rules, prefix_bytes))
+    shapes = _shapes(listed)
+    place, stem, winner = (spare_name(rows, name) for name in ("place", "stem", "winner"))
+    located = rows.withColumn(place, split_url(text_or_empty(url))).withColumn(stem, _stem(F.col(place), shapes))
 
-    expressions = _expand(located.select(F.col(place).alias("place")).distinct(), listed)
-    lookups = expressions.select("place", *_digests(F.col("expression"), prefix_bytes, "url_digest"))
+    expressions = _expand(located.select(F.col(stem).alias("stem")).distinct(), shapes)
+    lookups = expressions.select("stem", *_digests(F.col("expression"), prefix_bytes, "url_digest"))
     confirmed = join_lookup(lookups, listed, ["prefix"]).where("url_digest = rule_digest")
     precedence = F.struct(F.length("rule"), F.length("host"), F.col("verdict") == "block", "rule", "verdict")
-    winners = materialize(confirmed.groupBy("place").agg(F.max(precedence)).toDF(place, winner))
+    winners = materialize(confirmed.groupBy("stem").agg(F.max(precedence)).toDF(stem, winner))
     release(listed)
 
-    judged = unpack(join_lookup(located, winners, [place], "left"), place)
+    judged = unpack(join_lookup(located, winners, [stem], "left").drop(stem), place)
     verdict = F.coalesce(F.col(winner)["verdict"], F.lit(default))
     return judged.withColumns({"rule": F.col(winner)["rule"], "verdict": verdict}).drop(winner)
 
@@ -66,26 +82,36 @@ def _hash_rules(rules: DataFrame, prefix_bytes: int) -> DataFrame:
     return named.distinct().select("*", *_digests(F.col("rule"), prefix_bytes, "rule_digest"))
 
 
-def _expand(places: DataFrame, rules: DataFrame) -> DataFrame:
-    """Every expression of each place that has the shape of some rule; no other can be listed.
-
-    Paths are cut after a slash, and elsewhere only at the lengths of rules that end mid-segment.
-    The shapes are sets of lengths, so they are no larger than the longest rule.
-    """
+def _shapes(rules: DataFrame) -> _Shapes:
     at_slash = F.col("path").endswith("/")
-    shapes = rules.agg(
+    sizes = rules.agg(
         F.collect_set(F.size(F.split("host", r"\."))),
         F.collect_set(F.when(at_slash, F.length("path"))),
         F.collect_set(F.when(~at_slash, F.length("path"))),
     ).first()
-    depths, slash_cuts, other_cuts = (F.lit(sorted(lengths)).cast("array<int>") for lengths in shapes)
-    host, path = F.col("place.host"), F.col("place.path")
+    return _Shapes(*map(sorted, sizes))
+
+
+def _stem(place: Column, shapes: _Shapes) -> Column:
+    """All of a ``host`` and ``path`` that any rule can tell apart."""
+    host = _host_suffix(place["host"], F.lit(max(shapes.depths, default=0)))
+    path = F.left(place["path"], F.lit(max(shapes.slash_cuts + shapes.other_cuts, default=0)))
+    return F.struct(host.alias("host"), path.alias("path"))
+
+
+def _expand(stems: DataFrame, shapes: _Shapes) -> DataFrame:
+    """Every expression of each stem that has the shape of some rule; no other can be listed.
+
+    Paths are cut after a slash, and elsewhere only at the lengths of rules that end mid-segment.
+    """
+    depths, slash_cuts, other_cuts = (F.lit(sizes).cast("array<int>") for sizes in shapes)
+    host, path = F.col("stem.host"), F.col("stem.path")
     cuts = F.concat(F.filter(slash_cuts, lambda cut: F.substring(path, cut, 1) == "/"), other_cuts)
     suffixes = F.array_distinct(F.transform(depths, lambda labels: _host_suffix(host, labels)))
     prefixes = F.array_distinct(F.transform(cuts, lambda cut: F.left(path, cut)))
-    by_host = places.select("place", F.explode(suffixes).alias("suffix"))
-    by_path = by_host.select("place", "suffix", F.explode(prefixes).alias("start"))
-    return by_path.select("place", F.concat("suffix", "start").alias("expression"))
+    by_host = stems.select("stem", F.explode(suffixes).alias("suffix"))
+    by_path = by_host.select("stem", "suffix", F.explode(prefixes).alias("start"))
+    return by_path.select("stem", F.concat("suffix", "start").alias("expression"))
 
 
 def _host_suffix(host: Column, labels: Column) -> Column:

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from dinelens.llm import url_filter
 from dinelens.llm.url_filter import judge_urls
 from tests.helpers import frame, tuples
 from tests.llm.texts import by_id
@@ -35,6 +36,20 @@ def test_the_join_equals_trying_every_rule(request, session, prefix_bytes):
     assert judged(request.getfixturevalue(session), urls, rules, prefix_bytes=prefix_bytes) == expected
 
 
+def test_urls_that_no_rule_can_tell_apart_are_expanded_once(large_spark, monkeypatch):
+    expand, expanded = url_filter._expand, []
+
+    def counting(stems, shapes):
+        expanded.append(stems.count())
+        return expand(stems, shapes)
+
+    monkeypatch.setattr(url_filter, "_expand", counting)
+    urls = [f"http://site{i}.a.com/{('en', 'fr')[i % 2]}/page{i}" for i in range(300)]
+    verdicts = judged(large_spark, urls, [("com", "/", "allow"), ("a.com", "/en/", "block")])
+    assert [verdict for *_, verdict in verdicts] == ["block", "allow"] * 150
+    assert expanded == [2]
+
+
 def test_odd_urls_and_rules(spark):
     long_host, long_path = "x." * 50_000 + "a.com", "/en/" + "y/" * 50_000
     cases = {
@@ -56,11 +71,10 @@ def test_odd_urls_and_rules(spark):
 
 
 def test_repeats_empty_tables_and_clashing_columns(spark):
-    pages = frame(
-        spark, [("http://a.com/", "x", "y", "z")] * 2, "url string, verdict string, place string, winner string"
-    )
+    columns = "url string, verdict string, place string, winner string, stem string"
+    pages = frame(spark, [("http://a.com/", "x", "y", "z", "s")] * 2, columns)
     rules = frame(spark, [("com", "/", "block")], RULES)
     rows = by_id(judge_urls(pages, rules), "url")
-    assert [(row["verdict"], row["place"], row["winner"]) for row in rows] == [("block", "y", "z")] * 2
+    assert [(row["verdict"], row["place"], row["winner"], row["stem"]) for row in rows] == [("block", "y", "z", "s")] * 2
     assert judge_urls(pages.limit(0), rules).count() == 0
     assert tuples(judge_urls(pages, rules.limit(0)), "rule", "verdict") == [(None, "allow")] * 2
