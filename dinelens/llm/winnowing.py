@@ -11,10 +11,10 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinelens.llm.batches import bounds_of, chunk_slices, struct_array
+from dinelens.llm.batches import bounds_of, chunk_slices, limit_batches, struct_array
 from dinelens.llm.columns import let, text_or_empty, with_fields
 from dinelens.llm.hashing import RollingHash
 from dinelens.operators.skew import join_lookup
@@ -44,6 +44,7 @@ class Winnowing:
         of hashes gives its smallest, and one under ``k`` characters the hash of all of them. A null,
         empty or blank text gives none. Time and memory are linear in the text's length.
         """
+        limit_batches(SparkSession.active())
 
         @F.arrow_udf("hashes array<long>, positions array<int>")
         def fingerprints(texts: pa.Array) -> pa.Array:
