@@ -9,6 +9,7 @@ The size check looks at what a side reads. Materialize a side first if it is lar
 
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,11 +37,14 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str], salt: str = "_salt") -> None:
         self.salt = salt
         self._key = F.xxhash64(*keys)
-        counts = rows.groupBy(self._key.alias("_key")).count()
-        share = counts.agg(F.sum("count") / task_count(rows.sparkSession)).scalar()
-        slices = counts.select("_key", F.ceil(F.col("count") / share).alias("_slices"))
-        hot = slices.where("_slices > 1").toArrow()
-        self._hot = rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
+        tasks = task_count(rows.sparkSession)
+        # The rollup's total, under a null key, arrives with the largest counts in the same pass.
+        counts = rows.select(self._key.alias("_key")).rollup("_key").count()
+        largest = dict(counts.orderBy(F.desc("count")).take(tasks + 1))
+        total = largest.pop(None, 0)
+        slices = {key: -(-count * tasks // total) for key, count in largest.items() if count * tasks > total}
+        hot = pa.table({"_key": list(slices), "_slices": list(slices.values())})
+        self._hot = rows.sparkSession.createDataFrame(hot) if slices else None
 
     def scatter(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Send each row to one slice of its key, by a hash, so that a retried task agrees.
