@@ -67,26 +67,23 @@ class NeighborSearch:
         self._min_overlap = int(min_overlap)
         self._sources, self._candidates = sources, candidates
 
+        entries = share(deviations(matrix, axis).where("squares > 0"))
+        self._left, self._right = self._sides(entries)
+
         # Pairs are only quadratic where both sides are crowded, so count the smaller side.
-        fewer = keep_listed(axis.entries(matrix), candidates if sources is None else sources, "id")
+        fewer = self._right if sources is None else self._left
         holders = share(fewer.groupBy("feature").count())
         limit, hubs, self._meetings = _divide_features(holders)
         self._width = min(hubs, MAX_HUBS)
 
-        entries = deviations(matrix, axis).where("squares > 0")
         if self._width:
-            entries = share(entries)
             held = join_lookup(entries, holders.where(f"count > {limit}"), ["feature"])
             if hubs > MAX_HUBS:
                 held = share(held)
                 self._width = max(MAX_HUBS, _usual_width(held))
             self._hubs = share(_hub_vectors(held, self._width))
-            entries = join_lookup(entries, self._hubs.drop("squares"), ["id"], "left")
-        entries = share(entries)
-        self._left, self._right = (
-            entries if listed is None else share(keep_listed(entries, listed, "id"))
-            for listed in (sources, candidates)
-        )
+            with_hubs = share(join_lookup(entries, self._hubs.drop("squares"), ["id"], "left"))
+            self._left, self._right = self._sides(with_hubs)
 
     def nearest(self, k: int, exhaustive: bool = True) -> DataFrame:
         """Each source's ``k`` most similar candidates with a positive similarity.
@@ -122,6 +119,13 @@ class NeighborSearch:
             pairs = _with_new(pairs, self._search_hubs(wanted, self._stock()))
         return pairs.select(*_RESULT).where(f"id < other_id and similarity >= {threshold}")
 
+    def _sides(self, entries: DataFrame) -> list[DataFrame]:
+        """The entries of the sources, and those of the candidates."""
+        return [
+            entries if listed is None else share(keep_listed(entries, listed, "id"))
+            for listed in (self._sources, self._candidates)
+        ]
+
     def _stock(self) -> DataFrame:
         return keep_listed(self._hubs, self._candidates, "id")
 

@@ -37,15 +37,13 @@ def predict_unrated(
     ``fan_out`` is about how many votes each rating becomes, and only sizes the tasks.
     """
     ballots = _ballots(matrix, axis)
-    sizes = share(ballots.groupBy("other_id").count())
-    prolific = sizes.where(f"count > {PROLIFIC}")
-    found, ratings = sizes.selectExpr(f"count_if(count > {PROLIFIC})", "nvl(sum(count), 0)").first()
-    slots = min(found, min_support - 1)
+    prolific = share(ballots.groupBy("other_id").count().where(f"count > {PROLIFIC}"))
+    slots = len(prolific.take(max(min_support - 1, 0)))
 
     voters = _with_self(neighbors)
     if slots:
         voters = _set_aside(materialize(voters), prolific, slots)
-    sums = _sum_votes(voters, ballots, axis, expected_votes=ratings * fan_out)
+    sums = _sum_votes(voters, ballots, axis, expected_votes=matrix.count() * fan_out if fan_out else 0)
     if slots:
         late_ballots = share(join_lookup(ballots, prolific, ["other_id"], "semi"))
         sums = sums.where(f"support + size(late) >= {min_support}")
