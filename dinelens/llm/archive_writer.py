@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinelens.llm.archive_reader import MANIFEST, locate
+from dinelens.llm.batches import limit_batches
 from dinelens.llm.columns import text_or_empty
 from dinelens.llm.zip_directory import GZIP
 from dinelens.operators.skew import join_lookup
@@ -52,6 +53,7 @@ def write_archives(
     mount, HDFS or an object store). Every task attempt writes under new names, and the manifest
     lists only the packages of attempts that Spark committed, so a lost executor doubles no record.
     """
+    limit_batches(pages.sparkSession)
     payload = F.encode(text_or_empty("html"), "UTF-8")
     captures = pages.select(_capture().alias("capture"), payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
     by_payload = captures.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
