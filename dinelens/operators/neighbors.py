@@ -25,7 +25,7 @@ from dinelens.operators.ratings import Axis
 from dinelens.operators.search import best_matches, even_tiles, keep_best, scan_tiles
 from dinelens.operators.similarity import as_other, cosine, deviations
 from dinelens.operators.skew import join_and_group, join_lookup, keep_listed
-from dinelens.sources.storage import materialize, share
+from dinelens.sources.storage import is_small, materialize, share
 
 CROWD = 500
 
@@ -67,23 +67,26 @@ class NeighborSearch:
         self._min_overlap = int(min_overlap)
         self._sources, self._candidates = sources, candidates
 
-        entries = share(deviations(matrix, axis).where("squares > 0"))
-        self._left, self._right = self._sides(entries)
+        centered = share(deviations(matrix, axis))
+        sides = self._sides(centered)
 
         # Pairs are only quadratic where both sides are crowded, so count the smaller side.
-        fewer = self._right if sources is None else self._left
+        # A small matrix is not stored centered, and is quicker to count as it came.
+        left, right = self._sides(axis.entries(matrix)) if is_small(matrix) else sides
+        fewer = right if sources is None else left
         holders = share(fewer.groupBy("feature").count())
         limit, hubs, self._meetings = _divide_features(holders)
         self._width = min(hubs, MAX_HUBS)
 
         if self._width:
+            entries = centered.where("squares > 0")
             held = join_lookup(entries, holders.where(f"count > {limit}"), ["feature"])
             if hubs > MAX_HUBS:
                 held = share(held)
                 self._width = max(MAX_HUBS, _usual_width(held))
             self._hubs = share(_hub_vectors(held, self._width))
-            with_hubs = share(join_lookup(entries, self._hubs.drop("squares"), ["id"], "left"))
-            self._left, self._right = self._sides(with_hubs)
+            sides = self._sides(share(join_lookup(entries, self._hubs.drop("squares"), ["id"], "left")))
+        self._left, self._right = (side.where("squares > 0") for side in sides)
 
     def nearest(self, k: int, exhaustive: bool = True) -> DataFrame:
         """Each source's ``k`` most similar candidates with a positive similarity.
