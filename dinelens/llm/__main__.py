@@ -19,7 +19,10 @@ JOBS = {
         queries.duplicate_classes,
         queries.passage_sources,
         queries.piece_round_trips,
+        queries.infilled_documents,
         queries.packed_pieces,
+        queries.embedding_neighbors,
+        queries.hard_negatives,
     )
 }
 

@@ -1,7 +1,7 @@
 """Each operator as a job over a folder of Parquet tables, with its default parameters.
 
 The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic; 0 or 1, for
-some of the documents) and ``pages`` (page_id, url, html).
+some of the documents), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label).
 """
 
 import os
@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from dinelens.llm.archive_reader import header, read_index, read_records, resolve_revisits
 from dinelens.llm.archive_writer import PAGE_ID_HEADER, write_archives
+from dinelens.llm.hard_negatives import mine_hard_negatives
 from dinelens.llm.importance import fit_importance, resample
+from dinelens.llm.infilling import fill_in_middle, restore
 from dinelens.llm.language import fit_languages, identify_languages
 from dinelens.llm.line_rules import FAULTS, clean_lines
 from dinelens.llm.near_duplicates import near_duplicate_classes
+from dinelens.llm.nearest import nearest_neighbors
 from dinelens.llm.packing import pack
 from dinelens.llm.piece_model import read_piece_model
 from dinelens.llm.sentence_pieces import round_trip
@@ -39,6 +42,10 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 
+# The embeddings whose id is a multiple of these are the search's queries, and the miner's anchors.
+QUERY_EVERY = 20
+ANCHOR_EVERY = 50
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in a folder."""
@@ -74,6 +81,11 @@ def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """``mine_hard_negatives`` among all rows, for those whose id is a multiple of ``ANCHOR_EVERY``."""
+    return mine_hard_negatives(embeddings.where(F.col("vec_id") % ANCHOR_EVERY == 0), embeddings)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, having learned from those that are not held out."""
     docs = _documents(spark, data_dir)
@@ -164,6 +176,30 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest among all embeddings, for each one that serves as a query."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbors(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), embeddings)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triples of an anchor, a positive and a hard negative, for contrastive training."""
+    return training_triples(read_table(spark, data_dir, "embeddings"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move some middle lines of every document to its end, and report digests of that and of its inverse."""
+    return fill_in_middle(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "documents"))
 

@@ -86,3 +86,69 @@ select doc_id, len(words) as n_words, length(regexp_replace(text, '[\x20\x09-\x0
     lost / greatest(total, 1) as lost_share, sha256(clean_text) as clean_sha256
 from docs join cleaned using (row) left join repeats using (row)
 """
+
+_SOUND_VECTOR = "len([x for x in embedding if isfinite(x)]) = len(embedding)"
+
+EMBEDDING_NEIGHBORS = f"""
+with vectors as (
+    select vec_id, embedding::double[] as vector from embeddings
+    where {_SOUND_VECTOR} and len([x for x in embedding if x != 0]) > 0
+), pairs as (
+    select q.vec_id as query_id, c.vec_id,
+        list_reduce([p[1] * p[2] for p in list_zip(q.vector, c.vector)], lambda total, x: total + x) + 0 as score
+    from vectors q join vectors c on q.vec_id != c.vec_id and len(q.vector) = len(c.vector)
+    where q.vec_id % 20 = 0
+)
+select query_id, (row_number() over (partition by query_id order by score desc, vec_id))::int as rank, vec_id, score
+from pairs qualify rank <= 20
+"""
+
+
+def hard_negatives(embeddings: str) -> str:
+    """The training triples of a table of embeddings."""
+    return f"""
+with vectors as (
+    select vec_id, label, [floor(256 * x::double)::bigint for x in embedding] as vector from {embeddings}
+    where label is not null and {_SOUND_VECTOR}
+), scores as materialized (
+    select a.vec_id as anchor_id, c.vec_id, a.label = c.label as is_alike,
+        coalesce(list_sum([p[1] * p[2] for p in list_zip(a.vector, c.vector)]), 0)::bigint as score
+    from vectors a join vectors c on a.vec_id != c.vec_id and len(a.vector) = len(c.vector)
+    where a.vec_id % 50 = 0
+), positives as (
+    select anchor_id, vec_id as positive_id, score as positive_score from scores where is_alike
+    qualify row_number() over (partition by anchor_id order by score desc, vec_id) <= 5
+)
+select anchor_id, positive_id,
+    (row_number() over (partition by anchor_id, positive_id order by score desc, vec_id))::int as rank,
+    vec_id as negative_id, positive_score, score as negative_score
+from positives join scores using (anchor_id)
+where not is_alike and 100 * score between 50 * positive_score and 95 * positive_score
+qualify rank <= 3
+"""
+
+
+HARD_NEGATIVES = hard_negatives("embeddings")
+
+INFILLED_DOCUMENTS = r"""
+with docs as (
+    select doc_id, coalesce(text, '') as body, regexp_extract_all(body, '[^\n]*\n|[^\n]+') as lines, len(lines) as n,
+        [('0x' || substr(sha256('7:' || doc_id), 1 + 8 * i, 8))::bigint for i in range(4)] as h
+    from documents
+), parts as (
+    select *, least(h[1] % (n + 1), h[2] % (n + 1)) as low, greatest(h[1] % (n + 1), h[2] % (n + 1)) as high,
+        coalesce(array_to_string(lines[1:low], ''), '') as prefix,
+        coalesce(array_to_string(lines[low + 1:high], ''), '') as middle,
+        coalesce(array_to_string(lines[high + 1:], ''), '') as suffix,
+        case when body = '' or regexp_matches(body, '<[PSM]>') then 'plain'
+             when h[4] % 100 < 50 then 'spm' else 'psm' end as form
+    from docs
+)
+select doc_id, n, form,
+    if(form = 'plain', null, length(prefix)) as prefix_chars, if(form = 'plain', null, length(middle)) as middle_chars,
+    sha256(case form when 'psm' then '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                     when 'spm' then '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                     else body end) as output_sha256,
+    sha256(body) as restored_sha256
+from parts
+"""

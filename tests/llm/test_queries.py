@@ -15,6 +15,7 @@ from dinelens.llm import queries, queries_sql
 from dinelens.llm.__main__ import main
 from dinelens.sources.storage import materialize
 from tests.helpers import arrow_table, assert_tables, tuples
+from tests.llm.embeddings import embedding_table, odd_embeddings
 from tests.llm.test_packing import filled_share
 from tests.llm.test_toxicity import example
 from tests.llm.texts import ODD_TEXTS, prose, run_sql
@@ -29,6 +30,7 @@ COLUMNS = {
 def write_tables(folder, **rows):
     for name, columns in COLUMNS.items():
         pq.write_table(arrow_table(rows.get(name, ()), columns), folder / f"{name}.parquet")
+    pq.write_table(embedding_table(rows.get("embeddings", ())), folder / "embeddings.parquet")
     return str(folder)
 
 
@@ -44,7 +46,8 @@ def odd(tmp_path_factory):
     ]
     pages = [(i, urls[i % 6], [None, "", "é" * 50, "x" * 99, "y" * 500][i % 5]) for i in range(20)]
     docs = [(i, text, None, None, None) for i, text in enumerate(ODD_TEXTS)]
-    return write_tables(tmp_path_factory.mktemp("odd"), documents=docs * 2, pages=pages * 2)
+    vectors = [(10 * i, vector, label) for i, (_, vector, label) in enumerate(odd_embeddings())]
+    return write_tables(tmp_path_factory.mktemp("odd"), documents=docs * 2, pages=pages * 2, embeddings=vectors)
 
 
 def with_tables(result, folder):
@@ -53,7 +56,10 @@ def with_tables(result, folder):
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd"])
-@pytest.mark.parametrize("name", ["archived_pages", "url_verdicts", "line_quality"])
+@pytest.mark.parametrize(
+    "name",
+    ["archived_pages", "url_verdicts", "line_quality", "embedding_neighbors", "hard_negatives", "infilled_documents"],
+)
 def test_a_job_equals_its_sql(spark, request, name, tables):
     folder = request.getfixturevalue(tables)
     assert_tables(getattr(queries, name)(spark, folder).toArrow(), run_sql(folder, getattr(queries_sql, name.upper())))

@@ -50,7 +50,7 @@ def by_id(rows, key="doc_id"):
 
 def run_sql(folder, statement) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in ("documents", "pages"):
+        for name in ("documents", "pages", "embeddings"):
             connection.execute(f"create view {name} as from '{folder}/{name}.parquet'")
         return connection.sql(statement).to_arrow_table()
 
