@@ -58,6 +58,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         inputs=dict(options.input),
         output_dir=options.output,
         matrix_table=options.matrix,
+        neighbor_table=options.graph,
         target_users=options.user,
         target_zips=options.zip,
         **{field.name: getattr(options, field.name) for field in _SCALARS},
@@ -88,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
         help="read a table from elsewhere, as Parquet or raw files; an empty PATH means no rows",
     )
     add("--matrix", help="the rating_matrix table of an earlier job, to use instead of building it")
+    add("--graph", help="the user_neighbors or business_neighbors table of an earlier job, to predict from")
     add("--user", action="append", help="a target user, in place of the target_users table")
     add("--zip", action="append", help="a target zip code, in place of the target_zips table")
     add("--master", help="Spark master, if not set by spark-submit")

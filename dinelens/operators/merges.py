@@ -88,6 +88,20 @@ def with_action(merged: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Da
     )
 
 
+def rating_changes(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each delivered latest rating beside the stored one, and if it is ``new``, ``newer``, ``repeated`` or ``late``."""
+    before = stored.selectExpr(*PAIR, "stars as stored_stars", "review_date as stored_date")
+    return delivered.join(before, list(PAIR), "left").selectExpr(
+        "*",
+        """case
+            when stored_date is null then 'new'
+            when review_date = stored_date and stars = stored_stars then 'repeated'
+            when review_date > stored_date or review_date = stored_date and stars > stored_stars then 'newer'
+            else 'late'
+        end as status""",
+    )
+
+
 def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: Callable[..., Column], order: str) -> DataFrame:
     values = [name for name in rows.columns if name not in keys]
     # Inside a struct a null sorts first, where on its own it would be skipped.

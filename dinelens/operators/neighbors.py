@@ -7,11 +7,11 @@ which is quadratic in the size of the largest such group. So the work is split i
   short array, and those entries never meet in a join.
 * Pairs that share any other feature are found by the join, whose size is now linear in the
   ratings. Both arrays travel along, so the similarity of such a pair is complete.
-* Pairs that share nothing but hubs are found by a pruned search over the arrays, which emits
-  only as many pairs as can still enter the result.
+* Pairs that share nothing but hubs are found in a prefix index of the arrays, which scores a pair
+  at most once and emits only as many pairs as can still enter the result.
 
-The arrays are as wide as all but ``CROWD`` vectors need. Those few join on their other hubs, which
-pairs an entry with no more partners than an ordinary feature does.
+The arrays are as wide as all but ``CROWD`` vectors need, up to ``MAX_WIDTH``. Wider vectors join on
+their least popular hubs, which for so few pairs an entry with no more partners than any feature does.
 
 The result is exact. With a single hub and a required overlap of two, no pair can share nothing
 but hubs, and the search is skipped.
@@ -20,12 +20,13 @@ but hubs, and the search is skipped.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinelens.operators.ranking import top_per_group
+from dinelens.operators.prefix_index import PrefixIndex
+from dinelens.operators.ranking import number_rows, top_per_group
 from dinelens.operators.ratings import Axis
-from dinelens.operators.search import best_matches, even_tiles, keep_best, scan_tiles
-from dinelens.operators.similarity import as_other, cosine, deviations
+from dinelens.operators.search import LENGTH, even_tiles, keep_best, scan_tiles
+from dinelens.operators.similarity import as_other, cosine, deviations, overlapping_deviations
 from dinelens.operators.skew import join_and_group, join_lookup, keep_listed
-from dinelens.sources.storage import is_small, materialize, share
+from dinelens.sources.storage import is_small, materialize, measure, share
 
 CROWD = 500
 
@@ -37,6 +38,9 @@ JOIN_SLACK = 0.5
 # a method that is too large for the JVM to compile.
 MAX_HUBS = 10
 
+# No array is wider than this, which bounds every row and every task of the search.
+MAX_WIDTH = 500
+
 # The quick search looks far enough for a sample of this many sources to get this share of their
 # true neighbors' summed similarity, and for this share of those with a neighbor to get one.
 PROBES = 400
@@ -45,6 +49,7 @@ COVERAGE_GOAL = 0.99
 
 _SMALLEST_SIMILARITY = 1e-12
 _UNLIMITED = 2**62
+_IDS = "approx_count_distinct(id)"
 _PAIR = ("id", "other_id")
 _RESULT = (*_PAIR, "overlap", "similarity")
 
@@ -53,7 +58,11 @@ class NeighborSearch:
     """The vectors of one axis of a matrix, prepared for comparison.
 
     ``sources`` lists the ids to find neighbors for, and ``candidates`` the ids that may be
-    neighbors. Each is a table with one column, and defaults to all ids.
+    neighbors. Each is a table with one column, and defaults to all ids. With ``sources``, only
+    the vectors that overlap one of them are centered.
+
+    Attributes:
+        listed: About how many ids the sources have, or else the candidates; ``None`` for all with all.
     """
 
     def __init__(
@@ -66,26 +75,27 @@ class NeighborSearch:
     ) -> None:
         self._min_overlap = int(min_overlap)
         self._sources, self._candidates = sources, candidates
-
-        centered = share(deviations(matrix, axis))
-        sides = self._sides(centered)
-
-        # Pairs are only quadratic where both sides are crowded, so count the smaller side.
-        # A small matrix is not stored centered, and is quicker to count as it came.
-        left, right = self._sides(axis.entries(matrix)) if is_small(matrix) else sides
-        fewer = right if sources is None else left
-        holders = share(fewer.groupBy("feature").count())
-        limit, hubs, self._meetings = _divide_features(holders)
-        self._width = min(hubs, MAX_HUBS)
-
-        if self._width:
-            entries = centered.where("squares > 0")
-            held = join_lookup(entries, holders.where(f"count > {limit}"), ["feature"])
-            if hubs > MAX_HUBS:
-                held = share(held)
-                self._width = max(MAX_HUBS, _usual_width(held))
-            self._hubs = share(_hub_vectors(held, self._width))
-            sides = self._sides(share(join_lookup(entries, self._hubs.drop("squares"), ["id"], "left")))
+        self.listed, self._width, self._meetings = None, 0, 0
+
+        # Pairs are only quadratic where both sides are crowded, so the listed side is the one to count.
+        if sources is not None:
+            counted, self.listed = measure(axis.entries(keep_listed(matrix, sources, axis.id)), _IDS)
+            centered = materialize(overlapping_deviations(matrix, axis, counted.select("feature"), min_overlap))
+            sides = self._sides(centered)
+        elif candidates is not None:
+            centered = share(deviations(matrix, axis))
+            counted, self.listed = measure(keep_listed(centered, candidates, "id"), _IDS)
+            sides = centered, counted
+        else:
+            # A small matrix is not stored centered, and is quicker to count as it came.
+            centered = share(deviations(matrix, axis))
+            counted, sides = axis.entries(matrix) if is_small(matrix) else centered, (centered, centered)
+
+        if not self._few_listed:
+            holders = share(counted.groupBy("feature").count())
+            limit, hubs, self._meetings = _divide_features(holders)
+            if hubs:
+                sides = self._sides(self._set_hubs_aside(centered, holders.where(f"count > {limit}"), hubs))
         self._left, self._right = (side.where("squares > 0") for side in sides)
 
     def nearest(self, k: int, exhaustive: bool = True) -> DataFrame:
@@ -98,10 +108,13 @@ class NeighborSearch:
         pairs = self._joined_pairs()
         if self._width >= self._min_overlap:
             pairs, wanted = self._contenders(pairs, k)
-            deepest = wanted.agg(F.max("depth")).first()[0] or 1
+            wanted, deepest = measure(wanted, "nvl(max(depth), 1)")
             # Equal vectors tie everywhere, so only those with the lowest ids can be chosen.
             stock = top_per_group(self._stock(), ["features", "weights", "squares"], ["id"], deepest)
-            found = self._search_hubs(wanted, stock) if exhaustive else self._sample_hubs(pairs, wanted, stock, k)
+            if exhaustive:
+                found = PrefixIndex(stock, self._min_overlap).search(wanted)
+            else:
+                found = self._sample_hubs(pairs, wanted, materialize(stock), k)
             pairs = _with_new(pairs, found)
         return strongest(pairs.select(*_RESULT), k)
 
@@ -119,9 +132,25 @@ class NeighborSearch:
             wanted = keep_listed(self._hubs, self._sources, "id").selectExpr(
                 "*", f"{_UNLIMITED} as depth", f"{threshold}d as floor"
             )
-            pairs = _with_new(pairs, self._search_hubs(wanted, self._stock()))
+            pairs = _with_new(pairs, PrefixIndex(self._stock(), self._min_overlap).search(wanted))
         return pairs.select(*_RESULT).where(f"id < other_id and similarity >= {threshold}")
 
+    @property
+    def _few_listed(self) -> bool:
+        """Whether one side has too few ids to hold a crowd."""
+        return self.listed is not None and self.listed <= CROWD
+
+    def _set_hubs_aside(self, centered: DataFrame, holders: DataFrame, hubs: int) -> DataFrame:
+        """The entries, each with its number if it is a ``hub``, and with its vector's arrays of hubs."""
+        numbers = number_rows(holders, [F.desc("count"), "feature"], hubs).selectExpr("feature", "position as hub")
+        entries = join_lookup(centered.where("squares > 0"), materialize(numbers), ["feature"], "left")
+        held, self._width = entries.where("hub is not null"), hubs
+        if hubs > MAX_HUBS:
+            held = share(held)
+            self._width = min(max(MAX_HUBS, _usual_width(held)), MAX_WIDTH)
+        self._hubs = share(_hub_vectors(held, self._width))
+        return share(join_lookup(entries, self._hubs.drop("squares"), ["id"], "left"))
+
     def _sides(self, entries: DataFrame) -> list[DataFrame]:
         """The entries of the sources, and those of the candidates."""
         return [
@@ -137,8 +166,8 @@ class NeighborSearch:
         left, right, on = self._left, self._right, ["feature"]
         if self._width:
             # Entries that are set aside meet only those that found no room in their own array.
-            aside = "nvl(array_contains(features, feature), false)"
-            no_room = f"size(features) = {self._width} and not {aside}"
+            aside = "nvl(array_contains(features, hub), false)"
+            no_room = f"hub is not null and not {aside}"
             lanes = f"explode(if({no_room}, array(false, true), array(false)))"
             left = left.selectExpr("*", f"{lanes} as aside")
             right = right.selectExpr("*", f"{aside} as aside")
@@ -148,7 +177,12 @@ class NeighborSearch:
             multiplied = _multiply(met.where("id != other_id"), self._width)
             return _thin(multiplied, grain) if grain else multiplied
 
-        sums = join_and_group(left, as_other(right, on), on, _PAIR, self._meetings, products)
+        right = as_other(right, on)
+        if self._few_listed:
+            many, few = (left, right) if self._sources is None else (right, left)
+            sums = products(join_lookup(many, few, on)).groupBy(*_PAIR)
+        else:
+            sums = join_and_group(left, right, on, _PAIR, self._meetings, products)
         return (
             sums.agg(
                 F.expr("count(*) + max(hub_overlap) as overlap"),
@@ -191,34 +225,7 @@ class NeighborSearch:
                 *self._hubs.columns, f"{k} + 1 + nvl(count, 0) as depth", f"{floor} as floor"
             )
         )
-        return kept, materialize(wanted)
-
-    def _search_hubs(self, wanted: DataFrame, stock: DataFrame) -> DataFrame:
-        """The best pairs by their hubs alone.
-
-        Each hub has four shelves, by the sign of its own weight and of the other hubs' sum.
-        Against the opposite sign a query can gain only from its other hubs.
-        """
-        signs = "explode(array(true, false))"
-        own = "if((weight >= 0) = likes, 0d, weight * weight)"
-        queries = (
-            self._by_hub(wanted)
-            .selectExpr("*", f"{signs} as likes")
-            .selectExpr("*", f"{signs} as likes_others")
-            .selectExpr(
-                *wanted.columns,
-                "xxhash64(hub, likes, likes_others) as shelf",
-                f"sqrt(greatest(aggregate(weights, -{own}, (s, w) -> s + w * w), 0d) / squares) as reach",
-            )
-        )
-        shelved = self._by_hub(materialize(stock)).selectExpr(
-            "xxhash64(hub, weight >= 0, aggregate(weights, -weight, (s, w) -> s + w) >= 0) as shelf",
-            "id as other_id",
-            "features",
-            "weights",
-            "squares",
-        )
-        return best_matches(queries, shelved, self._min_overlap)
+        return kept, wanted
 
     def _sample_hubs(self, pairs: DataFrame, wanted: DataFrame, stock: DataFrame, k: int) -> DataFrame:
         """Nearly the best pairs by their hubs alone, from a few tiles per source.
@@ -227,7 +234,7 @@ class NeighborSearch:
         that many tiles of its strongest hub, from the end that agrees with it, half as many of its
         second strongest, and so on. The effort grows until the probes meet both goals.
         """
-        shelved = materialize(stock).selectExpr(
+        shelved = stock.selectExpr(
             "id as other_id",
             "features",
             "weights",
@@ -243,34 +250,28 @@ class NeighborSearch:
             spans = visits.selectExpr(
                 *sources.columns,
                 "shelf",
+                f"{LENGTH} as reach",
                 f"least(tiles, {effort} div (i + 1)) as reads",
                 "if(hub.likes, 0, tiles - reads) as first_tile",
                 "first_tile + reads - 1 as last_tile",
             )
-            return keep_best(scan_tiles(materialize(spans), tiles, self._min_overlap)).drop("depth")
+            found = scan_tiles(materialize(spans), tiles, self._min_overlap)
+            return keep_best(found.groupBy(*_PAIR, "depth", "overlap").agg(F.expr("max(score) as score"))).drop("depth")
 
         probes = materialize(wanted.orderBy(F.xxhash64("id")).limit(PROBES))
         their_pairs = materialize(keep_listed(pairs, probes.select("id"), "id"))
 
-        def quality(effort: int) -> tuple[float, int]:
-            lists = strongest(_with_new(their_pairs, search(probes, effort)), k)
+        def quality(found: DataFrame) -> tuple[float, int]:
+            lists = strongest(_with_new(their_pairs, found), k)
             return lists.selectExpr("round(nvl(sum(similarity), 0d), 6)", "count_if(rank = 1)").first()
 
-        (best_total, best_served), effort = quality(_UNLIMITED), 1
+        (best_total, best_served), effort = quality(PrefixIndex(stock, self._min_overlap).search(probes)), 1
         while True:
-            total, served = quality(effort)
+            total, served = quality(search(probes, effort))
             if total >= SIMILARITY_GOAL * best_total and served >= COVERAGE_GOAL * best_served:
                 return search(wanted, effort)
             effort *= 2
 
-    def _by_hub(self, vectors: DataFrame) -> DataFrame:
-        """A row per hub that can be the least popular one of a large enough overlap."""
-        return (
-            vectors.selectExpr("*", "posexplode(features) as (i, hub)")
-            .where(f"i >= {self._min_overlap - 1}")
-            .selectExpr("*", "weights[i] as weight")
-        )
-
 
 def positive(pairs: DataFrame) -> DataFrame:
     """The pairs that can be neighbors: different ids with a positive similarity."""
@@ -310,12 +311,12 @@ def _usual_width(held: DataFrame) -> int:
 
 
 def _hub_vectors(held: DataFrame, width: int) -> DataFrame:
-    """Each vector's hubs, most popular first, as ``(id, features, weights, squares)``."""
+    """Each vector's most popular hubs by number, as ``(id, features, weights, squares)``."""
     return (
-        top_per_group(held, ["id"], [F.desc("count"), "feature"], width)
+        top_per_group(held, ["id"], ["hub"], width)
         .groupBy("id", "squares")
-        .agg(F.expr("sort_array(collect_list(struct(rank, feature, deviation))) as hubs"))
-        .selectExpr("id", "hubs.feature as features", "hubs.deviation as weights", "squares")
+        .agg(F.expr("sort_array(collect_list(struct(hub, deviation))) as hubs"))
+        .selectExpr("id", "hubs.hub as features", "hubs.deviation as weights", "squares")
     )
 
 

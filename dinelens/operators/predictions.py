@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dinelens.operators.ranking import top_per_group
 from dinelens.operators.ratings import PAIR, USERS, Axis
 from dinelens.operators.skew import join_and_group, join_lookup, join_many
-from dinelens.sources.storage import materialize, share
+from dinelens.sources.storage import materialize, measure, share
 
 PROLIFIC = 500
 
@@ -26,7 +26,7 @@ def exclude_rated(rows: DataFrame, matrix: DataFrame) -> DataFrame:
 
 
 def predict_unrated(
-    neighbors: DataFrame, matrix: DataFrame, axis: Axis, min_support: int, fan_out: int = 0
+    neighbors: DataFrame, matrix: DataFrame, axis: Axis, min_support: int, fan_out: int = 0, users: int | None = None
 ) -> DataFrame:
     """``prediction`` and ``support`` of all unrated pairs with at least ``min_support`` votes.
 
@@ -34,16 +34,18 @@ def predict_unrated(
     quadratic. But ``min_support - 1`` neighbors alone can carry no prediction. So that many
     prolific neighbors are only asked about the features that another neighbor has voted for.
 
-    ``fan_out`` is about how many votes each rating becomes, and only sizes the tasks.
+    ``fan_out`` is about how many votes each rating becomes, and only sizes the tasks. ``users`` is
+    about how many are predicted for. The votes for a few stay linear, so then nobody is set aside.
     """
-    ballots = _ballots(matrix, axis)
-    prolific = share(ballots.groupBy("other_id").count().where(f"count > {PROLIFIC}"))
-    slots = len(prolific.take(max(min_support - 1, 0)))
+    ballots, slots, few = _ballots(matrix, axis), 0, users is not None and users <= PROLIFIC
+    if not few:
+        prolific, count = measure(ballots.groupBy("other_id").count().where(f"count > {PROLIFIC}"), "count(*)")
+        slots = min(count, max(min_support - 1, 0))
 
     voters = _with_self(neighbors)
     if slots:
         voters = _set_aside(materialize(voters), prolific, slots)
-    sums = _sum_votes(voters, ballots, axis, expected_votes=matrix.count() * fan_out if fan_out else 0)
+    sums = _sum_votes(voters, ballots, axis, few, expected_votes=matrix.count() * fan_out if fan_out else 0)
     if slots:
         late_ballots = share(join_lookup(ballots, prolific, ["other_id"], "semi"))
         sums = sums.where(f"support + size(late) >= {min_support}")
@@ -107,13 +109,17 @@ def _with_self(neighbors: DataFrame) -> DataFrame:
     return neighbors.selectExpr("id", f"inline(if(rank = 1, {both}, array({neighbor})))")
 
 
-def _sum_votes(voters: DataFrame, ballots: DataFrame, axis: Axis, expected_votes: int) -> DataFrame:
+def _sum_votes(voters: DataFrame, ballots: DataFrame, axis: Axis, few: bool, expected_votes: int) -> DataFrame:
     """Sum the votes per unrated pair.
 
     Many votes are summed in tasks that own whole users, since lists are cut per user afterwards.
+    The side that belongs to ``few`` users has few rows per neighbor, so it is a lookup.
     """
     carried = voters.drop("id", "other_id", "similarity").columns
-    if axis is USERS or not expected_votes:
+    if few:
+        sides = (ballots, share(voters)) if axis is USERS else (voters, ballots)
+        pairs = join_lookup(*sides, ["other_id"]).groupBy("id", "feature")
+    elif axis is USERS or not expected_votes:
         pairs = join_and_group(share(voters), ballots, ["other_id"], ["id", "feature", *carried], expected_votes)
     else:
         pairs = join_and_group(ballots, materialize(voters), ["other_id"], ["feature", "id", *carried], expected_votes)

@@ -13,6 +13,8 @@ from dinelens.sources.storage import materialize
 # monotonically_increasing_id() keeps the row's index in its low bits, below the partition's.
 _ROW_BITS = 33
 
+_ROWS_FOR_ONE_TASK = 100_000
+
 
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int
@@ -26,12 +28,16 @@ def top_per_group(
     return ranked.where(f"rank <= {int(k)}").withColumn("rank", F.expr("bigint(rank)"))
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], size: int | None = None) -> DataFrame:
     """Add each row's ``position`` from 1 in a sort order.
 
     Ranges of the order are numbered in parallel and then shifted by the sizes of the ranges
-    before them. One count per range is collected.
+    before them. One count per range is collected. If the number of rows is given as ``size`` and
+    is small, one task numbers them and nothing is stored; the order must then have no ties.
     """
+    if size is not None and size <= _ROWS_FOR_ONE_TASK:
+        ordered = rows.repartition(1).sortWithinPartitions(*order)
+        return ordered.withColumn("position", F.monotonically_increasing_id() + 1)
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     indexed = materialize(ranges.withColumn("_index", F.monotonically_increasing_id()))
     part = F.expr(f"int(shiftright(_index, {_ROW_BITS}))")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dinelens.functions.numbers import is_finite
 from dinelens.operators.skew import join_lookup
+from dinelens.sources.buckets import is_bucketed
 from dinelens.sources.storage import materialize, share
 
 PAIR = ("user_id", "business_id")
@@ -78,12 +79,17 @@ def both_axes(matrix: DataFrame) -> DataFrame:
     return matrix.selectExpr(f"inline(array({sides}))", "stars")
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, in_buckets: bool) -> DataFrame:
+    """Join ratings to an aggregate of them. If they lie ``in_buckets`` by its key, neither side is shuffled."""
+    return rows.join(summary.hint("merge"), key) if in_buckets else join_lookup(rows, summary, [key])
+
+
 def center(matrix: DataFrame, *axes: Axis) -> DataFrame:
     """Add ``user_centered`` or ``business_centered``: the stars minus that vector's mean."""
     centered = matrix
     for axis in axes:
         means = matrix.groupBy(axis.id).agg(F.expr("avg(stars) as mean"))
-        centered = join_lookup(centered, means, [axis.id]).selectExpr(
+        centered = join_summary(centered, means, axis.id, is_bucketed(centered, axis.id)).selectExpr(
             *centered.columns, f"stars - mean as {axis.name}_centered"
         )
     return centered

@@ -12,7 +12,7 @@ from dinelens.operators.ratings import BUSINESSES, PAIR, USERS, Axis
 from dinelens.operators.similarity import listed_co_ratings, similarities
 from dinelens.operators.skew import join_lookup, keep_listed
 from dinelens.settings import DEFAULTS, Settings
-from dinelens.sources.storage import materialize, share
+from dinelens.sources.storage import materialize, measure, share
 
 
 class Recommender:
@@ -37,8 +37,7 @@ class Recommender:
 
     def user_neighbors(self, targets: DataFrame | None = None, exhaustive: bool = True) -> DataFrame:
         """The most similar users of each target."""
-        search = NeighborSearch(self.matrix, USERS, self.settings.min_user_overlap, sources=targets)
-        return search.nearest(self.settings.neighbors, exhaustive)
+        return self._user_search(targets).nearest(self.settings.neighbors, exhaustive)
 
     def business_neighbors(self, targets: DataFrame | None = None) -> DataFrame:
         """For every business, the most similar among the businesses that any target rated."""
@@ -46,12 +45,28 @@ class Recommender:
 
     def user_based(self, targets: DataFrame | None = None) -> DataFrame:
         """Predict the targets' unrated businesses from the ratings of similar users."""
-        return self._predict(self.user_neighbors(targets), self.matrix, USERS, targets)
+        search = self._user_search(targets)
+        return self._predict(search.nearest(self.settings.neighbors), self.matrix, USERS, search.listed)
 
     def item_based(self, targets: DataFrame | None = None) -> DataFrame:
-        """Predict the targets' unrated businesses from their own ratings of similar ones."""
-        ratings = self.ratings_of(targets)
-        return self._predict(self._nearest_among(None if targets is None else ratings), ratings, BUSINESSES, targets)
+        """Predict the targets' unrated businesses from their own ratings of similar ones.
+
+        Only businesses that some target rated can be neighbors, so the targets affect each other.
+        """
+        ratings, users = self._counted_ratings(targets)
+        return self._predict(self._nearest_among(None if targets is None else ratings), ratings, BUSINESSES, users)
+
+    def from_graph(self, graph: DataFrame, axis: Axis, targets: DataFrame | None = None) -> DataFrame:
+        """Predict the targets' unrated businesses from a given graph of user or business neighbors.
+
+        ``graph`` is ``(id, other_id, similarity, rank)``. Nothing is searched, so one graph serves any
+        number of requests, and a target's predictions do not depend on who else is asked about.
+        """
+        ratings, users = self._counted_ratings(targets)
+        graph = graph.where(f"rank <= {self.settings.neighbors}")
+        if axis is USERS:
+            return self._predict(keep_listed(graph, targets, "id"), self.matrix, USERS, users)
+        return self._predict(graph, ratings, BUSINESSES, users)
 
     def comparable_users(self, targets: DataFrame) -> DataFrame:
         """Every user who overlaps enough with a target, with a ``rank`` if a neighbor."""
@@ -115,11 +130,18 @@ class Recommender:
         search = NeighborSearch(self.matrix, BUSINESSES, self.settings.min_business_overlap, candidates=rated)
         return search.nearest(self.settings.neighbors)
 
-    def _predict(
-        self, neighbors: DataFrame, ratings: DataFrame, axis: Axis, targets: DataFrame | None
-    ) -> DataFrame:
-        fan_out = self.settings.neighbors if targets is None else 0
-        return predict_unrated(neighbors, ratings, axis, self.settings.min_support, fan_out)
+    def _user_search(self, targets: DataFrame | None) -> NeighborSearch:
+        return NeighborSearch(self.matrix, USERS, self.settings.min_user_overlap, sources=targets)
+
+    def _counted_ratings(self, targets: DataFrame | None) -> tuple[DataFrame, int | None]:
+        """The targets' ratings, and about how many users those have."""
+        if targets is None:
+            return self.matrix, None
+        return measure(keep_listed(self.matrix, targets, "user_id"), "approx_count_distinct(user_id)")
+
+    def _predict(self, neighbors: DataFrame, ratings: DataFrame, axis: Axis, users: int | None) -> DataFrame:
+        fan_out = self.settings.neighbors if users is None else 0
+        return predict_unrated(neighbors, ratings, axis, self.settings.min_support, fan_out, users)
 
 
 def best_unvisited(

@@ -1,33 +1,40 @@
 """Exact search for the largest inner products between short vectors.
 
-The stock of each *shelf* is sorted by vector length and cut into tiles, and the tiles form
-levels that grow eightfold. Queries work down the levels. After each one a query knows a floor,
-the worst score it would still keep, and it stops as soon as the longest remaining vector cannot
-reach that floor (Teflioudi, Gemulla and Mykytiuk, "LEMP", SIGMOD 2015).
+The stock of each *shelf* is sorted by vector length and cut into tiles. A few consecutive tiles
+make a *span*, and the spans form levels that grow eightfold. Queries work down the levels. After each
+tile a query knows a floor, the worst score it would still keep, and it stops as soon as the longest
+remaining vector cannot reach that floor (Teflioudi, Gemulla and Mykytiuk, "LEMP", SIGMOD 2015).
 
-A task multiplies one tile by one bounded chunk of queries and emits only the best few scores per
+A task multiplies one span by one bounded chunk of queries and emits only the best few scores per
 query, so no pairs are shuffled and a large shelf is spread over many tasks.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dinelens.functions.numbers import round_coefficient
+from dinelens.functions.tile_scan import scan_span
 from dinelens.operators.ranking import number_rows
 from dinelens.operators.skew import join_lookup, task_count
-from dinelens.sources.storage import materialize
+from dinelens.sources.storage import materialize, measure
 
 TILE = 1024
-CHUNK = 2048
+SPAN = 8
+CHUNK = 4096
 LEVEL_GROWTH = 8
 
 LENGTH = "sqrt(aggregate(weights, 0d, (total, w) -> total + w * w) / squares)"
 
-_VECTOR = ("features", "weights", "squares")
-_TASK = ("shelf", "tile", "chunk")
+# Queries that may keep many matches come in smaller chunks, so that a task keeps no more than this.
+_MATCHES_PER_TASK = 1 << 20
+
+_TASK = ("shelf", "span", "chunk")
+
+
+def span_size() -> int:
+    """The most vectors of the stock that one task holds."""
+    return SPAN * TILE
 
 
 def best_matches(queries: DataFrame, stock: DataFrame, min_overlap: int = 0) -> DataFrame:
@@ -36,6 +43,9 @@ def best_matches(queries: DataFrame, stock: DataFrame, min_overlap: int = 0) ->
     A vector is ``(features, weights, squares)``: two parallel arrays, and the square of the
     number that the weights are divided by.
 
+    A pair must belong to one shelf. If vectors stand on several, give both tables an array
+    ``elsewhere``: two rows that have an element of it in common are not scored.
+
     Args:
         queries: ``id``, vector, ``depth`` and ``floor``, in one row per ``shelf`` to search.
             ``reach`` bounds the query's score there against a vector of length 1.
@@ -46,22 +56,18 @@ def best_matches(queries: DataFrame, stock: DataFrame, min_overlap: int = 0) ->
         ``(id, other_id, overlap, score)``, with scores at 12 decimals.
     """
     tiles = _tile(stock)
-    levels = materialize(
-        tiles.groupBy("shelf", "level").agg(
-            F.expr("max(length) as longest"),
-            F.expr("min(tile) as first_tile"),
-            F.expr("max(tile) as last_tile"),
-        )
+    extents = tiles.groupBy("shelf", "level").agg(
+        F.expr("max(length) as longest"), F.expr("min(tile) as first_tile"), F.expr("max(tile) as last_tile")
     )
-    last_level = levels.agg(F.max("level")).first()[0] or 0
+    levels, last_level = measure(extents, "nvl(max(level), 0)")
     within_reach = round_coefficient("reach * longest * (1 + 1e-12)") >= F.col("floor")
 
     found = None
     for level in range(last_level + 1):
         shelves = levels.where(f"level = {level}")
         open_queries = queries if found is None else _raise_floors(queries, found)
-        visits = materialize(join_lookup(open_queries, shelves, ["shelf"]).where(within_reach))
-        if found is not None and visits.isEmpty():
+        visits, count = measure(join_lookup(open_queries, shelves, ["shelf"]).where(within_reach), "count(*)")
+        if found is not None and not count:
             break
         matches = scan_tiles(visits, tiles.where(f"level = {level}"), min_overlap)
         found = materialize(keep_best(matches if found is None else matches.unionByName(found)))
@@ -70,42 +76,37 @@ def best_matches(queries: DataFrame, stock: DataFrame, min_overlap: int = 0) ->
 
 
 def even_tiles(stock: DataFrame, order: Column) -> DataFrame:
-    """Sort each ``shelf`` and cut it into ``tiles`` of equal size, adding each row's ``tile``."""
+    """Sort each ``shelf`` and cut it into ``tiles`` of equal size, adding each row's ``tile`` and ``length``."""
     numbered = number_rows(stock, ["shelf", order, "other_id"])
     shelves = numbered.groupBy("shelf").agg(F.expr("min(position) as start"), F.expr("count(*) as stocked"))
     return join_lookup(numbered, shelves, ["shelf"]).selectExpr(
-        *stock.columns, f"ceil(stocked / {TILE}) as tiles", "(position - start) * tiles div stocked as tile"
-    )
-
-
-def _tile(stock: DataFrame) -> DataFrame:
-    measured = stock.selectExpr("*", f"{LENGTH} as length")
-    numbered = number_rows(measured, ["shelf", F.desc("length"), "other_id"])
-    starts = numbered.groupBy("shelf").agg(F.expr("min(position) as start"))
-    return (
-        join_lookup(numbered, starts, ["shelf"])
-        .selectExpr(*measured.columns, f"(position - start) div {TILE} as tile")
-        .selectExpr("*", f"ceil(log({LEVEL_GROWTH}, tile + 1)) as level")
+        *stock.columns,
+        f"{LENGTH} as length",
+        f"ceil(stocked / {TILE}) as tiles",
+        "(position - start) * tiles div stocked as tile",
     )
 
 
 def scan_tiles(visits: DataFrame, tiles: DataFrame, min_overlap: int) -> DataFrame:
     """Score stored queries against the tiles of their shelf from ``first_tile`` to ``last_tile``.
 
-    Returns the best ``(id, other_id, depth, overlap, score)`` of each query in each tile.
+    Returns the best ``(id, other_id, depth, overlap, score)`` of each query in each span.
     """
     tasks = task_count(visits.sparkSession)
+    vector = [name for name in ("features", "weights", "squares", "elsewhere") if name in tiles.columns]
     stops = visits.selectExpr(
-        "shelf", "explode(sequence(first_tile, last_tile)) as tile", "id", "depth", "floor", *_VECTOR
+        "shelf",
+        f"explode(sequence(first_tile div {SPAN}, last_tile div {SPAN})) as span",
+        *("id", "first_tile", "last_tile", "reach", "bigint(depth) as depth", "floor", *vector),
     )
-    chunks = stops.groupBy("shelf", "tile").agg(F.expr(f"ceil(count(*) / {CHUNK}) as chunks"))
-    asking = join_lookup(stops, chunks, ["shelf", "tile"]).selectExpr("*", "pmod(xxhash64(id), chunks) as chunk")
+    load = f"greatest(count(*) / {CHUNK}, sum(least(depth, {span_size()})) / {_MATCHES_PER_TASK})"
+    chunks = stops.groupBy("shelf", "span").agg(F.expr(f"ceil({load}) as chunks"))
+    asking = join_lookup(stops, chunks, ["shelf", "span"]).selectExpr("*", "pmod(xxhash64(id), chunks) as chunk")
     offered = (
-        join_lookup(tiles, chunks, ["shelf", "tile"])
+        join_lookup(tiles.selectExpr("*", f"tile div {SPAN} as span"), chunks, ["shelf", "span"])
         .repartition(tasks, "other_id")
-        .selectExpr(
-            "shelf", "tile", "explode(sequence(0L, chunks - 1)) as chunk", "other_id", *_VECTOR
-        )
+        .selectExpr("*", "explode(sequence(0L, chunks - 1)) as chunk")
+        .select(*_TASK, "other_id", "tile", "length", *vector)
     )
     schema = (
         StructType([asking.schema["id"], offered.schema["other_id"]])
@@ -115,60 +116,24 @@ def scan_tiles(visits: DataFrame, tiles: DataFrame, min_overlap: int) -> DataFra
     )
     # The work grows faster than the bytes, so these partitions must not be merged by size.
     left, right = (side.repartition(tasks, *_TASK).groupBy(*_TASK) for side in (asking, offered))
-    return left.cogroup(right).applyInPandas(_tile_scorer(min_overlap), schema)
-
-
-def _tile_scorer(min_overlap: int):
-    """Build the task function. As a closure it is shipped whole, so workers need no install."""
-
-    def dense(vectors: pd.DataFrame, features: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-        rows = np.repeat(np.arange(len(vectors)), vectors["features"].map(len))
-        columns = features.get_indexer(np.concatenate(vectors["features"].to_numpy()))
-        known = columns >= 0
-        cells = rows[known], columns[known]
-        weights = np.zeros((len(vectors), len(features)))
-        held = np.zeros_like(weights, dtype=np.float32)
-        weights[cells] = np.concatenate(vectors["weights"].to_numpy())[known]
-        held[cells] = 1
-        return weights, held
-
-    def score_tile(queries: pd.DataFrame, tile: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or tile.empty:
-            return pd.DataFrame()
-        tile = tile.sort_values("other_id")
-        features = pd.Index(pd.unique(np.concatenate(tile["features"].to_numpy())))
-        (left, left_held), (right, right_held) = dense(queries, features), dense(tile, features)
-        overlap = left_held @ right_held.T
-        score = left @ right.T / np.sqrt(np.outer(queries["squares"], tile["squares"]))
-        score = np.floor(score * 1e12 + 0.5) / 1e12
-        score[overlap < min_overlap] = -np.inf
-
-        depth = queries["depth"].to_numpy()
-        deepest = min(depth.max(), len(tile))
-        cut = np.partition(score, -deepest, axis=1)[:, -deepest]
-        cut = np.maximum(cut, queries["floor"].to_numpy())
-        row, column = np.nonzero((score >= cut[:, None]) & (score > -np.inf))
-        order = np.lexsort((column, -score[row, column], row))
-        row, column = row[order], column[order]
-        best = np.arange(len(row)) - np.searchsorted(row, row) < depth[row]
-        row, column = row[best], column[best]
-        return pd.DataFrame(
-            {
-                "id": queries["id"].to_numpy()[row],
-                "other_id": tile["other_id"].to_numpy()[column],
-                "depth": depth[row],
-                "overlap": overlap[row, column].astype(np.int64),
-                "score": score[row, column],
-            }
-        )
-
-    return score_tile
+    return left.cogroup(right).applyInArrow(lambda chunk, span: scan_span(chunk, span, min_overlap), schema)
 
 
 def keep_best(matches: DataFrame) -> DataFrame:
-    once = matches.groupBy("id", "other_id", "depth", "overlap").agg(F.expr("max(score) as score"))
+    """The ``depth`` best of each query's matches, among which no pair may repeat."""
     order = Window.partitionBy("id").orderBy(F.desc("score"), "other_id")
-    return once.withColumn("rank", F.row_number().over(order)).where("rank <= depth").drop("rank")
+    return matches.withColumn("rank", F.row_number().over(order)).where("rank <= depth").drop("rank")
+
+
+def _tile(stock: DataFrame) -> DataFrame:
+    measured = stock.selectExpr("*", f"{LENGTH} as length")
+    numbered = number_rows(measured, ["shelf", F.desc("length"), "other_id"])
+    starts = numbered.groupBy("shelf").agg(F.expr("min(position) as start"))
+    return (
+        join_lookup(numbered, starts, ["shelf"])
+        .selectExpr(*measured.columns, f"(position - start) div {TILE} as tile")
+        .selectExpr("*", f"ceil(log({LEVEL_GROWTH}, tile div {SPAN} + 1)) as level")
+    )
 
 
 def _raise_floors(queries: DataFrame, found: DataFrame) -> DataFrame:

@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinelens.functions.numbers import round_coefficient
-from dinelens.operators.ratings import USERS, Axis, both_axes
+from dinelens.operators.ratings import USERS, Axis, both_axes, join_summary
 from dinelens.operators.skew import join_lookup, join_many, keep_listed
+from dinelens.sources.buckets import is_bucketed
 from dinelens.sources.storage import materialize, share
 
+_CENTERED = ("id", "feature", "ratings * stars - total as deviation", "squares")
+
 
 def profiles(entries: DataFrame, *keys: str) -> DataFrame:
     """Each vector's number of ``ratings``, their ``total`` and its sum of centered ``squares``."""
@@ -29,9 +32,21 @@ def profiles(entries: DataFrame, *keys: str) -> DataFrame:
 def deviations(matrix: DataFrame, axis: Axis) -> DataFrame:
     """The centered matrix as ``(id, feature, deviation, squares)``."""
     entries = axis.entries(matrix)
-    return join_lookup(entries, profiles(entries, "id"), ["id"]).selectExpr(
-        "id", "feature", "ratings * stars - total as deviation", "squares"
-    )
+    return join_summary(entries, profiles(entries, "id"), "id", is_bucketed(matrix, axis.id)).selectExpr(*_CENTERED)
+
+
+def overlapping_deviations(matrix: DataFrame, axis: Axis, features: DataFrame, min_overlap: int) -> DataFrame:
+    """The ``deviations`` that can matter to vectors which hold no other than these ``features``.
+
+    Two semi-joins reduce the matrix first: to the entries of those features, and from there to the
+    vectors that have at least ``min_overlap`` of them. Only these vectors get a mean and a norm, and
+    only those entries are centered.
+    """
+    entries = axis.entries(matrix)
+    shared = share(keep_listed(entries, features, "feature"))
+    partners = share(shared.groupBy("id").count().where(f"count >= {int(min_overlap)}").select("id"))
+    theirs = share(profiles(keep_listed(entries, partners, "id"), "id"))
+    return join_lookup(shared, theirs, ["id"]).selectExpr(*_CENTERED)
 
 
 def cosine(dot: str, squares: str = "squares * other_squares") -> Column:
@@ -53,7 +68,11 @@ def listed_co_ratings(
     """The co-ratings between the listed ``sources`` or ``candidates`` and all other vectors."""
     if sources is None and candidates is None:
         raise ValueError("list sources or candidates; NeighborSearch compares all with all")
-    entries = share(deviations(matrix, axis))
+    if sources is None:
+        entries = share(deviations(matrix, axis))
+    else:
+        features = share(keep_listed(matrix, sources, axis.id).select(axis.feature))
+        entries = share(overlapping_deviations(matrix, axis, features, 1))
     others = as_other(keep_listed(entries, candidates, "id"), ["feature"])
     return join_many(keep_listed(entries, sources, "id"), others, ["feature"]).where("id != other_id")
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from dinelens.sources.buckets import skip_other_buckets
 from dinelens.sources.storage import input_bytes, is_small
 
 _BYTES_PER_SPLIT = 4 << 20
@@ -137,10 +138,14 @@ def join_and_group(
 
 
 def keep_listed(rows: DataFrame, listed: DataFrame | None, column: str) -> DataFrame:
-    """The rows whose ``column`` is in a one-column table; all rows if there is no such table."""
+    """The rows whose ``column`` is in a one-column table; all rows if there is no such table.
+
+    Of a table that is stored in buckets by that column, only the buckets of the listed values are read.
+    """
     if listed is None:
         return rows
     ids = listed.toDF(column)
+    rows = skip_other_buckets(rows, ids, column)
     return join_lookup(rows, ids if is_small(ids) else ids.distinct(), [column], "semi")
 
 

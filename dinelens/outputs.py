@@ -1,11 +1,11 @@
-"""Opening the tables of an output folder, each with the merge rule it is written under."""
+"""Opening the tables of an output folder, each with the merge rule and the keys it is written under."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dinelens.operators import merges
-from dinelens.operators.ratings import keep_latest
+from dinelens.operators.ratings import PAIR, keep_latest
 from dinelens.sources.tables import Merge, Table
 
 # Tables that are not listed here are replaced whole, or appended to.
@@ -25,7 +25,16 @@ MERGE_RULES: dict[str, Merge] = {
     "live_weekly_counts": partial(merges.sum_hits, keys=["week_start", "term"]),
 }
 
+# The tables that are stored in buckets, by the first of these keys.
+BUCKET_KEYS: dict[str, tuple[str, ...]] = {
+    "rating_matrix": PAIR,
+    "latest_ratings": PAIR,
+    "live_ratings": PAIR,
+    "live_raters": PAIR,
+    "live_business_support": ("business_id",),
+}
+
 
 def open_table(spark: SparkSession, output_dir: str, name: str) -> Table:
     """A table of an output folder, to read or to write."""
-    return Table(spark, f"{output_dir}/{name}", MERGE_RULES.get(name.partition("/")[0]))
+    return Table(spark, f"{output_dir}/{name}", MERGE_RULES.get(name.partition("/")[0]), BUCKET_KEYS.get(name, ()))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dinelens.operators import cold_start, predictions, propagation
-from dinelens.operators.ratings import PAIR, latest_ratings
+from dinelens.operators.ratings import BUSINESSES, PAIR, USERS, latest_ratings
 from dinelens.operators.recommender import Recommender, compare_predictions
 from dinelens.plans.run import Run
 from dinelens.settings import DEFAULTS, Settings
@@ -22,6 +22,20 @@ def recommend_item_based(spark: SparkSession, data_dir: str, settings: Settings
     return run.save("item_based_predictions", run.recommender.item_based(run.target_users))
 
 
+def predict_user_based(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The targets' predictions from a stored graph of similar users; without one, theirs are searched."""
+    run = Run(spark, data_dir, settings)
+    graph = run.stored_graph(USERS) if settings.neighbor_table else run.recommender.user_neighbors(run.target_users)
+    return run.recommender.from_graph(graph, USERS, run.target_users)
+
+
+def predict_item_based(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The targets' predictions from the graph of all similar businesses, whoever else is a target."""
+    run = Run(spark, data_dir, settings)
+    graph = run.stored_graph(BUSINESSES) if settings.neighbor_table else run.recommender.business_neighbors()
+    return run.recommender.from_graph(graph, BUSINESSES, run.target_users)
+
+
 def explain_user_predictions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The neighbors' ratings behind each user-based prediction, with the weight of each."""
     run = Run(spark, data_dir, settings)

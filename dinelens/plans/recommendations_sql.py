@@ -17,6 +17,9 @@ RECOMMEND_ITEM_BASED = query(
     MATRIX, TARGET_ITEM_FILTERING, f"from business_predictions where {IS_TARGET}"
 )
 
+PREDICT_USER_BASED = query(MATRIX, filtering("user"), f"from user_predictions where {IS_TARGET}")
+PREDICT_ITEM_BASED = query(MATRIX, filtering("business"), f"from business_predictions where {IS_TARGET}")
+
 COLD_START_RECOMMENDATIONS = query(
     MATRIX,
     MENTIONS,

@@ -10,10 +10,10 @@ from dinelens.operators.correlation import pair_with_usage
 from dinelens.operators.evaluation import Split, hold_out_latest
 from dinelens.operators.hospitals import usable_reports, zip_bed_usage
 from dinelens.operators.lexicon import Lexicon
-from dinelens.operators.ratings import latest_ratings, rating_matrix
+from dinelens.operators.ratings import Axis, latest_ratings, rating_matrix
 from dinelens.operators.recommender import Recommender
 from dinelens.operators.usage import with_scores
-from dinelens.outputs import open_table
+from dinelens.outputs import BUCKET_KEYS, open_table
 from dinelens.settings import Settings
 from dinelens.sources.deliveries import PARSERS, accepted, rejected
 from dinelens.sources.inputs import listed_ids, read_input
@@ -82,7 +82,7 @@ class Run:
     def matrix(self) -> DataFrame:
         """The stored rating matrix: that of an earlier job if one is named, else that of the archived reviews."""
         if self.settings.matrix_table:
-            return Table(self.spark, self.settings.matrix_table).read()
+            return Table(self.spark, self.settings.matrix_table, keys=BUCKET_KEYS["rating_matrix"]).read()
         return materialize(self.matrix_of(self.read("reviews")))
 
     @cached_property
@@ -90,6 +90,13 @@ class Run:
         """Both recommenders over that matrix."""
         return Recommender(self.matrix, self.settings)
 
+    def stored_graph(self, axis: Axis) -> DataFrame:
+        """The neighbor graph of an earlier job as ``(id, other_id, similarity, rank)``."""
+        graph = Table(self.spark, self.settings.neighbor_table).read()
+        if axis.id not in graph.columns:
+            raise ValueError(f"{self.settings.neighbor_table} does not list the neighbors of each {axis.name}")
+        return graph.selectExpr(f"{axis.id} as id", "neighbor_id as other_id", "similarity", "rank")
+
     @cached_property
     def split(self) -> Split:
         """That matrix with each user's latest rating held out."""

@@ -7,7 +7,13 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from dinelens.sources.buckets import Buckets
+
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_UNKNOWN_SIZE = 1 << 62
 
 # The folders that ``write_new`` and ``materialize`` made for their results. No others are ever removed.
 _WRITTEN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -32,23 +38,35 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/dinelens-{purpose}-{uuid.uuid4().hex}"
 
 
-def write_new(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+def write_new(rows: DataFrame, path: str, compression: str | None = None, buckets: Buckets | None = None) -> DataFrame:
     """Write rows to a Parquet folder that must not exist yet, and read them back."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(path, compression=compression)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark, options = rows.sparkSession, _MARK_SUCCESS | ({"compression": compression} if compression else {})
+    if buckets:
+        buckets.write(rows, qualified(spark, path), **options)
+        written = buckets.read(spark, qualified(spark, path), rows.schema)
+    else:
+        rows.write.options(**options).parquet(path)
+        written = spark.read.schema(rows.schema).parquet(path)
     _WRITTEN_FOLDERS[written] = path
     return written
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def buckets_for(rows: DataFrame, keys: tuple[str, ...]) -> Buckets | None:
+    """Buckets by these keys, if there are any, for as many bytes as the rows read; the fewest if that is unknown."""
+    if not keys:
+        return None
+    size = input_bytes(rows)
+    return Buckets.for_size(keys, size if size < _UNKNOWN_SIZE else 0)
+
+
+def materialize(rows: DataFrame, compression: str | None = None, bucket_by: tuple[str, ...] = ()) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that survives the loss of executors.
 
     A written table also has a known size, which the joins that follow rely on. Its folder is
     new, and is removed by ``release`` or when the application ends.
     """
     folder = fresh_folder(rows.sparkSession, "step")
-    stored = write_new(rows, folder, compression)
+    stored = write_new(rows, folder, compression, buckets_for(rows, bucket_by))
     file_system, path = _resolve(rows.sparkSession, folder)
     file_system.deleteOnExit(path)
     _STEP_FOLDERS[stored] = folder
@@ -56,6 +74,17 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return stored
 
 
+def measure(rows: DataFrame, *aggregates: str) -> tuple:
+    """The ``materialize``d rows, followed by the value of each aggregate expression over them.
+
+    The values are observed while the rows are written, so they cost no further job or pass.
+    """
+    observation = Observation()
+    metrics = [F.expr(aggregate).alias(f"metric_{i}") for i, aggregate in enumerate(aggregates)]
+    stored = materialize(rows.observe(observation, *metrics))
+    return stored, *observation.get.values()
+
+
 def release(*steps: DataFrame) -> None:
     """Remove results of ``materialize`` that nothing will read again. Other DataFrames are left alone."""
     for step in steps:

@@ -4,16 +4,21 @@ Every write goes to a new numbered subfolder, a *commit*, and counts only once i
 A table's rows are its last full commit plus the additions since, folded by its merge rule.
 Nothing is overwritten, so the previous rows stay readable while a job runs. A job that supersedes
 its own commits again and again, as a stream does, discards all but the last two generations.
+
+A table with keys is stored in buckets, more of them as it grows. Each commit has their number in its name.
 """
 
 import re
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinelens.sources.storage import discard_rows, is_complete, list_folder, write_new
+from dinelens.operators.skew import join_lookup
+from dinelens.sources.buckets import Buckets
+from dinelens.sources.storage import buckets_for, discard_rows, is_complete, list_folder, qualified, write_new
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -23,13 +28,14 @@ COMPACT_AFTER = 32
 COMMIT = "_commit"
 
 _FULL = "full"
-_FOLDER = re.compile(r"([0-9]{8})-(.+)")
-_COMMIT_NUMBER = "bigint(regexp_extract(_metadata.file_path, '/([0-9]{8})-[^/]+/[^/]+$', 1))"
+_FOLDER = re.compile(r"(?P<number>[0-9]{8})(?:x(?P<buckets>[0-9]+))?-(?P<label>.+)")
+_COMMIT_NUMBER = "bigint(regexp_extract(_metadata.file_path, '/([0-9]{8})[^/]+/[^/]+$', 1))"
 
 
 class _Commit(NamedTuple):
     label: str
     path: str
+    buckets: Buckets | None
 
 
 class Table:
@@ -38,26 +44,43 @@ class Table:
     ``merge`` folds the rows of several commits into the table's rows, for example by keeping
     the latest rating of each pair or by summing counts. An upsert therefore costs as much as
     its own rows, not as much as the table. Without a rule, additions are appended.
+
+    With ``keys``, the rows are bucketed by the first and sorted by all. The merge rule must then
+    never combine rows that differ in a key, and the table must always be opened with the same keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Merge | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, merge: Merge | None = None, keys: tuple[str, ...] = ()) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self._merge = merge
+        self._keys = keys
         self._schema = None
         self._complete: set[str] = set()
         self._own_current: list[DataFrame] = []
         self._own_previous: list[DataFrame] = []
 
-    def read(self, keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``keys`` may filter on the merge rule's key, so that only those rows are merged."""
-        current = self._current()
-        if not current:
-            raise FileNotFoundError(f"no complete table at {self.path}")
-        rows = self._scan(current)
-        if self._merge is None or current[-1].label == _FULL:
-            return keys(rows)
-        return self._merge(keys(rows.withColumn(COMMIT, F.expr(_COMMIT_NUMBER)))).drop(COMMIT)
+    def read(self) -> DataFrame:
+        """The current rows. Those of a single commit can be grouped by the first key without a shuffle."""
+        current = self._existing()
+        if len(current) == 1 and current[0].label == _FULL and current[0].buckets:
+            _, path, buckets = current[0]
+            return buckets.read(self.spark, qualified(self.spark, path), self._schema or self._scan(current).schema)
+        return self._fold(self._numbered_rows(self._scan(current)), current)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match a row of ``wanted``, read from their buckets alone.
+
+        ``wanted`` has the table's first key and any of the others. It is read twice, so store it first.
+        """
+        current = self._existing()
+        layouts = {commit.buckets for commit in current}
+        scans = {layout: self._scan([commit for commit in current if commit.buckets == layout]) for layout in layouts}
+        if bucketed := sorted(layouts - {None}, key=lambda layout: layout.count):
+            key = scans[bucketed[-1]].schema[self._keys[0]]
+            touched = bucketed[-1].touched(wanted.select(F.col(key.name).cast(key.dataType)))
+            scans |= {layout: scans[layout].where(layout.holds(touched)) for layout in bucketed}
+        rows = reduce(DataFrame.unionByName, map(self._numbered_rows, scans.values()))
+        return self._fold(join_lookup(rows, wanted, wanted.columns, "semi").select(*rows.columns), current)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these the table's only rows, and return them as written."""
@@ -101,9 +124,18 @@ class Table:
         return [commit.path for commit in self._current()]
 
     def _write(self, rows: DataFrame, label: str) -> DataFrame:
-        number = max((int(folder[1]) for folder in self._numbered()), default=-1) + 1
-        self._schema = rows.schema
-        return write_new(rows, f"{self.path}/{number:08d}-{label}")
+        number = max((int(folder["number"]) for folder in self._numbered()), default=-1) + 1
+        self._schema, buckets = rows.schema, buckets_for(rows, self._keys)
+        layout = f"x{buckets.count}" if buckets else ""
+        return write_new(rows, f"{self.path}/{number:08d}{layout}-{label}", buckets=buckets)
+
+    def _fold(self, rows: DataFrame, commits: list[_Commit]) -> DataFrame:
+        is_folded = self._merge is None or commits[-1].label == _FULL
+        return (rows if is_folded else self._merge(rows)).drop(COMMIT)
+
+    @staticmethod
+    def _numbered_rows(scan: DataFrame) -> DataFrame:
+        return scan.withColumn(COMMIT, F.expr(_COMMIT_NUMBER))
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
@@ -113,11 +145,20 @@ class Table:
         return list(filter(None, map(_FOLDER.fullmatch, list_folder(self.spark, self.path))))
 
     def _commits(self) -> list[_Commit]:
-        begun = [_Commit(folder[2], f"{self.path}/{folder[0]}") for folder in self._numbered()]
+        begun = list(map(self._commit_in, self._numbered()))
         unchecked = {commit.path for commit in begun} - self._complete
         self._complete.update(path for path in unchecked if is_complete(self.spark, path))
         return [commit for commit in begun if commit.path in self._complete]
 
+    def _commit_in(self, folder: re.Match) -> _Commit:
+        buckets = Buckets(self._keys, int(folder["buckets"])) if self._keys and folder["buckets"] else None
+        return _Commit(folder["label"], f"{self.path}/{folder[0]}", buckets)
+
+    def _existing(self) -> list[_Commit]:
+        if current := self._current():
+            return current
+        raise FileNotFoundError(f"no complete table at {self.path}")
+
     def _current(self) -> list[_Commit]:
         commits = self._commits()
         start = max((i for i, commit in enumerate(commits) if commit.label == _FULL), default=0)

@@ -1,15 +1,15 @@
 """Streams of reviews and ratings. No row is dropped for being late, so there is no watermark."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dinelens.operators.merges import first_and_latest, first_delivery
 from dinelens.operators.predictions import predict_pairs
-from dinelens.operators.ranking import top_per_group
 from dinelens.operators.ratings import BUSINESSES, PAIR, complete_ratings, keep_latest
 from dinelens.operators.recommender import Recommender
 from dinelens.operators.skew import keep_listed
+from dinelens.operators.support import STATE, update_support
 from dinelens.outputs import open_table
+from dinelens.sources.buckets import is_bucketed
 from dinelens.sources.deliveries import accepted, parse_review_lines, rejected
 from dinelens.sources.files import with_line_ids
 from dinelens.sources.storage import materialize, share
@@ -43,37 +43,42 @@ def track_latest_ratings(reviews: DataFrame, output_dir: str) -> StreamJob:
 def track_business_support(reviews: DataFrame, output_dir: str, min_raters: int) -> StreamJob:
     """Keep each business's raters, mean stars, and the date on which it reached ``min_raters``.
 
-    A batch merges and refreshes only the businesses that it mentions.
+    A batch looks up only its own pairs and its own businesses, in their buckets. ``min_raters`` must
+    stay the same from run to run.
     """
     raters = open_table(reviews.sparkSession, output_dir, "live_raters")
     support = open_table(reviews.sparkSession, output_dir, "live_business_support")
 
     def commit(batch: DataFrame, label: str) -> None:
-        touched = raters.upsert(first_and_latest(batch), label).select("business_id")
-        their_raters = share(raters.read(lambda stored: keep_listed(stored, touched, "business_id")))
-        support.upsert(_support(their_raters, min_raters), label)
+        arrived = materialize(first_and_latest(batch))
+        # The figures are written first, so a repeated batch never finds its own raters among the earlier ones.
+        if label not in support.labels():
+            rated = share(raters.lookup(arrived.select(*PAIR))) if raters.folders() else None
+            before = share(support.lookup(arrived.select("business_id").distinct())) if support.folders() else None
+            support.upsert(update_support(arrived, rated, before, min_raters), label)
+        raters.upsert(arrived, label)
 
     ratings = complete_ratings(reviews).selectExpr("*", "review_date as first_date")
-    return StreamJob(write_batches(ratings, support, commit), support.read)
+    return StreamJob(write_batches(ratings, support, commit), lambda: support.read().drop(*STATE))
 
 
 def score_reviews(lines: DataFrame, recommender: Recommender, output_dir: str) -> StreamJob:
-    """Set the item-based prediction of a fixed model beside every delivered rating."""
-    neighbors = materialize(recommender.business_neighbors().select("id", "other_id", "similarity"))
+    """Set the item-based prediction of a fixed model beside every delivered rating.
+
+    The model is stored in buckets, and a batch reads only those of its own users and businesses.
+    """
+    neighbors = materialize(recommender.business_neighbors().select("id", "other_id", "similarity"), bucket_by=("id",))
     scored = open_table(lines.sparkSession, output_dir, "live_scores")
     ledger = open_table(lines.sparkSession, output_dir, "delivered_files/live_scores")
     matrix, min_support = recommender.matrix, recommender.settings.min_support
+    if not is_bucketed(matrix, "user_id"):
+        matrix = materialize(matrix, bucket_by=PAIR)
 
     def commit(batch: DataFrame, label: str) -> None:
-        ratings = share(accepted(parse_review_lines(with_line_ids(batch, ledger))).select("line_id", *PAIR, "stars"))
+        delivered = accepted(parse_review_lines(with_line_ids(batch, ledger)))
+        ratings = materialize(delivered.select("line_id", *PAIR, "stars"))
         their_ratings = share(keep_listed(matrix, ratings.select("user_id"), "user_id"))
-        scored.upsert(predict_pairs(ratings, neighbors, their_ratings, BUSINESSES, min_support), label)
+        their_neighbors = share(keep_listed(neighbors, ratings.select("business_id"), "id"))
+        scored.upsert(predict_pairs(ratings, their_neighbors, their_ratings, BUSINESSES, min_support), label)
 
     return StreamJob(write_batches(lines, scored, commit), scored.read)
-
-
-def _support(raters: DataFrame, min_raters: int) -> DataFrame:
-    earliest = top_per_group(raters, ["business_id"], ["first_date"], min_raters)
-    reached = earliest.where(f"rank = {min_raters}").selectExpr("business_id", "first_date as eligible_since")
-    totals = raters.groupBy("business_id").agg(F.expr("count(*) as raters"), F.expr("avg(stars) as mean_stars"))
-    return totals.join(reached, "business_id", "left")

@@ -1,8 +1,12 @@
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
+from dinelens.functions import tile_scan
+from dinelens.operators import search
 from dinelens.session import build_session
 
 
@@ -37,3 +41,23 @@ def test_data():
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def costs(spark, monkeypatch):
+    """Counts the pairs whose weights the tiled search multiplies, and the vectors that arrive in its tasks."""
+    scored, shipped = (spark.sparkContext.accumulator(0) for _ in range(2))
+    multiply, scan = tile_scan.inner_products, search.scan_span
+
+    def counted_products(left, right, wanted=None):
+        if left.values.dtype == np.float64:
+            scored.add(left.size * right.size if wanted is None else int(wanted.sum()))
+        return multiply(left, right, wanted)
+
+    def counted_scan(queries, stock, min_overlap):
+        shipped.add(len(queries) + len(stock))
+        return scan(queries, stock, min_overlap)
+
+    monkeypatch.setattr(tile_scan, "inner_products", counted_products)
+    monkeypatch.setattr(search, "scan_span", counted_scan)
+    return SimpleNamespace(scored=scored, shipped=shipped)

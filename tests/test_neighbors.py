@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 
 from dinelens import Settings
-from dinelens.operators import neighbors, predictions, search
+from dinelens.operators import neighbors, predictions, search, similarity
 from dinelens.operators.neighbors import NeighborSearch
 from dinelens.operators.ratings import USERS, latest_ratings, rating_matrix, rating_vector_blocks
 from dinelens.operators.recommender import Recommender
+from dinelens.plans import recommendations
 from dinelens.sources.storage import materialize
 from tests import brute_force
 from tests.helpers import RATINGS, assert_rows, frame, tuples
@@ -22,6 +23,7 @@ GRAPH = "id string, other_id string, overlap bigint, similarity double, rank big
 def crowds(monkeypatch):
     monkeypatch.setattr(neighbors, "CROWD", 20)
     monkeypatch.setattr(search, "TILE", 6)
+    monkeypatch.setattr(search, "SPAN", 2)
     monkeypatch.setattr(search, "CHUNK", 50)
 
 
@@ -63,6 +65,44 @@ def test_neighbors_are_exact_in_crowds(spark, crowds, monkeypatch, hot, min_over
     assert_rows(tuples(found), brute_force.neighbors(rows, 4, min_overlap))
 
 
+def test_hubs_beyond_the_widest_array_are_joined(spark, crowds, monkeypatch):
+    monkeypatch.setattr(neighbors, "MAX_HUBS", 2)
+    monkeypatch.setattr(neighbors, "MAX_WIDTH", 3)
+    rows = brute_force.random_matrix(7, hot=6)
+    found = NeighborSearch(frame(spark, rows, RATINGS), USERS, 2).nearest(4)
+    assert_rows(tuples(found), brute_force.neighbors(rows, 4, 2))
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_only_users_who_overlap_a_target_are_centered(request, monkeypatch, session):
+    spark, summarize, summarized = request.getfixturevalue(session), similarity.profiles, set()
+
+    def recording(entries, *keys):
+        summarized.update(key for (key,) in tuples(entries, "id"))
+        return summarize(entries, *keys)
+
+    monkeypatch.setattr(similarity, "profiles", recording)
+    rows, targets = brute_force.random_matrix(5, hot=1), ["i001", "i002", "i003", "i004"]
+    sources = frame(spark, zip([*targets, "unknown", None]), "id string")
+    found = NeighborSearch(frame(spark, rows, RATINGS), USERS, 2, sources).nearest(4)
+    assert_rows(tuples(found), brute_force.neighbors(rows, 4, 2, sources=targets))
+
+    vectors = brute_force.vectors(rows)
+    theirs = {feature for target in targets for feature in vectors[target]}
+    assert summarized == {key for key, vector in vectors.items() if len(theirs & vector.keys()) >= 2}
+    assert 0 < len(summarized) < len(vectors) / 3
+
+
+@pytest.mark.parametrize("job", [recommendations.recommend_user_based, recommendations.recommend_item_based])
+def test_a_few_targets_need_no_counting_jobs(large_spark, test_data, monkeypatch, job):
+    def refuse(*arguments):
+        raise AssertionError("a job was started to count")
+
+    for action in ("collect", "count"):
+        monkeypatch.setattr(type(large_spark.range(0)), action, refuse)
+    assert tuples(job(large_spark, str(test_data / "sf0.01")))
+
+
 @pytest.mark.parametrize("side", ["sources", "candidates"])
 def test_one_side_can_be_limited_to_a_crowded_list(spark, crowds, side):
     rows = brute_force.random_matrix(8, hot=2)
@@ -126,7 +166,7 @@ def dense_neighbors(rows, k):
     return cosines, [(f"u{a:04}", f"u{b:04}", cosines[a, b].item()) for a in range(len(users)) for b in best[a]]
 
 
-def test_many_hubs_per_user_shuffle_a_linear_number_of_pairs_and_the_quick_search_far_fewer(spark, monkeypatch):
+def test_many_hubs_per_user_shuffle_few_pairs_and_the_quick_search_scores_far_fewer(spark, costs, monkeypatch):
     monkeypatch.setattr(neighbors, "CROWD", 50)
     monkeypatch.setattr(search, "TILE", 64)
     scan, multiply, shuffled = search.scan_tiles, neighbors._multiply, []
@@ -146,18 +186,21 @@ def test_many_hubs_per_user_shuffle_a_linear_number_of_pairs_and_the_quick_searc
 
     def graph(users, exhaustive):
         shuffled.clear()
+        costs.scored.value = 0
         found = NeighborSearch(frame(spark, crowded_ratings(users), RATINGS), USERS, 2).nearest(10, exhaustive)
-        return tuples(found, "id", "other_id", "similarity"), sum(shuffled)
+        return tuples(found, "id", "other_id", "similarity"), sum(shuffled), costs.scored.value
 
-    (_, half_cost), (exact, cost), (quick, quick_cost) = graph(600, True), graph(1200, True), graph(1200, False)
+    (_, half_cost, _), (exact, cost, scored) = graph(600, True), graph(1200, True)
     cosines, expected = dense_neighbors(crowded_ratings(1200), 10)
     assert_rows(exact, expected)
-    assert cost < 2.5 * half_cost
+    assert cost < 2.5 * half_cost and cost < 50 * 1200
+    assert scored <= 1200**2
 
+    quick, quick_cost, quick_scored = graph(1200, False)
     assert all(value == pytest.approx(cosines[int(a[1:]), int(b[1:])]) for a, b, value in quick)
     assert sum(row[2] for row in quick) >= 0.9 * sum(row[2] for row in exact)
     assert len({row[0] for row in quick}) >= 0.95 * 1200
-    assert quick_cost < cost / 3
+    assert quick_scored < scored / 3 and quick_cost < 50 * 1200
 
 
 def test_estimated_pairs_are_close_to_the_truth(spark):
