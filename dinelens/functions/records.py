@@ -1,4 +1,4 @@
-"""Strict parsing of single JSON and CSV lines.
+"""Parsing single JSON lines and CSV records.
 
 Spark's own readers repair or coerce what they can. These expressions instead tell a sound line
 from a damaged one, so that the damaged one can be set aside.
@@ -13,6 +13,10 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A quoted field with inner quotes doubled, an unquoted field, or an empty one.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
+_SOUND_RECORD = rf"\A(?:{_CSV_FIELD},)++\z"
+
+# What stands between a field's quotes.
+_QUOTED = r'(?:[^"]++|"")*+'
 
 
 def json_object(line: str, keys: Iterable[str]) -> Column:
@@ -53,7 +57,25 @@ def csv_fields(line: str) -> Column:
     """The unquoted fields of a comma-separated line; null if its quoting is broken."""
     delimited = F.concat(line, F.lit(","))
     written = F.regexp_extract_all(delimited, F.lit(f"({_CSV_FIELD}),"), 1)
-    return F.when(delimited.rlike(rf"\A(?:{_CSV_FIELD},)++\z"), F.transform(written, _unquote))
+    return F.when(delimited.rlike(_SOUND_RECORD), F.transform(written, _unquote))
+
+
+def lenient_csv_fields(record: str) -> Column:
+    """The unquoted fields of any record. Text after a closing quote joins its field, and none need close."""
+    field = F.lit(f',(?:"({_QUOTED})"?+)?+([^,]*+)')
+    quoted, rest = (F.regexp_extract_all(F.concat(F.lit(","), record), field, group) for group in (1, 2))
+    unquoted = F.zip_with(quoted, rest, lambda inner, outer: F.concat(F.replace(inner, F.lit('""'), F.lit('"')), outer))
+    return F.when(F.col(record).contains('"'), unquoted).otherwise(F.split(record, ","))
+
+
+def has_sound_quotes(record: str) -> Column:
+    """Whether every quoted field of a record is closed, and ends there."""
+    return ~F.col(record).contains('"') | F.concat(record, F.lit(",")).rlike(_SOUND_RECORD)
+
+
+def ends_in_quotes(text: Column) -> Column:
+    """Whether the start of a record breaks off inside a quoted field."""
+    return text.rlike(rf'\A(?:(?:"{_QUOTED}"[^,]*+|[^",][^,]*+|),)*+"{_QUOTED}\z')
 
 
 def _unquote(field: Column) -> Column:

@@ -1,8 +1,7 @@
 """Jobs that load delivered files and merge them into stored tables.
 
 A stored table starts from the archive on the first run in an output folder. Later runs in the
-same folder merge into it, and repeating a run changes nothing. Raw files are numbered in the
-order of their names, so point later runs at a folder that still holds the earlier files.
+same folder merge into it, and repeating a run changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +12,10 @@ from dinelens.operators.ratings import PAIR, latest_ratings
 from dinelens.operators.usage import term_usage
 from dinelens.plans.run import Run
 from dinelens.settings import DEFAULTS, Settings
+from dinelens.sources.csv_records import check_records, records_of_lines
 from dinelens.sources.deliveries import PARSERS, accepted, fields_by_header, rejected
 from dinelens.sources.schemas import HOSPITAL_POSITIONS
+from dinelens.sources.storage import materialize
 
 
 def ingest_review_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -27,6 +28,17 @@ def ingest_hospital_lines(spark: SparkSession, data_dir: str, settings: Settings
     return _ingest(Run(spark, data_dir, settings), "hospital_lines")
 
 
+def ingest_multiline_csv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Load delivered hospital CSV files whose records may span lines, and quarantine the damaged records."""
+    run = Run(spark, data_dir, settings)
+    checked = check_records(records_of_lines(run.read("hospital_lines")))
+    columns = ("line_id", "file_name", "n_lines", "fields")
+    records = run.save("hospital_records", checked.where("reason is null").select(*columns))
+    damaged = checked.where("reason is not null").select(*columns, "text", "reason")
+    quarantine = run.save("rejected_hospital_records", damaged)
+    return records.selectExpr(*columns, "true as well_formed").union(quarantine.selectExpr(*columns, "false"))
+
+
 def hospital_fields_by_header(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every value of the delivered hospital files under its own file's header name."""
     return fields_by_header(Run(spark, data_dir, settings).read("hospital_lines"))
@@ -41,6 +53,18 @@ def merge_latest_ratings(spark: SparkSession, data_dir: str, settings: Settings
     return merges.with_action(table.read(), stored, PAIR)
 
 
+def delivered_rating_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Preview a merge: each delivered rating beside the stored one, and whether it would take effect.
+
+    Only the stored buckets of the delivery's users are read, and nothing is merged.
+    """
+    run = Run(spark, data_dir, settings)
+    table = run.table("latest_ratings")
+    table.seed(latest_ratings(run.read("reviews")))
+    delivered = materialize(latest_ratings(run.delivered("review_lines", quarantine=False)))
+    return merges.rating_changes(delivered, table.lookup(delivered.select(*PAIR)))
+
+
 def merge_business_updates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Upsert delivered postal codes into the table of businesses; the last line wins."""
     run = Run(spark, data_dir, settings)

@@ -24,6 +24,32 @@ INGEST_HOSPITAL_LINES = query(
     from csv_records left join delivered_reports d using (line_id)""",
 )
 
+INGEST_MULTILINE_CSV = query(
+    """numbered as materialized (
+        select *, row_number() over (partition by file_name order by line_id) as i,
+               i = count(*) over (partition by file_name) as is_last
+        from hospital_lines),
+    growing as (
+        select file_name, 0::bigint as i, false as is_last, 0::bigint as line_id, 0::bigint as n_lines,
+               '' as text, false as is_open
+        from numbered where i = 1
+        union all
+        select *, regexp_full_match(text, '(("([^"]|"")*"([^",][^,]*)?|[^",][^,]*|),)*"([^"]|"")*')
+        from (select n.file_name, n.i, n.is_last, if(is_open, g.line_id, n.line_id) as line_id,
+                     if(is_open, n_lines + 1, 1) as n_lines, if(is_open, text || chr(10), '') || raw_line as text
+              from growing g join numbered n on n.file_name = g.file_name and n.i = g.i + 1)),
+    records as (
+        select line_id, file_name, n_lines, ',' || text || if(is_open, chr(10), '') as written,
+               [replace(regexp_extract(f, '^,"((?:[^"]|"")*)', 1), '""', '"')
+                    || regexp_replace(f, '^,("([^"]|"")*"?)?', '')
+                for f in regexp_extract_all(written, ',("([^"]|"")*"?)?[^,]*')] as fields
+        from growing where text != '' and (is_last or not is_open))""",
+    """select line_id, file_name, n_lines, fields,
+        regexp_full_match(written, '(,("([^"]|"")*"|[^",][^,]*|))+') and len(fields) = len(header) as well_formed
+    from (select *, first(fields) over (partition by file_name order by line_id) as header from records)
+    where fields != header""",
+)
+
 HOSPITAL_FIELDS_BY_HEADER = query(
     DELIVERED_REPORTS,
     """select line_id, header[i] as column_name, nullif(arg_max(fields[i], i), '') as value
@@ -41,6 +67,16 @@ MERGE_LATEST_RATINGS = query(
     from latest n left join ({LATEST_RATINGS}) o using (user_id, business_id)""",
 )
 
+DELIVERED_RATING_CHANGES = query(
+    DELIVERED_REVIEWS,
+    rating_matrix("delivered_reviews"),
+    f"""select n.*, o.stars as stored_stars, o.review_date as stored_date,
+        case when o.user_id is null then 'new'
+             when (n.review_date, n.stars) > (o.review_date, o.stars) then 'newer'
+             when (n.review_date, n.stars) < (o.review_date, o.stars) then 'late' else 'repeated' end as status
+    from latest n left join ({LATEST_RATINGS}) o using (user_id, business_id)""",
+)
+
 MERGE_BUSINESS_UPDATES = query(
     UPDATED_BUSINESSES,
     """select n.*, case when o.business_id is null then 'inserted'

@@ -1,15 +1,19 @@
 """Readers of raw text files: JSON lines, CSV, dictionaries and unparsed deliveries."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dinelens.functions.records import csv_fields
 from dinelens.operators.ranking import number_rows
 from dinelens.operators.skew import join_lookup
+from dinelens.sources.csv_records import file_headers, records_of_files
 from dinelens.sources.tables import Table
 
+MAX_HEADERS = 1000
+
 _OFFSET_BITS = 41
 
 # A file that is written again under the same name is a new delivery.
@@ -22,13 +26,47 @@ def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Quoted, comma-separated records as text columns; header lines are rows like any other."""
-    return spark.read.csv(path, escape='"')
+    """Quoted, comma-separated records as text columns ``_c0``, ``_c1`` and so on.
+
+    A record may span lines, and header lines are rows like any other. There are as many columns as
+    the longest record has fields. A field that is empty or absent is null.
+    """
+    records = records_of_files(spark, path)
+    width = records.agg(F.max(F.size("fields"))).first()[0] or 0
+    return records.select(*(_field(i).alias(f"_c{i}") for i in range(width)))
+
+
+def read_csv_with_header(spark: SparkSession, path: str, required: Sequence[int] = ()) -> DataFrame:
+    """CSV files as in ``read_csv``, with each value under the name that its own file's first record gives it.
 
+    The files may differ in their columns' order, case and presence. The columns are those of the first
+    file by name, then any that later files add. Values beyond their file's header are left out. An empty
+    name becomes ``_c`` and its position, and a repeated one gets its position appended.
 
-def read_csv_with_header(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files that share one header, with their columns named after it."""
-    return spark.read.csv(path, escape='"', header=True)
+    Raises:
+        ValueError: If a file lacks a column that the first has at one of the ``required`` positions,
+            or if there are over ``MAX_HEADERS`` different headers, as with files that have none.
+    """
+    records = records_of_files(spark, path)
+    headers = file_headers(records)
+    layouts = headers.groupBy("header").agg(F.min("file_name").alias("file")).orderBy("file").take(MAX_HEADERS + 1)
+    if len(layouts) > MAX_HEADERS:
+        raise ValueError(f"the files in {path} have over {MAX_HEADERS} different headers")
+    if not layouts:
+        return records.select()
+
+    names, positions = {}, []
+    for header, file in layouts:
+        own = _column_names(header)
+        positions.append({name.lower(): i for i, name in enumerate(own)})
+        names |= {name.lower(): name for name in own if name.lower() not in names}
+        if lacking := [names[key] for key, i in positions[0].items() if i in required and key not in positions[-1]]:
+            raise ValueError(f"{file} lacks the columns {lacking} of {layouts[0].file}")
+    slots = pa.array([[own.get(key, -1) for key in names] for own in positions], pa.list_(pa.int32()))
+    by_header = spark.createDataFrame(pa.table({"header": [header for header, _ in layouts], "slots": slots}))
+    by_file = join_lookup(headers, by_header, ["header"]).drop("header")
+    rows = join_lookup(records, by_file, ["file_name"]).where("position != header_position")
+    return rows.select(*(_field(F.col("slots")[i]) for i in range(len(names)))).toDF(*names.values())
 
 
 def drop_header_rows(records: DataFrame) -> DataFrame:
@@ -96,6 +134,21 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.get(csv_fields("value"), 0).alias("id")).dropna()
 
 
+def _field(position: Column | int) -> Column:
+    return F.nullif(F.get("fields", position), F.lit(""))
+
+
+def _column_names(header: Sequence[str]) -> list[str]:
+    """A header's names, made non-empty and distinct in any case."""
+    names = {}
+    for i, written in enumerate(header):
+        name = written or f"_c{i}"
+        while name.lower() in names:
+            name += f"_{i}"
+        names[name.lower()] = name
+    return list(names.values())
+
+
 def _number_files(files: DataFrame, ledger: Table | None) -> DataFrame:
     if ledger is None:
         return number_rows(files, _DELIVERY)

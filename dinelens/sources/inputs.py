@@ -6,12 +6,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from dinelens.sources import files
-from dinelens.sources.schemas import JSON_KEYS, TABLES, ddl
+from dinelens.sources.schemas import HOSPITAL_POSITIONS, JSON_KEYS, TABLES, ddl
 from dinelens.sources.tables import Table
 
 # By default a stream skips any file that is a week older than the newest, such as a late copy.
 _ANY_AGE = "36500d"
 
+# Spark's own reader, a file per task. It keeps quoted line breaks, and refuses a header that differs from the schema.
+_CHECKED_CSV = {"escape": '"', "header": True, "multiLine": True, "enforceSchema": False}
+
 
 def is_table(path: str | None) -> bool:
     """Whether a path names a Parquet table rather than raw files."""
@@ -36,13 +39,13 @@ def read_input(spark: SparkSession, name: str, path: str | None, ledger: Table |
     if name in ("reviews", "businesses"):
         return _json_records(name, lambda schema: files.read_json_lines(spark, path, schema))
     if name == "hospital_reports":
-        return _hospital_reports(files.read_csv_with_header(spark, path))
+        return _hospital_reports(files.read_csv_with_header(spark, path, list(HOSPITAL_POSITIONS.values())))
     if name.endswith("_lines"):
         return files.read_lines(spark, path, ledger)
     if name == "lexicon":
         return files.read_lexicon(spark, path)
     if name == "pair_requests":
-        return spark.read.schema(ddl(columns)).csv(path, escape='"', header=True)
+        return spark.read.schema(ddl(columns)).csv(path, **_CHECKED_CSV)
     return files.read_ids(spark, path).toDF(*columns)
 
 
@@ -50,7 +53,7 @@ def stream_input(spark: SparkSession, name: str, folder: str, batch_bytes: int)
     """The files in a folder, and all that are added later, as a stream with batches of about that size.
 
     The formats and columns are those of ``read_input``, except that raw deliveries come as
-    ``located_lines``, to be numbered batch by batch.
+    ``located_lines``, to be numbered batch by batch, and that all CSV files must have the same header.
     """
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes).option("maxFileAge", _ANY_AGE)
     if is_table(folder):
@@ -58,8 +61,8 @@ def stream_input(spark: SparkSession, name: str, folder: str, batch_bytes: int)
     if name in ("reviews", "businesses"):
         return _json_records(name, lambda schema: reader.schema(schema).json(folder, mode="FAILFAST"))
     if name == "hospital_reports":
-        header = files.read_csv_with_header(spark, folder).schema
-        return _hospital_reports(reader.schema(header).csv(folder, escape='"', header=True))
+        header = spark.read.csv(folder, **_CHECKED_CSV).schema
+        return _hospital_reports(reader.schema(header).csv(folder, **_CHECKED_CSV))
     if name.endswith("_lines"):
         return files.located_lines(reader.text(folder))
     raise ValueError(f"raw {name} files cannot be streamed")

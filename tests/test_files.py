@@ -101,8 +101,6 @@ def write_raw_files(folder, tables):
 @pytest.mark.parametrize("job", ["recommender_report", "community_health_report"])
 def test_reports_run_on_raw_files_from_the_command_line(spark, tmp_path, capsys, job):
     tables = awkward.tables()
-    # A CSV record is one line, so no field of a file can hold a line break.
-    tables["hospital_reports"] = [row for row in tables["hospital_reports"] if "50\n" not in row]
     cli.main([job, "--output", str(tmp_path / "out"), *write_raw_files(tmp_path / "raw", tables)])
 
     expected = run_sql(write_tables(tmp_path / "tables", **tables), getattr(reports_sql, job.upper()))

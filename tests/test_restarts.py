@@ -14,6 +14,7 @@ from dinelens.outputs import open_table
 from dinelens.plans import (
     deliveries,
     deliveries_sql,
+    neighbors,
     ratings,
     recommendations,
     recommendations_sql,
@@ -38,6 +39,8 @@ def data_dir(tmp_path_factory):
         ("stream_review_ingest", "live_reviews", "batch-1"),
         ("stream_latest_ratings", "live_ratings", "batch-1"),
         ("stream_business_support", "live_raters", "batch-1"),
+        ("stream_business_support", "live_business_support", "batch-0"),
+        ("stream_business_support", "live_business_support", "batch-1"),
         ("stream_score_new_reviews", "live_scores", "batch-1"),
         ("stream_zip_term_usage", "live_term_counts", "batch-1"),
         ("stream_weekly_term_mentions", "live_weekly_counts", "batch-1"),
@@ -56,8 +59,8 @@ def test_a_stopped_job_ends_with_the_same_result(
 ):
     write = tables.write_new
 
-    def write_and_stop(rows, path):
-        written = write(rows, path)
+    def write_and_stop(rows, path, **layout):
+        written = write(rows, path, **layout)
         if f"/{table}/" in path and path.endswith(label):
             raise RuntimeError("stopped by the test")
         return written
@@ -110,7 +113,6 @@ def deliver(folder, name, rows, file_name):
 )
 def test_every_stream_takes_in_files_that_arrive_between_runs(spark, tmp_path, job, name, inbox):
     rows = awkward.tables()
-    rows["hospital_reports"] = [row for row in rows["hospital_reports"] if "50\n" not in row]
     folder, half = write_tables(tmp_path / "tables", **rows), len(rows[name]) // 2
     settings = Settings(inputs={name: str(tmp_path / inbox)}, output_dir=str(tmp_path / "output"))
     for file_name, part in (("z-earlier", rows[name][:half]), ("a-later", rows[name][half:])):
@@ -167,6 +169,23 @@ def test_a_later_job_can_start_from_the_stored_matrix(spark, data_dir, tmp_path)
     assert_tables(result.toArrow(), run_sql(data_dir, recommendations_sql.RECOMMEND_USER_BASED))
 
 
+@pytest.mark.parametrize(
+    "search, table, job, other",
+    [
+        (neighbors.all_user_neighbors, "user_neighbors", "predict_user_based", "predict_item_based"),
+        (neighbors.similar_businesses, "business_neighbors", "predict_item_based", "predict_user_based"),
+    ],
+)
+def test_a_later_job_predicts_from_the_stored_graph(spark, data_dir, tmp_path, monkeypatch, search, table, job, other):
+    search(spark, data_dir, Settings(output_dir=str(tmp_path)))
+    monkeypatch.delattr(neighbors.NeighborSearch, "nearest")
+    settings = Settings(neighbor_table=f"{tmp_path}/{table}")
+    expected = run_sql(data_dir, getattr(recommendations_sql, job.upper()))
+    assert_tables(jobs()[job](spark, data_dir, settings).toArrow(), expected)
+    with pytest.raises(ValueError, match="does not list"):
+        jobs()[other](spark, data_dir, settings)
+
+
 def test_deliveries_can_be_merged_one_at_a_time_and_out_of_order(spark, data_dir, tmp_path):
     rows = awkward.tables()
     settings = Settings(output_dir=str(tmp_path / "output"))
