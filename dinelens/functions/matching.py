@@ -3,100 +3,119 @@
 This scan reads every byte of every review, so it sets the cost of all text jobs. Spark's
 built-in for it is a regular expression with one branch per term. Walking a trie over a whole
 Arrow batch, all word starts in step, is several times faster and finds overlapping terms too.
+
+A large lexicon is cut into *shards* of consecutive needles, each a trie that is broadcast on its
+own. A word start is only walked through the shards that have a needle with its first byte.
 """
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Tasks carry this module with them, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Nearly all steps start near the root. So many states look up the next in a table, the others search.
 DENSE_STATES = 4096
 
 _ROOT = 1
 # This byte never occurs in UTF-8, so no term can match across it.
 _BETWEEN_TEXTS = 0xFF
+_ASCII_WORD = np.array([i < 128 and (chr(i).isalnum() or chr(i) == "_") for i in range(256)])
 
 
-class Pattern(NamedTuple):
-    """A ``term``, the ``needle`` that is searched for, and whether the word may go on after it."""
-
-    term: str
-    needle: str
-    is_prefix: bool
+class Trie(NamedTuple):
+    """The needles of one shard. States are numbered level by level, and 0 means that no needle is left.
 
-
-def find_patterns(text: Column, patterns: Sequence[Pattern], with_words: bool = False) -> Column:
-    """The term of every match in a text, repeats included; empty for null text.
-
-    A needle matches where no word character precedes it and, unless it is a prefix, none follows.
-    ``with_words`` gives ``(term, word)`` structs, the word being the match up to its word's end.
+    Attributes:
+        edges: Sorted, as ``256 * state + byte``. The first leads to the state after the root, and so on.
+        steps: The next state for every such number up to some size.
+        is_ending: Whether a needle ends in each state.
+        endings: The last state of each needle, ascending. ``is_prefix`` and ``terms`` are in this order.
     """
-    edges, targets, endings = _build_trie([pattern.needle for pattern in patterns])
-    steps = np.zeros(256 * min(_ROOT + 1 + len(edges), DENSE_STATES), np.int32)
-    steps[edges[edges < len(steps)]] = targets[edges < len(steps)]
-    by_ending = np.argsort(endings, kind="stable")
-    ending_count = np.bincount(endings, minlength=_ROOT + 1 + len(edges))
-    ending_start = np.cumsum(ending_count) - ending_count
-    is_prefix = np.array([pattern.is_prefix for pattern in patterns], dtype=bool)
-    terms = pa.array([pattern.term for pattern in patterns], pa.string())
-    ascii_word = np.array([i < 128 and (chr(i).isalnum() or chr(i) == "_") for i in range(256)])
-
-    # The helpers are nested so that they are shipped with the function to workers that lack
-    # this package.
-    def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-
-    def lay_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All bytes with a gap around each text, which of them are in words, and the gaps."""
-        texts = texts.fill_null("").cast(pa.large_string())
-        _, offsets, content = texts.buffers()
-        offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        content = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]]
-        data = np.insert(content, offsets - offsets[0], _BETWEEN_TEXTS)
-        in_word = ascii_word[data]
-        wide = np.flatnonzero((data >= 0x80) & (data != _BETWEEN_TEXTS))
-        chars = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<U1")
-        in_word[wide] = np.char.isalnum(chars)[np.cumsum(data[wide] >= 0xC0) - 1]
-        return data, in_word, offsets - offsets[0] + np.arange(len(offsets))
-
-    def follow(wanted: np.ndarray) -> np.ndarray:
-        """The state at the end of each edge, or 0 if the trie has no such edge."""
-        reached = steps.take(wanted, mode="clip")
-        deep = np.flatnonzero(wanted >= len(steps))
-        nearest = np.minimum(np.searchsorted(edges, wanted[deep]), len(edges) - 1)
-        reached[deep] = targets[nearest] * (edges[nearest] == wanted[deep])
+
+    edges: np.ndarray
+    steps: np.ndarray
+    is_ending: np.ndarray
+    endings: np.ndarray
+    is_prefix: np.ndarray
+    terms: pa.Array
+
+    def follow(self, wanted: np.ndarray) -> np.ndarray:
+        """The state at the end of each edge, or 0 if there is no such edge."""
+        reached = self.steps.take(wanted, mode="clip")
+        deep = np.flatnonzero(wanted >= len(self.steps))
+        nearest = np.searchsorted(self.edges, wanted[deep].astype(self.edges.dtype))
+        reached[deep] = (_ROOT + 1 + nearest) * (self.edges.take(nearest, mode="clip") == wanted[deep])
         return reached
 
-    def walk(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The start, end and pattern of every needle that begins at one of the starts."""
+    def walk(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The start, end and index of every needle that begins at one of the starts."""
         found = [np.empty((3, 0), np.int64)]
         state, length = np.full(len(starts), _ROOT), 0
         while len(starts):
-            state = follow(state.astype(np.int64) << 8 | data[starts + length])
+            state = self.follow(state.astype(np.int64) << 8 | data[starts + length])
             alive = np.flatnonzero(state)
             starts, state, length = starts[alive], state[alive], length + 1
-            ended = np.flatnonzero(ending_count[state])
-            counts = ending_count[state[ended]]
-            begin = np.repeat(starts[ended], counts)
-            pattern = by_ending[ranges(ending_start[state[ended]], counts)]
-            found.append(np.stack([begin, begin + length, pattern]))
+            ended = np.flatnonzero(self.is_ending[state])
+            first, last = (np.searchsorted(self.endings, state[ended], side) for side in ("left", "right"))
+            begin = np.repeat(starts[ended], last - first)
+            found.append(np.stack([begin, begin + length, _ranges(first, last - first)]))
         return np.hstack(found)
 
+
+def build_trie(terms: pa.Array, needles: pa.Array, is_prefix: pa.Array) -> Trie:
+    """Compile each term's non-empty needle, and whether the word may go on after it."""
+    data, offsets = _bytes_of(needles)
+    states, levels, count = np.full(len(needles), _ROOT), [np.empty(0, np.int64)], _ROOT + 1
+    unfinished, cursors = np.arange(len(needles)), offsets[:-1]
+    while len(unfinished):
+        level, child = np.unique(states[unfinished] << 8 | data[cursors], return_inverse=True)
+        states[unfinished], count = count + child, count + len(level)
+        levels.append(level)
+        goes_on = cursors + 1 < offsets[unfinished + 1]
+        unfinished, cursors = unfinished[goes_on], cursors[goes_on] + 1
+
+    edges = np.concatenate(levels).astype(np.uint32 if count <= 1 << 24 else np.int64)
+    steps = np.zeros(256 * min(count, DENSE_STATES), np.int32)
+    shallow = edges[edges < len(steps)]
+    steps[shallow] = _ROOT + 1 + np.arange(len(shallow))
+    order = np.argsort(states, kind="stable")
+    is_ending = np.bincount(states, minlength=count) > 0
+    endings = states[order].astype(np.int32)
+    return Trie(edges, steps, is_ending, endings, np.asarray(is_prefix)[order], terms.take(order))
+
+
+def find_terms(text: Column, shards: Sequence[Broadcast], with_words: bool = False) -> Column:
+    """The term of every match in a text, repeats included; empty for null text.
+
+    Each of the one or more ``shards`` holds the fields of a ``Trie``. A needle matches where no word
+    character precedes it and, unless it is a prefix, none follows. ``with_words`` gives ``(term, word)``
+    structs, the word being the match up to its word's end.
+    """
+
     def scan(texts: pa.Array) -> pa.Array:
-        data, in_word, gaps = lay_out(texts)
+        data, in_word, gaps = _lay_out(texts)
         breaks = np.flatnonzero(~in_word)
-        found = walk(data, breaks[:-1] + 1)
-        found = found[:, is_prefix[found[2]] | ~in_word[found[1]]]
-        start, end, pattern = found[:, np.argsort(found[0], kind="stable")]
-        values = terms.take(pattern)
+        tries, spans, terms = [Trie(*shard.value) for shard in shards], [], []
+        for trie, starts in zip(tries, _route(data, breaks[:-1] + 1, tries)):
+            found = trie.walk(data, starts)
+            found = found[:, trie.is_prefix[found[2]] | ~in_word[found[1]]]
+            spans.append(found[:2])
+            terms.append(trie.terms.take(found[2]))
+        start, end = np.hstack(spans)
+        order = np.argsort(start, kind="stable")
+        start, end, values = start[order], end[order], pa.concat_arrays(terms).take(order)
         if with_words:
             sizes = breaks[np.searchsorted(breaks, end)] - start
             bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-            buffers = pa.py_buffer(bounds), pa.py_buffer(data[ranges(start, sizes)])
+            buffers = pa.py_buffer(bounds), pa.py_buffer(data[_ranges(start, sizes)])
             matched = pa.StringArray.from_buffers(len(sizes), *buffers)
             values = pa.StructArray.from_arrays([values, matched], ["term", "word"])
         return pa.ListArray.from_arrays(np.searchsorted(start, gaps).astype(np.int32), values)
@@ -105,17 +124,34 @@ def find_patterns(text: Column, patterns: Sequence[Pattern], with_words: bool =
     return F.arrow_udf(scan, f"array<{element}>")(F.make_valid_utf8(text))
 
 
-def _build_trie(needles: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted edges as ``256 * state + byte``, where each leads, and each needle's last state.
+def _route(data: np.ndarray, starts: np.ndarray, tries: Sequence[Trie]) -> Iterable[np.ndarray]:
+    """For each trie, the starts whose first byte it may know."""
+    if len(tries) == 1:
+        return [starts]
+    counts = np.bincount(data[starts], minlength=256)
+    by_byte, firsts = starts[np.argsort(data[starts], kind="stable")], np.cumsum(counts) - counts
+    known = (np.flatnonzero(trie.follow(_ROOT << 8 | np.arange(256))) for trie in tries)
+    return (by_byte[_ranges(firsts[openers], counts[openers])] for openers in known)
 
-    States are numbered level by level, so those near the root come first.
-    """
-    edges: dict[int, int] = {}
-    endings, depth = [_ROOT] * len(needles), 0
-    unfinished = [(i, needle.encode()) for i, needle in enumerate(needles)]
-    while unfinished := [(i, needle) for i, needle in unfinished if len(needle) > depth]:
-        for i, needle in unfinished:
-            endings[i] = edges.setdefault(endings[i] << 8 | needle[depth], _ROOT + 1 + len(edges))
-        depth += 1
-    ordered = np.array(sorted(edges.items()), np.int64).reshape(-1, 2)
-    return *np.ascontiguousarray(ordered.T), np.array(endings, np.int64)
+
+def _lay_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes with a gap around each text, which of them are in words, and the gaps."""
+    content, offsets = _bytes_of(texts.fill_null(""))
+    data = np.insert(content, offsets, _BETWEEN_TEXTS)
+    in_word = _ASCII_WORD[data]
+    wide = np.flatnonzero((data >= 0x80) & (data != _BETWEEN_TEXTS))
+    chars = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<U1")
+    in_word[wide] = np.char.isalnum(chars)[np.cumsum(data[wide] >= 0xC0) - 1]
+    return data, in_word, offsets + np.arange(len(offsets))
+
+
+def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts end to end, and the offsets at which they start and end."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, content = texts.buffers()
+    offsets = np.frombuffer(offsets or bytes(8), np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())

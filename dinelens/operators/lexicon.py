@@ -1,19 +1,26 @@
 """The lexicon: words and phrases to look for, where a trailing ``*`` marks a prefix."""
 
-from functools import reduce
+from functools import cached_property, reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinelens.functions.literals import array_literal
-from dinelens.functions.matching import Pattern, find_patterns
+from dinelens.functions.matching import build_trie, find_terms
 from dinelens.functions.text import leading_word, openings
 from dinelens.operators.ranking import number_rows
 from dinelens.operators.skew import join_lookup
-from dinelens.sources.storage import materialize
+from dinelens.sources.storage import measure
 
-MAX_SHIPPED_TERMS = 200_000
-MAX_SHIPPED_BYTES = 4 << 20
+SHARD_TERMS = 200_000
+SHARD_BYTES = 4 << 20
+
+# At these limits the shards take up to about 300 MB in each Python worker.
+MAX_SHIPPED_TERMS = 4_000_000
+MAX_SHIPPED_BYTES = 32 << 20
 
 
 def prepare_lexicon(lines: DataFrame) -> DataFrame:
@@ -38,24 +45,23 @@ class Lexicon:
     before it and, unless the term is a prefix, none just after it. Case is ignored, except that
     with ``mixed_case`` a term that is no prefix must appear as written.
 
-    A lexicon of checked size is shipped to every task, and the text is never shuffled. A larger
-    one stays a table and is matched by a join.
+    A lexicon of checked size is compiled into shards that are broadcast once, and the text is never
+    shuffled. A larger one stays a table and is matched by a join.
     """
 
     def __init__(self, lines: DataFrame, mixed_case: bool = False) -> None:
         self._mixed_case = mixed_case
         terms = prepare_lexicon(lines)
-        head = terms.orderBy("term").limit(MAX_SHIPPED_TERMS + 1).toArrow()
-        self._shipped = head.to_pylist()
-        size = sum(max(len(row[name].encode()) for name in ("term", "stem")) for row in self._shipped)
-        if head.num_rows <= MAX_SHIPPED_TERMS and size <= MAX_SHIPPED_BYTES:
-            self.terms = lines.sparkSession.createDataFrame(head)
-            self.size = head.num_rows
-        else:
-            self._shipped = None
-            self._numbered = materialize(number_rows(terms, ["term"]))
-            self.terms = self._numbered.drop("position")
-            self.size = self.terms.count()
+        few = min(SHARD_TERMS, MAX_SHIPPED_TERMS)
+        self._shipped, self._numbered = terms.orderBy("term").limit(few + 1).toArrow(), None
+        if len(self._shipped) <= few and self._shipped["term"].nbytes <= SHARD_BYTES:
+            self.terms, self.size = lines.sparkSession.createDataFrame(self._shipped), len(self._shipped)
+            return
+        length = "sum(greatest(octet_length(term), octet_length(stem)))"
+        self._numbered, self.size, length = measure(number_rows(terms, ["term"]), "count(*)", length)
+        self.terms = self._numbered.drop("position")
+        fits = self.size <= MAX_SHIPPED_TERMS and length <= MAX_SHIPPED_BYTES
+        self._shipped = self.terms.toArrow() if fits else None
 
     @property
     def is_shipped(self) -> bool:
@@ -69,25 +75,31 @@ class Lexicon:
         """
         if self._shipped is None:
             return self._find_by_join(rows, with_words)
-        found = []
-        for text, needle, kinds in self._passes():
-            patterns = [
-                Pattern(row["term"], row[needle], row["is_prefix"])
-                for row in self._shipped
-                if row["is_prefix"] in kinds
-            ]
-            found.append(find_patterns(text, patterns, with_words))
+        found = [find_terms(text, shards, with_words) for (text, _, _), shards in zip(self._passes(), self._shards)]
         return rows.withColumn("matches", F.concat(*found)).drop("text")
 
     def for_each_term(self, rows: DataFrame, name: str = "term") -> DataFrame:
         """Repeat every row once per term, for results that also list unmentioned terms."""
-        if self._shipped is not None:
-            terms = array_literal([row["term"] for row in self._shipped], "string")
+        if self._numbered is None:
+            terms = array_literal(self._shipped["term"].to_pylist(), "string")
             return rows.withColumn(name, F.explode(terms))
         slots = rows.selectExpr("*", f"explode(sequence(1L, {self.size}L)) as _slot")
         terms = self._numbered.selectExpr("position as _slot", f"term as {name}")
         return slots.join(terms, "_slot").drop("_slot")
 
+    @cached_property
+    def _shards(self) -> list[list[Broadcast]]:
+        """The tries of each pass. Their needles are consecutive, so that few of them share a first byte."""
+
+        def broadcast(needle: str, kinds: list[bool]) -> list[Broadcast]:
+            chosen = self._shipped.filter(pc.is_in(self._shipped["is_prefix"], pa.array(kinds))).sort_by(needle)
+            columns = [chosen[name].combine_chunks() for name in ("term", needle, "is_prefix")]
+            starts = range(0, max(len(chosen), 1), SHARD_TERMS)
+            tries = (build_trie(*(column.slice(start, SHARD_TERMS) for column in columns)) for start in starts)
+            return [self.terms.sparkSession.sparkContext.broadcast(tuple(trie)) for trie in tries]
+
+        return [broadcast(needle, kinds) for _, needle, kinds in self._passes()]
+
     def _passes(self) -> list[tuple[Column, str, list[bool]]]:
         """Per pass over the text: the text, the needle column and the ``is_prefix`` values."""
         if self._mixed_case:

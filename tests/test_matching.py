@@ -54,6 +54,24 @@ def test_both_ways_of_matching_find_every_occurrence(spark, monkeypatch, max_shi
     assert_matches(spark, TEXTS, awkward.TERMS, mixed_case)
 
 
+@pytest.mark.parametrize("mixed_case", [False, True])
+def test_a_lexicon_in_many_shards_finds_every_occurrence(spark, monkeypatch, mixed_case):
+    monkeypatch.setattr(lexicon_module, "SHARD_TERMS", 2)
+    assert_matches(spark, TEXTS, awkward.TERMS, mixed_case)
+
+
+def test_a_million_terms_match_without_shuffling_the_text(spark):
+    word = "lower(conv(xxhash64({}), 10, 36))"
+    term = f"{word.format('id')} || if(id % 2 = 0, '*', '') as term"
+    lexicon = Lexicon(spark.range(1_000_000).selectExpr("id as line_id", term))
+    text = f"concat_ws(' ', 'no', upper({word.format('id')}), {word.format('id + 1')} || 's') as text"
+    found = lexicon.find(spark.range(0, 1_500_000, 75).selectExpr("id", text))
+
+    assert lexicon.size == 1_000_000 and "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    counts = dict(tuples(found.selectExpr("id", "size(matches) as matches")))
+    assert counts == {i: (i < 1_000_000) * (1 + i % 2) for i in range(0, 1_500_000, 75)}
+
+
 def test_terms_are_found_beyond_the_dense_part_of_the_trie(spark, monkeypatch):
     monkeypatch.setattr(matching, "DENSE_STATES", 5)
     assert_matches(spark, TEXTS, awkward.TERMS)
