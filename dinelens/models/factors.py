@@ -5,23 +5,19 @@ row, whose axis is ``overall``, holds the mean and the range of the training sta
 loading a model is writing and reading that table.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinelens.models.biases import fit_biases
+from dinelens.models.least_squares import Objective, factorize
 from dinelens.operators.cones import best_dense_matches
 from dinelens.operators.predictions import exclude_rated
-from dinelens.operators.ranking import number_rows, top_per_group
-from dinelens.operators.ratings import BUSINESSES, PAIR, USERS, Axis, both_axes
-from dinelens.operators.skew import join_lookup, task_count
-from dinelens.sources.storage import is_small, materialize
+from dinelens.operators.ranking import top_per_group
+from dinelens.operators.ratings import BUSINESSES, PAIR, USERS, Axis
+from dinelens.operators.skew import join_lookup
+from dinelens.sources.storage import materialize
 
-# ALS solves each id in one task. An id with more ratings than this is trained in slices.
+# The ratings of an id that has more than this are summed by several tasks. The model is the same.
 MAX_RATINGS_PER_SLICE = 1_000_000
 
 
@@ -38,8 +34,8 @@ def fit_rating_model(
         .withColumn("mean", overall.select("bias").scalar())
         .selectExpr(*PAIR, "stars - mean - user.bias - business.bias as stars")
     )
-    als = ALS(rank=rank, regParam=penalty, maxIter=iterations, seed=seed)
-    model = biases.join(_factorize(materialize(residuals), als), ["axis", "id"])
+    factors = factorize(materialize(residuals), Objective(rank, penalty), iterations, seed, MAX_RATINGS_PER_SLICE)
+    model = biases.join(factors, ["axis", "id"])
     return model.unionByName(overall, allowMissingColumns=True)
 
 
@@ -73,9 +69,9 @@ def fit_visit_model(
     iterations: int = 6,
 ) -> DataFrame:
     """Fit factors to who rated what, whatever the stars (Hu, Koren and Volinsky, 2008)."""
-    als = ALS(rank=rank, regParam=penalty, alpha=confidence, maxIter=iterations, seed=seed, implicitPrefs=True)
     visits = training.selectExpr(*PAIR, "1d as stars")
-    return _factorize(visits, als).selectExpr("axis", "id", "0d as bias", "factors")
+    factors = factorize(visits, Objective(rank, penalty, confidence), iterations, seed, MAX_RATINGS_PER_SLICE)
+    return factors.selectExpr("axis", "id", "0d as bias", "factors")
 
 
 def recommend_visits(model: DataFrame, visited: DataFrame, n: int) -> DataFrame:
@@ -102,78 +98,3 @@ def _with_nodes(pairs: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
     for axis in (USERS, BUSINESSES):
         pairs = join_lookup(pairs, side(axis), [axis.id], how)
     return pairs
-
-
-def _factorize(matrix: DataFrame, als: ALS) -> DataFrame:
-    """The ``(axis, id, factors)`` of a matrix.
-
-    Each slice of a hot id sees a share of its ratings. At the end the id is solved once more,
-    from all of them.
-    """
-    counts = both_axes(matrix).groupBy("axis", "id").agg(
-        F.expr(f"ceil(count(*) / {MAX_RATINGS_PER_SLICE}) as slices")
-    )
-    if matrix.isEmpty():
-        return counts.selectExpr("axis", "id", "cast(null as array<double>) as factors")
-    slices = number_rows(counts.selectExpr("*", "explode(sequence(1, slices)) as slice"), ["axis", "id", "slice"])
-    ratings = materialize(
-        _with_nodes(matrix, slices.where("slice = 1"), "inner").selectExpr(
-            "user.position + pmod(xxhash64(business_id), user.slices) as user",
-            "business.position + pmod(xxhash64(user_id), business.slices) as item",
-            "stars as rating",
-        )
-    )
-    model = als.setNumBlocks(4 if is_small(ratings) else task_count(ratings.sparkSession)).fit(ratings)
-
-    add = "(total, part) -> zip_with(total, part, (a, b) -> a + b / slices)"
-    factors = (
-        slices.join(model.userFactors.union(model.itemFactors).toDF("position", "part"), "position")
-        .groupBy("axis", "id", "slices")
-        .agg(F.expr("collect_list(part) as parts"))
-        .selectExpr("axis", "id", "slices", f"aggregate(parts, array_repeat(0d, {als.getRank()}), {add}) as factors")
-    )
-    for axis, other in ((BUSINESSES, USERS), (USERS, BUSINESSES)):
-        is_hot = f"axis = '{axis.name}' and slices > 1"
-        if not slices.where(is_hot).isEmpty():
-            factors = materialize(factors)
-            entries = join_lookup(axis.entries(matrix), factors.where(is_hot).select("id"), ["id"], "semi")
-            solved = _solve_whole(entries, factors.where(f"axis = '{other.name}'").select("id", "factors"), als)
-            factors = factors.where(f"not ({is_hot})").union(solved.selectExpr(f"'{axis.name}'", "id", "1", "factors"))
-    return factors.drop("slices")
-
-
-def _solve_whole(entries: DataFrame, others: DataFrame, als: ALS) -> DataFrame:
-    """The ``(id, factors)`` that a step of ALS gives these ids against the other side's factors.
-
-    The normal equations are summed where the ratings lie, so only small matrices meet per id.
-    """
-    rank, penalty, confidence = als.getRank(), als.getRegParam(), als.getAlpha()
-    base, weight = np.zeros((rank, rank)), 1.0
-    if als.getImplicitPrefs():
-        everyone = _normal_equations(others.selectExpr("0 as id", "factors", "0d as stars")).first()
-        base, weight = np.reshape(everyone["sums"][:-1], (rank + 1, rank))[:-1], confidence
-        entries = entries.withColumn("stars", F.lit(1 + confidence))
-
-    def solve(sums: np.ndarray) -> np.ndarray:
-        products, ratings = sums[:-1].reshape(rank + 1, rank), sums[-1]
-        return np.linalg.solve(base + weight * products[:-1] + penalty * ratings * np.eye(rank), products[-1])
-
-    solve_each = F.pandas_udf(lambda sums: sums.map(solve), "array<double>")
-    rated = join_lookup(entries, others.withColumnRenamed("id", "feature"), ["feature"])
-    return _normal_equations(rated).select("id", solve_each("sums").alias("factors"))
-
-
-def _normal_equations(rated: DataFrame) -> DataFrame:
-    """Per ``id``, the ``sums`` of factors times factors, of stars times factors, and of ones."""
-
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for key, rows in batch.groupby("id"):
-                vectors = np.stack(rows["factors"])
-                sums = np.append(np.column_stack([vectors, rows["stars"]]).T @ vectors, len(rows))
-                yield pd.DataFrame({"id": key, "cell": range(len(sums)), "part": sums})
-
-    schema = f"id {dict(rated.dtypes)['id']}, cell long, part double"
-    parts = rated.select("id", "factors", "stars").mapInPandas(add_up, schema)
-    cells = parts.groupBy("id", "cell").agg(F.expr("sum(part) as total"))
-    return cells.groupBy("id").agg(F.expr("sort_array(collect_list(struct(cell, total))).total as sums"))

@@ -5,7 +5,7 @@ word, left and right apart (Levy, Goldberg and Dagan, 2015). It is built by coun
 all of the text, spreads over any number of tasks and is the same in every run.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinelens.functions.numbers import round_coefficient
@@ -13,18 +13,15 @@ from dinelens.functions.text import words
 from dinelens.operators.lexicon import Lexicon
 from dinelens.operators.products import cross_products
 from dinelens.operators.ranking import top_per_group
-from dinelens.operators.skew import use_all_cores
+from dinelens.operators.skew import join_lookup, use_all_cores
 from dinelens.sources.storage import materialize
 
-# A context needs one in so many of all occurrences, so there are at most this many contexts.
-RAREST_CONTEXT = 200_000
-
 # Flattening the context counts keeps rare contexts from dominating the vectors.
 _SMOOTHING = 0.75
 
 
 def word_vectors(reviews: DataFrame, min_count: int = 10) -> DataFrame:
-    """Unit vectors as ``(word, occurrences, context, weight)``, for words that occur enough."""
+    """Unit vectors as ``(word, occurrences, context, weight)``; words and contexts need ``min_count`` uses."""
     padded = use_all_cores(reviews).select(
         F.concat(F.lit(["^"]), words("text"), F.lit(["$"])).alias("words")
     )
@@ -39,13 +36,11 @@ def word_vectors(reviews: DataFrame, min_count: int = 10) -> DataFrame:
     contexts = materialize(
         sides.groupBy("context").agg(F.expr("sum(count) as uses"), F.expr(f"pow(sum(count), {_SMOOTHING}) as pull"))
     )
-    uses, pull = contexts.selectExpr("nvl(sum(uses), 0)", "nvl(sum(pull), 1d)").first()
-    frequent = contexts.where(F.col("uses") >= max(min_count, uses / RAREST_CONTEXT))
-    dimensions = frequent.select("context", (F.col("pull") / pull).alias("share"))
-    information = (
-        sides.join(F.broadcast(dimensions), "context")
-        .join(vocabulary.where(f"occurrences >= {min_count}"), "word")
-        .selectExpr("word", "occurrences", "context", "ln(count / occurrences / 2 / share) as weight")
+    pull = contexts.selectExpr("sum(pull)").scalar()
+    dimensions = contexts.where(f"uses >= {min_count}").select("context", (F.col("pull") / pull).alias("share"))
+    known = join_lookup(sides, materialize(vocabulary.where(f"occurrences >= {min_count}")), ["word"])
+    information = join_lookup(known, dimensions, ["context"]).selectExpr(
+        "word", "occurrences", "context", "ln(count / occurrences / 2 / share) as weight"
     )
     return _unit_length(information.where("weight > 0"), "word")
 
@@ -80,6 +75,6 @@ def suggest_words(vectors: DataFrame, lexicon: Lexicon, k: int = 5) -> DataFrame
 
 
 def _unit_length(weights: DataFrame, owner: str) -> DataFrame:
-    # A vector has at most RAREST_CONTEXT rows.
-    length = F.sqrt(F.sum(F.expr("weight * weight")).over(Window.partitionBy(owner)))
-    return weights.withColumn("weight", F.col("weight") / length)
+    weights = materialize(weights)
+    lengths = weights.groupBy(owner).agg(F.expr("sqrt(sum(weight * weight)) as length"))
+    return join_lookup(weights, lengths, [owner]).withColumn("weight", F.expr("weight / length")).drop("length")

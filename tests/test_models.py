@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from dinelens.models import biases, clusters, dirichlet, factors, meanings, regression, stars, topics
+from dinelens.models.least_squares import Objective, factorize
 from dinelens.operators import cones, search
 from dinelens.operators.corpus import Corpus
 from dinelens.operators.evaluation import hold_out_latest, prediction_errors
@@ -73,21 +74,38 @@ def test_visit_lists_are_the_best_of_the_model_and_find_the_next_visit(spark, tm
     assert len(set(listed) & set(tuples(held_out, "user_id", "business_id"))) > 0.9 * 240
 
 
-def test_a_hot_business_in_slices_gives_the_same_visit_lists(spark, monkeypatch):
+def test_a_hot_business_in_slices_gives_the_same_visit_lists_and_scores(spark, monkeypatch):
     rng = random.Random(5)
     rows = [(f"u{u}", f"town{u % 4}-{b}", 3.0) for u in range(160) for b in rng.sample(range(8), 6)]
     training = frame(spark, rows + [(f"u{u}", "hot", 3.0) for u in range(40, 160)], RATINGS)
 
     def lists():
         listed = factors.recommend_visits(factors.fit_visit_model(training, seed=1, rank=4, iterations=10), training, 3)
-        return {(user, business) for user, _, business, _ in tuples(listed) if int(user[1:]) < 40}
+        return {(user, business): score for user, _, business, score in tuples(listed) if int(user[1:]) < 40}
 
     whole = lists()
     monkeypatch.setattr(factors, "MAX_RATINGS_PER_SLICE", 40)
-    assert lists() == whole
+    assert lists() == pytest.approx(whole, abs=1e-9)
     assert sum(business == "hot" for _, business in whole) == 40
 
 
+@pytest.mark.parametrize("confidence", [None, 10.0])
+def test_each_half_step_solves_the_dense_equations_of_sliced_ids_too(large_spark, confidence):
+    rows, objective = brute_force.random_matrix(9), Objective(3, 0.3, confidence)
+    first, second = (
+        dict(tuples(factorize(frame(large_spark, rows, RATINGS), objective, steps, 1, slice_size=15), "id", "factors"))
+        for steps in (1, 2)
+    )
+    by_user, by_business = brute_force.vectors(rows), brute_force.vectors((b, u, given) for u, b, given in rows)
+    for side, others, fixed in ((by_business, by_user, first), (by_user, by_business, second)):
+        design = np.array([fixed[other] for other in others])
+        for key, vector in side.items():
+            rated, given = np.array([(other in vector, vector.get(other, 0)) for other in others], float).T
+            weights, goal = (rated, given) if confidence is None else (1 + confidence * rated, rated)
+            left = design.T * weights @ design + 0.3 * len(vector) * np.eye(3)
+            assert second[key] == pytest.approx(np.linalg.solve(left, design.T * weights @ goal), abs=1e-9)
+
+
 def test_a_large_catalog_is_searched_exactly_with_most_pairs_never_scored(spark, monkeypatch):
     monkeypatch.setattr(cones, "CONE_SIZE", 40)
     monkeypatch.setattr(search, "TILE", 32)
@@ -190,6 +208,11 @@ def test_words_in_the_same_places_are_suggested(spark):
     assert sorted(tuples(suggested, "term", "word")) == [("rye bread", "toast"), ("tea*", "cocoa")]
 
 
+def test_a_rare_context_is_kept_however_much_other_text_there_is(spark):
+    texts = spark.range(1210).selectExpr("if(id < 10, 'smoked eel', repeat('a ', 1000)) as text")
+    assert sorted(tuples(meanings.word_vectors(texts).where("word = 'eel'"), "context")) == [("<smoked",), (">$",)]
+
+
 def test_a_planted_topic_goes_with_bed_usage_and_every_word_enters_the_fit(spark, monkeypatch):
     count, counted = dirichlet._expected_counts, []
 
