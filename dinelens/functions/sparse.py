@@ -36,6 +36,11 @@ class Tile(NamedTuple):
         """The same vectors with only some of their entries."""
         return Tile(self.size, self.rows[chosen], self.columns[chosen], self.values[chosen])
 
+    def between(self, start: int, stop: int) -> "Tile":
+        """A run of the vectors, whose entries must be in order of their rows."""
+        part = self.where(slice(*np.searchsorted(self.rows, [start, stop])))
+        return part._replace(size=stop - start, rows=part.rows - start)
+
 
 def indicators(left: pa.ListArray, right: pa.ListArray) -> tuple[Tile, Tile]:
     """Two arrays of feature lists as tiles of ones, with a column for each feature of either."""

@@ -1,17 +1,35 @@
 """Predictions for businesses with too few raters, from what their reviews talk about."""
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinelens.functions.sparse import Tile, indicators, inner_products
+from dinelens.operators import blocks
 from dinelens.operators.corpus import long_reviews
 from dinelens.operators.lexicon import Lexicon
-from dinelens.operators.ranking import number_rows
+from dinelens.operators.predictions import best_predictions
+from dinelens.operators.ranking import top_per_group
 from dinelens.operators.ratings import PAIR
-from dinelens.operators.search import best_matches
 from dinelens.operators.skew import join_lookup, keep_listed
-from dinelens.sources.storage import materialize
+from dinelens.sources.storage import materialize, measure
+
+# Tasks carry this module with them, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_VECTOR = ("features", "weights", "squares")
+# A target's ratings are compared in panels of about this many at most.
+PANEL_RATINGS = 10_000
+
+_CELLS_AT_ONCE = 1 << 20
+_BYTES_PER_NEIGHBOR = 100
+_BYTES = "nvl(sum(100 + 50 * size(features)), 0)"
 
 
 def term_profiles(reviews: DataFrame, lexicon: Lexicon, min_chars: int) -> DataFrame:
@@ -27,32 +45,95 @@ def term_profiles(reviews: DataFrame, lexicon: Lexicon, min_chars: int) -> DataF
     )
 
 
-def predict_from_profiles(
-    profiles: DataFrame, matrix: DataFrame, visits: DataFrame, targets: DataFrame, k: int, min_support: int
+def recommend_from_profiles(
+    profiles: DataFrame, matrix: DataFrame, visits: DataFrame, targets: DataFrame, k: int, min_support: int, n: int
 ) -> DataFrame:
-    """``prediction`` and ``support`` for each target and each unvisited business outside the matrix.
+    """Each target's ``n`` best unvisited businesses outside the matrix, as ``best_predictions`` lists them.
 
-    The prediction is the mean of the target's stars for the ``k`` businesses with the most similar
-    profiles, weighted by the cosine. Each target's ratings are one shelf of the tiled search, so
-    the pairs are multiplied in blocks and only the best ``k`` leave a task.
+    A prediction is the mean of the target's stars for the ``k`` businesses with the most similar
+    profiles, weighted by the cosine. The rated profiles of thousands of targets fit one block, and a
+    cold profile is shuffled once per block. Only the businesses that can enter a list leave a task,
+    unless the target has so many ratings that its neighbors must be merged from several panels.
     """
     profiles = materialize(profiles)
-    rated = materialize(keep_listed(matrix, targets, "user_id").join(profiles, "business_id"))
-    users = number_rows(rated.select("user_id").distinct(), ["user_id"])
-    cold = profiles.join(matrix.select("business_id").distinct(), "business_id", "anti")
-    per_user = cold.selectExpr("*", f"explode(sequence(1L, {users.count()}L)) as position")
-    offers = join_lookup(per_user, users, ["position"])
-    unvisited = join_lookup(offers, keep_listed(visits.select(*PAIR), targets, "user_id").distinct(), PAIR, "anti")
-    asked = materialize(unvisited.withColumn("id", F.monotonically_increasing_id()))
-
-    neighbors = best_matches(
-        asked.selectExpr("id", *_VECTOR, "user_id as shelf", f"{k}L as depth", "1e-12d as floor", "1d as reach"),
-        rated.selectExpr("user_id as shelf", "business_id as other_id", *_VECTOR),
+    cold, cold_bytes, cold_count = measure(
+        profiles.join(matrix.select("business_id").distinct(), "business_id", "anti"), _BYTES, "count(*)"
     )
-    stars = rated.selectExpr("user_id", "business_id as other_id", "stars")
-    return (
-        join_lookup(neighbors.join(asked.select("id", *PAIR), "id"), stars, ["user_id", "other_id"])
+    visited = keep_listed(visits.select(*PAIR), targets, "user_id").distinct()
+    visited = materialize(keep_listed(visited, cold.select("business_id"), "business_id"))
+    ratings = materialize(keep_listed(matrix, targets, "user_id"))
+    users = (
+        ratings.groupBy("user_id")
+        .agg(F.expr(f"ceil(count(*) / {PANEL_RATINGS}) as panels"))
+        .join(visited.groupBy("user_id").count(), "user_id", "left")
+        .selectExpr("user_id", "panels", f"{n} + nvl(count, 0) as depth")
+    )
+    rated = join_lookup(join_lookup(ratings, users, ["user_id"]), profiles, ["business_id"]).selectExpr(
+        "*", "concat(pmod(xxhash64(business_id), panels), ' ', user_id) as panel"
+    )
+    rated, rated_bytes, split = measure(rated, _BYTES, "count_if(panels > 1)")
+
+    # The panels of a split target return neighbors for every cold business, so both blocks leave room for those.
+    panels = blocks.Side(rated, "panel", rated_bytes + split * blocks.BLOCK_BYTES // PANEL_RATINGS)
+    offers = blocks.Side(cold, "business_id", cold_bytes + bool(split) * cold_count * k * _BYTES_PER_NEIGHBOR)
+    schema = rated.selectExpr(*PAIR, "business_id as other_id", "stars", "squares as similarity").schema
+    found = blocks.meet_in_blocks(panels, offers, partial(_neighbors_in_block, k, min_support), schema)
+    predicted = (
+        top_per_group(found, PAIR, [F.desc("similarity"), "other_id"], k)
         .groupBy(*PAIR)
-        .agg(F.expr("sum(score * stars) / sum(score) as prediction"), F.expr("count(*) as support"))
+        .agg(F.expr("sum(similarity * stars) / sum(similarity) as prediction"), F.expr("count(*) as support"))
         .where(f"support >= {min_support}")
     )
+    return best_predictions(join_lookup(predicted, visited, PAIR, "anti"), n)
+
+
+def _neighbors_in_block(k: int, min_support: int, rated: pa.Table, cold: pa.Table) -> pa.Table:
+    rated, cold = rated.sort_by([("panel", "ascending"), ("business_id", "ascending")]), cold.sort_by("business_id")
+    held = indicators(*(side["features"].combine_chunks() for side in (cold, rated)))
+    offers, known = (
+        tile._replace(values=side["weights"].combine_chunks().flatten().to_numpy())
+        for tile, side in zip(held, (cold, rated))
+    )
+    stars, squares, depths, panels = (rated[name].to_numpy() for name in ("stars", "squares", "depth", "panels"))
+    panel = rated["panel"].combine_chunks().dictionary_encode().indices.to_numpy()
+
+    found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
+    for low, high in pairwise([*np.flatnonzero(np.diff(panel, prepend=-1)), len(rated)]):
+        lists = _most_similar(offers, cold["squares"].to_numpy(), known.between(low, high), squares[low:high], k)
+        if panels[low] == 1:
+            lists = _contenders(lists, stars[low:high], min_support, depths[low])
+        for businesses, neighbors, cosines in lists:
+            row, place = np.nonzero(cosines > 0)
+            found.append((businesses[row], low + neighbors[row, place], cosines[row, place]))
+
+    businesses, neighbors, cosines = map(np.concatenate, zip(*found))
+    users, others, given = (rated[name].take(neighbors) for name in ("user_id", "business_id", "stars"))
+    columns = [users, cold["business_id"].take(businesses), others, given, cosines]
+    return pa.table(columns, ["user_id", "business_id", "other_id", "stars", "similarity"])
+
+
+def _most_similar(
+    offers: Tile, offer_squares: np.ndarray, panel: Tile, squares: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Some of the offers at a time, each with its ``k`` nearest in the panel and their cosines."""
+    step = _CELLS_AT_ONCE // max(panel.size, 256) + 1
+    for low, high in pairwise([*range(0, offers.size, step), offers.size]):
+        dots = inner_products(offers.between(low, high), panel)
+        cosines = np.floor(dots / np.sqrt(np.outer(offer_squares[low:high], squares)) * 1e12 + 0.5) / 1e12
+        nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :k]
+        yield np.arange(low, high), nearest, np.take_along_axis(cosines, nearest, axis=1)
+
+
+def _contenders(
+    lists: Iterator[tuple[np.ndarray, ...]], stars: np.ndarray, min_support: int, depth: int
+) -> list[tuple[np.ndarray, ...]]:
+    """Of all the offers, the ``depth`` with the best predictions."""
+    best = []
+    for part in lists:
+        businesses, neighbors, cosines = map(np.concatenate, zip(*best, part))
+        support = (cosines > 0).sum(axis=1)
+        predictions = (cosines * stars[neighbors]).sum(axis=1) / np.where(support, cosines.sum(axis=1), 1)
+        order = np.lexsort((businesses, -support, -np.rint(predictions * 1e9)))
+        kept = order[support[order] >= min_support][:depth]
+        best = [(businesses[kept], neighbors[kept], cosines[kept])]
+    return best

@@ -67,10 +67,9 @@ def cold_start_recommendations(spark: SparkSession, data_dir: str, settings: Set
     run = Run(spark, data_dir, settings)
     reviews = run.read("reviews")
     profiles = cold_start.term_profiles(reviews, run.lexicon, settings.min_chars)
-    predicted = cold_start.predict_from_profiles(
-        profiles, run.matrix, reviews, run.target_users, settings.neighbors, settings.min_support
+    return cold_start.recommend_from_profiles(
+        profiles, run.matrix, reviews, run.target_users, settings.neighbors, settings.min_support, settings.list_length
     )
-    return predictions.best_predictions(predicted, settings.list_length)
 
 
 def random_walk_recommendations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
