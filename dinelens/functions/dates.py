@@ -21,3 +21,9 @@ def week_start_of(name: str) -> Column:
         f"if({name} rlike '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}',"
         f" string(date_sub({day}, weekday({day}))), null)"
     )
+
+
+def day_number(name: str) -> Column:
+    """The days since 1970 if a text is exactly a valid ``yyyy-MM-dd`` day, else null."""
+    text = F.col(name)
+    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.unix_date(text.try_cast("date")))

@@ -33,14 +33,15 @@ def hold_out_latest(dated_matrix: DataFrame) -> Split:
     return Split(marked.where("held is null").drop("held"), marked.where("held").drop("held"))
 
 
-def prediction_errors(scored: DataFrame, methods: Sequence[str] = ("prediction",)) -> DataFrame:
-    """Coverage, root mean squared error and mean absolute error of each prediction column."""
+def prediction_errors(scored: DataFrame, methods: Sequence[str] = ("prediction",), truth: str = "stars") -> DataFrame:
+    """Coverage, root mean squared error and mean absolute error of each column that predicts ``truth``."""
     rows = ", ".join(
         f"struct('{name}' as method, count(*) as held_out, {_errors(name)},"
         f" try_divide(count({name}), count(*)) as coverage)"
         for name in methods
     )
-    totals = scored.where("stars is not null").agg(F.expr(f"array({rows}) as methods"))
+    known = scored.withColumn("stars", F.col(truth)).where("stars is not null")
+    totals = known.agg(F.expr(f"array({rows}) as methods"))
     return totals.selectExpr("inline(methods)")
 
 

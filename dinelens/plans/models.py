@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dinelens.models import biases, clusters, factors, meanings, regression, stars, topics
+from dinelens.models import biases, clusters, factors, forecast, meanings, regression, stars, topics
 from dinelens.operators.correlation import pair_with_usage
 from dinelens.operators.evaluation import prediction_errors
+from dinelens.operators.hospitals import weekly_zip_usage
 from dinelens.operators.usage import fill_zeros, with_scores
 from dinelens.plans.run import Run
 from dinelens.settings import DEFAULTS, Settings
@@ -44,6 +45,17 @@ def bed_usage_regression(spark: SparkSession, data_dir: str, settings: Settings
     return predicted.join(observed, "zip_code", "left").select("zip_code", "bed_usage", "prediction")
 
 
+def forecast_bed_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Forecast each zip code's bed usage four weeks ahead; write the forecasts, the weights and the errors."""
+    run = Run(spark, data_dir, settings)
+    series = materialize(forecast.usage_series(weekly_zip_usage(run.usable_reports), settings.horizon_days))
+    weights = run.save("bed_usage_forecast_weights", forecast.fit_weekly_weights(series))
+    forecasts = run.save("bed_usage_forecasts", forecast.forecast_usage(series, weights))
+    methods = ["forecast", "bed_usage", "running_mean"]
+    run.save("bed_usage_forecast_errors", prediction_errors(forecasts, methods, "observed"))
+    return forecasts.drop("running_mean")
+
+
 def stars_from_text(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn stars from the text of older reviews, and score the recent and the unrated ones."""
     run = Run(spark, data_dir, settings)

@@ -27,6 +27,7 @@ class Settings:
         min_support: Neighbors that must contribute to a prediction.
         list_length: Businesses listed per user.
         min_beds: Beds that a hospital report needs for its usage ratio to be trusted.
+        horizon_days: How far ahead bed usage is forecast.
         min_chars: Code points that a review needs to count as a document.
         mixed_case: Match whole-word terms in their own case. Prefix terms always ignore case.
         top_terms: Terms listed per zip code.
@@ -53,6 +54,7 @@ class Settings:
     list_length: int = 10
 
     min_beds: float = 30.0
+    horizon_days: int = 28
     min_chars: int = 256
     mixed_case: bool = False
     top_terms: int = 5
@@ -75,6 +77,7 @@ _AT_LEAST_ONE = (
     "min_business_overlap",
     "min_support",
     "list_length",
+    "horizon_days",
     "top_terms",
     "top_correlated",
     "resamples",
