@@ -8,7 +8,7 @@ them, in both directions, by a step. With ``x`` a symbol's three input vectors a
     state += update * (candidate - state)
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -78,17 +78,16 @@ def gradients(weights: Weights, symbols: np.ndarray, labels: np.ndarray) -> Weig
     return Weights(d_inputs, d_recurrent, (d_read @ states).sum(axis=0), d_logits.sum(axis=(0, 2))[:, None])
 
 
-def train(symbols: np.ndarray, labels: np.ndarray, hidden: int, steps: int, batch: int, rate: float) -> Weights:
-    """Fit by Adam on batches of windows in which every class is equally likely."""
-    random = np.random.default_rng(0)
-    sizes = np.bincount(labels)
-    weights = initial_weights(hidden, len(sizes), random)
-    chances = 1 / sizes[labels]
+def train(
+    batches: Iterable[tuple[np.ndarray, np.ndarray]], steps: int, classes: int, hidden: int, rate: float
+) -> Weights:
+    """Fit by Adam on so many batches of symbols and labels, at a rate that falls to 0 in the second half."""
+    weights = initial_weights(hidden, classes, np.random.default_rng(0))
     moments = [(np.zeros_like(part), np.zeros_like(part)) for part in weights]
     slow, slower = _ADAM_DECAYS
-    for step, chosen in enumerate(random.choice(len(labels), (steps, batch), p=chances / chances.sum()), 1):
+    for step, (symbols, labels) in enumerate(batches, 1):
         stride = rate * min(1, 2 * (1 - (step - 1) / steps)) * (1 - slower**step) ** 0.5 / (1 - slow**step)
-        slopes = gradients(weights, symbols[:, chosen], labels[chosen])
+        slopes = gradients(weights, symbols, labels)
         for part, slope, (mean, square) in zip(weights, slopes, moments):
             mean += (1 - slow) * (slope - mean)
             square += (1 - slower) * (slope**2 - square)

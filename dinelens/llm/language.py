@@ -6,23 +6,26 @@ per language, and the mean over all bytes is the document's. Labelling is one sc
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from dinelens.llm import gru
-from dinelens.llm.batches import enumerate_runs, map_texts, struct_array, utf8_bytes
+from dinelens.llm.batches import binary_array, bounds_of, enumerate_runs, map_texts, struct_array, utf8_bytes
 from dinelens.llm.columns import text_or_empty, with_fields
 from dinelens.llm.training import balanced_sample, uniform
+from dinelens.sources.storage import materialize, scratch
 
 UNDETERMINED = "und"
 
 _LETTER = r"\pL"
 _WINDOW_BYTES = 64
 _WINDOWS_AT_ONCE = 512
+_WINDOWS_PER_PARTITION = 200_000
 
 
 @dataclass(frozen=True)
@@ -75,33 +78,34 @@ def fit_languages(
     text: str = "text",
     lang: str = "lang",
     max_documents: int = 4000,
-    excerpt_chars: int = 1024,
     hidden: int = 16,
+    epochs: int = 1,
     steps: int = 250,
-    batch: int = 48,
+    batch: int = 96,
     learning_rate: float = 0.03,
 ) -> LanguageModel:
-    """Train on a sample of at most ``max_documents``, in which every language has an equal quota.
+    """Train on a sample of at most ``max_documents`` whole texts, in which every language has an equal quota.
 
-    Each contributes at most ``excerpt_chars`` from a place that a hash of its text picks, so the
-    two bounds fix the size of the training set. The model depends only on the set of texts and
-    languages. Rows with a null language or without a letter are ignored, and copies count once.
+    Each of the ``epochs`` reads every window of every sampled text, in a new order, and those of a
+    language with little text several times. A small sample gets more epochs, up to ``steps`` batches
+    in all. Spark cuts and shuffles the windows, and the fit holds one bounded partition at a time.
+
+    The model depends only on the set of texts and languages. Rows with a null language or without a
+    letter are ignored, and copies count once.
     """
-    body = text_or_empty(text)
-    start = 1 + F.pmod(F.xxhash64(body, F.lit("excerpt")), F.greatest(F.length(body) - excerpt_chars, F.lit(0)) + 1)
-    examples = docs.where(F.col(lang).isNotNull()).select(
-        F.col(lang).cast("string").alias("label"),
-        F.substring(body, start.cast("int"), excerpt_chars).alias("excerpt"),
-        uniform(body).alias("draw"),
-    )
-    sample = balanced_sample(examples, max_documents).where(F.col("excerpt").rlike(_LETTER)).toArrow()
-    if not sample.num_rows:
-        return LanguageModel()
-    sample = sample.sort_by([("label", "ascending"), ("excerpt", "ascending")])
-    labels = sample["label"].combine_chunks().dictionary_encode()
-    windows, owners = _cut_windows(sample["excerpt"].combine_chunks())
-    weights = gru.train(windows.T, labels.indices.to_numpy()[owners], hidden, steps, batch, learning_rate)
-    return LanguageModel(tuple(labels.dictionary.to_pylist()), weights)
+    labelled = docs.select(F.col(lang).cast("string").alias("label"), text_or_empty(text).alias("text")).dropna()
+    examples = labelled.where(F.col("text").rlike(_LETTER)).withColumn("key", F.xxhash64("text"))
+    with scratch():
+        keys = materialize(examples.select("label", "key").distinct()).withColumn("draw", uniform(F.col("key")))
+        sample = examples.join(F.broadcast(balanced_sample(keys, max_documents)), ["label", "key"]).distinct()
+        cut = F.posexplode(map_texts(F.col("text"), _window_bytes, "array<binary>")).alias("place", "window")
+        windows = materialize(sample.select("label", "key", cut))
+        sizes = dict(sorted(windows.groupBy("label").count().collect()))
+        if not sizes:
+            return LanguageModel()
+        schedule, length = _in_training_order(windows, sizes, epochs, steps * batch)
+        batches = map(_as_batch, batched(schedule.toLocalIterator(prefetchPartitions=True), batch))
+        return LanguageModel(tuple(sizes), gru.train(batches, -(-length // batch), len(sizes), hidden, learning_rate))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -123,6 +127,34 @@ def language_spans(docs: DataFrame, model: LanguageModel, text: str = "text") ->
     return docs.withColumn("lang_spans", spans)
 
 
+def _in_training_order(windows: DataFrame, sizes: dict[str, int], epochs: int, at_least: int) -> tuple[DataFrame, int]:
+    """Each ``window`` and its ``language`` as a number, epoch after epoch, and how many rows that makes."""
+    copies = [max(sum(sizes.values()) // (len(sizes) * size), 1) for size in sizes.values()]
+    per_epoch = int(np.dot(copies, list(sizes.values())))
+    epochs = max(epochs, -(-at_least // per_epoch))
+    languages = pa.table({"label": list(sizes), "language": range(len(sizes)), "copies": copies})
+    uses = windows.join(F.broadcast(windows.sparkSession.createDataFrame(languages)), "label")
+    keyed = uses.selectExpr("*", f"explode(sequence(0L, {epochs} * copies - 1)) as turn").selectExpr(
+        "turn div copies as epoch", "xxhash64(label, key, place, turn) as draw", "language", "window"
+    )
+    parts = keyed.repartitionByRange(epochs * per_epoch // _WINDOWS_PER_PARTITION + 1, "epoch", "draw")
+    return parts.sortWithinPartitions(*keyed.columns).select("window", "language"), epochs * per_epoch
+
+
+def _as_batch(rows: tuple[Row, ...]) -> tuple[np.ndarray, np.ndarray]:
+    windows, languages = zip(*rows)
+    return _cut_windows(pa.array(windows, pa.binary()))[0].T, np.array(languages)
+
+
+def _window_bytes(texts: pa.Array) -> pa.ListArray:
+    """Each text's consecutive windows, without padding."""
+    data, bounds = utf8_bytes(texts)
+    counts = -(-np.diff(bounds) // _WINDOW_BYTES)
+    owners, index = enumerate_runs(counts)
+    cuts = np.append(bounds[owners] + index * _WINDOW_BYTES, len(data))
+    return pa.ListArray.from_arrays(bounds_of(counts), binary_array(data, cuts))
+
+
 def _cut_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes in rows of one width, each text's last row padded, and the text of each row."""
     data, bounds = utf8_bytes(texts)

@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from dinelens.llm import gru
-from dinelens.llm.language import fit_languages, identify_languages, language_spans
+from dinelens.llm import language as language_module
+from dinelens.llm.language import LanguageModel, fit_languages, identify_languages, language_spans
 from tests.helpers import frame, tuples
 from tests.llm.texts import ODD_TEXTS, SYLLABLES, by_id, documents, prose
 
@@ -42,6 +43,56 @@ def test_context_reaches_both_ways_and_padding_changes_nothing():
     assert np.allclose(label(1, 2, 3), label(1, 2, 3, gru.PAD, gru.PAD)[:3])
 
 
+def label_byte_by_byte(weights, text):
+    """The mean of every byte's probabilities, with the state starting anew in each window of 64."""
+
+    def read(window, way):
+        state = np.zeros(weights.inputs.shape[-1])
+        for byte in window:
+            given, recalled = weights.inputs[:, 257 * way + byte], state @ weights.recurrent[:, way]
+            update, reset = 1 / (1 + np.exp(-2 * (given[:2] + recalled[:2])))
+            state = (1 - update) * state + update * np.tanh(given[2] + reset * recalled[2])
+            yield weights.outputs[way] @ state
+
+    data, chances = text.encode(), []
+    for window in (data[start : start + 64] for start in range(0, len(data), 64)):
+        for forward, backward in zip(read(window, 0), [*read(window[::-1], 1)][::-1]):
+            odds = np.exp(forward + backward + weights.bias[:, 0])
+            chances.append(odds / odds.sum())
+    return np.mean(chances, axis=0)
+
+
+def test_predictions_equal_a_loop_over_bytes(spark, model):
+    texts = ["a", "é" * 32, "x" * 65, *ODD_TEXTS[6:], " ".join(prose(0, 40, language) for language in SYLLABLES)]
+    for row in by_id(identify_languages(documents(spark, texts), model)):
+        pooled = label_byte_by_byte(model.weights, row["text"])
+        assert row["lang_pred"] == model.languages[pooled.argmax()]
+        assert row["score"] == pytest.approx(pooled.max(), abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    flat = model.weights._replace(outputs=0 * model.weights.outputs, bias=0 * model.weights.bias)
+    tied = identify_languages(documents(spark, [prose(0, 9, "vo")]), LanguageModel(model.languages, flat))
+    assert tuples(tied, "lang_pred", "score") == [("ka", 0.333333)]
+
+
+def test_every_epoch_reads_every_window_of_the_whole_texts(spark, monkeypatch):
+    slopes, read = gru.gradients, []
+
+    def recording(weights, symbols, labels):
+        read.extend(bytes(window[window != gru.PAD].tolist()) for window in symbols.T)
+        return slopes(weights, symbols, labels)
+
+    monkeypatch.setattr(gru, "gradients", recording)
+    monkeypatch.setattr(language_module, "_WINDOWS_PER_PARTITION", 500)
+    texts = [" ".join(map(str, range(9000))) + " and at last some letters", prose(0, 7000)]
+    fitted = fit_languages(frame(spark, zip(texts, ["digits", "ka"]), LABELLED), epochs=2, steps=1)
+    windows = sorted(text.encode()[start : start + 64] for text in texts for start in range(0, len(text), 64))
+    first, second = read[: len(windows)], read[len(windows) :]
+    assert fitted.languages == ("digits", "ka")
+    assert sorted(first) == sorted(second) == windows and first != second
+
+
 def test_unseen_texts_get_the_language_of_most_of_their_bytes(spark, model):
     cases = [(prose(seed, 6, language), language) for language in SYLLABLES for seed in range(100, 110)]
     cases.append((f"{prose(0, 20_000, 'ka')} {prose(0, 60_000, 'vo')}", "vo"))
