@@ -17,10 +17,20 @@ def maybe_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     This is a blocked Bloom filter, broadcast as a table of at most ``MAX_WORDS`` 64-bit words. A
     longer list than they were sized for only lets more other rows through.
     """
+    return _probe(rows, listed, key).where("_maybe").drop("_maybe")
+
+
+def split_listed(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that are ``maybe_listed``, and the others, which certainly are not."""
+    probed = _probe(rows, listed, key)
+    return probed.where("_maybe").drop("_maybe"), probed.where("not _maybe").drop("_maybe")
+
+
+def _probe(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     words = min(listed.count() // _KEYS_PER_WORD + 1, MAX_WORDS)
     word = F.pmod(F.shiftright(F.xxhash64(key), 6 * _BITS_PER_KEY), F.lit(words))
     bits = (F.expr(f"shiftleft(1L, int(shiftright(xxhash64(`{key}`), {6 * i}) & 63))") for i in range(_BITS_PER_KEY))
     mask = reduce(lambda a, b: a.bitwiseOR(b), bits)
     filled = listed.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    probed = rows.join(F.broadcast(filled), word == F.col("_word"))
-    return probed.where(mask.bitwiseAND(F.col("_bits")) == mask).drop("_word", "_bits")
+    probed = rows.join(F.broadcast(filled), word == F.col("_word"), "left")
+    return probed.withColumn("_maybe", mask.bitwiseAND(F.col("_bits")).eqNullSafe(mask)).drop("_word", "_bits")

@@ -24,6 +24,9 @@ from dinelens.sources.storage import materialize, release
 _QUANTUM = 2.0**-20
 _HISTOGRAM_BINS = 4096
 
+# Below the log weight of the longest possible text.
+_LAST_PLACE = -(2.0**40)
+
 
 @dataclass(frozen=True)
 class ImportanceModel:
@@ -54,16 +57,19 @@ def weigh(docs: DataFrame, model: ImportanceModel, seed: int = 0, text: str = "t
     """Add each whole text's ``log_weight``, and ``sample_key``: that plus Gumbel noise.
 
     The noise is a hash of ``seed``, ``doc_id`` and the text, so a retried task draws the same.
+    A text without tokens weighs 0 but teaches nothing, so its key lies below that of every other text.
     """
     hasher, body = RollingHash(), text_or_empty(text)
 
     def log_weights(texts: pa.Array) -> pa.StructArray:
         buckets, owners = hashed_grams(texts, len(model.log_ratios), hasher)
-        return struct_array(log_weight=np.bincount(owners, model.log_ratios[buckets], len(texts)).astype(float))
+        weights = np.bincount(owners, model.log_ratios[buckets], len(texts)).astype(float)
+        has_tokens = np.bincount(owners, minlength=len(texts)) > 0
+        return struct_array(log_weight=weights, sample_key=np.where(has_tokens, weights, _LAST_PLACE))
 
     gumbel = -F.log(-F.log(uniform(F.lit(seed), F.col("doc_id"), body)))
-    weighed = with_fields(docs, map_texts(body, log_weights, "log_weight double"))
-    return weighed.withColumn("sample_key", F.col("log_weight") + gumbel)
+    weighed = with_fields(docs, map_texts(body, log_weights, "log_weight double, sample_key double"))
+    return weighed.withColumn("sample_key", F.col("sample_key") + gumbel)
 
 
 def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0, text: str = "text") -> DataFrame:
@@ -72,7 +78,7 @@ def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int =
     Only the keys are stored, to find the exact k-th. The documents are then weighed again and
     compared with it, which is cheaper than shuffling their texts to meet a list of ids.
 
-    A null or empty text has log weight 0, and a null id is an id like any other. Rows that tie with
+    Null and blank texts are drawn last, and a null id is an id like any other. Rows that tie with
     the k-th are all kept, so exact repeats of a row share one fate. An empty table stays empty.
     Columns with these three names are replaced.
     """

@@ -7,15 +7,17 @@ repeats, reaches a threshold. A class is a connected component of those links.
 2. Documents whose signatures agree on a band share a bucket. Each is verified against the bucket's
    least id only, which settles a group of near copies of any size in linear time.
 3. A bucket whose members are still in different classes may hide further links. Its pairs across
-   classes are verified too: directly if it is small, and else after an exact prefix filter.
+   classes are verified too: directly if it is small, and else after an exact prefix filter. Where
+   even that leaves a crowd, as on templated text, the crowd is verified in blocks and not by pairs.
 
-So the classes are those that verifying every pair of every bucket would give. Every aggregate is
-stored before it is joined back to its rows, which lets adaptive execution split the hot keys.
+So no link within a bucket is lost, and the pairs that are formed stay linear in the documents. Every
+aggregate is stored before it is joined back to its rows, which lets adaptive execution split the hot keys.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +26,13 @@ from pyspark.sql import functions as F
 
 from dinelens.llm.bag_minhash import band_keys, shingle_bags, signatures
 from dinelens.llm.batches import map_texts, struct_array
-from dinelens.llm.bloom import maybe_listed
-from dinelens.llm.columns import spare_name, text_or_empty, with_fields
+from dinelens.llm.bloom import maybe_listed, split_listed
+from dinelens.llm.columns import text_or_empty, with_fields
 from dinelens.llm.components import connected_components
+from dinelens.llm.crowds import crowd_links
 from dinelens.llm.hashing import RollingHash
-from dinelens.operators.skew import join_many
-from dinelens.sources.storage import materialize, materialize_last
+from dinelens.operators.skew import join_lookup
+from dinelens.sources.storage import materialize, materialize_last, measure
 
 # Lets a similarity that equals the threshold pass, whichever way floating point rounds it.
 _MARGIN = 1e-9
@@ -41,7 +44,7 @@ class Similarity:
 
     A pair with similarity s shares no bucket with probability ``(1 - s ** band_rows) ** bands``: by
     default 1 in 20,000 at the threshold and 1 in 5 billion at 0.9. ``small_bucket`` only chooses
-    between the two exact ways of step 3.
+    between the exact ways of step 3.
     """
 
     shingle_words: int = 5
@@ -51,6 +54,13 @@ class Similarity:
     small_bucket: int = 16
 
 
+class _Duplicates(NamedTuple):
+    """Each ``doc_id`` with its ``class_id`` and number of ``rows``, and the links ``(a, b, similarity)``."""
+
+    classes: DataFrame
+    links: DataFrame
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(), text: str = "text") -> DataFrame:
     """One row of ``doc_id`` and ``class_id`` per document. A class is named by its least id.
 
@@ -60,49 +70,93 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     left out. Rows that repeat an id are one document, which has the text with the least SHA-256 if
     they differ. Other columns are ignored, and an empty table gives no rows.
     """
-    texts = docs.select(F.col("doc_id").alias("node"), text_or_empty(text).alias("text")).dropna()
-    return materialize_last(lambda: _classes(texts, similarity))
+    return materialize_last(lambda: _find(docs, similarity, text).classes.drop("rows"))
+
+
+def near_duplicate_links(docs: DataFrame, similarity: Similarity = Similarity(), text: str = "text") -> DataFrame:
+    """The evidence for the ``near_duplicate_classes``: ``doc_id``, a smaller ``partner_id``, their ``similarity``.
+
+    These verified links connect every class. A pair that they already connect need not be listed.
+    """
+    return materialize_last(lambda: _find(docs, similarity, text).links.toDF("doc_id", "partner_id", "similarity"))
+
+
+def near_duplicate_report(docs: DataFrame, similarity: Similarity = Similarity(), text: str = "text") -> DataFrame:
+    """The ``near_duplicate_classes``, with each document's number of ``near_duplicate_links`` and the best of them.
+
+    The added columns are ``verified_links``, ``partner_id`` and ``similarity``; the greater id wins a tie.
+    A document that is alone in its class has 0, null and null.
+    """
+
+    def report() -> DataFrame:
+        classes, links = _find(docs, similarity, text)
+        ends = links.selectExpr("stack(2, a, b, b, a) as (doc_id, partner_id)", "similarity").groupBy("doc_id")
+        best = ends.agg(F.expr("count(*) as links"), F.expr("max(struct(similarity, partner_id)) as best"))
+        return classes.join(best, "doc_id", "left").selectExpr(
+            "doc_id", "class_id", "nvl(links, 0) as verified_links", "best.partner_id", "best.similarity"
+        )
+
+    return materialize_last(report)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), text: str = "text") -> DataFrame:
     """Keep one row, with all its columns, of each of the ``near_duplicate_classes``: that with the least id.
 
-    Rows with a null id belong to no class and all stay.
+    Rows with a null id belong to no class and all stay. A Bloom filter lets nearly all rows that stay
+    pass without a shuffle.
     """
-    leaders = near_duplicate_classes(docs, similarity, text).where("doc_id = class_id").select("doc_id")
-    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.sha2(text_or_empty(text), 256)))
-    rank = spare_name(docs, "rank")
-    firsts = docs.where("doc_id is not null").withColumn(rank, nth).where(F.col(rank) == 1).drop(rank)
-    return docs.where("doc_id is null").unionByName(firsts.join(leaders, "doc_id", "semi"))
+    contested = materialize_last(lambda: _find(docs, similarity, text).classes.where("doc_id != class_id or rows > 1"))
+    wrapped = docs.select("doc_id", F.sha2(text_or_empty(text), 256).alias("digest"), F.struct("*").alias("row"))
+    doubtful, clear = split_listed(wrapped.where("doc_id is not null"), contested, "doc_id")
+    leaders = join_lookup(doubtful, contested.where("doc_id != class_id").select("doc_id"), ["doc_id"], "anti")
+    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("digest"))
+    firsts = leaders.withColumn("nth", nth).where("nth = 1")
+    return docs.where("doc_id is null").union(clear.select("row.*")).union(firsts.select("row.*"))
 
 
-def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _find(docs: DataFrame, similarity: Similarity, text: str) -> _Duplicates:
+    texts = docs.select(F.col("doc_id").alias("node"), text_or_empty(text).alias("text")).dropna()
     digest = F.unhex(F.sha2("text", 256))
     signed = materialize(texts.select("node", digest.alias("digest"), _band_keys(similarity).alias("keys")))
-    named = signed.groupBy("node").agg(F.expr("min(digest) as digest"), F.expr("min_by(keys, digest) as keys"))
+    least = (F.expr("min(digest) as digest"), F.expr("min_by(keys, digest) as keys"), F.expr("count(*) as rows"))
+    named = signed.groupBy("node").agg(*least)
     folded = (F.expr("min(node) as node"), F.expr("any_value(keys) as keys"), F.expr("count(*) as copies"))
     originals = materialize(named.groupBy("digest").agg(*folded))
 
     members = _bucket_members(originals)
     candidates = materialize(members.select("node").distinct())
     likely = maybe_listed(texts, candidates, "node").groupBy("node").agg(F.min_by("text", digest).alias("text"))
-    roots = _link(members, _bags(likely.join(candidates, "node"), similarity), similarity)
+    roots, links = _link(members, _bags(likely.join(candidates, "node"), similarity), similarity)
 
     copied = originals.where("copies > 1").selectExpr("digest", "node as original")
-    traced = named.join(copied, "digest", "left").selectExpr("node as doc_id", "coalesce(original, node) as node")
-    return traced.join(roots, "node", "left").selectExpr("doc_id", "coalesce(root, node) as class_id")
+    traced = named.join(copied, "digest", "left").selectExpr("node as doc_id", "nvl(original, node) as node", "rows")
+    classes = traced.join(roots, "node", "left").selectExpr("doc_id", "nvl(root, node) as class_id", "rows")
+    return _Duplicates(classes, links.union(traced.where("doc_id != node").selectExpr("doc_id", "node", "1d")))
 
 
-def _link(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``node`` and ``root`` of all that are linked to a smaller node."""
-    stars = members.where("node != pivot").select("node", "pivot").distinct()
-    roots = connected_components(_verify(stars, bags, similarity))
-    unsettled = _unsettled(members, roots)
-    if unsettled.isEmpty():
-        return roots
-    open_bags = materialize(bags.join(unsettled.select("node").distinct(), "node"))
-    hidden = _verify(_pairs_across_classes(unsettled, open_bags, similarity), open_bags, similarity)
-    return connected_components(hidden.union(roots))
+def _link(members: DataFrame, bags: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The ``node`` and ``root`` of all that are linked to a smaller node, and the links."""
+    stars = materialize(_verify(members.where("node != pivot").select("node", "pivot").distinct(), bags, similarity))
+    roots = connected_components(stars.select("a", "b"))
+    unsettled, largest = measure(_unsettled(members, roots), "max(crowd)")
+    if largest is None:
+        return roots, stars
+
+    bags = materialize(bags.join(unsettled.select("node").distinct(), "node"))
+    is_small = F.col("crowd") <= similarity.small_bucket
+    pairs, in_crowds = _meetings(unsettled.where(is_small), "bucket").select("node", "it.node"), stars.limit(0)
+    if largest > similarity.small_bucket:
+        crowded = bags.join(unsettled.where(~is_small).select("node", "root").distinct(), "node")
+        prefixes, largest = measure(_prefixes(crowded, similarity), "nvl(max(crowd), 0)")
+        fitting = _meetings(prefixes.where(is_small), "shingle").where("size <= it.reach and it.size <= reach")
+        pairs = pairs.union(fitting.select("node", "it.node"))
+        if largest > similarity.small_bucket:
+            in_crowds = crowd_links(_crowds(prefixes.where(~is_small), crowded), _overlap_share(similarity))
+
+    ends = ("greatest(a, b) as a", "least(a, b) as b")
+    verified = _verify(pairs.toDF("a", "b").selectExpr(*ends).distinct(), bags, similarity)
+    hidden = materialize(verified.union(in_crowds).selectExpr(*ends, "similarity").distinct())
+    return connected_components(hidden.select("a", "b").union(roots)), stars.union(hidden)
 
 
 def _band_keys(similarity: Similarity) -> Column:
@@ -140,7 +194,7 @@ def _bags(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of nodes whose bags overlap enough."""
+    """The pairs of nodes whose bags overlap enough, as ``(a, b, similarity)``."""
 
     @F.arrow_udf("long")
     def overlaps(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -150,8 +204,10 @@ def _verify(pairs: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFr
     bag = F.struct("shingles", "counts", "size")
     both = pairs.toDF("a", "b").join(bags.select("node", bag).toDF("a", "first"), "a")
     both = both.join(bags.select("node", bag).toDF("b", "second"), "b")
-    needed = _overlap_share(similarity) * (F.col("first.size") + F.col("second.size"))
-    return both.where(overlaps("first", "second") >= needed).select("a", "b")
+    shared = F.explode(F.array(overlaps("first", "second"))).alias("shared")
+    counted = both.select("a", "b", shared, F.expr("first.size + second.size as together"))
+    linked = counted.where(F.col("shared") >= _overlap_share(similarity) * F.col("together"))
+    return linked.selectExpr("a", "b", "shared / (together - shared) as similarity")
 
 
 def _each_bag(bags: pa.StructArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -177,22 +233,25 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     labelled = members.where("node != pivot").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     buckets = labelled.groupBy("bucket").agg(F.expr("min(root) != max(root) as mixed"), F.expr("count(*) as crowd"))
     mixed = materialize(buckets.where("mixed"))
-    return materialize(labelled.join(mixed, "bucket").select("bucket", "node", "root", "crowd"))
+    return labelled.join(mixed, "bucket").select("bucket", "node", "root", "crowd")
 
 
-def _pairs_across_classes(unsettled: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    is_small = F.col("crowd") <= similarity.small_bucket
-    few = unsettled.where(is_small).select("bucket", "node", "root")
-    meetings = few.join(few.toDF("bucket", "other", "other_root"), "bucket")
-    pairs = meetings.where("root != other_root").select("node", "other")
-    crowded = unsettled.where(~is_small)
-    if not crowded.isEmpty():
-        pairs = pairs.union(_prefix_pairs(bags.join(crowded.select("node", "root").distinct(), "node"), similarity))
-    return pairs.select(F.greatest("node", "other"), F.least("node", "other")).distinct()
+def _meetings(members: DataFrame, key: str) -> DataFrame:
+    """Each member of a small group beside every smaller one, ``it``, of another class."""
+    others = members.select(key, F.struct(*members.drop(key).columns).alias("it"))
+    return members.join(others, key).where("root != it.root and node > it.node")
+
+
+def _crowds(prefixes: DataFrame, bags: DataFrame) -> DataFrame:
+    """The bags with these prefixes, each once, in the ``crowd`` of all that shared shingles connect it to."""
+    ties = materialize(prefixes.select("node", "pivot").distinct())
+    joined = connected_components(ties).toDF("node", "crowd")
+    members = bags.join(ties.select("node").distinct(), "node").join(joined, "node", "left")
+    return materialize(members.withColumn("crowd", F.coalesce("crowd", "node")))
 
 
-def _prefix_pairs(bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """A superset of the links between bags of different ``root``, from the rarest shingle that they share.
+def _prefixes(bags: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``shingle`` that can be the rarest of a link, with its ``crowd`` of nodes and the least as ``pivot``.
 
     With all shingles ordered from rare to common, two bags can overlap by no more than what either
     has left from their first shared shingle on. That ``rest`` limits the size of a partner, its
@@ -208,10 +267,8 @@ def _prefix_pairs(bags: DataFrame, similarity: Similarity) -> DataFrame:
     reach = F.col("rest") / _overlap_share(similarity) - F.col("size")
     prefixes = materialize(early.select("shingle", "node", "root", "size", reach.alias("reach")))
 
-    summary = (F.expr("mode(root) as majority"), F.expr("min(size) as least"), F.expr("max(reach) as most"))
-    limits = materialize(prefixes.groupBy("shingle").agg(*summary))
-    viable = materialize(prefixes.join(limits, "shingle").where("reach >= least and size <= most"))
-    # Every pair has a member outside its shingle's largest class, so that class never meets itself.
-    outsiders = viable.where("root != majority").selectExpr("shingle", "struct(node, root, size, reach) as it")
-    meetings = join_many(viable, outsiders, ["shingle"]).where("root != it.root")
-    return meetings.where("size <= it.reach and it.size <= reach").selectExpr("node", "it.node as other")
+    limits = prefixes.groupBy("shingle").agg(F.expr("min(size) as least"), F.expr("max(reach) as most"))
+    viable = materialize(prefixes.join(materialize(limits), "shingle").where("reach >= least and size <= most"))
+    summary = (F.expr("count(*) as crowd"), F.expr("min(node) as pivot"), F.expr("min(root) != max(root) as mixed"))
+    contested = materialize(viable.groupBy("shingle").agg(*summary).where("mixed"))
+    return viable.join(contested, "shingle").drop("least", "most", "mixed")

@@ -62,7 +62,8 @@ def pack(pieces: DataFrame, window: int = 2048, depth: int = 3, bins: int = 256)
 def assemble_sequences(placed: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
     """Join packed pieces into rows of ``sequence_id``, ``ids`` padded to ``window``, ``doc_ids`` and ``lengths``.
 
-    The two lists give each piece in order, as an attention mask needs them. Unplaced rows are skipped.
+    The two lists give each piece in order, as an attention mask needs them. Unplaced rows are skipped,
+    and an empty table gives no sequences.
     """
     piece = F.struct("offset", "length", "doc_id", "ids")
     sequences = placed.dropna(subset="sequence_id").groupBy("sequence_id")

@@ -5,6 +5,7 @@ some of the documents), ``pages`` (page_id, url, html) and ``embeddings`` (vec_i
 """
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +17,17 @@ from dinelens.llm.importance import fit_importance, resample
 from dinelens.llm.infilling import fill_in_middle, restore
 from dinelens.llm.language import fit_languages, identify_languages
 from dinelens.llm.line_rules import FAULTS, clean_lines
-from dinelens.llm.near_duplicates import near_duplicate_classes
+from dinelens.llm.near_duplicates import near_duplicate_report
 from dinelens.llm.nearest import nearest_neighbors
 from dinelens.llm.packing import pack
 from dinelens.llm.piece_model import read_piece_model
 from dinelens.llm.sentence_pieces import round_trip
+from dinelens.llm.successors import compare_fingerprints, with_next_text
 from dinelens.llm.tokens import token_pieces
 from dinelens.llm.toxicity import fit_toxicity, score_toxicity
-from dinelens.llm.training import labelled_texts
+from dinelens.llm.training import labelled_texts, labels_of
 from dinelens.llm.url_filter import judge_urls
-from dinelens.llm.winnowing import copied_passages, fingerprint
+from dinelens.llm.winnowing import as_text, copied_passages, fingerprint
 from dinelens.operators.skew import use_all_cores
 from dinelens.sources.storage import fresh_folder
 
@@ -42,6 +44,9 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 
+# The share of documents that quality selection keeps if the labels only name good ones.
+DEFAULT_QUALITY_SHARE = 0.85
+
 # The embeddings whose id is a multiple of these are the search's queries, and the miner's anchors.
 QUERY_EVERY = 20
 ANCHOR_EVERY = 50
@@ -58,23 +63,55 @@ def held_out() -> Column:
 
 
 def judge_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> DataFrame:
-    """``score_toxicity`` by a model of at most ``max_examples`` documents whose ``toxic`` label is not held out."""
+    """``score_toxicity`` by a model of at most ``max_examples`` documents whose ``toxic`` label is not held out.
+
+    Labels of absent documents have no effect. If those present are all of one kind, every document
+    gets the same score, their smoothed toxic share.
+    """
     examples = labelled_texts(docs, labels.where(~held_out()), "toxic", max_examples)
     return score_toxicity(docs, fit_toxicity(examples))
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> DataFrame:
-    """``resample`` towards the documents with ``quality`` 1, keeping the share that they have among the labelled.
+def judge_quality(
+    docs: DataFrame, labels: DataFrame, share: float | None = None, max_examples: int = 50_000
+) -> DataFrame:
+    """``resample`` a ``share`` of the documents towards the target: those with ``quality`` 1.
 
     The target model is counted on at most ``max_examples`` of them, the raw model on all documents.
-    If none of the documents is labelled, all are kept.
+    The share defaults to the target's among the labelled documents. A table of labels that rates
+    nothing as poor says nothing about it, and gives ``DEFAULT_QUALITY_SHARE``.
+
+    Without any target document there is nothing to select by. Then a given share raises a
+    ``ValueError``, and by default all documents are kept, with a warning.
     """
-    rated = labels.select("doc_id", "quality").dropna().distinct().join(docs.select("doc_id"), "doc_id", "semi")
-    share = rated.agg(F.coalesce(F.avg((F.col("quality") == 1).cast("double")), F.lit(1.0))).first()[0]
+    rated = labels.select("doc_id", (F.col("quality") == 1).alias("is_good")).dropna().distinct()
+    good, total = labels_of(docs, rated).agg(F.count_if("is_good"), F.count("*")).first()
+    if not good and share is not None:
+        raise ValueError("no document has quality 1, so there is no target to resample towards")
+    if not good:
+        warnings.warn("no document has quality 1, so all documents are kept", stacklevel=2)
+        share = 1.0
+    elif share is None:
+        share = DEFAULT_QUALITY_SHARE if good == total and rated.where("not is_good").isEmpty() else good / total
     target = labelled_texts(docs, labels.where("quality = 1"), "quality", max_examples)
     return resample(docs, fit_importance(docs, target), share)
 
 
+def fingerprint_report(docs: DataFrame, edited: Column) -> DataFrame:
+    """``compare_fingerprints`` with the hashes as text. ``edited`` may refer to ``text`` and ``next_text``."""
+    return compare_fingerprints(with_next_text(docs), edited).select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        as_text(F.col("own.hashes")).alias("fingerprint"),
+        as_text(F.col("edited.hashes")).alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+        "own.positions",
+        F.col("edited.positions").alias("edited_positions"),
+    )
+
+
 def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``token_pieces`` with a checksum, ``ids_crc32``. The vocabulary's folder defaults to ``$TOKENIZER_DIR``."""
     pieces = token_pieces(docs, _vocabulary(BYTE_VOCABULARY, tokenizer_dir), END_OF_DOCUMENT)
@@ -143,8 +180,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the least id among its exact and near copies."""
-    return near_duplicate_classes(_documents(spark, data_dir))
+    """Every document with the least id among its exact and near copies, and a verified link to one of them."""
+    return near_duplicate_report(_documents(spark, data_dir))
 
 
 def passage_sources(spark: SparkSession, data_dir: str) -> DataFrame:

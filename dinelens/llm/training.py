@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dinelens.llm.batches import chunk_slices, limit_batches
 from dinelens.llm.columns import text_or_empty
+from dinelens.sources.storage import materialize
 
 # Gives the bucket of every feature in some texts, and the index of the text that holds it.
 Features = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -36,13 +37,20 @@ def balanced_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     return drawn.orderBy(priority, *rows.columns).limit(max_rows).drop("count", "draw")
 
 
+def labels_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labels whose ``doc_id`` is among the documents. Only ids are shuffled."""
+    return labels.join(docs.select("doc_id").distinct(), "doc_id", "semi")
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """``text`` and ``label`` of a ``balanced_sample`` of at most ``max_rows`` labelled documents.
 
     Both tables have ``doc_id``. The ids are sampled first and then broadcast, so no text is shuffled.
-    Null ids and labels are ignored, a repeated label counts once, and a null text is empty.
+    Null ids, null labels and the labels of absent documents are ignored, a repeated label counts once,
+    and a null text is empty.
     """
-    known = labels.select("doc_id", F.col(label).alias("label"), uniform(F.col("doc_id")).alias("draw")).dropna()
+    given = labels.select("doc_id", F.col(label).alias("label")).dropna().distinct()
+    known = materialize(labels_of(docs, given)).withColumn("draw", uniform(F.col("doc_id")))
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
     return texts.join(F.broadcast(balanced_sample(known, max_rows)), "doc_id").drop("doc_id")
 

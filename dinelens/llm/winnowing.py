@@ -20,6 +20,8 @@ from dinelens.llm.hashing import RollingHash
 from dinelens.operators.skew import join_lookup
 from dinelens.sources.storage import materialize
 
+FINGERPRINT = "hashes array<long>, positions array<int>"
+
 _LOW_BITS = np.uint64(0xFFFFFFFF)
 
 # Whether a code point counts. The last entry stands for all higher ones, none of which is white space.
@@ -46,18 +48,22 @@ class Winnowing:
         """
         limit_batches(SparkSession.active())
 
-        @F.arrow_udf("hashes array<long>, positions array<int>")
+        @F.arrow_udf(FINGERPRINT)
         def fingerprints(texts: pa.Array) -> pa.Array:
-            lowered = (text for rows in chunk_slices(texts) for text in pc.utf8_lower(texts[rows]).to_pylist())
-            hashes, positions = zip(*map(self._winnow, lowered))
-            bounds = bounds_of([len(kept) for kept in hashes])
-            return struct_array(
-                hashes=pa.ListArray.from_arrays(bounds, np.concatenate(hashes).view(np.int64)),
-                positions=pa.ListArray.from_arrays(bounds, np.concatenate(positions)),
-            )
+            return self.of_texts(texts)
 
         return fingerprints(text_or_empty(text))
 
+    def of_texts(self, texts: pa.Array) -> pa.StructArray:
+        """The same within a task, for one or more texts that are not null."""
+        lowered = (text for rows in chunk_slices(texts) for text in pc.utf8_lower(texts[rows]).to_pylist())
+        hashes, positions = zip(*map(self._winnow, lowered))
+        bounds = bounds_of([len(kept) for kept in hashes])
+        return struct_array(
+            hashes=pa.ListArray.from_arrays(bounds, np.concatenate(hashes).view(np.int64)),
+            positions=pa.ListArray.from_arrays(bounds, np.concatenate(positions)),
+        )
+
     def _winnow(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         characters = np.frombuffer(text.encode("utf-32-le"), "<u4")
         places = np.flatnonzero(_VISIBLE.take(characters, mode="clip"))

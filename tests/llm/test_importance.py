@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dinelens.llm.importance import ImportanceModel, fit_importance, kth_largest, resample, weigh
+from dinelens.llm.queries import DEFAULT_QUALITY_SHARE, judge_quality
 from dinelens.llm.training import labelled_texts
 from tests.helpers import frame, tuples
 from tests.llm.texts import DOCS, ODD_TEXTS, by_id, documents, prose
@@ -41,11 +42,31 @@ def test_the_sample_resembles_the_target_beyond_its_own_texts(spark):
 
 
 def test_documents_are_drawn_in_proportion_to_their_weight(spark):
-    docs = spark.range(40_000).selectExpr("id as doc_id", "if(id % 2 = 0, 'word', '') as text")
-    sample = resample(docs, ImportanceModel(np.full(8, math.log(3))), 0.05).where("kept")
+    docs = spark.range(40_000).selectExpr("id as doc_id", "if(id % 2 = 0, 'two words', 'word') as text")
+    sample = resample(docs, ImportanceModel(np.full(8, math.log(3) / 2)), 0.05).where("kept")
     drawn = Counter(text for (text,) in tuples(sample, "text"))
     assert drawn.total() == 2000
-    assert drawn["word"] / 2000 == pytest.approx(0.75, abs=0.03)
+    assert drawn["two words"] / 2000 == pytest.approx(0.75, abs=0.03)
+
+
+@pytest.mark.parametrize("share", [0.3, 0.8, 0.95])
+def test_the_sample_is_the_top_of_a_full_sort_with_blank_texts_last(spark, share):
+    docs = documents(spark, GOOD + JUNK + [None, "", " ", "\n\t"] * 5)
+    rows = by_id(resample(docs, ImportanceModel(np.linspace(-0.2, 0.1, 64)), share))
+    ranked = sorted(rows, key=lambda row: -row["sample_key"])
+    assert [row["kept"] for row in ranked] == [place < round(100 * share) for place in range(100)]
+    assert {row["doc_id"] for row in ranked[80:]} == set(range(80, 100))
+
+
+def test_one_sided_labels(spark):
+    docs = documents(spark, GOOD + JUNK)
+    good, poor = (spark.range(30).selectExpr("id as doc_id", f"{quality} as quality") for quality in (1, 0))
+    assert judge_quality(docs, good).where("kept").count() == round(DEFAULT_QUALITY_SHARE * 80)
+    assert [row["kept"] for row in by_id(judge_quality(docs, good, share=0.75))] == [True] * 60 + [False] * 20
+    with pytest.warns(UserWarning, match="all documents are kept"):
+        assert judge_quality(docs, poor).where("kept").count() == 80
+    with pytest.raises(ValueError, match="no target"):
+        judge_quality(docs, poor, share=0.5)
 
 
 def test_the_kth_largest_is_exact_among_ties_and_outliers(spark):
@@ -77,3 +98,10 @@ def test_labelled_samples_are_bounded_and_keep_the_rare_label(spark):
     )
     sample = Counter(label for (label,) in tuples(labelled_texts(docs, labels, "mark", 100), "label"))
     assert sample[1] == 10 and 30 <= sample[0] <= 90
+
+
+def test_millions_of_labels_of_absent_documents_change_no_sample(spark):
+    docs = frame(spark, [(i, str(i)) for i in range(1000)], DOCS)
+    own, more = (spark.range(count).selectExpr("id as doc_id", "id % 2 as mark") for count in (1000, 2_000_000))
+    first, second = (sorted(tuples(labelled_texts(docs, labels, "mark", 200))) for labels in (own, more))
+    assert first == second and len(first) > 150

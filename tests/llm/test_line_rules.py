@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from dinelens.llm.line_rules import LineRules, clean_lines
+from dinelens.llm.line_rules import BOILERPLATE_PHRASES, FAULTS, NAVIGATION_LINES, LineRules, clean_lines
 from tests.helpers import tuples
 from tests.llm.texts import ODD_TEXTS, by_id, documents, plan_of, prose
 
@@ -22,6 +22,40 @@ def measure(text):
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def fault(line):
+    if not line.strip():
+        return None
+    if len(line) <= 200 and any(phrase in line.lower() for phrase in BOILERPLATE_PHRASES):
+        return "boilerplate"
+    items = 1 + sum(map(line.count, ("|", " > ", " » ", " · ", " • ")))
+    bare = line.lower().strip("".join(char for char in line if not char.isalnum()))
+    if len(line) <= 200 and bare in NAVIGATION_LINES or items >= 3 and len(line) <= 30 * items:
+        return "navigation"
+    last_stop = max((line.rfind(stop) + 2 for stop in (". ", "! ", "? ") if stop in line), default=0)
+    is_finished = line.rstrip().rstrip("\"'”’»)]").endswith(tuple(".!?…:;。！？؟।"))
+    if 10 * sum(map(line.count, "#*$%&|<>")) > len(line) or not is_finished and 2 * last_stop < len(line):
+        return "punctuation"
+    return None
+
+
+def test_cleaning_and_verdicts_equal_plain_rules(spark):
+    rng = random.Random(2)
+    atoms = ["Home", "log in", " | ", " » ", "Terms of Use", "##", "word", " ", "! ", ".", ")", prose(0, 9), "é" * 150]
+
+    def line(seed):
+        return prose(seed, rng.randint(3, 30)) if rng.random() < 0.5 else "".join(rng.choices(atoms, k=seed % 6))
+
+    texts = ["\n".join(line(rng.randrange(10**6)) for _ in range(14)) for _ in range(300)]
+    rows = by_id(clean_lines(documents(spark, texts)))
+    for text, row in zip(texts, rows, strict=True):
+        lines = text.split("\n")
+        lost = sum(len(line) for line in lines if fault(line))
+        assert row["clean_text"] == "\n".join(line for line in lines if not fault(line))
+        assert [row[f"{name}_lines"] for name in FAULTS] == [[*map(fault, lines)].count(name) for name in FAULTS]
+        assert row["kept"] == (10 * lost <= 3 * len("".join(lines)) and not measure(text)[-1])
+    assert 30 < sum(row["kept"] for row in rows) < 270
+
+
 def test_measures_equal_a_plain_count(spark):
     rng = random.Random(1)
     atoms = ["a ", "b ", "é ", "\n", "#", "|\t", "😀", "\r\n", " "]

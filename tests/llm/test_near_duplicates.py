@@ -5,12 +5,18 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from dinelens.llm import bloom, near_duplicates
+from dinelens.llm import bloom, crowds, near_duplicates
 from dinelens.llm.bag_minhash import Bags, signatures
 from dinelens.llm.batches import bounds_of
 from dinelens.llm.components import connected_components
 from dinelens.llm.hashing import mix
-from dinelens.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from dinelens.llm.near_duplicates import (
+    Similarity,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    near_duplicate_links,
+    near_duplicate_report,
+)
 from tests.helpers import assert_rows, frame, tuples
 from tests.llm.texts import documents, prose
 
@@ -33,10 +39,13 @@ def least_connected(count, links):
     return roots
 
 
-def classes_of_all_pairs(texts):
+def bags_of(texts):
     words = [text.lower().split() for text in texts]
-    bags = [Counter(tuple(text[i : i + 5]) for i in range(max(len(text) - 4, 1))) for text in words]
-    pairs = combinations(range(len(texts)), 2)
+    return [Counter(tuple(text[i : i + 5]) for i in range(max(len(text) - 4, 1))) for text in words]
+
+
+def classes_of_all_pairs(texts):
+    bags, pairs = bags_of(texts), combinations(range(len(texts)), 2)
     return list(enumerate(least_connected(len(texts), [(a, b) for a, b in pairs if jaccard(bags[a], bags[b]) >= 0.8])))
 
 
@@ -74,6 +83,8 @@ def test_the_bloom_filter_passes_every_listed_row_even_when_too_small(spark, mon
     monkeypatch.setattr(bloom, "MAX_WORDS", max_words)
     passed = {key for (key,) in tuples(bloom.maybe_listed(spark.range(10_000), spark.range(1000), "id"))}
     assert set(range(1000)) <= passed and len(passed) <= 1000 + most_others
+    _, clear = bloom.split_listed(spark.range(10_000), spark.range(1000), "id")
+    assert {key for (key,) in tuples(clear)} == set(range(10_000)) - passed
 
 
 def test_components_of_long_paths_and_random_links(spark):
@@ -124,6 +135,52 @@ def test_crowds_cost_a_few_verifications_per_document(large_spark, monkeypatch):
     assert sum(verified) < 10 * 3000
 
 
+def templated(count, changed=(4,)):
+    """One text of 200 words, some of them repeated, with a few words changed in each copy."""
+    rng, template = random.Random(count), [f"t{i % 180}" for i in range(200)]
+    changes = (rng.sample(range(200), rng.choice(changed)) for _ in range(count))
+    return [" ".join(f"d{n}" if i in own else word for i, word in enumerate(template)) for n, own in enumerate(changes)]
+
+
+def test_a_templated_crowd_in_many_blocks_gives_exact_classes_and_true_links(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "BLOCK_SHINGLES", 12_000)
+    monkeypatch.setattr(crowds, "TILE_BAGS", 25)
+    texts = templated(250, changed=(2, 3, 3, 3, 3, 3, 4, 4))
+    texts += [f"{texts[7]} tail{i}" for i in range(70)] + [texts[9]]
+    report, bags = sorted(tuples(near_duplicate_report(documents(spark, texts)))), bags_of(texts)
+    assert [row[:2] for row in report] == classes_of_all_pairs(texts)
+    sizes = Counter(row[1] for row in report)
+    assert 100 < len(sizes) < 245
+    for doc, root, links, partner, similarity in report:
+        assert (links > 0) == (sizes[root] > 1) == (partner is not None)
+        assert not links or report[partner][1] == root and 0.8 <= similarity == jaccard(bags[doc], bags[partner])
+
+
+def test_a_templated_crowd_ships_a_few_bags_per_document(spark, monkeypatch):
+    verify, span, shipped = near_duplicates._verify, crowds._spanning_links, spark.sparkContext.accumulator(0)
+
+    def counted_pairs(pairs, *arguments):
+        shipped.add(2 * pairs.count())
+        return verify(pairs, *arguments)
+
+    def counted_blocks(bags, share):
+        shipped.add(len(bags))
+        return span(bags, share)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counted_pairs)
+    monkeypatch.setattr(crowds, "_spanning_links", counted_blocks)
+    texts = templated(3000)
+    links = tuples(near_duplicate_links(documents(spark, texts)), "doc_id", "partner_id")
+    assert shipped.value < 30 * 3000
+
+    bags = bags_of(texts)
+    common = [(shingle, n) for shingle, uses in sum(bags[:40], Counter()).items() if uses > 2 for n in (1, 2)]
+    held = np.array([[bag[shingle] >= n for shingle, n in common] for bag in bags], np.float32)
+    overlaps = held @ held.T
+    every_link = np.argwhere(np.tril(5 * overlaps >= 4 * (2 * 196 - overlaps), -1)).tolist()
+    assert least_connected(3000, links) == least_connected(3000, every_link)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = prose(3, 150_000)
     kept = [

@@ -88,6 +88,7 @@ def test_sequences_hold_their_pieces_and_then_padding(spark):
     lengths = [8, 5, 3, 6, 1]
     rows = [(i, length, np.full(length, i, "<u4").tobytes()) for i, length in enumerate(lengths)]
     placed = pack(spark.createDataFrame(rows, "doc_id long, length long, ids binary"), 8)
+    assert assemble_sequences(placed.limit(0), 99, 8).count() == 0
     sequences = tuples(assemble_sequences(placed, 99, 8), "ids", "doc_ids", "lengths")
     assert sorted(doc for _, docs, _ in sequences for doc in docs) == [0, 1, 2, 3, 4] and len(sequences) == 3
     for ids, docs, sizes in sequences:

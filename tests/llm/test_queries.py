@@ -14,7 +14,7 @@ import corpus_pipeline
 from dinelens.llm import queries, queries_sql
 from dinelens.llm.__main__ import main
 from dinelens.sources.storage import materialize
-from tests.helpers import arrow_table, assert_tables, tuples
+from tests.helpers import arrow_table, assert_rows, assert_tables, tuples
 from tests.llm.embeddings import embedding_table, odd_embeddings
 from tests.llm.test_packing import filled_share
 from tests.llm.test_toxicity import example
@@ -65,6 +65,16 @@ def test_a_job_equals_its_sql(spark, request, name, tables):
     assert_tables(getattr(queries, name)(spark, folder).toArrow(), run_sql(folder, getattr(queries_sql, name.upper())))
 
 
+def test_archived_pages_equal_a_loop_over_the_pages(spark, odd):
+    firsts, expected = {}, []
+    for page_id, html in sorted(tuples(pq.read_table(f"{odd}/pages.parquet"), "page_id", "html")):
+        payload = (html or "").encode()
+        first = firsts.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        record = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *record))
+    assert_rows(tuples(queries.archived_pages(spark, odd)), expected)
+
+
 def test_the_command_line_runs_a_job_even_on_bytes_that_are_not_text(spark, tmp_path):
     # Each text ends in a byte that is corrupted on purpose.
     docs = spark.range(2).selectExpr("id as doc_id", f"'{prose(0, 30)}' || string(x'ff') as text")
@@ -116,6 +126,7 @@ def test_every_token_is_packed_once_with_little_padding(spark, sample, tokenizer
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     # Insults, menus and copies that are made up for the test.
     clean = [prose(seed, 80) for seed in range(90)]
+    clean[1] = prose(1, 60_000)
     copies = [clean[0], f"{clean[1]} more"]
     junk = [prose(seed, 80).replace(" ", " | ") for seed in range(200, 220)]
     toxic = [example(seed, True, 120) for seed in range(300, 340)]
@@ -129,8 +140,10 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     for (_, stage), left in zip(filters, (112, 92, 90), strict=True):
         docs = materialize(stage(spark, docs, folder))
         assert sorted(tuples(docs)) == rows[:left]
-    packed = tuples(packing(spark, docs, folder), "doc_id", "length", "ids")
-    assert sorted(doc_id for doc_id, length, ids in packed if len(ids) == 4 * length) == list(range(90))
+    packed = tuples(packing(spark, docs, folder), "doc_id", "start", "length", "ids", "doc_tokens")
+    assert sorted(doc_id for doc_id, start, *_ in packed if start == 0) == list(range(90))
+    assert all(len(ids) == 4 * length for _, _, length, ids, _ in packed)
+    assert sum(row[2] for row in packed if row[0] == 1) == max(row[4] for row in packed) > 60_000
 
 
 def test_the_pipeline_takes_odd_rows_without_labels(spark, odd):

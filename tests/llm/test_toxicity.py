@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,29 @@ def test_the_regression_reaches_its_optimum():
     assert np.abs([*(matrix.T @ errors + 0.5 * weights), errors.sum()]).max() < 0.05
 
 
+def test_scores_equal_a_dense_fit_on_unhashed_grams(spark):
+    rng = random.Random(0)
+    texts = [" ".join(rng.choices(["kari", "tomu", "Grobz", "fnurk"], [9, 9, i % 2, i % 2], k=12)) for i in range(140)]
+    labels, padded = np.arange(100) % 2, [f" {text.lower()} " for text in texts]
+    bags = [Counter(text[at : at + 3] for at in range(len(text) - 2)) for text in padded]
+    counts = np.array([[bag[gram] for gram in sum(bags, Counter())] for bag in bags])
+    holders = np.array([(counts[:100][labels == label] > 0).sum(axis=0) for label in (0, 1)])
+    ratios = np.log((holders[1] + 1) / (holders[1] + 1).sum() / ((holders[0] + 1) / (holders[0] + 1).sum()))
+    ratios *= g_statistic(holders, np.array([50, 50])) >= 15
+    halves = 2 + np.array([[len(text)] for text in texts]) / 500
+    design = np.column_stack([counts / (counts + halves) * ratios, np.ones(140)])
+    weights, ridge, known = np.zeros(design.shape[1]), np.diag([0.2] * len(ratios) + [0]), design[:100]
+    for _ in range(30):
+        chances = 1 / (1 + np.exp(-known @ weights))
+        curvature = known.T * chances * (1 - chances) @ known + ridge
+        weights -= np.linalg.solve(curvature, known.T @ (chances - labels) + ridge @ weights)
+
+    assert len(set(zip(texts, labels))) == 100
+    fitted = fit_toxicity(frame(spark, zip(texts, labels.tolist()), EXAMPLES), CharacterGrams(orders=(3,)))
+    scores = [row["score"] for row in by_id(score_toxicity(documents(spark, texts), fitted))]
+    assert scores == pytest.approx(1 / (1 + np.exp(-design @ weights)), abs=2e-3)
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     clean = example(1, 0, 2000)
     without, with_tail = by_id(score_toxicity(documents(spark, [clean, f"{clean} grobz fnurk blyx"]), model))

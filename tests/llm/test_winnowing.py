@@ -1,14 +1,19 @@
+import hashlib
 import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from dinelens.llm.hashing import GOLDEN, mix
+from dinelens.llm.queries import fingerprint_report
 from dinelens.llm.winnowing import Winnowing, copied_passages, fingerprint, likeness, window_minima
-from tests.helpers import tuples
-from tests.llm.texts import ODD_TEXTS, by_id, documents, prose
+from tests.helpers import assert_rows, frame, tuples
+from tests.llm.texts import ODD_TEXTS, by_id, documents, plan_of, prose
+from tests.test_skew import session_with
 
 
 def letters(seed, count):
@@ -23,6 +28,40 @@ def test_each_window_gives_its_rightmost_minimum(values, window):
     assert window_minima(np.array(values, np.uint64) << 32, window).tolist() == sorted(expected)
 
 
+def winnow_naively(text, k=25, window=40):
+    """The hashes and positions that are kept when every k-gram is hashed anew, and every window searched."""
+    visible = [(place, ord(char)) for place, char in enumerate(text.lower()) if not char.isspace()]
+    grams = [visible[start : start + k] for start in range(max(len(visible) - k + 1, bool(visible)))]
+    sums = [sum((code + 1) * int(GOLDEN) ** i for i, (_, code) in enumerate(gram)) % 2**64 for gram in grams]
+    hashes = mix(np.array(sums, np.uint64))
+    windows = (range(len(grams))[start : start + window] for start in range(max(len(grams) - window + 1, bool(grams))))
+    kept = sorted({min(among, key=lambda i: (hashes[i] >> 32, -i)) for among in windows})
+    return hashes[kept].view(np.int64).tolist(), [grams[i][0][0] for i in kept]
+
+
+@pytest.mark.parametrize("ids", [[], [7], [None, None, -(2**63), 5, 5, 5, 2**62, 2**62 + 1, *range(-9, 40)]])
+def test_the_report_equals_naive_winnowing_in_id_order(spark, ids):
+    texts = [prose(0, 60).title(), None, "", "a", letters(0, 30), "ab " * 90, letters(1, 900), f"{letters(1, 700)}!"]
+    rows = [(key, texts[i % 8], "extra", "extra") for i, key in enumerate(ids)]
+    session = session_with(spark, execution_arrow_maxRecordsPerBatch=3)
+    docs = frame(session, rows, "doc_id bigint, text string, range string, edited string")
+    report = fingerprint_report(docs, F.concat("text", F.left("next_text", F.lit(99))))
+
+    def jaccard(first, second):
+        return len({*first} & {*second}) / len({*first, *second}) if first or second else 1.0
+
+    ordered = sorted((key is not None, key or 0, text or "", key) for key, text, *_ in rows)
+    expected = []
+    for (*_, text, key), (*_, following, _) in zip(ordered, ordered[1:] + ordered[:1]):
+        edited = text + following[:99]
+        (own, places), (revised, revised_places), (of_next, _) = map(winnow_naively, (text, edited, following))
+        printed = [hashlib.sha256(edited.encode()).hexdigest(), *(" ".join(map(str, side)) for side in (own, revised))]
+        near = jaccard(own, revised), jaccard(own, of_next)
+        expected.append((key, len(text), *printed, *near, places, revised_places))
+    assert plan_of(report).count("Exchange shufflepartitionid") <= 1 and plan_of(report).count("Sort [") <= 1
+    assert_rows(tuples(report), expected)
+
+
 def test_a_shared_passage_of_the_guaranteed_length_is_always_located(spark):
     winnowing = Winnowing(k=8, window=9)
     passages = [letters(seed, 8 + 9 - 1) for seed in range(200)]
