@@ -14,24 +14,40 @@ from dinelens.sources.storage import materialize, release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the toxicity classifier does not flag."""
+    """The documents that the toxicity classifier does not flag.
+
+    Texts of any length are scored whole, a null text as an empty one, and a score exactly at the
+    threshold is flagged. Repeated rows share their verdict. Without labels nothing is flagged.
+    """
     labels = read_table(spark, sf_dir, "labels")
     return keep_rows(docs, lambda texts: judge_toxicity(texts, labels).where("predicted = 0"))
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that importance resampling towards the well-rated ones draws."""
+    """The documents that importance resampling towards the well-rated ones draws.
+
+    Texts of any length are weighed whole, and null or blank ones are drawn last. Rows that tie for the
+    last place all stay, so repeated rows share their fate. Without a well-rated document all stay.
+    """
     labels = read_table(spark, sf_dir, "labels")
     return keep_rows(docs, lambda texts: judge_quality(texts, labels).where("kept"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of exact and near copies."""
+    """One document of each group of exact and near copies: that with the least id.
+
+    Texts of any length are compared whole, and a similarity exactly at the threshold links two. Null
+    and blank texts form one group. Rows that repeat an id are reduced to one; those without an id stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its token ``ids``, its ``sequence_id`` and its ``offset`` there."""
+    """Every piece of every document with its token ``ids``, its ``sequence_id`` and its ``offset`` there.
+
+    A text longer than a sequence is cut into several pieces, and a null or empty one is just the end id.
+    Repeated rows are each packed. Pieces of equal length are placed in a fixed order.
+    """
     return pack(document_pieces(docs))
 
 
@@ -47,8 +63,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each is written as Parquet and read again by the next.
 
     All but the last return their input's columns unchanged, whatever these are called. A null text
-    is empty throughout. Repeated rows share their verdicts and are reduced to one by deduplication.
-    Without labels the two filters keep everything, and no documents give no pieces.
+    is empty throughout, no text is cut short, and each stage says how it settles ties. Repeated rows
+    share their verdicts and are reduced to one by deduplication. Without labels the two filters keep
+    everything, and every stage turns an empty table into an empty one.
     """
     docs = use_all_cores(read_table(spark, sf_dir, "documents"))
     for _, stage in STAGES:
