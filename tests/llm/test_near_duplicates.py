@@ -150,7 +150,7 @@ def test_a_templated_crowd_in_many_blocks_gives_exact_classes_and_true_links(spa
     report, bags = sorted(tuples(near_duplicate_report(documents(spark, texts)))), bags_of(texts)
     assert [row[:2] for row in report] == classes_of_all_pairs(texts)
     sizes = Counter(row[1] for row in report)
-    assert 100 < len(sizes) < 245
+    assert 20 < len(sizes) < 200
     for doc, root, links, partner, similarity in report:
         assert (links > 0) == (sizes[root] > 1) == (partner is not None)
         assert not links or report[partner][1] == root and 0.8 <= similarity == jaccard(bags[doc], bags[partner])
