@@ -20,8 +20,13 @@ from dinelens.operators.skew import join_lookup, task_count
 from dinelens.sources.storage import materialize
 
 BLOCK_SHINGLES = 1 << 20
+BLOCK_BAGS = 8192
 TILE_BAGS = 1024
 
+# The work is quadratic, so even a crowd that would fit one block is cut into a few, down to this many bags each.
+_FEW_BLOCKS = 8
+_FEW_BAGS = 128
+
 
 def crowd_links(members: DataFrame, overlap_share: float) -> DataFrame:
     """Links ``(a, b, similarity)`` that join every two classes of a crowd which overlap enough.
@@ -30,11 +35,15 @@ def crowd_links(members: DataFrame, overlap_share: float) -> DataFrame:
     Two bags are linked if they have ``overlap_share`` of their summed sizes in common. The blocks
     of a crowd's largest class come last and never meet each other.
     """
-    classes = members.groupBy("crowd", "root").agg(F.sum("size").alias("shingles"))
-    crowds = classes.groupBy("crowd").agg(
-        F.expr("max(struct(shingles, root)).root as largest"),
-        F.expr(f"ceil((sum(shingles) - max(shingles)) / {BLOCK_SHINGLES}) as mixed"),
-        F.expr(f"ceil(max(shingles) / {BLOCK_SHINGLES}) as pure"),
+    classes = members.groupBy("crowd", "root").agg(F.expr("sum(size) as shingles"), F.expr("count(*) as bags"))
+    totals = classes.groupBy("crowd").agg(
+        F.expr("max(struct(shingles, bags, root)) as top"), *(F.sum(name).alias(name) for name in ("shingles", "bags"))
+    )
+    crowds = totals.selectExpr(
+        "crowd",
+        "top.root as largest",
+        f"{_block_count('(shingles - top.shingles)', '(bags - top.bags)')} as mixed",
+        f"{_block_count('top.shingles', 'top.bags')} as pure",
     )
     block = "if(root = largest, mixed + pmod(xxhash64(node), pure), pmod(xxhash64(node), mixed))"
     dealt = (
@@ -67,6 +76,11 @@ class _Forest:
                     yield row, column
 
 
+def _block_count(shingles: str, bags: str) -> str:
+    few = f"least({bags} / {_FEW_BAGS}, {_FEW_BLOCKS})"
+    return f"ceil(greatest({shingles} / {BLOCK_SHINGLES}, {bags} / {BLOCK_BAGS}, {few}))"
+
+
 def _spanning_links(bags: pa.Table, overlap_share: float) -> pa.Table:
     """The links between two blocks, or within one if it meets itself."""
     bags = bags.sort_by([("block", "ascending"), ("node", "ascending")])
