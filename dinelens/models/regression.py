@@ -17,6 +17,9 @@ from dinelens.sources.storage import materialize
 # The normal equations have one cell per pair of terms. More terms than this are fitted iteratively.
 MAX_DIRECT_TERMS = 1024
 
+# The solver holds all weights in one process, so a model with more terms than this is refused.
+MAX_TERMS = 4_000_000
+
 _MODEL = pa.schema(
     {"term": pa.string(), "weight": pa.float64(), "mean": pa.float64(), "deviation": pa.float64()}
 )
@@ -35,7 +38,10 @@ def fit_ridge(samples: DataFrame, lexicon: Lexicon, penalty: float = 1.0) -> Dat
     if not n:
         return spark.createDataFrame(_MODEL.empty_table())
 
-    terms = term_moments(samples, lexicon).where("sxx > 0").toArrow().sort_by("term").to_pandas().set_index("term")
+    varying = term_moments(samples, lexicon).where("sxx > 0")
+    if lexicon.size > MAX_TERMS and varying.count() > MAX_TERMS:
+        raise ValueError(f"cannot fit a weight for each of over {MAX_TERMS} varying terms")
+    terms = varying.toArrow().sort_by("term").to_pandas().set_index("term")
     mean, deviation = terms["mean_x"].to_numpy(), np.sqrt(terms["sxx"].to_numpy() / n)
     weights = np.zeros(len(terms))
     if terms["syy"].any():
