@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinelens.sources.storage import materialize, release
+from dinelens.operators.skew import join_lookup
+from dinelens.sources.storage import is_small, materialize, measure, release, share
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,13 +18,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     ordered = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
     edges = materialize(ordered.where("node != root"))
     while True:
-        parents = materialize(edges.groupBy("node").agg(F.min("root").alias("parent"), F.max("root").alias("rival")))
-        lifted = parents.join(parents.selectExpr("node as parent", "parent as grandparent"), "parent", "left")
-        if lifted.where("rival != parent or grandparent is not null").isEmpty():
-            release(edges)
-            return parents.selectExpr("node", "parent as root")
-        moved = edges.join(lifted, "node").selectExpr(
-            "if(root = parent, node, root) as node", "coalesce(grandparent, parent) as root"
+        parents = share(edges.groupBy("node").agg(F.min("root").alias("parent")))
+        lifted = join_lookup(parents, parents.toDF("parent", "grandparent"), ["parent"], "left")
+        moved = join_lookup(edges, lifted, ["node"]).selectExpr(
+            "if(root = parent, node, root) as node",
+            "coalesce(grandparent, parent) as root",
+            "root != parent or grandparent is not null as moved",
         )
-        edges, previous = materialize(moved.distinct()), edges
+        # Repeated links do no harm, and among few they are not worth a shuffle.
+        previous, (edges, moves) = edges, measure(moved if is_small(edges) else moved.distinct(), "count_if(moved)")
         release(previous, parents)
+        if not moves:
+            return edges.select("node", "root").distinct()

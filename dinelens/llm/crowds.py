@@ -17,7 +17,6 @@ from dinelens.functions.sparse import Tile, inner_products
 from dinelens.llm.batches import enumerate_runs
 from dinelens.llm.hashing import GOLDEN
 from dinelens.operators.skew import join_lookup, task_count
-from dinelens.sources.storage import materialize
 
 BLOCK_SHINGLES = 1 << 20
 BLOCK_BAGS = 8192
@@ -47,7 +46,7 @@ def crowd_links(members: DataFrame, overlap_share: float) -> DataFrame:
     )
     block = "if(root = largest, mixed + pmod(xxhash64(node), pure), pmod(xxhash64(node), mixed))"
     dealt = (
-        join_lookup(members, materialize(crowds.where("mixed > 0")), ["crowd"])
+        join_lookup(members, crowds.where("mixed > 0"), ["crowd"])
         .selectExpr("*", f"{block} as block")
         .selectExpr("*", "explode(sequence(0L, mixed - 1 + if(block < mixed, pure, 0))) as other")
         .selectExpr(*members.columns, "block", "least(block, other) as low", "greatest(block, other) as high")

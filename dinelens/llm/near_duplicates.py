@@ -11,7 +11,7 @@ repeats, reaches a threshold. A class is a connected component of those links.
    even that leaves a crowd, as on templated text, the crowd is verified in blocks and not by pairs.
 
 So no link within a bucket is lost, and the pairs that are formed stay linear in the documents. Every
-aggregate is stored before it is joined back to its rows, which lets adaptive execution split the hot keys.
+aggregate is joined back to its rows in a way that lets adaptive execution split the hot keys.
 """
 
 from collections.abc import Iterator
@@ -31,8 +31,8 @@ from dinelens.llm.columns import text_or_empty, with_fields
 from dinelens.llm.components import connected_components
 from dinelens.llm.crowds import crowd_links
 from dinelens.llm.hashing import RollingHash
-from dinelens.operators.skew import join_lookup
-from dinelens.sources.storage import materialize, materialize_last, measure
+from dinelens.operators.skew import join_lookup, join_splittable, keep_listed
+from dinelens.sources.storage import materialize, materialize_last, measure, share
 
 # Lets a similarity that equals the threshold pass, whichever way floating point rounds it.
 _MARGIN = 1e-9
@@ -124,7 +124,7 @@ def _find(docs: DataFrame, similarity: Similarity, text: str) -> _Duplicates:
     originals = materialize(named.groupBy("digest").agg(*folded))
 
     members = _bucket_members(originals)
-    candidates = materialize(members.select("node").distinct())
+    candidates = share(members.select("node").distinct())
     likely = maybe_listed(texts, candidates, "node").groupBy("node").agg(F.min_by("text", digest).alias("text"))
     roots, links = _link(members, _bags(likely.join(candidates, "node"), similarity), similarity)
 
@@ -232,8 +232,7 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     """``bucket``, ``node``, ``root`` and ``crowd`` (their number) where those besides the pivot differ in class."""
     labelled = members.where("node != pivot").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     buckets = labelled.groupBy("bucket").agg(F.expr("min(root) != max(root) as mixed"), F.expr("count(*) as crowd"))
-    mixed = materialize(buckets.where("mixed"))
-    return labelled.join(mixed, "bucket").select("bucket", "node", "root", "crowd")
+    return join_lookup(labelled, buckets.where("mixed"), ["bucket"]).select("bucket", "node", "root", "crowd")
 
 
 def _meetings(members: DataFrame, key: str) -> DataFrame:
@@ -244,9 +243,8 @@ def _meetings(members: DataFrame, key: str) -> DataFrame:
 
 def _crowds(prefixes: DataFrame, bags: DataFrame) -> DataFrame:
     """The bags with these prefixes, each once, in the ``crowd`` of all that shared shingles connect it to."""
-    ties = materialize(prefixes.select("node", "pivot").distinct())
-    joined = connected_components(ties).toDF("node", "crowd")
-    members = bags.join(ties.select("node").distinct(), "node").join(joined, "node", "left")
+    joined = connected_components(prefixes.select("node", "pivot")).toDF("node", "crowd")
+    members = join_lookup(keep_listed(bags, prefixes.select("node"), "node"), joined, ["node"], "left")
     return materialize(members.withColumn("crowd", F.coalesce("crowd", "node")))
 
 
@@ -260,15 +258,15 @@ def _prefixes(bags: DataFrame, similarity: Similarity) -> DataFrame:
     """
     postings = bags.selectExpr("node", "root", "size", "inline(arrays_zip(shingles, counts)) as (shingle, count)")
     spread = postings.groupBy("shingle").agg(F.expr("count(*) as holders"), F.expr("min(root) != max(root) as mixed"))
-    bridging = materialize(spread.where("mixed").drop("mixed"))
+    bridging = join_splittable(postings, spread.where("mixed").drop("mixed"), ["shingle"])
     from_commonest = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
-    ranked = postings.join(bridging, "shingle").withColumn("rest", F.sum("count").over(from_commonest))
+    ranked = bridging.withColumn("rest", F.sum("count").over(from_commonest))
     early = ranked.where(F.col("rest") >= (similarity.threshold - _MARGIN) * F.col("size"))
     reach = F.col("rest") / _overlap_share(similarity) - F.col("size")
     prefixes = materialize(early.select("shingle", "node", "root", "size", reach.alias("reach")))
 
     limits = prefixes.groupBy("shingle").agg(F.expr("min(size) as least"), F.expr("max(reach) as most"))
-    viable = materialize(prefixes.join(materialize(limits), "shingle").where("reach >= least and size <= most"))
+    viable = materialize(join_lookup(prefixes, limits, ["shingle"]).where("reach >= least and size <= most"))
     summary = (F.expr("count(*) as crowd"), F.expr("min(node) as pivot"), F.expr("min(root) != max(root) as mixed"))
-    contested = materialize(viable.groupBy("shingle").agg(*summary).where("mixed"))
-    return viable.join(contested, "shingle").drop("least", "most", "mixed")
+    contested = viable.groupBy("shingle").agg(*summary).where("mixed")
+    return join_lookup(viable, contested, ["shingle"]).drop("least", "most", "mixed")
