@@ -144,9 +144,13 @@ def _link(members: DataFrame, bags: DataFrame, similarity: Similarity) -> tuple[
 
     bags = materialize(bags.join(unsettled.select("node").distinct(), "node"))
     is_small = F.col("crowd") <= similarity.small_bucket
-    pairs, in_crowds = _meetings(unsettled.where(is_small), "bucket").select("node", "it.node"), stars.limit(0)
+    in_large = unsettled.where(~is_small).select("node", "root").distinct()
+    # The prefix filter covers every pair among the members of large buckets, so small ones skip those.
+    few = join_lookup(unsettled.where(is_small), in_large.selectExpr("node", "true as covered"), ["node"], "left")
+    pairs = _meetings(few, "bucket").where("covered is null or it.covered is null").select("node", "it.node")
+    in_crowds = stars.limit(0)
     if largest > similarity.small_bucket:
-        crowded = bags.join(unsettled.where(~is_small).select("node", "root").distinct(), "node")
+        crowded = bags.join(in_large, "node")
         prefixes, largest = measure(_prefixes(crowded, similarity), "nvl(max(crowd), 0)")
         fitting = _meetings(prefixes.where(is_small), "shingle").where("size <= it.reach and it.size <= reach")
         pairs = pairs.union(fitting.select("node", "it.node"))
