@@ -4,18 +4,33 @@ No pairs are formed in Spark. A row is shuffled once per block of the other side
 only what it keeps of its two blocks.
 """
 
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dinelens.operators.skew import task_count
 
+# Tasks carry this module's code with them, so that executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BLOCK_BYTES = 32 << 20
 
+# A task that streams its candidates holds this many blocks of queries, and sees that many blocks of
+# candidates go by. The second bounds no memory, only the work that is lost with an executor.
+HELD_BLOCKS = 2
+STREAMED_BLOCKS = 16
+
+_ROLES = ("query", "candidate")
+
 
 class Side(NamedTuple):
     """Rows, the ``key`` whose hash deals them to blocks, and about how many bytes they take in a task."""
@@ -33,18 +48,76 @@ def meet_in_blocks(
     Either block may be empty. Keys should be distinct, since equal ones share a block. Where there
     are fewer pairs of blocks than cores, the candidates are cut finer.
     """
+    tasks, *dealt = _deal(queries, candidates, BLOCK_BYTES, BLOCK_BYTES)
+    asking, offered = (rows.repartitionById(tasks, "_task").groupBy("_task", "_cell") for rows in dealt)
+    return asking.cogroup(offered).applyInArrow(lambda left, right: compare(left, right), schema)
+
+
+def stream_past_blocks(
+    queries: Side,
+    candidates: Side,
+    search: Callable[[pa.Table, Iterator[pa.Table]], Iterable[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """Like ``meet_in_blocks``, for a ``search`` that holds its queries and takes the candidates part by part.
+
+    The parts come in order of their keys, which must have the type of the queries' keys. A task so gets
+    through many more candidates than it could hold, and a query is shuffled and answered that much
+    less often. ``search`` is called only where both sides have rows.
+    """
+    tasks, *dealt = _deal(queries, candidates, HELD_BLOCKS * BLOCK_BYTES, STREAMED_BLOCKS * BLOCK_BYTES)
+    part_bytes = BLOCK_BYTES // 2
+
+    def in_turn(turn: int, side: Side) -> DataFrame:
+        row = F.struct(*side.rows.columns).alias(_ROLES[turn])
+        return dealt[turn].select("_task", (2 * F.col("_cell") + turn).alias("turn"), F.col(side.key).alias("key"), row)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = held_turn = None
+        for turn, runs in groupby(_turns(batches), itemgetter(0)):
+            rows = map(itemgetter(1), runs)
+            if turn % 2 == 0:
+                held, held_turn = pa.Table.from_batches(rows), turn
+            elif held_turn == turn - 1:
+                yield from search(held, _gather(rows, part_bytes))
+
+    both = in_turn(0, queries).unionByName(in_turn(1, candidates), allowMissingColumns=True)
+    ordered = both.repartitionById(tasks, "_task").sortWithinPartitions("turn", "key")
+    return ordered.select("turn", *_ROLES).mapInArrow(run, schema)
+
+
+def _deal(queries: Side, candidates: Side, query_bytes: int, candidate_bytes: int) -> tuple[int, DataFrame, DataFrame]:
+    """The number of tasks, and each side's rows once per ``_cell`` of the grid they are in, with its ``_task``."""
     spark = queries.rows.sparkSession
-    height, width = (side.size // BLOCK_BYTES + 1 for side in (queries, candidates))
+    height, width = queries.size // query_bytes + 1, candidates.size // candidate_bytes + 1
     width = max(width, -(-spark.sparkContext.defaultParallelism // height))
     tasks = min(height * width, task_count(spark))
 
-    def deal(side: Side, blocks: int, copies: int, cell: Callable[[Column, Column], Column]):
+    def deal(side: Side, blocks: int, copies: int, cell: Callable[[Column, Column], Column]) -> DataFrame:
         copied = side.rows.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1))))
         number = cell(F.pmod(F.xxhash64(side.key), F.lit(blocks)), F.col("_copy"))
         placed = copied.select(*side.rows.columns, number, (number % tasks).cast("int"))
-        named = placed.toDF(*side.rows.columns, "_cell", "_task")
-        return named.repartitionById(tasks, "_task").groupBy("_task", "_cell")
+        return placed.toDF(*side.rows.columns, "_cell", "_task")
 
     asking = deal(queries, height, width, lambda own, other: own * width + other)
-    offered = deal(candidates, width, height, lambda own, other: other * width + own)
-    return asking.cogroup(offered).applyInArrow(lambda left, right: compare(left, right), schema)
+    return tasks, asking, deal(candidates, width, height, lambda own, other: other * width + own)
+
+
+def _turns(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each run of one turn within a batch: a cell's queries if it is even, and next its candidates."""
+    for batch in filter(len, batches):
+        turns = batch["turn"].to_numpy()
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(turns)) + 1), len(turns)]):
+            turn = int(turns[start])
+            yield turn, pa.RecordBatch.from_struct_array(batch[_ROLES[turn % 2]][start:end])
+
+
+def _gather(batches: Iterable[pa.RecordBatch], part_bytes: int) -> Iterator[pa.Table]:
+    part, size = [], 0
+    for batch in batches:
+        part.append(batch)
+        if (size := size + batch.nbytes) >= part_bytes:
+            yield pa.Table.from_batches(part)
+            part, size = [], 0
+    if part:
+        yield pa.Table.from_batches(part)
