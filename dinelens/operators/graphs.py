@@ -1,6 +1,6 @@
 """Fixed points on the graphs of ratings and of neighbors.
 
-Both algorithms alternate a shuffle with as much work as a task can do on a bounded block of
+Both algorithms combine shuffles with as much work as a task can do on a bounded block of
 rows. That saves passes wherever a chain of effects lies within one block.
 """
 
@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinelens.operators.components import connected_components
 from dinelens.operators.ratings import PAIR
 from dinelens.operators.skew import join_lookup, task_count
 from dinelens.sources.storage import materialize, release
@@ -61,15 +62,14 @@ def mutual_links(neighbors: DataFrame) -> DataFrame:
     return pairs.groupBy("high", "low").count().where("count = 2").drop("count")
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``id`` with its ``component``, named after its lowest id, and that one's ``members``.
 
-    ``links`` is ``(high, low)``. They are rewired until every node points straight at the lowest
-    of its component, by alternating small-star and large-star steps (Kiveris et al., "Connected
-    Components in MapReduce and Beyond", 2014). Long paths take logarithmically many passes.
+    ``links`` is ``(high, low)``. Each block of them is first reduced to stars within its task, which
+    leaves fewer links and shorter paths for ``connected_components``.
     """
 
-    def small_star(block: pd.DataFrame) -> pd.DataFrame:
+    def stars(block: pd.DataFrame) -> pd.DataFrame:
         codes, names = pd.factorize(pd.concat([block["high"], block["low"]]), sort=True)
         ends, root = codes.reshape(2, -1), np.arange(len(names))
         while (root[ends[0]] != root[ends[1]]).any():
@@ -80,20 +80,12 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         return pd.DataFrame({"high": names[linked], "low": names[root[linked]]})
 
     links = materialize(links)
-    while True:
-        links = _supersede(links, _map_blocks(links, links.count(), "high", small_star).distinct())
-        lowest = links.groupBy("high").agg(F.expr("min(low) as root"), F.expr("count(*) as ways"))
-        onward = join_lookup(links, lowest.selectExpr("high as low", "root"), ["low"], "left")
-        unsettled = onward.where("root is not null").select("high")
-        if unsettled.union(lowest.where("ways > 1").select("high")).isEmpty():
-            break
-        links = _supersede(links, onward.selectExpr("high", "nvl(root, low) as low"))
-
-    labelled = nodes.join(links.selectExpr("high as id", "low"), "id", "left")
-    sizes = links.groupBy(F.expr("low as component")).count()
-    return join_lookup(
-        labelled.selectExpr("id", "nvl(low, id) as component"), sizes, ["component"], "left"
-    ).selectExpr("id", "component", "nvl(count, 0) + 1 as members")
+    roots = connected_components(_map_blocks(links, links.count(), "high", stars)).toDF("id", "component")
+    release(links)
+
+    labelled = nodes.join(roots, "id", "left").selectExpr("id", "nvl(component, id) as component")
+    sized = join_lookup(labelled, roots.groupBy("component").count(), ["component"], "left")
+    return sized.selectExpr("id", "component", "nvl(count, 0) + 1 as members")
 
 
 def _supersede(previous: DataFrame, rows: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def business_communities(spark: SparkSession, data_dir: str, settings: Settings
     search = NeighborSearch(matrix, BUSINESSES, settings.min_business_overlap)
     links = graphs.mutual_links(search.nearest(COMMUNITY_NEIGHBORS))
     businesses = matrix.selectExpr("business_id as id").distinct()
-    return graphs.connected_components(businesses, links).toDF("business_id", "community_id", "members")
+    return graphs.label_components(businesses, links).toDF("business_id", "community_id", "members")
 
 
 def user_co_ratings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

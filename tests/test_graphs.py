@@ -16,7 +16,7 @@ def test_components_follow_long_paths(spark, monkeypatch):
     ids = [f"n{i:03}" for i in random.Random(2).sample(range(260), 260)]
     groups = [ids[:150], sorted(ids[150:250]), ids[250:259], ids[259:]]
     links = [(max(pair), min(pair)) for group in groups for pair in zip(group, group[1:])]
-    found = graphs.connected_components(
+    found = graphs.label_components(
         frame(spark, zip(ids), "id string"), frame(spark, links, "high string, low string")
     )
     assert_rows(tuples(found), [(key, min(group), len(group)) for group in groups for key in group])
