@@ -12,20 +12,24 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dinelens.functions.records import ends_in_quotes, has_sound_quotes, lenient_csv_fields
 from dinelens.operators.skew import join_lookup
-from dinelens.sources.storage import materialize
+from dinelens.sources.storage import materialize, measure
+
+# A record is one row in one task, and a single stray quote can make the rest of a huge file one record.
+MAX_RECORD_BYTES = 128 << 20
 
 # What is known of a line, once for a block that begins outside quotes (0) and once inside (1): how many
 # records have begun in the block, whether the line continues a record, and whether it leaves a quote open.
 _MARKS = {"nth": "long", "continues": "boolean", "open": "boolean"}
+_BYTES = "nvl(sum(octet_length(raw_line) + octet_length(ending)), 0)"
 
 
-def records_of_files(spark: SparkSession, path: str) -> DataFrame:
+def records_of_files(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """The records of CSV files, each split read by its own task; see ``records_of_lines``.
 
     LF, CRLF and CR all end a line, and inside quotes they are kept as written. A last line without
@@ -46,10 +50,10 @@ def records_of_files(spark: SparkSession, path: str) -> DataFrame:
         "trim(trailing char(13) || char(10) from line) as raw_line",
         "right(line, octet_length(line) - octet_length(raw_line)) as ending",
     )
-    return _assemble(located).drop("line_id")
+    return _assemble(located, max_record_bytes).drop("line_id")
 
 
-def records_of_lines(lines: DataFrame) -> DataFrame:
+def records_of_lines(lines: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """The records of files that are given as ``(line_id, file_name, raw_line)``, each line ending in LF.
 
     A field that starts with a quote runs to the next undoubled one, or to the end of its file. Text after
@@ -58,11 +62,14 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     Returns:
         ``file_name``; ``position``, which sorts a file's records; the first ``line_id`` and ``n_lines``;
         the ``text`` as written; its ``fields``; and ``sound``, whether each quote closes at its field's end.
+
+    Raises:
+        ValueError: If the lines of one record add up to over ``max_record_bytes``. They are measured where
+            they lie, before any task gathers them, and the message says where the record starts.
     """
     ranges = lines.repartitionByRange("file_name", "line_id").sortWithinPartitions("file_name", "line_id")
-    return _assemble(
-        ranges.selectExpr("file_name", "spark_partition_id() as block", "line_id", "raw_line", "char(10) as ending")
-    )
+    ended = ranges.selectExpr("file_name", "spark_partition_id() as block", "line_id", "raw_line", "char(10) as ending")
+    return _assemble(ended, max_record_bytes)
 
 
 def file_headers(records: DataFrame) -> DataFrame:
@@ -82,9 +89,9 @@ def check_records(records: DataFrame) -> DataFrame:
     return below.selectExpr(*records.drop("position", "sound").columns, reason)
 
 
-def _assemble(lines: DataFrame) -> DataFrame:
+def _assemble(lines: DataFrame, max_record_bytes: int) -> DataFrame:
     """Records from lines that lie in order within each ``file_name`` and ``block``."""
-    marked = materialize(_mark_both_ways(lines))
+    marked, total_bytes = measure(_mark_both_ways(lines), _BYTES)
     resolved = join_lookup(marked, materialize(_blocks_inside_quotes(marked)), ["file_name", "block"], "left")
     placed = resolved.selectExpr(
         *lines.columns,
@@ -92,8 +99,11 @@ def _assemble(lines: DataFrame) -> DataFrame:
         "if(nth = 0, carried, struct(block, nth)) as position",
     )
     whole = placed.where("not continues and not open and raw_line != ''")
+    spanning = placed.where("continues or open").groupBy("file_name", "position")
+    if total_bytes > max_record_bytes:
+        _refuse_oversized(spanning, max_record_bytes)
     part = "struct(block, line_id, if(open, raw_line || ending, raw_line) as text)"
-    joined = placed.where("continues or open").groupBy("file_name", "position").agg(
+    joined = spanning.agg(
         F.expr("min(line_id) as line_id"),
         F.expr("count(*) as n_lines"),
         F.expr(f"array_join(sort_array(collect_list({part})).text, '') as text"),
@@ -104,6 +114,16 @@ def _assemble(lines: DataFrame) -> DataFrame:
     return records.select("*", fields, has_sound_quotes("text").alias("sound"))
 
 
+def _refuse_oversized(records: GroupedData, limit: int) -> None:
+    start = F.expr("min(struct(block, line_id, left(raw_line, 80) as text)).text as start")
+    sized = records.agg(F.expr(f"{_BYTES} as bytes"), start)
+    for record in sized.where(f"bytes > {limit}").take(1):
+        raise ValueError(
+            f"a record of {record.file_name} has {record.bytes} bytes, over the limit of {limit};"
+            f" is a quote left open? It starts with {record.start!r}"
+        )
+
+
 def _mark_both_ways(lines: DataFrame) -> DataFrame:
     names = [f"{mark}_{state}" for mark in _MARKS for state in (0, 1)]
     added = ", ".join(f"{name} {_MARKS[name[:-2]]}" for name in names)

@@ -118,3 +118,11 @@ def test_delivered_records_are_whole_and_a_rerun_adds_none(small_splits, tmp_pat
     quarantine = open_table(small_splits, settings.output_dir, "rejected_hospital_records").read()
     reasons = tuples(quarantine.where("file_name = 'known'"), "line_id", "reason")
     assert sorted(reasons) == [(73, "broken quoting"), (83, "1 fields instead of 2"), (93, "broken quoting")]
+
+
+def test_a_runaway_quote_is_reported_before_its_lines_are_gathered(small_splits, tmp_path):
+    runaway = '7,"never closed\n' + "8,plain\n" * 200
+    write_files(tmp_path, sound='1,"two\nlines"\n' * 300, stray="6,fine\n" + runaway)
+    with pytest.raises(ValueError, match=f"stray.csv has {len(runaway)} bytes.*never closed"):
+        records_of_files(small_splits, str(tmp_path), max_record_bytes=len(runaway) - 1)
+    assert records_of_files(small_splits, str(tmp_path), max_record_bytes=len(runaway)).count() == 302
