@@ -69,11 +69,6 @@ def last_write(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _one_per_key(rows, keys, F.max_by, COMMIT)
 
 
-def apply_prediction_changes(rows: DataFrame) -> DataFrame:
-    """Each pair's last written prediction, where a null one stands for a removal."""
-    return last_write(rows, PAIR).where("prediction is not null")
-
-
 def with_action(merged: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add whether each row was ``inserted``, ``updated`` or ``kept``, compared with ``stored``."""
     values = f"struct({', '.join(name for name in merged.columns if name not in keys)})"

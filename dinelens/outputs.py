@@ -15,7 +15,7 @@ MERGE_RULES: dict[str, Merge] = {
     "corrected_reports": merges.apply_corrections,
     "zip_term_counts": partial(merges.sum_hits, keys=["zip_code", "term"]),
     "delivered_files": DataFrame.distinct,
-    "refreshed_predictions": merges.apply_prediction_changes,
+    "refreshed_predictions": partial(merges.last_write, keys=PAIR),
     "live_reviews": merges.first_delivery,
     "live_ratings": keep_latest,
     "live_raters": merges.first_and_latest,
@@ -25,6 +25,9 @@ MERGE_RULES: dict[str, Merge] = {
     "live_weekly_counts": partial(merges.sum_hits, keys=["week_start", "term"]),
 }
 
+# The tables from which rows can be removed, and how a row says that it stands for a removal.
+REMOVALS = {"refreshed_predictions": "prediction is null"}
+
 # The tables that are stored in buckets, by the first of these keys.
 BUCKET_KEYS: dict[str, tuple[str, ...]] = {
     "rating_matrix": PAIR,
@@ -32,9 +35,14 @@ BUCKET_KEYS: dict[str, tuple[str, ...]] = {
     "live_ratings": PAIR,
     "live_raters": PAIR,
     "live_business_support": ("business_id",),
+    "live_matrix": PAIR,
+    # A prediction asks for a user's own neighbors, but for the businesses that have a rated one as theirs.
+    "live_user_neighbors": ("user_id",),
+    "live_business_neighbors": ("neighbor_id",),
 }
 
 
 def open_table(spark: SparkSession, output_dir: str, name: str) -> Table:
     """A table of an output folder, to read or to write."""
-    return Table(spark, f"{output_dir}/{name}", MERGE_RULES.get(name.partition("/")[0]), BUCKET_KEYS.get(name, ()))
+    merge = MERGE_RULES.get(name.partition("/")[0])
+    return Table(spark, f"{output_dir}/{name}", merge, BUCKET_KEYS.get(name, ()), REMOVALS.get(name))

@@ -141,6 +141,12 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files inside a folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def file_version(spark: SparkSession, location: str) -> str | None:
     """The size and time of a single file; ``None`` for a folder or a pattern."""
     file_system, path = _resolve(spark, location)

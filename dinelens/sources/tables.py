@@ -5,6 +5,9 @@ A table's rows are its last full commit plus the additions since, folded by its
 Nothing is overwritten, so the previous rows stay readable while a job runs. A job that supersedes
 its own commits again and again, as a stream does, discards all but the last two generations.
 
+When additions pile up, the newest are folded into one commit that takes their place. An older commit
+joins them only once they outweigh it, so a stream of small batches does not rewrite a large history.
+
 A table with keys is stored in buckets, more of them as it grows. Each commit has their number in its name.
 """
 
@@ -18,7 +21,15 @@ from pyspark.sql import functions as F
 
 from dinelens.operators.skew import join_lookup
 from dinelens.sources.buckets import Buckets
-from dinelens.sources.storage import buckets_for, discard_rows, is_complete, list_folder, qualified, write_new
+from dinelens.sources.storage import (
+    buckets_for,
+    discard_rows,
+    folder_bytes,
+    is_complete,
+    list_folder,
+    qualified,
+    write_new,
+)
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -28,15 +39,29 @@ COMPACT_AFTER = 32
 COMMIT = "_commit"
 
 _FULL = "full"
+# A fold's label goes on with the number of the first commit whose place it takes.
+_FOLD = "folded-since-"
 _FOLDER = re.compile(r"(?P<number>[0-9]{8})(?:x(?P<buckets>[0-9]+))?-(?P<label>.+)")
 _COMMIT_NUMBER = "bigint(regexp_extract(_metadata.file_path, '/([0-9]{8})[^/]+/[^/]+$', 1))"
 
 
 class _Commit(NamedTuple):
+    number: int
     label: str
     path: str
     buckets: Buckets | None
 
+    @property
+    def is_addition(self) -> bool:
+        """Whether it brings new rows, rather than restating those of earlier commits."""
+        return self.label != _FULL and not self.label.startswith(_FOLD)
+
+    def supersedes(self, earlier: "_Commit") -> bool:
+        """Whether it takes the place of an earlier commit."""
+        if self.label.startswith(_FOLD):
+            return earlier.number >= int(self.label.removeprefix(_FOLD))
+        return self.label == _FULL
+
 
 class Table:
     """A Parquet table under ``path``.
@@ -45,25 +70,36 @@ class Table:
     the latest rating of each pair or by summing counts. An upsert therefore costs as much as
     its own rows, not as much as the table. Without a rule, additions are appended.
 
+    The rule must give the same rows if the newest commits were folded first. So it never drops a row
+    that marks a removal; ``removed`` is the condition that tells such rows, and hides them from readers.
+
     With ``keys``, the rows are bucketed by the first and sorted by all. The merge rule must then
     never combine rows that differ in a key, and the table must always be opened with the same keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Merge | None = None, keys: tuple[str, ...] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        merge: Merge | None = None,
+        keys: tuple[str, ...] = (),
+        removed: str | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self._merge = merge
         self._keys = keys
+        self._removed = removed
         self._schema = None
         self._complete: set[str] = set()
-        self._own_current: list[DataFrame] = []
+        self._own_current: dict[str, DataFrame] = {}
         self._own_previous: list[DataFrame] = []
 
     def read(self) -> DataFrame:
         """The current rows. Those of a single commit can be grouped by the first key without a shuffle."""
         current = self._existing()
         if len(current) == 1 and current[0].label == _FULL and current[0].buckets:
-            _, path, buckets = current[0]
+            path, buckets = current[0].path, current[0].buckets
             return buckets.read(self.spark, qualified(self.spark, path), self._schema or self._scan(current).schema)
         return self._fold(self._numbered_rows(self._scan(current)), current)
 
@@ -84,16 +120,12 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these the table's only rows, and return them as written."""
-        written = self._write(rows, _FULL)
-        for superseded in self._own_previous:
-            discard_rows(superseded)
-        self._own_previous, self._own_current = self._own_current, [written]
-        return written
+        return self._supersede(rows, _FULL)
 
     def seed(self, rows: DataFrame) -> DataFrame:
         """Start the table with these rows unless it exists; return the rows it started with."""
         commits = self._commits()
-        return self._scan(commits[:1]) if commits else self._write(rows, _FULL)
+        return self._scan(commits[:1]) if commits else self._write(rows, _FULL, lasting=True)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows under the merge rule, and return them as written.
@@ -103,9 +135,8 @@ class Table:
         if label in self.labels():
             return self.added(label)
         if self._merge is not None and len(self._current()) > COMPACT_AFTER:
-            self.compact()
-        self._own_current.append(self._write(rows, label or "upsert"))
-        return self._own_current[-1]
+            self._fold_newest()
+        return self._write(rows, label or "upsert")
 
     def compact(self) -> DataFrame:
         """Fold the additions into one full commit, so that reading needs no merge."""
@@ -113,25 +144,51 @@ class Table:
 
     def labels(self) -> list[str]:
         """The labels of all additions, oldest first."""
-        return [commit.label for commit in self._commits() if commit.label != _FULL]
+        return [commit.label for commit in self._commits() if commit.is_addition]
 
     def added(self, label: str) -> DataFrame:
         """The rows that were added under a label."""
         return self._scan([commit for commit in self._commits() if commit.label == label])
 
+    def columns(self) -> list[str]:
+        """The names of the current rows' columns."""
+        return self._scan(self._existing()).columns
+
     def folders(self) -> list[str]:
         """The folders that hold the current rows. Older ones are superseded."""
         return [commit.path for commit in self._current()]
 
-    def _write(self, rows: DataFrame, label: str) -> DataFrame:
+    def _fold_newest(self) -> None:
+        current = self._current()
+        newest = current[first_outweighed([folder_bytes(self.spark, commit.path) for commit in current]) :]
+        if newest == current:
+            self.compact()
+        elif newest:
+            rows = self._merge(self._numbered_rows(self._scan(newest))).drop(COMMIT)
+            self._supersede(rows, f"{_FOLD}{newest[0].number}")
+
+    def _supersede(self, rows: DataFrame, label: str) -> DataFrame:
+        """Write a commit in place of others. The rows of those stay until the next time, for their readers."""
+        written = self._write(rows, label)
+        for superseded in self._own_previous:
+            discard_rows(superseded)
+        self._own_previous = [self._own_current.pop(path) for path in self._own_current.keys() - self.folders()]
+        return written
+
+    def _write(self, rows: DataFrame, label: str, lasting: bool = False) -> DataFrame:
         number = max((int(folder["number"]) for folder in self._numbered()), default=-1) + 1
         self._schema, buckets = rows.schema, buckets_for(rows, self._keys)
         layout = f"x{buckets.count}" if buckets else ""
-        return write_new(rows, f"{self.path}/{number:08d}{layout}-{label}", buckets=buckets)
+        path = f"{self.path}/{number:08d}{layout}-{label}"
+        written = write_new(rows, path, buckets=buckets)
+        if not lasting:
+            self._own_current[path] = written
+        return written
 
     def _fold(self, rows: DataFrame, commits: list[_Commit]) -> DataFrame:
         is_folded = self._merge is None or commits[-1].label == _FULL
-        return (rows if is_folded else self._merge(rows)).drop(COMMIT)
+        folded = (rows if is_folded else self._merge(rows)).drop(COMMIT)
+        return folded.where(f"({self._removed}) is not true") if self._removed else folded
 
     @staticmethod
     def _numbered_rows(scan: DataFrame) -> DataFrame:
@@ -152,7 +209,7 @@ class Table:
 
     def _commit_in(self, folder: re.Match) -> _Commit:
         buckets = Buckets(self._keys, int(folder["buckets"])) if self._keys and folder["buckets"] else None
-        return _Commit(folder["label"], f"{self.path}/{folder[0]}", buckets)
+        return _Commit(int(folder["number"]), folder["label"], f"{self.path}/{folder[0]}", buckets)
 
     def _existing(self) -> list[_Commit]:
         if current := self._current():
@@ -160,6 +217,17 @@ class Table:
         raise FileNotFoundError(f"no complete table at {self.path}")
 
     def _current(self) -> list[_Commit]:
-        commits = self._commits()
-        start = max((i for i, commit in enumerate(commits) if commit.label == _FULL), default=0)
-        return commits[start:]
+        current = []
+        for commit in self._commits():
+            while current and commit.supersedes(current[-1]):
+                current.pop()
+            current.append(commit)
+        return current
+
+
+def first_outweighed(sizes: list[int]) -> int:
+    """The index of the first size that those after it add up to; the number of sizes if there is none.
+
+    Each size before it exceeds all later ones together, so there are only logarithmically many of them.
+    """
+    return next((i for i, size in enumerate(sizes[:-1]) if size <= sum(sizes[i + 1 :])), len(sizes))

@@ -8,7 +8,7 @@ import pytest
 from dinelens.operators.merges import last_write, sum_hits
 from dinelens.sources import tables
 from dinelens.sources.storage import materialize, materialize_last, release, shared_folder
-from dinelens.sources.tables import Table
+from dinelens.sources.tables import Table, first_outweighed
 from tests.helpers import frame, tuples
 
 
@@ -16,6 +16,10 @@ def counts(spark, **values):
     return frame(spark, values.items(), "key string, hits bigint")
 
 
+def history(spark):
+    return spark.range(5000, numPartitions=1).selectExpr("sha2(string(id), 256) as key", "id + 100 as hits")
+
+
 def test_an_interrupted_write_leaves_the_previous_rows(spark, tmp_path):
     Table(spark, str(tmp_path)).replace(counts(spark, a=1))
     stopped = Table(spark, str(tmp_path))
@@ -37,6 +41,58 @@ def test_a_label_counts_once_even_across_compaction(spark, tmp_path, monkeypatch
     assert len(table.folders()) == 2
 
 
+@pytest.mark.parametrize("keys", [(), ("key",)])
+def test_small_additions_are_folded_without_rewriting_the_history(spark, tmp_path, monkeypatch, keys):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
+
+    def reopened():
+        return Table(spark, str(tmp_path), lambda rows: sum_hits(rows, ["key"]), keys)
+
+    table = reopened()
+    table.replace(history(spark).union(counts(spark, a=10)))
+    (base,) = table.folders()
+    labels = [f"batch-{i}" for i in range(5)]
+    for label in labels + labels[:2]:
+        table.upsert(counts(spark, a=1), label)
+        assert table.folders()[0] == base and len(table.folders()) <= 3
+
+    assert reopened().labels() == labels and reopened().read().count() == 5001
+    assert tuples(reopened().lookup(counts(spark, a=0).select("key"))) == [("a", 15)]
+
+
+def test_a_removal_outlasts_a_fold_and_an_interrupted_fold_changes_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
+
+    def reopened():
+        return Table(spark, str(tmp_path), lambda rows: last_write(rows, ["key"]), removed="hits is null")
+
+    def recent():
+        return sorted(tuples(reopened().read().where("length(key) = 1")))
+
+    reopened().seed(history(spark).union(counts(spark, a=1, b=1, c=1)))
+    for changes in ({"a": None}, {"b": 3, "d": 3}, {"b": 4}):
+        reopened().upsert(counts(spark, **changes))
+    assert recent() == [("b", 4), ("c", 1), ("d", 3)]
+
+    _, fold, last = reopened().folders()
+    assert fold.endswith("folded-since-1")
+    for folder in (fold, last):
+        Path(folder, "_SUCCESS").unlink()
+    assert recent() == [("b", 3), ("c", 1), ("d", 3)]
+
+
+def test_folding_rewrites_each_byte_only_a_few_times():
+    batches, sizes, rewritten = 20_000, [10**9], 0
+    for _ in range(batches):
+        if len(sizes) > tables.COMPACT_AFTER:
+            start = first_outweighed(sizes)
+            sizes[start:] = [sum(sizes[start:])]
+            rewritten += sizes[-1]
+        sizes.append(1)
+    assert sizes[0] == 10**9 and rewritten < 10 * batches
+    assert first_outweighed([1000, 1, 1, 100, 1]) == 1 and first_outweighed([8, 4, 2, 1]) == 4
+
+
 def test_the_newest_row_wins_and_the_seed_is_kept(spark, tmp_path):
     table = Table(spark, str(tmp_path), lambda rows: last_write(rows, ["key"]))
     table.seed(counts(spark, a=9, b=1))
