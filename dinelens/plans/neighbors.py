@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dinelens.operators import graphs, similarity
+from dinelens.operators.live_graph import LiveGraph
 from dinelens.operators.neighbors import NeighborSearch, positive
-from dinelens.operators.ratings import BUSINESSES, USERS, Axis
+from dinelens.operators.ratings import BUSINESSES, USERS, Axis, latest_ratings
 from dinelens.plans.run import Run
 from dinelens.settings import DEFAULTS, Settings
+from dinelens.sources.storage import materialize, scratch
 
 COMMUNITY_NEIGHBORS = 3
 CLEARLY_SIMILAR = 0.1
@@ -39,6 +41,17 @@ def similar_businesses(spark: SparkSession, data_dir: str, settings: Settings =
     return run.save("business_neighbors", _graph(run.recommender.business_neighbors(), BUSINESSES))
 
 
+def refresh_user_neighbors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Bring the stored graph of similar users up to date with delivered reviews, searching only what they affect."""
+    return _refresh(Run(spark, data_dir, settings), LiveGraph(USERS, settings.min_user_overlap, settings.neighbors))
+
+
+def refresh_similar_businesses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Bring the stored graph of similar businesses up to date with delivered reviews, in the same way."""
+    graph = LiveGraph(BUSINESSES, settings.min_business_overlap, settings.neighbors)
+    return _refresh(Run(spark, data_dir, settings), graph)
+
+
 def approx_user_neighbors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Nearly the best neighbors of every user, from a few candidates where many businesses are hot."""
     neighbors = Run(spark, data_dir, settings).recommender.user_neighbors(exhaustive=False)
@@ -115,6 +128,26 @@ def business_cosines(spark: SparkSession, data_dir: str, settings: Settings = DE
     return similarity.similarities(pairs, settings.min_business_overlap)
 
 
+def _refresh(run: Run, graph: LiveGraph) -> DataFrame:
+    """Merge the delivery into the latest ratings, and write their matrix and its graph.
+
+    The first run in an output folder starts from the archive. Each step can be repeated, so a run that
+    was stopped is completed by the next.
+    """
+    names = {"id": graph.axis.id, "other_id": "neighbor_id"}
+    ratings, stored = run.table("latest_ratings"), run.table(f"live_{graph.axis.name}_neighbors")
+    archived = ratings.seed(latest_ratings(run.read("reviews")))
+    with scratch():
+        if not stored.folders():
+            first = graph.build(materialize(run.supported(archived.drop("review_date"))))
+            stored.replace(first.withColumnsRenamed(names))
+        ratings.upsert(latest_ratings(run.delivered("review_lines")))
+        matrix = run.save("live_matrix", run.supported(ratings.read().drop("review_date")))
+        state = stored.read().withColumnsRenamed({public: own for own, public in names.items()})
+        state = stored.replace(graph.refresh(state, matrix).withColumnsRenamed(names))
+    return state.where("rank is not null").select(*names.values(), "rank", "overlap", "similarity")
+
+
 def _user_pairs(run: Run) -> DataFrame:
     return similarity.listed_co_ratings(run.matrix, USERS, sources=run.target_users)
 

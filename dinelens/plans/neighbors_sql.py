@@ -1,12 +1,14 @@
 """The similarity jobs in DuckDB SQL."""
 
 from dinelens.plans.common_sql import (
+    DELIVERED_REVIEWS,
     IS_TARGET,
     MATRIX,
     TARGET_ITEM_FILTERING,
     TARGET_USER_FILTERING,
     filtering,
     query,
+    rating_matrix,
 )
 
 _CANDIDATES = f"select distinct business_id from matrix where {IS_TARGET}"
@@ -35,6 +37,10 @@ ITEM_NEIGHBORS = query(MATRIX, TARGET_ITEM_FILTERING, _graph("business"))
 ALL_USER_NEIGHBORS = query(MATRIX, filtering("user"), _graph("user"))
 SIMILAR_BUSINESSES = query(MATRIX, filtering("business"), _graph("business"))
 
+_DELIVERED_MATRIX = (DELIVERED_REVIEWS, rating_matrix("all_reviews"))
+REFRESH_USER_NEIGHBORS = query(*_DELIVERED_MATRIX, filtering("user"), _graph("user"))
+REFRESH_SIMILAR_BUSINESSES = query(*_DELIVERED_MATRIX, filtering("business"), _graph("business"))
+
 LOOKUP_PAIR_SIMILARITY = query(
     MATRIX,
     filtering("user", where="a.id in (select first_id from pair_requests)"),

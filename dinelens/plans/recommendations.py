@@ -25,14 +25,20 @@ def recommend_item_based(spark: SparkSession, data_dir: str, settings: Settings
 def predict_user_based(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The targets' predictions from a stored graph of similar users; without one, theirs are searched."""
     run = Run(spark, data_dir, settings)
-    graph = run.stored_graph(USERS) if settings.neighbor_table else run.recommender.user_neighbors(run.target_users)
+    if settings.neighbor_table:
+        graph = run.stored_graph(USERS, run.target_users)
+    else:
+        graph = run.recommender.user_neighbors(run.target_users)
     return run.recommender.from_graph(graph, USERS, run.target_users)
 
 
 def predict_item_based(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The targets' predictions from the graph of all similar businesses, whoever else is a target."""
     run = Run(spark, data_dir, settings)
-    graph = run.stored_graph(BUSINESSES) if settings.neighbor_table else run.recommender.business_neighbors()
+    if settings.neighbor_table:
+        graph = run.stored_graph(BUSINESSES, run.recommender.businesses_of(run.target_users))
+    else:
+        graph = run.recommender.business_neighbors()
     return run.recommender.from_graph(graph, BUSINESSES, run.target_users)
 
 

@@ -90,12 +90,18 @@ class Run:
         """Both recommenders over that matrix."""
         return Recommender(self.matrix, self.settings)
 
-    def stored_graph(self, axis: Axis) -> DataFrame:
-        """The neighbor graph of an earlier job as ``(id, other_id, similarity, rank)``."""
-        graph = Table(self.spark, self.settings.neighbor_table).read()
-        if axis.id not in graph.columns:
+    def stored_graph(self, axis: Axis, wanted: DataFrame) -> DataFrame:
+        """The edges ``(id, other_id, similarity, rank)`` of an earlier job's graph that predictions need.
+
+        Those start at the ``wanted`` users, or end at the ``wanted`` businesses. If the graph is stored
+        in buckets, only theirs are scanned.
+        """
+        keys = BUCKET_KEYS[f"live_{axis.name}_neighbors"]
+        table = Table(self.spark, self.settings.neighbor_table, keys=keys)
+        if axis.id not in table.columns():
             raise ValueError(f"{self.settings.neighbor_table} does not list the neighbors of each {axis.name}")
-        return graph.selectExpr(f"{axis.id} as id", "neighbor_id as other_id", "similarity", "rank")
+        edges = table.lookup(wanted.toDF(*keys))
+        return edges.selectExpr(f"{axis.id} as id", "neighbor_id as other_id", "similarity", "rank")
 
     @cached_property
     def split(self) -> Split:

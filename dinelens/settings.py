@@ -16,7 +16,8 @@ class Settings:
         matrix_table: The ``rating_matrix`` table that an earlier job wrote, to use instead of
             building it again. Backtests and jobs that take in deliveries build their own.
         neighbor_table: The ``user_neighbors`` or ``business_neighbors`` table that an earlier job
-            wrote, for ``predict_user_based`` or ``predict_item_based`` to use instead of searching.
+            wrote, or its ``live_`` counterpart, for ``predict_user_based`` or ``predict_item_based``
+            to use instead of searching.
         target_users: Users to recommend to, in place of the ``target_users`` table.
         target_zips: Zip codes to report on, in place of the ``target_zips`` table.
         min_raters: Raters that a business needs to enter the rating matrix.
