@@ -1,9 +1,10 @@
 """Nearest neighbors by inner product: a block matrix join over vectors quantized to 8 bits.
 
-A task takes a block of queries and a block of candidates, and multiplies their 8-bit codes tile by
-tile. The quantization error bounds how far each estimate can be off, so a pair is dropped as soon
-as its upper bound is below ``k`` lower bounds. The few that survive are recomputed in double
-precision and offered to the query's heap. A last step merges the blocks' lists, by a heap too.
+A task holds a block of queries while candidates stream past, and multiplies their 8-bit codes tile
+by tile. The quantization error bounds how far each estimate can be off, so a pair is dropped as soon
+as its upper bound is below ``k`` lower bounds or known scores. The few that survive are recomputed in
+double precision and offered to the query's heap, whose floor rises from tile to tile. A last step
+merges the tasks' lists, by a heap too.
 
 No true neighbor is ever dropped, so the recall is 1.
 """
@@ -20,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinelens.llm.batches import bounds_of
-from dinelens.llm.vectors import Block, bytes_as_doubles, equally_long, is_sound, one_per_id, slices
-from dinelens.operators.blocks import Side, meet_in_blocks
+from dinelens.llm.vectors import Block, by_length, bytes_as_doubles, is_sound, one_per_id, slices
+from dinelens.operators.blocks import Side, stream_past_blocks
 
 TILE_QUERIES = 64
 TILE_CANDIDATES = 4096
@@ -31,6 +32,7 @@ _LARGEST_CODE = 127
 _SLACK = 1e-9
 _CELLS_AT_ONCE = 1 << 19
 _LISTS_AT_ONCE = 4096
+_ENTRY = np.dtype([("score", float), ("inverted_id", np.int64)])
 _LISTS = "query_id long, vec_ids array<long>, scores array<double>"
 
 # A query's id and its neighbors as (negated score, id), so that ascending order is nearest first.
@@ -58,16 +60,22 @@ def nearest_neighbors(queries: DataFrame, candidates: DataFrame, k: int = 20, ve
     """
     if k < 1:
         raise ValueError("k must be positive")
-    sides = (Side(_usable(rows, vector), "vec_id", bytes_as_doubles(rows, vector)) for rows in (queries, candidates))
+    asking = Side(_usable(queries, vector), "vec_id", bytes_as_doubles(queries, vector, k * _ENTRY.itemsize))
+    offered = Side(_usable(candidates, vector), "vec_id", bytes_as_doubles(candidates, vector))
 
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        found = (listing for blocks in equally_long(asking, offered) for listing in _search_block(*blocks, k))
-        return pa.Table.from_batches([_as_batch(()), *map(_as_batch, batched(found, _LISTS_AT_ONCE))])
+    def search(held: pa.Table, parts: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+        searches = {length: _Search(block, k) for length, block in by_length(held).items()}
+        for blocks in map(by_length, parts):
+            for length in blocks.keys() & searches.keys():
+                searches[length].offer(blocks[length])
+        found = (listing for search in searches.values() for listing in search.listings())
+        return map(_as_batch, batched(found, _LISTS_AT_ONCE))
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_as_batch, batched(_merge_lists(_listings(batches), k), _LISTS_AT_ONCE))
 
-    by_query = meet_in_blocks(*sides, search, _LISTS).repartition("query_id").sortWithinPartitions("query_id")
+    partial_lists = stream_past_blocks(asking, offered, search, _LISTS)
+    by_query = partial_lists.repartition("query_id").sortWithinPartitions("query_id")
     listed = by_query.mapInArrow(merge, _LISTS).select("query_id", F.posexplode(F.arrays_zip("vec_ids", "scores")))
     return listed.selectExpr("query_id", "pos + 1 as rank", "col.vec_ids as vec_id", "col.scores as score")
 
@@ -81,15 +89,35 @@ def quantize(vectors: np.ndarray) -> Quantized:
     return Quantized(codes, scales, norms, errors + _SLACK * norms)
 
 
-def product_bounds(queries: Quantized, candidates: Quantized) -> tuple[np.ndarray, np.ndarray]:
-    """A lower and an upper bound on every inner product, from the products of the codes."""
-    # NumPy multiplies floats far faster than integers, and these hold every sum of code products exactly.
-    carrier = np.float32 if queries.codes.shape[1] * _LARGEST_CODE**2 < 1 << 24 else np.float64
-    estimates = (queries.codes.astype(carrier) @ candidates.codes.astype(carrier).T) * candidates.scales
-    estimates *= queries.scales[:, None]
-    factors = np.column_stack([queries.errors, queries.norms + queries.errors])
-    margins = factors @ np.stack([candidates.norms, candidates.errors])
-    return estimates - margins, np.add(estimates, margins, out=margins)
+class ProductBounds:
+    """Bounds on the inner products with one tile of candidates, from the products of the codes.
+
+    An estimate is off by at most each side's error times the other side's norm. Those factors are
+    rounded up to whole codes and appended to the vectors, so that one integer product gives a bound.
+    """
+
+    def __init__(self, candidates: Quantized) -> None:
+        # NumPy multiplies floats far faster than integers, and these hold every sum of such products exactly.
+        self._carrier = np.float32 if candidates.codes.shape[1] * (_LARGEST_CODE + 3) ** 2 < 1 << 24 else np.float64
+        self._columns = self._extend(candidates, 1, candidates.norms, candidates.errors).T
+        self._scales = candidates.scales
+
+    def lower(self, queries: Quantized) -> np.ndarray:
+        """The least that each query can score with each candidate."""
+        return self._bound(queries, -1)
+
+    def upper(self, queries: Quantized) -> np.ndarray:
+        """The most that each query can score with each candidate."""
+        return self._bound(queries, 1)
+
+    def _bound(self, queries: Quantized, sign: int) -> np.ndarray:
+        rows = self._extend(queries, sign, queries.errors, queries.norms + queries.errors)
+        bounds = (rows @ self._columns) * self._scales
+        return np.multiply(bounds, queries.scales[:, None], out=bounds)
+
+    def _extend(self, vectors: Quantized, sign: int, *factors: np.ndarray) -> np.ndarray:
+        whole = sign * np.ceil(np.column_stack(factors) / vectors.scales[:, None])
+        return np.hstack([vectors.codes, whole], dtype=self._carrier)
 
 
 def _usable(rows: DataFrame, vector: str) -> DataFrame:
@@ -97,29 +125,50 @@ def _usable(rows: DataFrame, vector: str) -> DataFrame:
     return one_per_id(named.where(is_sound("vector") & F.exists("vector", lambda x: x != 0)))
 
 
-def _search_block(queries: Block, candidates: Block, k: int) -> Iterator[_Listing]:
-    parts = map(candidates.take, slices(len(candidates.ids), TILE_CANDIDATES))
-    tiles = [(part, quantize(part.vectors)) for part in parts]
-    for asking in map(queries.take, slices(len(queries.ids), TILE_QUERIES)):
-        coded = quantize(asking.vectors)
-        # An entry is (score, inverted id), which puts the first to give way on top.
-        heaps: list[list[tuple[float, int]]] = [[] for _ in asking.ids]
-        for tile, coded_tile in tiles:
-            floors = np.array([heap[0][0] if len(heap) == k else -np.inf for heap in heaps])
-            rows, columns = _survivors(*product_bounds(coded, coded_tile), floors, k)
-            for row, score, vec_id in _recompute(asking, tile, rows, columns, k):
-                offer = heapq.heappush if len(heaps[row]) < k else heapq.heappushpop
-                offer(heaps[row], (score, ~vec_id))
-        for query_id, heap in zip(asking.ids.tolist(), heaps):
-            yield query_id, sorted((-score, ~inverted) for score, inverted in heap)
-
-
-def _survivors(lower: np.ndarray, upper: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+class _Search:
+    """Queries of one length, each with a heap of its best ``k`` so far.
+
+    The heaps are the rows of one array. An entry's id is inverted, which puts the first to give way on top.
+    """
+
+    def __init__(self, queries: Block, k: int) -> None:
+        self.queries, self.k = queries, k
+        self.tiles = [(some, quantize(queries.vectors[some])) for some in slices(len(queries.ids), TILE_QUERIES)]
+        self.heaps = np.zeros((len(queries.ids), k), _ENTRY)
+        self.sizes = np.zeros(len(queries.ids), np.intp)
+
+    def offer(self, candidates: Block) -> None:
+        """Let some candidates compete for every heap."""
+        for tile in map(candidates.take, slices(len(candidates.ids), TILE_CANDIDATES)):
+            bounds = ProductBounds(quantize(tile.vectors))
+            for some, coded in self.tiles:
+                floors = np.where(self.sizes[some] == self.k, self.heaps["score"][some, 0], -np.inf)
+                rows, columns = _survivors(bounds, coded, floors, self.k)
+                scored = _recompute(self.queries.take(some), tile, rows, columns, self.k)
+                for row, pairs in groupby(scored, itemgetter(0)):
+                    self._push(some.start + row, ((score, ~vec_id) for _, score, vec_id in pairs))
+
+    def listings(self) -> Iterator[_Listing]:
+        """Each query with the neighbors that it has found."""
+        for query_id, heap, size in zip(self.queries.ids.tolist(), self.heaps, self.sizes):
+            yield query_id, sorted((-score, ~inverted) for score, inverted in heap[:size].tolist())
+
+    def _push(self, query: int, entries: Iterable[tuple[float, int]]) -> None:
+        heap = self.heaps[query, : self.sizes[query]].tolist()
+        for entry in entries:
+            (heapq.heappush if len(heap) < self.k else heapq.heappushpop)(heap, entry)
+        self.heaps[query, : len(heap)], self.sizes[query] = heap, len(heap)
+
+
+def _survivors(bounds: ProductBounds, queries: Quantized, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that can reach their query's floor and the tile's best ``k``, besides the query's own row."""
-    if lower.shape[1] > k:
+    upper = bounds.upper(queries)
+    alive = ~(upper < floors[:, None])
+    if np.count_nonzero(alive) > k * len(floors):
+        lower = bounds.lower(queries)
         lower.partition(-k - 1, axis=1)
-        floors = np.maximum(floors, lower[:, -k - 1])
-    return np.divmod(np.flatnonzero(~(upper < floors[:, None])), upper.shape[1])
+        alive &= ~(upper < lower[:, -k - 1, None])
+    return np.divmod(np.flatnonzero(alive), upper.shape[1])
 
 
 def _recompute(

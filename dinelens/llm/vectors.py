@@ -37,9 +37,22 @@ def one_per_id(vectors: DataFrame) -> DataFrame:
     return vectors.dropna(subset="vec_id").groupBy("vec_id").agg(least).select("vec_id", "least.*")
 
 
-def bytes_as_doubles(rows: DataFrame, vector: str) -> int:
-    """The most room that a table's vectors take in a task."""
-    return rows.agg(F.sum(F.array_size(vector).cast("long") * 8 + _ROW_BYTES)).first()[0] or 0
+def bytes_as_doubles(rows: DataFrame, vector: str, state_bytes: int = 0) -> int:
+    """The most room that a table's vectors take in a task that keeps ``state_bytes`` for each."""
+    return rows.agg(F.sum(F.array_size(vector).cast("long") * 8 + _ROW_BYTES + state_bytes)).first()[0] or 0
+
+
+def by_length(table: pa.Table) -> dict[int, Block]:
+    """A block for each length of ``vector`` in a table."""
+    lengths = pc.list_value_length(table["vector"]).to_numpy()
+    return {length: _block(table, rows, length) for length, rows in places_of(lengths)}
+
+
+def places_of(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct value with the ascending indices at which it stands."""
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, starts[1:]))
 
 
 def equally_long(first: pa.Table, second: pa.Table) -> Iterator[tuple[Block, Block]]:

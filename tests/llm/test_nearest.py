@@ -5,11 +5,12 @@ import numpy as np
 import pytest
 
 from dinelens.llm import nearest
-from dinelens.llm.nearest import nearest_neighbors, product_bounds, quantize
+from dinelens.llm.nearest import ProductBounds, nearest_neighbors, quantize
 from dinelens.operators import blocks
 from tests.helpers import tuples
 from tests.llm.embeddings import clustered, embeddings, is_sound, odd_embeddings
 from tests.llm.texts import plan_of
+from tests.test_skew import session_with
 
 
 @pytest.fixture
@@ -31,12 +32,13 @@ def compare_all(queries, candidates, k):
     return sorted(found)
 
 
-@pytest.mark.parametrize("length", [1, 64, 3000])
+@pytest.mark.parametrize("length", [1, 64, 990, 3000])
 def test_the_bounds_hold_the_true_products_and_are_tight(length):
     rng = np.random.default_rng(length)
     left, right = (rng.normal(size=(2, 50, length)) * 10.0 ** rng.integers(-30, 30, (2, 50, 1))).astype(np.float32)
     first, second = quantize(left), quantize(right)
-    lower, upper = product_bounds(first, second)
+    bounds = ProductBounds(second)
+    lower, upper = bounds.lower(first), bounds.upper(first)
     products = left.astype(float) @ right.astype(float).T
     assert first.codes.dtype == np.int8
     assert ((lower <= products) & (products <= upper)).all()
@@ -50,6 +52,14 @@ def test_lists_from_many_blocks_and_tiles_equal_comparing_all_pairs(spark, small
     assert sorted(tuples(found)) == compare_all(rows[::4], rows, k)
 
 
+@pytest.mark.parametrize("trend", [1, 0, -1])
+def test_heaps_carry_over_between_parts_whether_scores_rise_tie_or_fall(spark, small_blocks, trend):
+    short_batches = session_with(spark, execution_arrow_maxRecordsPerBatch=11)
+    rows = [(i, [2000.0 + trend * (i // 3), *[1.0] * (39 + i % 2)], 0) for i in range(900)]
+    found = nearest_neighbors(embeddings(short_batches, rows[::45]), embeddings(short_batches, rows), 5)
+    assert sorted(tuples(found)) == compare_all(rows[::45], rows, 5)
+
+
 def test_few_pairs_are_recomputed(spark, monkeypatch):
     recompute, recomputed = nearest._recompute, spark.sparkContext.accumulator(0)
 
