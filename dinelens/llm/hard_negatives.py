@@ -4,14 +4,15 @@ A negative that scores too close to the positive is often a mislabelled positive
 teaches nothing. So each positive opens a window of scores, and the best rows inside it are taken.
 
 Components are turned into integers first, which makes every score exact and every tie a true tie.
-Blocks of anchors meet blocks of candidates twice, for the positives and then for the negatives. Both
+The candidates stream past blocks of anchors twice, for the positives and then for the negatives. Both
 searches walk a spanning tree of the anchors, and score only the candidates whose bounds overlap a window.
+A task builds its trees once, and its windows keep narrowing as the candidates go by.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dinelens.llm.anchor_tree import spanning_tree, walk
+from dinelens.llm.anchor_tree import AnchorTree, spanning_tree, walk
 from dinelens.llm.batches import bounds_of
-from dinelens.llm.vectors import Block, bytes_as_doubles, equally_long, is_sound, one_per_id, slices
-from dinelens.operators.blocks import Side, meet_in_blocks
+from dinelens.llm.vectors import Block, by_length, bytes_as_doubles, is_sound, one_per_id, places_of, slices
+from dinelens.operators.blocks import Side, stream_past_blocks
 from dinelens.operators.ranking import top_per_group
 from dinelens.sources.storage import materialize
 
@@ -34,6 +35,7 @@ FIRST_TILE = 256
 # The scores of vectors whose squared norms stay below this fit 64 bits.
 _MAX_SQUARES = 2.0**62
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
+_WINDOW_BYTES, _ENTRY_BYTES = 56, 16
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,9 @@ def mine_hard_negatives(
     vector and then label. Other columns are ignored, and an empty table gives no rows.
     """
     anchors, rows = (materialize(_as_integers(table, mining.scale, vector, label)) for table in (anchors, rows))
-    asking, offered = (Side(table, "vec_id", bytes_as_doubles(table, "vector")) for table in (anchors, rows))
+    list_bytes = mining.positives * (_WINDOW_BYTES + mining.negatives * _ENTRY_BYTES)
+    asking = Side(anchors, "vec_id", bytes_as_doubles(anchors, "vector", list_bytes))
+    offered = Side(rows, "vec_id", bytes_as_doubles(rows, "vector"))
 
     anywhere = anchors.selectExpr("*", f"array(struct({_LOWEST}L as low, {_HIGHEST}L as high)) as windows")
     positives = _best_in_windows(asking._replace(rows=anywhere), offered, mining.positives, same_label=True)
@@ -116,6 +120,8 @@ class _Shortlists:
     def offer(self, window: int, ids: np.ndarray, scores: np.ndarray) -> None:
         """Let the candidates inside a window compete for its list."""
         inside = np.flatnonzero((scores >= self.low[window]) & (scores <= self.high[window]))
+        if not len(inside):
+            return
         if len(inside) > self.depth:
             inside = inside[scores[inside] >= np.partition(scores[inside], -self.depth)[-self.depth]]
         held = slice(self.sizes[window])
@@ -156,61 +162,67 @@ def _best_in_windows(anchors: Side, candidates: Side, depth: int, same_label: bo
     """``anchor_id``, ``window``, ``vec_id``, ``score`` and ``rank`` of the best ``depth`` in each of ``windows``."""
     window = anchors.rows.schema["windows"].dataType.elementType.simpleString()
     schema = StructType.fromDDL(f"anchor_id long, window {window}, vec_id long, score long")
-    found = meet_in_blocks(anchors, candidates, partial(_search_blocks, depth, same_label), schema)
+    found = stream_past_blocks(anchors, candidates, partial(_search, depth, same_label), schema)
     return top_per_group(found, ["anchor_id", "window"], [F.desc("score"), "vec_id"], depth)
 
 
-def _search_blocks(depth: int, same_label: bool, anchors: pa.Table, candidates: pa.Table) -> pa.Table:
+def _search(depth: int, same_label: bool, anchors: pa.Table, parts: Iterator[pa.Table]) -> list[pa.RecordBatch]:
     asked = anchors["windows"].combine_chunks()
     windows, bounds = asked.flatten(), bounds_of(asked.value_lengths().to_numpy())
     lists = _Shortlists(windows, depth)
     known = pc.unique(anchors["label"])
-    own, other = (pc.index_in(table["label"], known).fill_null(-1).to_numpy() for table in (anchors, candidates))
 
-    def wanted(asking: Block, tile: Block, anchor: int, lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
-        row = asking.rows[anchor]
-        eligible = ((other[tile.rows] == own[row]) == same_label) & (tile.ids != asking.ids[anchor])
-        return eligible & lists.overlap(slice(*bounds[row : row + 2]), lower, upper)
-
-    for asking, offered in _groups(anchors, candidates, own, other if same_label else None):
-        tree = spanning_tree(asking.vectors)
-        for tile in _tiles(offered):
-            for anchor, chosen, scores in walk(tree, tile.vectors, partial(wanted, asking, tile)):
-                row, ids = asking.rows[anchor], tile.ids[chosen]
-                for window in range(bounds[row], bounds[row + 1]):
-                    lists.offer(window, ids, scores)
+    def labels_of(table: pa.Table) -> np.ndarray:
+        return pc.index_in(table["label"], known).fill_null(-1).to_numpy()
+
+    def visit(asking: Block, tree: AnchorTree, tile: Block, labels: np.ndarray) -> None:
+        def wanted(anchor: int, lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
+            row = asking.rows[anchor]
+            eligible = ((labels == own[row]) == same_label) & (tile.ids != asking.ids[anchor])
+            return eligible & lists.overlap(slice(*bounds[row : row + 2]), lower, upper)
+
+        for anchor, chosen, scores in walk(tree, tile.vectors, wanted):
+            row, ids = asking.rows[anchor], tile.ids[chosen]
+            for window in range(bounds[row], bounds[row + 1]):
+                lists.offer(window, ids, scores)
+
+    own, begun = labels_of(anchors), set()
+    forests = {key: _plant(group, own) for key, group in _groups(anchors, own, same_label)}
+    for part in parts:
+        other = labels_of(part)
+        for key, offered in _groups(part, other, same_label):
+            for tile, (asking, tree) in product(_tiles(offered, key not in begun), forests.get(key, ())):
+                visit(asking, tree, tile, other[tile.rows])
+            begun.add(key)
 
     window, place = np.nonzero(np.arange(depth) < lists.sizes[:, None])
-    return pa.table(
-        {
-            "anchor_id": anchors["vec_id"].take(np.searchsorted(bounds, window, "right") - 1),
-            "window": windows.take(window).cast(pa.struct([field.with_nullable(True) for field in windows.type])),
-            "vec_id": lists.ids[window, place],
-            "score": lists.scores[window, place],
-        }
-    )
-
+    found = {
+        "anchor_id": anchors["vec_id"].take(np.searchsorted(bounds, window, "right") - 1),
+        "window": windows.take(window).cast(pa.struct([field.with_nullable(True) for field in windows.type])),
+        "vec_id": lists.ids[window, place],
+        "score": lists.scores[window, place],
+    }
+    return pa.table(found).to_batches()
+
+
+def _groups(table: pa.Table, labels: np.ndarray, by_label: bool) -> Iterator[tuple[tuple[int, ...], Block]]:
+    """The rows that may be compared with each other: those of one length and, if asked, of one label."""
+    for length, block in by_length(table).items():
+        if by_label:
+            yield from (((length, label), block.take(rows)) for label, rows in places_of(labels[block.rows]))
+        else:
+            yield (length,), block
 
-def _tiles(candidates: Block) -> Iterator[Block]:
-    """The first tile is small, so that the windows have narrowed before most candidates arrive."""
-    cuts = [0, *range(FIRST_TILE, len(candidates.ids), TILE_CANDIDATES), len(candidates.ids)]
-    return (candidates.take(slice(start, end)) for start, end in pairwise(cuts))
 
+def _plant(anchors: Block, labels: np.ndarray) -> list[tuple[Block, AnchorTree]]:
+    """The anchors in trees of bounded size. Those of one label tend to lie close, so they share a tree."""
+    order = np.argsort(labels[anchors.rows], kind="stable")
+    groups = (anchors.take(order[some]) for some in slices(len(order), TREE_ANCHORS))
+    return [(group, spanning_tree(group.vectors)) for group in groups]
 
-def _groups(
-    anchors: pa.Table, candidates: pa.Table, labels: np.ndarray, candidate_labels: np.ndarray | None
-) -> Iterator[tuple[Block, Block]]:
-    """The anchors of one tree at a time, with their candidates: those of their label, if these are given.
 
-    Anchors of one label tend to lie close together, so they are put in the same tree either way.
-    """
-    for asking, offered in equally_long(anchors, candidates):
-        own = labels[asking.rows]
-        if candidate_labels is None:
-            groups = [(asking.take(np.argsort(own, kind="stable")), offered)]
-        else:
-            other = candidate_labels[offered.rows]
-            shared = np.intersect1d(own, other)
-            groups = ((asking.take(own == label), offered.take(other == label)) for label in shared)
-        for group, theirs in groups:
-            yield from ((group.take(some), theirs) for some in slices(len(group.ids), TREE_ANCHORS))
+def _tiles(candidates: Block, is_first: bool) -> Iterator[Block]:
+    """The very first tile is small, so that the windows have narrowed before most candidates arrive."""
+    second = FIRST_TILE if is_first else TILE_CANDIDATES
+    cuts = [0, *range(second, len(candidates.ids), TILE_CANDIDATES), len(candidates.ids)]
+    return (candidates.take(slice(start, end)) for start, end in pairwise(cuts))

@@ -55,14 +55,6 @@ def places_of(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(distinct.tolist(), np.split(order, starts[1:]))
 
 
-def equally_long(first: pa.Table, second: pa.Table) -> Iterator[tuple[Block, Block]]:
-    """For each length of ``vector`` that both tables have, a block of each."""
-    tables = (first, second)
-    lengths = [pc.list_value_length(table["vector"]).to_numpy() for table in tables]
-    for length in np.intersect1d(*lengths):
-        yield tuple(_block(table, np.flatnonzero(own == length), length) for table, own in zip(tables, lengths))
-
-
 def slices(count: int, step: int) -> Iterator[slice]:
     """Consecutive runs of at most ``step`` out of ``count`` items."""
     return (slice(start, start + step) for start in range(0, count, step))

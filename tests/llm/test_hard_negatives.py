@@ -10,6 +10,7 @@ from dinelens.llm.hard_negatives import Mining, mine_hard_negatives
 from dinelens.operators import blocks
 from tests.helpers import tuples
 from tests.llm.embeddings import clustered, embeddings, is_sound, odd_embeddings
+from tests.test_skew import session_with
 
 
 @pytest.fixture
@@ -65,6 +66,13 @@ def test_triples_from_many_blocks_and_trees_equal_scoring_all_pairs(spark, small
     assert found and found == score_all(rows[::5], rows, mining)
 
 
+def test_windows_and_ties_carry_over_between_parts(spark, small_blocks):
+    short_batches, coarse = session_with(spark, execution_arrow_maxRecordsPerBatch=11), Mining(scale=4)
+    rows = clustered(1200, length=24)
+    found = mine_hard_negatives(embeddings(short_batches, rows[::100]), embeddings(short_batches, rows), coarse)
+    assert sorted(tuples(found)) == score_all(rows[::100], rows, coarse) != []
+
+
 def test_the_bounds_spare_most_scores_where_anchors_lie_close(spark, monkeypatch):
     scored = spark.sparkContext.accumulator(0)
 
