@@ -12,6 +12,7 @@ from dinelens.operators.ratings import BUSINESSES, PAIR, USERS, Axis
 from dinelens.operators.similarity import listed_co_ratings, similarities
 from dinelens.operators.skew import join_lookup, keep_listed
 from dinelens.settings import DEFAULTS, Settings
+from dinelens.sources.buckets import is_bucketed, skip_other_buckets
 from dinelens.sources.storage import materialize, measure, share
 
 
@@ -43,6 +44,17 @@ class Recommender:
         """For every business, the most similar among the businesses that any target rated."""
         return self._nearest_among(None if targets is None else self.ratings_of(targets))
 
+    def business_lists_for(self, targets: DataFrame) -> DataFrame:
+        """Of the graph of all similar businesses, the whole lists that can give a target a prediction.
+
+        A neighbor that a target rated ranks no worse among the targets' businesses than among all. So
+        ``item_based``, which searches only those, predicts every pair that the whole graph would.
+        Only the businesses that it names are then compared with all others.
+        """
+        named = materialize(self.item_based(targets).select("business_id").distinct())
+        search = NeighborSearch(self.matrix, BUSINESSES, self.settings.min_business_overlap, sources=named)
+        return search.nearest(self.settings.neighbors)
+
     def user_based(self, targets: DataFrame | None = None) -> DataFrame:
         """Predict the targets' unrated businesses from the ratings of similar users."""
         search = self._user_search(targets)
@@ -60,13 +72,18 @@ class Recommender:
         """Predict the targets' unrated businesses from a given graph of user or business neighbors.
 
         ``graph`` is ``(id, other_id, similarity, rank)``. Nothing is searched, so one graph serves any
-        number of requests, and a target's predictions do not depend on who else is asked about.
+        number of requests, and a target's predictions do not depend on who else is asked about. Of a matrix
+        that is bucketed by user, only the buckets of the targets and of the users who vote for them are read.
         """
         ratings, users = self._counted_ratings(targets)
         graph = graph.where(f"rank <= {self.settings.neighbors}")
-        if axis is USERS:
-            return self._predict(keep_listed(graph, targets, "id"), self.matrix, USERS, users)
-        return self._predict(graph, ratings, BUSINESSES, users)
+        if axis is BUSINESSES:
+            return self._predict(graph, ratings, BUSINESSES, users)
+        lists, ratings = keep_listed(graph, targets, "id"), self.matrix
+        if targets is not None and is_bucketed(ratings, "user_id"):
+            lists = materialize(lists)
+            ratings = skip_other_buckets(ratings, lists.select(F.explode(F.array("id", "other_id"))), "user_id")
+        return self._predict(lists, ratings, USERS, users)
 
     def comparable_users(self, targets: DataFrame) -> DataFrame:
         """Every user who overlaps enough with a target, with a ``rank`` if a neighbor."""

@@ -7,7 +7,7 @@ from dinelens.operators.ratings import BUSINESSES, PAIR, USERS, latest_ratings
 from dinelens.operators.recommender import Recommender, compare_predictions
 from dinelens.plans.run import Run
 from dinelens.settings import DEFAULTS, Settings
-from dinelens.sources.storage import materialize
+from dinelens.sources.storage import is_small, materialize
 
 
 def recommend_user_based(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -33,12 +33,18 @@ def predict_user_based(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def predict_item_based(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The targets' predictions from the graph of all similar businesses, whoever else is a target."""
+    """The targets' predictions from the graph of all similar businesses, whoever else is a target.
+
+    Without a stored graph, only the lists that matter to the targets are searched. A small matrix is
+    searched whole, which gives the same predictions sooner.
+    """
     run = Run(spark, data_dir, settings)
     if settings.neighbor_table:
         graph = run.stored_graph(BUSINESSES, run.recommender.businesses_of(run.target_users))
-    else:
+    elif is_small(run.matrix):
         graph = run.recommender.business_neighbors()
+    else:
+        graph = run.recommender.business_lists_for(run.target_users)
     return run.recommender.from_graph(graph, BUSINESSES, run.target_users)
 
 
