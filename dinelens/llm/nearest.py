@@ -6,6 +6,10 @@ as its upper bound is below ``k`` lower bounds or known scores. The few that sur
 double precision and offered to the query's heap, whose floor rises from tile to tile. A last step
 merges the tasks' lists, by a heap too.
 
+The codes cannot tell copies apart, so a large group of them would survive whole. Equal vectors tie
+everywhere, and only those with the least ids compete. Nearly equal ones are recomputed by one matrix
+product, which leaves the pairs within its rounding error of the best.
+
 No true neighbor is ever dropped, so the recall is 1.
 """
 
@@ -30,6 +34,8 @@ TILE_CANDIDATES = 4096
 _LARGEST_CODE = 127
 # This share of a vector's norm is added to its error, and covers the rounding of the bounds themselves.
 _SLACK = 1e-9
+# From this many survivors per wanted neighbor on, a matrix product is cheaper than recomputing pair by pair.
+_CROWDED = 4
 _CELLS_AT_ONCE = 1 << 19
 _LISTS_AT_ONCE = 4096
 _ENTRY = np.dtype([("score", float), ("inverted_id", np.int64)])
@@ -139,12 +145,15 @@ class _Search:
 
     def offer(self, candidates: Block) -> None:
         """Let some candidates compete for every heap."""
+        candidates = candidates.first_copies(self.k + 1)
         for tile in map(candidates.take, slices(len(candidates.ids), TILE_CANDIDATES)):
             bounds = ProductBounds(quantize(tile.vectors))
             for some, coded in self.tiles:
+                asking = self.queries.take(some)
                 floors = np.where(self.sizes[some] == self.k, self.heaps["score"][some, 0], -np.inf)
                 rows, columns = _survivors(bounds, coded, floors, self.k)
-                scored = _recompute(self.queries.take(some), tile, rows, columns, self.k)
+                rows, columns = _thin_crowds(asking.vectors, tile.vectors, rows, columns, floors, self.k)
+                scored = _recompute(asking, tile, rows, columns, self.k)
                 for row, pairs in groupby(scored, itemgetter(0)):
                     self._push(some.start + row, ((score, ~vec_id) for _, score, vec_id in pairs))
 
@@ -171,6 +180,26 @@ def _survivors(bounds: ProductBounds, queries: Quantized, floors: np.ndarray, k:
     return np.divmod(np.flatnonzero(alive), upper.shape[1])
 
 
+def _thin_crowds(
+    queries: np.ndarray, tile: np.ndarray, rows: np.ndarray, columns: np.ndarray, floors: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The same test as in ``_survivors``, in double precision, for the queries that kept many pairs."""
+    crowded = np.bincount(rows, minlength=len(queries)) > _CROWDED * k
+    if not crowded.any():
+        return rows, columns
+    tested = np.flatnonzero(crowded[rows])
+    met = np.bincount(columns[tested], minlength=len(tile)) > 0
+    left, right = queries[crowded].astype(float), tile[met].astype(float)
+    scores, double = left @ right.T, np.finfo(float)
+    # Two orders of summing the same products differ by less than this.
+    rounding = np.outer(2 * tile.shape[1] * double.eps * np.abs(left).sum(axis=1), np.abs(right).max(axis=1))
+    rounding += double.tiny
+    reached = np.partition(scores - rounding, -k - 1, axis=1)[:, -k - 1]
+    beaten = scores + rounding < np.maximum(reached, floors[crowded])[:, None]
+    lost = tested[beaten[crowded.cumsum()[rows[tested]] - 1, met.cumsum()[columns[tested]] - 1]]
+    return np.delete(rows, lost), np.delete(columns, lost)
+
+
 def _recompute(
     queries: Block, tile: Block, rows: np.ndarray, columns: np.ndarray, k: int
 ) -> Iterator[tuple[int, float, int]]:

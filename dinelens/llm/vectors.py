@@ -25,6 +25,14 @@ class Block(NamedTuple):
         """Some of the vectors."""
         return Block(*(column[chosen] for column in self))
 
+    def first_copies(self, count: int) -> "Block":
+        """Of each group of equal, non-empty vectors, the ``count`` with the least ids."""
+        whole = np.ascontiguousarray(self.vectors).view(f"V{self.vectors.itemsize * self.vectors.shape[1]}").ravel()
+        order = np.argsort(whole, kind="stable")
+        ordered = whole[order]
+        surplus = order[count:][ordered[count:] == ordered[:-count]]
+        return self.take(np.delete(np.arange(len(whole)), surplus)) if len(surplus) else self
+
 
 def is_sound(vector: str) -> Column:
     """True if a vector is there and all its components are finite numbers; else false or null."""

@@ -20,6 +20,19 @@ def small_blocks(monkeypatch):
     monkeypatch.setattr(nearest, "TILE_CANDIDATES", 16)
 
 
+@pytest.fixture
+def recomputed(spark, monkeypatch):
+    """Counts the pairs whose exact score is summed."""
+    recompute, pairs = nearest._recompute, spark.sparkContext.accumulator(0)
+
+    def counting(queries, tile, rows, columns, k):
+        pairs.add(len(rows))
+        return recompute(queries, tile, rows, columns, k)
+
+    monkeypatch.setattr(nearest, "_recompute", counting)
+    return pairs
+
+
 def compare_all(queries, candidates, k):
     def usable(rows):
         return [(key, vector) for key, vector, _ in rows if key is not None and is_sound(vector) and any(vector)]
@@ -60,20 +73,33 @@ def test_heaps_carry_over_between_parts_whether_scores_rise_tie_or_fall(spark, s
     assert sorted(tuples(found)) == compare_all(rows[::45], rows, 5)
 
 
-def test_few_pairs_are_recomputed(spark, monkeypatch):
-    recompute, recomputed = nearest._recompute, spark.sparkContext.accumulator(0)
-
-    def counting(queries, tile, rows, columns, k):
-        recomputed.add(len(rows))
-        return recompute(queries, tile, rows, columns, k)
-
-    monkeypatch.setattr(nearest, "_recompute", counting)
+def test_few_pairs_are_recomputed(spark, recomputed):
     rows = clustered(1000 * spark.sparkContext.defaultParallelism, length=32, spread=3)
     found = nearest_neighbors(embeddings(spark, rows[:50]), embeddings(spark, rows), 10)
     assert found.count() == 500 and 500 <= recomputed.value < 0.03 * 50 * len(rows)
     assert "Join" not in plan_of(found)
 
 
+@pytest.mark.parametrize("noise", [0, 1e-6, 1e-3])
+def test_a_third_of_all_rows_as_copies_is_not_summed_pair_by_pair(spark, recomputed, noise):
+    tasks, rng = spark.sparkContext.defaultParallelism, np.random.default_rng(3)
+    vectors = rng.normal(size=(900 * tasks, 16))
+    vectors[::3] = 3 * vectors[0] + noise * vectors[::3]
+    rows = [(i, vector, 0) for i, vector in enumerate(vectors.astype(np.float32).tolist())]
+    found = nearest_neighbors(embeddings(spark, rows[:30]), embeddings(spark, rows), 5)
+    assert sorted(tuples(found)) == compare_all(rows[:30], rows, 5)
+    assert recomputed.value < 30 * 15 * tasks
+
+
+def test_scores_that_differ_only_by_the_order_of_summing_keep_their_ranks(spark):
+    rng = np.random.default_rng(5)
+    components = (rng.normal(size=24) * 10.0 ** rng.integers(-9, 9, 24)).astype(np.float32)
+    rows = [(i, rng.permutation(components).tolist(), 0) for i in range(1, 1500)]
+    queries = [(0, [1.0] * 24, 0), (-1, [-3.0] * 24, 0)]
+    found = nearest_neighbors(embeddings(spark, queries), embeddings(spark, rows), 3)
+    assert sorted(tuples(found)) == compare_all(queries, rows, 3)
+
+
 def test_odd_rows_ties_and_clashing_columns(spark, small_blocks):
     rows = [*odd_embeddings(), (-(2**63), [2.0**127] * 3, 0), (2**63 - 1, [2.0**127] * 3, 0), (None, [1.0] * 3, 0)]
     table = embeddings(spark, [*rows, *rows, (0, [9.0] * 3, 0)], "score", "rank", "vector", "query_id", "_cell")
