@@ -3,12 +3,15 @@
 An id's factors solve normal equations that are sums over its ratings. A task that holds all of an
 id's ratings solves them on the spot. The ratings of a hot id are spread over many tasks, and only
 their sums are brought together. Both give the same factors, in every iteration.
+
+Factors that are too many to broadcast are not attached to every rating. The ratings are dealt to blocks
+once, and in each step a block is sent one copy of the factors that it needs.
 """
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
@@ -21,14 +24,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dinelens.operators.locality import deal, in_blocks, localities
 from dinelens.operators.ratings import BUSINESSES, USERS
 from dinelens.operators.skew import join_lookup, task_count
-from dinelens.sources.storage import is_small, materialize, measure, release
+from dinelens.sources.storage import is_small, materialize, materialize_last, measure, release
 
 # Tasks carry this module with them, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The ratings of a block, which also bound the factors that its task holds.
+BLOCK_RATINGS = 400_000
+
 _IDS_AT_ONCE = 1024
+_RATINGS_AT_ONCE = 10_000
 
 
 @dataclass(frozen=True)
@@ -54,9 +62,9 @@ class Objective:
 
 def factorize(matrix: DataFrame, objective: Objective, iterations: int, seed: int, slice_size: int) -> DataFrame:
     """The ``(axis, id, factors)`` of a stored matrix. A task sums about ``slice_size`` ratings of one id at most."""
-    by_user, by_business = (materialize(_sliced(axis.entries(matrix), slice_size)) for axis in (USERS, BUSINESSES))
+    by_user, by_business = (_Ratings(axis.entries(matrix), slice_size) for axis in (USERS, BUSINESSES))
     draw = f"xxhash64(id, i, {int(seed)}) / {2.0**63}d * sqrt(3d / {objective.rank})"
-    users = by_user.select("id").distinct()
+    users = USERS.entries(matrix).select("id").distinct()
     users = materialize(users.selectExpr("id", f"transform(sequence(1, {objective.rank}), i -> {draw}) as factors"))
     businesses = users.limit(0)
     for _ in range(iterations):
@@ -64,27 +72,78 @@ def factorize(matrix: DataFrame, objective: Objective, iterations: int, seed: in
         businesses = _fit_side(by_business, users, objective)
         users = _fit_side(by_user, businesses, objective)
         release(*earlier)
-    release(by_user, by_business)
+    release(*by_user.steps, *by_business.steps)
     named = users.selectExpr(f"'{USERS.name}' as axis", "id", "factors")
     return named.union(businesses.selectExpr(f"'{BUSINESSES.name}'", "id", "factors"))
 
 
-def _sliced(entries: DataFrame, slice_size: int) -> DataFrame:
-    counted = join_lookup(entries, entries.groupBy("id").count(), ["id"])
-    return _by_slice(counted.selectExpr("*", f"pmod(xxhash64(feature), ceil(count / {slice_size})) as slice"))
-
-
-def _by_slice(entries: DataFrame) -> DataFrame:
-    return entries.repartition(task_count(entries.sparkSession), "id", "slice").sortWithinPartitions("id")
-
-
-def _fit_side(entries: DataFrame, others: DataFrame, objective: Objective) -> DataFrame:
+class _Ratings:
+    """The entries of one side, stored on first use in the layout that the size of the other side calls for."""
+
+    def __init__(self, entries: DataFrame, slice_size: int) -> None:
+        self._entries, self._slice_size = entries, slice_size
+        self.id_field = entries.schema["id"]
+        self.steps: list[DataFrame] = []
+
+    def map_rated(
+        self,
+        others: DataFrame,
+        transform: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+        schema: StructType,
+    ) -> DataFrame:
+        """Transform batches of ``id``, ``count``, ``stars`` and the other side's ``factors``, in runs of one id."""
+        factors, arrow_schema = others.selectExpr("id as feature", "factors"), to_arrow_schema(schema)
+        if is_small(others):
+            rated = join_lookup(self._by_slice, factors, ["feature"])
+            return rated.select("id", "count", "factors", "stars").mapInArrow(transform, schema)
+
+        def transform_block(entries: pa.Table, needed: pa.Table) -> pa.Table:
+            by_slot = needed.sort_by("slot")["factors"].combine_chunks()
+            batches = entries.sort_by([("id", "ascending"), ("slot", "ascending")]).to_batches(_RATINGS_AT_ONCE)
+            rated = (batch.append_column("factors", by_slot.take(batch["slot"])) for batch in batches)
+            return pa.Table.from_batches(transform(rated), arrow_schema)
+
+        entries, needs, count = self._by_block
+        sent = join_lookup(needs, factors, ["feature"]).drop("feature")
+        return in_blocks(entries, sent, count).applyInArrow(transform_block, schema)
+
+    @cached_property
+    def _by_slice(self) -> DataFrame:
+        sliced = self._sliced(self._slice_size)
+        dealt = sliced.repartition(task_count(sliced.sparkSession), "id", "slice")
+        self.steps.append(materialize(dealt.sortWithinPartitions("id")))
+        return self.steps[-1]
+
+    @cached_property
+    def _by_block(self) -> tuple[DataFrame, DataFrame, int]:
+        """The entries with the ``slot`` of their feature in their block, each block's features, and the blocks."""
+
+        def number() -> DataFrame:
+            sliced = self._sliced(min(self._slice_size, BLOCK_RATINGS)).withColumn("_owner", F.hash("id"))
+            loads = materialize(sliced.groupBy("_owner", "slice").agg(F.expr("count(*) as _load")))
+            blocks, count = deal(loads, localities(self._entries, "id", "feature"), BLOCK_RATINGS)
+            dealt = join_lookup(sliced, blocks, ["_owner", "slice"]).repartitionById(count, "_block")
+            slot = "dense_rank() over (partition by _block order by feature) - 1 as slot"
+            return dealt.selectExpr("_block", "id", "count", "feature", "stars", slot).sortWithinPartitions("id")
+
+        entries = materialize_last(number)
+        needs, count = measure(entries.select("_block", "feature", "slot").distinct(), "nvl(max(_block), 0) + 1")
+        self.steps += [entries, needs]
+        return entries.drop("feature"), needs, count
+
+    def _sliced(self, slice_size: int) -> DataFrame:
+        self.steps.append(materialize(self._entries.groupBy("id").count()))
+        counted = join_lookup(self._entries, self.steps[-1], ["id"])
+        return counted.selectExpr("*", f"pmod(xxhash64(feature), ceil(count / {slice_size})) as slice")
+
+
+def _fit_side(ratings: _Ratings, others: DataFrame, objective: Objective) -> DataFrame:
     """A stored table with each ``id`` and the ``factors`` that fit best against the other side's."""
     width = objective.rank + 2
     everyone = None if objective.confidence is None else _gram(others, objective.rank)
     solve = partial(objective.solve, everyone=everyone)
     results = StructType.fromDDL("factors array<double>, sums array<double>")
-    schema = StructType([entries.schema["id"], *results])
+    schema = StructType([ratings.id_field, *results])
     arrow_schema = to_arrow_schema(schema)
 
     def solve_whole_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,9 +159,7 @@ def _fit_side(entries: DataFrame, others: DataFrame, objective: Objective) -> Da
     def solve_sums(sums: pa.Array) -> pa.Array:
         return pa.array(list(solve(sums.flatten().to_numpy().reshape(-1, width, width))))
 
-    rated = join_lookup(entries, others.selectExpr("id as feature", "factors"), ["feature"])
-    in_order = (rated if is_small(others) else _by_slice(rated)).select("id", "count", "factors", "stars")
-    found, parts = measure(in_order.mapInArrow(solve_whole_ids, schema), "count(sums)")
+    found, parts = measure(ratings.map_rated(others, solve_whole_ids, schema), "count(sums)")
     if not parts:
         return found
     cells = found.selectExpr("id", "posexplode(sums) as (cell, part)").groupBy("id", "cell").sum("part")

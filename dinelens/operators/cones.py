@@ -3,16 +3,24 @@
 The stock is clustered into *cones* of vectors that point the same way. A query first searches the
 cone that points most nearly its own way. Its worst kept score there then rules out every cone that
 is too far off, or too short, to do better (Ram and Gray, KDD 2012).
+
+In many dimensions a query can still have most cones to search, so it is not sent to each of them.
+The cones stream past blocks of queries instead, and are ruled out inside the task.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from dinelens.functions.cone_scan import Cones, scan_cones
 from dinelens.functions.literals import array_literal
+from dinelens.operators.blocks import BLOCK_BYTES, HELD_BLOCKS, Side, stream_past_blocks
 from dinelens.operators.search import LENGTH, best_matches, keep_best
 from dinelens.sources.storage import materialize
 
@@ -21,6 +29,9 @@ MAX_CONES = 4096
 
 _QUERIES_AT_ONCE = 512
 
+# About what a task needs for an id and the numbers that go with it.
+_ROW_BYTES = 48
+
 
 def best_dense_matches(queries: DataFrame, stock: DataFrame) -> DataFrame:
     """For each ``(id, weights, depth)``, its ``depth`` best ``(id, other_id, score)`` in ``(other_id, weights)``."""
@@ -35,16 +46,31 @@ def best_dense_matches(queries: DataFrame, stock: DataFrame) -> DataFrame:
 
     queries = materialize(queries)
     shelved, cones = _cluster(stock, count)
-    depths = queries.select("id", "depth")
-    at_home = best_matches(_visit(queries, *cones, home=True), shelved).join(depths, "id")
-    floors = at_home.groupBy("id").agg(F.expr("if(count(*) = max(depth), min(score), null) as worst"))
-    raised = queries.join(floors, "id", "left").withColumn("floor", F.greatest("floor", "worst")).drop("worst")
-    away = best_matches(_visit(raised, *cones, home=False), shelved).join(depths, "id")
-    return keep_best(at_home.union(away)).select("id", "other_id", "score")
+    at_home = best_matches(_visit_home(queries, cones), shelved)
+    floors = at_home.groupBy("id").agg(F.expr("count(*) as found"), F.expr("min(score) as worst"))
+    raised = queries.join(floors, "id", "left").selectExpr(
+        "xxhash64(id) as key", "id", "weights", "depth", "if(found = depth, worst, floor) as floor"
+    )
+    offered = shelved.selectExpr("bigint(shelf) as shelf", "other_id", "weights")
+    # The cores share out the queries rather than the stock, since each part of the stock returns whole lists.
+    least = (queries.sparkSession.sparkContext.defaultParallelism - 1) * HELD_BLOCKS * BLOCK_BYTES
+    matches = stream_past_blocks(
+        Side(raised, "key", max(_bytes(queries, "depth + 1"), least)),
+        Side(offered, "shelf", _bytes(offered, "1")),
+        partial(scan_cones, cones=cones),
+        StructType([raised.schema["id"], offered.schema["other_id"], raised.schema["depth"]])
+        .add("score", "double")
+        .toNullable(),
+    )
+    return keep_best(matches).select("id", "other_id", "score")
+
+
+def _bytes(vectors: DataFrame, ids_per_row: str) -> int:
+    return vectors.selectExpr(f"nvl(sum(8L * size(weights) + {_ROW_BYTES}L * ({ids_per_row})), 0)").first()[0]
 
 
-def _cluster(stock: DataFrame, count: int) -> tuple[DataFrame, tuple[np.ndarray, ...]]:
-    """The stock with its ``shelf``, and each cone's shelf, unit axis, opening angle and longest length."""
+def _cluster(stock: DataFrame, count: int) -> tuple[DataFrame, Cones]:
+    """The stock with its ``shelf``, and the cones."""
     measured = stock.selectExpr("*", f"greatest({LENGTH}, 1e-300) as norm")
     units = measured.selectExpr("*", "transform(weights, w -> w / norm) as unit")
     directed = units.withColumn("point", array_to_vector("unit"))
@@ -55,31 +81,27 @@ def _cluster(stock: DataFrame, count: int) -> tuple[DataFrame, tuple[np.ndarray,
     aligned = model.transform(directed).withColumn("axis", own_axis)
     cosine = "aggregate(zip_with(unit, axis, (a, b) -> a * b), 0d, (total, p) -> total + p)"
     shelved = materialize(aligned.selectExpr(*measured.columns, "shelf", f"{cosine} as cosine"))
-    summary = shelved.groupBy("shelf").agg(F.min("cosine"), F.max("norm")).toArrow()
-    shelves, cosines, longest = (column.to_numpy() for column in summary.columns)
+    summary = shelved.groupBy("shelf").agg(F.min("cosine")).toArrow()
+    shelves, cosines = (column.to_numpy() for column in summary.columns)
     # The margin covers the rounding of an angle that is found from its cosine.
-    return shelved.drop("cosine", "norm"), (shelves, axes[shelves], np.arccos(cosines.clip(-1, 1)) + 1e-6, longest)
+    openings = np.arccos(cosines.clip(-1, 1)) + 1e-6
+    return shelved.drop("cosine", "norm"), Cones(shelves, axes[shelves], openings)
 
 
-def _visit(
-    queries: DataFrame, shelves: np.ndarray, axes: np.ndarray, openings: np.ndarray, longest: np.ndarray, home: bool
-) -> DataFrame:
-    """Each query once for its nearest cone, or else for every other that can reach its floor."""
+def _visit_home(queries: DataFrame, cones: Cones) -> DataFrame:
+    """Each query with the ``shelf`` of its nearest cone, and its ``reach`` there."""
     step = _QUERIES_AT_ONCE
 
-    def choose(vectors: np.ndarray, floors: np.ndarray) -> pa.Array:
-        norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-        angles = np.arccos((vectors @ axes.T / np.maximum(norms, 1e-300)).clip(-1, 1))
-        reach = norms * np.cos((angles - openings).clip(0, np.pi / 2))
-        nearest = np.arange(len(axes)) == angles.round(6).argmin(axis=1)[:, None]
-        rows, cones = np.nonzero(nearest if home else ~nearest & (reach * longest + 1e-9 >= floors[:, None]))
-        visits = pa.StructArray.from_arrays([shelves[cones], reach[rows, cones]], ["shelf", "reach"])
-        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(vectors) + 1)), visits)
+    def choose(vectors: np.ndarray) -> pa.Array:
+        angles = cones.angles(vectors)
+        nearest = angles.round(6).argmin(axis=1)
+        reach = cones.reach(vectors, angles)[np.arange(len(vectors)), nearest]
+        visits = pa.StructArray.from_arrays([cones.shelves[nearest], reach], ["shelf", "reach"])
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1), visits)
 
     @F.arrow_udf("array<struct<shelf: int, reach: double>>")
-    def cones_of(weights: pa.Array, floor: pa.Array) -> pa.Array:
-        vectors, floors = weights.flatten().to_numpy().reshape(len(weights), -1), floor.to_numpy()
-        parts = (slice(at, at + step) for at in range(0, len(floors), step))
-        return pa.concat_arrays([choose(vectors[part], floors[part]) for part in parts])
+    def home_of(weights: pa.Array) -> pa.Array:
+        vectors = weights.flatten().to_numpy().reshape(len(weights), -1)
+        return pa.concat_arrays([choose(vectors[at : at + step]) for at in range(0, len(vectors), step)])
 
-    return queries.select("*", F.inline(cones_of("weights", "floor")))
+    return queries.select("*", F.inline(home_of("weights")))

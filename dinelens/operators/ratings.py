@@ -58,7 +58,7 @@ def keep_latest(ratings: DataFrame, *extra: Column) -> DataFrame:
 def keep_supported(ratings: DataFrame, axis: Axis, minimum: int) -> DataFrame:
     """The ratings of the users, or of the businesses, that have at least ``minimum`` of them."""
     supported = ratings.groupBy(axis.id).count().where(f"count >= {int(minimum)}").select(axis.id)
-    return join_lookup(ratings, supported, [axis.id], "semi").select(*ratings.columns)
+    return join_lookup(ratings, share(supported), [axis.id], "semi").select(*ratings.columns)
 
 
 def rating_matrix(latest: DataFrame, min_raters: int, min_businesses: int) -> DataFrame:

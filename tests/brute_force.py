@@ -22,6 +22,17 @@ def random_matrix(seed, ids=90, features=40, hot=3):
     return [(*cell, stars) for cell, stars in cells.items()]
 
 
+def town_matrix(seed=0, towns=4, users=40):
+    """Ratings of users who each rate 6 of the 10 businesses of their own town."""
+    rng = random.Random(seed)
+    return [
+        (f"town{town}-user{user:02}", f"town{town}-place{place}", float(rng.randint(1, 5)))
+        for town in range(towns)
+        for user in range(users)
+        for place in rng.sample(range(10), 6)
+    ]
+
+
 def vectors(rows):
     found = defaultdict(dict)
     for key, feature, stars in rows:
