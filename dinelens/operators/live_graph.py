@@ -5,6 +5,9 @@ similarities with all others that did, and has to meet only the changed ones. Of
 that it did not list, it knows that they rank behind its old last neighbor. Its mended list is
 therefore exact if it still ends at or before that place, or was never full. Only the other lists,
 and those of the changed ids, are searched again.
+
+Once half of the ids have changed, mending a list that lost neighbors costs about as much as searching
+it, and often fails. Such lists are then searched straight away, and only the others are mended.
 """
 
 from dataclasses import dataclass
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from dinelens.operators.neighbors import NeighborSearch, strongest
 from dinelens.operators.ratings import Axis
 from dinelens.operators.skew import join_lookup
-from dinelens.sources.storage import materialize, measure
+from dinelens.sources.storage import materialize, measure, share
 
 _EDGE = ("id", "other_id", "overlap", "similarity")
 
@@ -53,13 +56,18 @@ class LiveGraph:
         if changes == total:
             return self.build(matrix)
 
-        changed, steady = ids.where("changed").select("id"), ids.where("not changed").select("id")
-        lists = join_lookup(state.where("rank is not null"), changed, ["id"], "anti")
+        changed = share(ids.where("changed").select("id"))
+        if 2 * changes >= total:
+            ids = _mark_affected(ids, state, changed)
+        else:
+            ids = ids.selectExpr("*", "changed as affected")
+        affected, steady = ids.where("affected").select("id"), share(ids.where("not affected").select("id"))
+        lists = share(join_lookup(state.where("rank is not null"), steady, ["id"], "semi"))
         kept = join_lookup(lists, changed.toDF("other_id"), ["other_id"], "anti")
         entering = self._nearest(matrix, steady, changed)
         mended = materialize(strongest(kept.select(*_EDGE).union(entering.select(*_EDGE)), self.k))
 
-        stale = materialize(changed.union(self._fallen_short(lists, mended)))
+        stale = materialize(affected.union(self._fallen_short(lists, mended)))
         edges = join_lookup(mended, stale, ["id"], "anti").unionByName(self._nearest(matrix, stale))
         return _state(edges, ids.where("digest is not null"))
 
@@ -79,5 +87,14 @@ class LiveGraph:
         return ends.where("(similarity > floor or similarity = floor and other_id <= last_id) is not true").select("id")
 
 
+def _mark_affected(ids: DataFrame, state: DataFrame, changed: DataFrame) -> DataFrame:
+    """Mark the ids that changed or list one that did. Hashes suffice, since a false mark only costs a search."""
+    edges = state.selectExpr("hash(id) as source", "hash(other_id) as listed")
+    losing = join_lookup(edges, share(changed.selectExpr("hash(id) as listed")), ["listed"], "semi")
+    sources = share(losing.selectExpr("source", "true as loses").distinct())
+    marked = join_lookup(ids.selectExpr("*", "hash(id) as source"), sources, ["source"], "left")
+    return materialize(marked.selectExpr(*ids.columns, "changed or loses is not null as affected"))
+
+
 def _state(edges: DataFrame, digests: DataFrame) -> DataFrame:
     return edges.unionByName(digests.selectExpr("id", "id as other_id", "digest"), allowMissingColumns=True)

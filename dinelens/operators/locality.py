@@ -6,14 +6,19 @@ together, and a right row then goes to few blocks. Without such a pattern it tra
 at worst. The dealing decides only what is shuffled and never a result, so it works on short hashes.
 """
 
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from dinelens.functions.block_sums import Meetings, meetings
 from dinelens.functions.literals import array_literal
 from dinelens.operators.skew import join_lookup
-from dinelens.sources.storage import materialize, materialize_last, release
+from dinelens.sources.storage import materialize, materialize_last, measure, release
 
 # The joined rows of a block, which also bound the rows that its task holds.
 BLOCK_LOAD = 4_000_000
@@ -66,6 +71,53 @@ def deal(loads: DataFrame, places: DataFrame, limit: int) -> tuple[DataFrame, in
     return blocks, starts[-1] // size + 1
 
 
+def join_in_blocks(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    by: tuple[str, str],
+    places: DataFrame,
+    summarize: Callable[[pa.Table, pa.Table, Iterator[Meetings]], Iterable[dict]],
+    spread: Callable[[DataFrame], DataFrame],
+    schema: StructType,
+) -> DataFrame:
+    """Join two stored tables on ``keys``, and summarize each pair of a left owner and a right partner.
+
+    Args:
+        by: The owner's column and the partner's. Like the keys, they hold no nulls.
+        places: The ``localities`` of the owners.
+        summarize: Turns a block's two tables and their meetings into parts of the result, by column name.
+        spread: The same result for some left rows, by a join that is spread over many tasks. It takes
+            the few owners whose load is too large for a block.
+        schema: The columns of the result, after those of ``by``.
+    """
+    owner, key = F.hash(by[0]).alias("_owner"), F.hash(*keys).alias("_key")
+    sizes = materialize(right.groupBy(key).count())
+    met = join_lookup(left.select(owner, key), sizes, ["_key"]).groupBy("_owner").agg(F.expr("sum(count) as _load"))
+    loads, heavy = measure(met, f"count_if(_load > {BLOCK_LOAD})")
+    blocks, count = deal(loads.where(f"_load <= {BLOCK_LOAD}"), places, BLOCK_LOAD)
+    release(sizes)
+
+    owned = left.select("*", owner)
+    needs = materialize(join_lookup(left.select(owner, key), blocks, ["_owner"]).select("_block", "_key").distinct())
+    asking = join_lookup(owned, blocks, ["_owner"]).drop("_owner")
+    offered = join_lookup(right.select("*", key), needs, ["_key"]).drop("_key")
+    schema = StructType([left.schema[by[0]], right.schema[by[1]], *schema]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(own: pa.Table, others: pa.Table) -> pa.Table:
+        own, others = own.combine_chunks(), others.combine_chunks()
+        parts = summarize(own, others, meetings(own, others, keys, *by))
+        tables = (pa.table(part).select(arrow_schema.names).cast(arrow_schema) for part in parts)
+        return pa.concat_tables([arrow_schema.empty_table(), *tables])
+
+    found = in_blocks(asking, offered, count).applyInArrow(run, schema)
+    if not heavy:
+        return found
+    too_large = materialize(loads.where(f"_load > {BLOCK_LOAD}"))
+    return found.unionByName(spread(materialize(join_lookup(owned, too_large, ["_owner"], "semi").drop("_owner"))))
+
+
 def in_blocks(left: DataFrame, right: DataFrame, count: int) -> PandasCogroupedOps:
     """Two tables grouped together by ``_block``, in a task for each of the ``count`` blocks."""
     own, others = (rows.repartitionById(count, "_block").groupBy("_block") for rows in (left, right))

@@ -13,20 +13,28 @@ which is quadratic in the size of the largest such group. So the work is split i
 The arrays are as wide as all but ``CROWD`` vectors need, up to ``MAX_WIDTH``. Wider vectors join on
 their least popular hubs, which for so few pairs an entry with no more partners than any feature does.
 
+A large join is formed inside tasks that own whole sources, and only the pairs that can enter a list
+leave them.
+
 The result is exact. With a single hub and a required overlap of two, no pair can share nothing
 but hubs, and the search is skipped.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from dinelens.functions.block_sums import nearest_pairs
+from dinelens.operators.locality import join_in_blocks, localities
 from dinelens.operators.prefix_index import PrefixIndex
 from dinelens.operators.ranking import number_rows, top_per_group
 from dinelens.operators.ratings import Axis
 from dinelens.operators.search import LENGTH, even_tiles, keep_best, scan_tiles
 from dinelens.operators.similarity import as_other, cosine, deviations, overlapping_deviations
 from dinelens.operators.skew import join_and_group, join_lookup, keep_listed
-from dinelens.sources.storage import is_small, materialize, measure, share
+from dinelens.sources.storage import input_bytes, is_small, materialize, measure, share
 
 CROWD = 500
 
@@ -59,7 +67,7 @@ class NeighborSearch:
 
     ``sources`` lists the ids to find neighbors for, and ``candidates`` the ids that may be
     neighbors. Each is a table with one column, and defaults to all ids. With ``sources``, only
-    the vectors that overlap one of them are centered.
+    the vectors that overlap one of them are centered, unless they make up most of the matrix.
 
     Attributes:
         listed: About how many ids the sources have, or else the candidates; ``None`` for all with all.
@@ -80,7 +88,10 @@ class NeighborSearch:
         # Pairs are only quadratic where both sides are crowded, so the listed side is the one to count.
         if sources is not None:
             counted, self.listed = measure(axis.entries(keep_listed(matrix, sources, axis.id)), _IDS)
-            centered = materialize(overlapping_deviations(matrix, axis, counted.select("feature"), min_overlap))
+            if self._few_listed or 2 * input_bytes(counted) < input_bytes(matrix):
+                centered = materialize(overlapping_deviations(matrix, axis, counted.select("feature"), min_overlap))
+            else:
+                centered = materialize(deviations(matrix, axis))
             sides = self._sides(centered)
         elif candidates is not None:
             centered = share(deviations(matrix, axis))
@@ -105,18 +116,17 @@ class NeighborSearch:
         ``exhaustive``, pairs that share nothing but hubs are sought only as far as a sample of
         the sources needs to reach ``SIMILARITY_GOAL``. Similarities are exact either way.
         """
-        pairs = self._joined_pairs()
-        if self._width >= self._min_overlap:
-            pairs, wanted = self._contenders(pairs, k)
-            wanted, deepest = measure(wanted, "nvl(max(depth), 1)")
-            # Equal vectors tie everywhere, so only those with the lowest ids can be chosen.
-            stock = top_per_group(self._stock(), ["features", "weights", "squares"], ["id"], deepest)
-            if exhaustive:
-                found = PrefixIndex(stock, self._min_overlap).search(wanted)
-            else:
-                found = self._sample_hubs(pairs, wanted, materialize(stock), k)
-            pairs = _with_new(pairs, found)
-        return strongest(pairs.select(*_RESULT), k)
+        if self._width < self._min_overlap:
+            return self._best_joined(k, contenders=False)
+        pairs, wanted = self._contenders(self._best_joined(k, contenders=True), k)
+        wanted, deepest = measure(wanted, "nvl(max(depth), 1)")
+        # Equal vectors tie everywhere, so only those with the lowest ids can be chosen.
+        stock = top_per_group(self._stock(), ["features", "weights", "squares"], ["id"], deepest)
+        if exhaustive:
+            found = PrefixIndex(stock, self._min_overlap).search(wanted)
+        else:
+            found = self._sample_hubs(pairs, wanted, materialize(stock), k)
+        return strongest(_with_new(pairs, found), k)
 
     def above(self, threshold: float, grain: float) -> DataFrame:
         """Estimate which pairs reach a similarity, as ``(id, other_id, overlap, similarity)``.
@@ -126,7 +136,7 @@ class NeighborSearch:
         a variance of at most ``grain`` (Zadeh and Carlsson, "DIMSUM", 2013). Long vectors, whose
         co-ratings are many and tiny, shed most of theirs before the shuffle.
         """
-        pairs = self._joined_pairs(grain)
+        pairs = self._joined_pairs(*self._join_sides(), grain)
         if self._width >= self._min_overlap:
             pairs = materialize(pairs.where(f"greatest(similarity, hub_similarity) >= {threshold}"))
             wanted = keep_listed(self._hubs, self._sources, "id").selectExpr(
@@ -161,28 +171,51 @@ class NeighborSearch:
     def _stock(self) -> DataFrame:
         return keep_listed(self._hubs, self._candidates, "id")
 
-    def _joined_pairs(self, grain: float = 0.0) -> DataFrame:
-        """The pairs that meet outside their hubs, with the similarity of the hubs alone."""
+    def _best_joined(self, k: int, contenders: bool) -> DataFrame:
+        """The ranked lists of the joined pairs; or else, unranked, at least the pairs that are ``_contenders``."""
+        left, right, on = self._join_sides()
+
+        def joined(sources: DataFrame) -> DataFrame:
+            pairs = self._joined_pairs(sources, right, on, whole=sources is left)
+            return pairs if contenders else strongest(pairs.select(*_RESULT), k)
+
+        if self._few_listed or (is_small(left) and is_small(right)):
+            return joined(left)
+        last = "hub_similarity double" if contenders else "rank bigint"
+        schema = StructType.fromDDL(f"overlap bigint, similarity double, {last}")
+        summarize = partial(nearest_pairs, k=int(k), min_overlap=self._min_overlap, contenders=contenders)
+        return join_in_blocks(left, right, on, _PAIR, localities(left, "id", "feature"), summarize, joined, schema)
+
+    def _join_sides(self) -> tuple[DataFrame, DataFrame, list[str]]:
+        """The entries of the sources, those of the candidates ``as_other``, and the keys on which they meet."""
         left, right, on = self._left, self._right, ["feature"]
         if self._width:
             # Entries that are set aside meet only those that found no room in their own array.
             aside = "nvl(array_contains(features, hub), false)"
             no_room = f"hub is not null and not {aside}"
             lanes = f"explode(if({no_room}, array(false, true), array(false)))"
-            left = left.selectExpr("*", f"{lanes} as aside")
-            right = right.selectExpr("*", f"{aside} as aside")
+            left = left.selectExpr("*", f"{lanes} as aside").drop("hub")
+            right = right.selectExpr("*", f"{aside} as aside").drop("hub")
             on.append("aside")
+        return left, as_other(right, on), on
+
+    def _joined_pairs(
+        self, left: DataFrame, right: DataFrame, on: list[str], grain: float = 0.0, whole: bool = True
+    ) -> DataFrame:
+        """The pairs that meet outside their hubs, with the similarity of the hubs alone.
+
+        ``whole`` says that ``left`` has all sources, and only sizes the tasks.
+        """
 
         def products(met: DataFrame) -> DataFrame:
             multiplied = _multiply(met.where("id != other_id"), self._width)
             return _thin(multiplied, grain) if grain else multiplied
 
-        right = as_other(right, on)
         if self._few_listed:
             many, few = (left, right) if self._sources is None else (right, left)
             sums = products(join_lookup(many, few, on)).groupBy(*_PAIR)
         else:
-            sums = join_and_group(left, right, on, _PAIR, self._meetings, products)
+            sums = join_and_group(left, right, on, _PAIR, self._meetings if whole else 0, products)
         return (
             sums.agg(
                 F.expr("count(*) + max(hub_overlap) as overlap"),
