@@ -108,6 +108,30 @@ def nearest_pairs(
         }
 
 
+def vote_sums(left: pa.Table, right: pa.Table, parts: Iterator[Meetings], min_support: int) -> Iterator[dict]:
+    """The summed votes of the unrated pairs that can reach ``min_support``, if need be with their ``late`` voters.
+
+    One table holds the voters and the other the ballots. A null similarity marks a pair as rated.
+    """
+    turn = 1 if "similarity" in left.column_names else -1
+    voters, ballots = (left, right)[::turn]
+    similarities, stars = voters["similarity"].to_numpy(), ballots["stars"].to_numpy()
+    carried = voters.drop_columns(["other_id", "similarity"])
+    has_late = "late" in carried.column_names
+    late = pc.list_value_length(voters["late"]).to_numpy() if has_late else np.zeros(len(voters), np.int64)
+    for met in parts:
+        (voter, ballot), (first_voter, first_ballot) = (met.left, met.right)[::turn], met.first()[::turn]
+        weight, support = met.sum(similarities[voter]), met.count()
+        kept = ~np.isnan(weight) & (support + late[first_voter] >= min_support)
+        yield {
+            **dict(zip(carried.column_names, carried.take(first_voter[kept]).columns)),
+            "feature": ballots["feature"].take(first_ballot[kept]),
+            "weighted": met.sum(similarities[voter] * stars[ballot])[kept],
+            "weight": weight[kept],
+            "support": support[kept],
+        }
+
+
 class _Hubs:
     """The ascending arrays of hubs in both tables, flattened so that a row's hub is found by bisection."""
 

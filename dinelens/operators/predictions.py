@@ -4,13 +4,18 @@ Both recommenders use the same code. ``neighbors`` is ``(id, other_id, similarit
 an axis, and a neighbor's rating of a feature is its *vote* for ``(id, feature)``.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from dinelens.functions.block_sums import vote_sums
+from dinelens.operators.locality import join_in_blocks, localities
 from dinelens.operators.ranking import top_per_group
 from dinelens.operators.ratings import PAIR, USERS, Axis
 from dinelens.operators.skew import join_and_group, join_lookup, join_many
-from dinelens.sources.storage import materialize, measure, share
+from dinelens.sources.storage import is_small, materialize, measure, share
 
 PROLIFIC = 500
 
@@ -43,14 +48,24 @@ def predict_unrated(
         slots = min(count, max(min_support - 1, 0))
 
     voters = _with_self(neighbors)
+    large = not few and not (is_small(voters) and is_small(ballots))
+    if slots or large:
+        voters = materialize(voters)
     if slots:
-        voters = _set_aside(materialize(voters), prolific, slots)
-    sums = _sum_votes(voters, ballots, axis, few, expected_votes=matrix.count() * fan_out if fan_out else 0)
+        voters = _set_aside(voters, prolific, slots)
+    if large:
+        sums = _sum_votes_in_blocks(voters, ballots, axis, min_support)
+    else:
+        sums = _sum_votes(voters, ballots, axis, few, expected_votes=matrix.count() * fan_out if fan_out else 0)
     if slots:
         late_ballots = share(join_lookup(ballots, prolific, ["other_id"], "semi"))
-        sums = sums.where(f"support + size(late) >= {min_support}")
+        waiting = sums.where(f"support + size(late) >= {min_support}")
+        if large:
+            # Summing the blocks a second time costs less than shuffling the sums that are already complete.
+            waiting = waiting.where("size(late) > 0")
         for slot in range(slots):
-            sums = _add_late_vote(sums, late_ballots, slot)
+            waiting = _add_late_vote(waiting, late_ballots, slot)
+        sums = waiting.unionByName(sums.where("size(late) = 0")) if large else waiting
 
     named = sums.withColumnsRenamed({"id": axis.id, "feature": axis.feature})
     return named.where(f"support >= {min_support}").selectExpr(*PAIR, "weighted / weight as prediction", "support")
@@ -123,6 +138,26 @@ def _sum_votes(voters: DataFrame, ballots: DataFrame, axis: Axis, few: bool, exp
         pairs = join_and_group(share(voters), ballots, ["other_id"], ["id", "feature", *carried], expected_votes)
     else:
         pairs = join_and_group(ballots, materialize(voters), ["other_id"], ["feature", "id", *carried], expected_votes)
+    return _tally(pairs)
+
+
+def _sum_votes_in_blocks(voters: DataFrame, ballots: DataFrame, axis: Axis, min_support: int) -> DataFrame:
+    """The sums that can reach ``min_support``, from tasks that own whole users and shuffle no vote."""
+    carried = voters.drop("id", "other_id", "similarity").schema
+    if axis is USERS:
+        left, right, by, places = voters, ballots, ("id", "feature"), localities(ballots, "other_id", "feature")
+    else:
+        left, right, by, places = ballots, voters, ("feature", "id"), localities(ballots, "feature", "other_id")
+
+    def joined(rows: DataFrame) -> DataFrame:
+        return _tally(join_and_group(rows, right, ["other_id"], [*by, *carried.names])).select(*by, *schema.names)
+
+    schema = StructType([*carried, *StructType.fromDDL("weighted double, weight double, support bigint")])
+    summarize = partial(vote_sums, min_support=min_support)
+    return join_in_blocks(left, right, ["other_id"], by, places, summarize, joined, schema)
+
+
+def _tally(pairs: GroupedData) -> DataFrame:
     return pairs.agg(
         F.expr("sum(similarity * stars) as weighted"),
         F.expr("sum(similarity) as weight"),
@@ -134,16 +169,17 @@ def _sum_votes(voters: DataFrame, ballots: DataFrame, axis: Axis, few: bool, exp
 def _set_aside(neighbors: DataFrame, prolific: DataFrame, count: int) -> DataFrame:
     """Move each id's ``count`` most prolific neighbors into a ``late`` array on its other rows."""
     listed = join_lookup(neighbors.where("id != other_id"), prolific, ["other_id"])
-    late = (
+    late = materialize(
         top_per_group(listed, ["id"], [F.desc("count"), "other_id"], count)
         .groupBy("id")
         .agg(F.expr("sort_array(collect_list(struct(other_id, similarity))) as late"))
     )
-    return (
+    voters = (
         join_lookup(neighbors, late, ["id"], "left")
         .withColumn("late", F.expr("nvl(late, array())"))
         .where("not array_contains(late.other_id, other_id)")
     )
+    return voters if is_small(late) else materialize(voters)
 
 
 def _add_late_vote(sums: DataFrame, ballots: DataFrame, slot: int) -> DataFrame:
