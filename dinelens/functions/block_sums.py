@@ -132,6 +132,15 @@ def vote_sums(left: pa.Table, right: pa.Table, parts: Iterator[Meetings], min_su
         }
 
 
+def word_cosines(words: pa.Table, terms: pa.Table, parts: Iterator[Meetings]) -> Iterator[dict]:
+    """The inner product of each word's weights ``y`` with each term's weights ``x``."""
+    x, y = terms["x"].to_numpy(), words["y"].to_numpy()
+    for met in parts:
+        word, term = met.first()
+        cosine = met.sum(x[met.right] * y[met.left])
+        yield {"word": words["word"].take(word), "term": terms["term"].take(term), "cosine": cosine}
+
+
 class _Hubs:
     """The ascending arrays of hubs in both tables, flattened so that a row's hub is found by bisection."""
 

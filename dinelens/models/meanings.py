@@ -7,13 +7,15 @@ all of the text, spreads over any number of tasks and is the same in every run.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from dinelens.functions.block_sums import word_cosines
 from dinelens.functions.numbers import round_coefficient
 from dinelens.functions.text import words
 from dinelens.operators.lexicon import Lexicon
-from dinelens.operators.products import cross_products
+from dinelens.operators.locality import join_in_blocks, localities
 from dinelens.operators.ranking import top_per_group
-from dinelens.operators.skew import join_lookup, use_all_cores
+from dinelens.operators.skew import join_and_group, join_lookup, use_all_cores
 from dinelens.sources.storage import materialize
 
 # Flattening the context counts keeps rare contexts from dominating the vectors.
@@ -63,17 +65,26 @@ def suggest_words(vectors: DataFrame, lexicon: Lexicon, k: int = 5) -> DataFrame
         .agg(F.expr("sum(weight * occurrences) as weight"))
     )
     missing = vocabulary.join(members, "word", "anti").select("word", "occurrences")
-    cosines = cross_products(
-        _unit_length(meanings, "term").selectExpr("context as unit", "term as i", "weight as x"),
-        vectors.join(missing, "word", "semi").selectExpr("context as unit", "word as j", "weight as y"),
-        {"cosine": ("x", "y")},
-        vectors.select("context").distinct().count(),
-        vocabulary.count(),
-    ).select(F.expr("i as term"), F.expr("j as word"), round_coefficient("cosine").alias("similarity"))
+    cosines = _cosines(
+        materialize(vectors.join(missing, "word", "semi").selectExpr("word", "context", "weight as y")),
+        materialize(_unit_length(meanings, "term").selectExpr("term", "context", "weight as x")),
+    ).select("term", "word", round_coefficient("cosine").alias("similarity"))
     best = top_per_group(cosines.where("similarity > 0"), ["term"], [F.desc("similarity"), "word"], k)
     return best.join(missing, "word").select("term", "rank", "word", "similarity", "occurrences")
 
 
+def _cosines(candidates: DataFrame, terms: DataFrame) -> DataFrame:
+    """The ``cosine`` of every word and term that share a context, summed in the task that has the whole word."""
+
+    def joined(rows: DataFrame) -> DataFrame:
+        sums = join_and_group(rows, terms, ["context"], pair).agg(F.expr("sum(x * y) as cosine"))
+        return sums.select(*pair, "cosine")
+
+    pair, places = ("word", "term"), localities(candidates, "word", "context")
+    schema = StructType.fromDDL("cosine double")
+    return join_in_blocks(candidates, terms, ["context"], pair, places, word_cosines, joined, schema)
+
+
 def _unit_length(weights: DataFrame, owner: str) -> DataFrame:
     weights = materialize(weights)
     lengths = weights.groupBy(owner).agg(F.expr("sqrt(sum(weight * weight)) as length"))
