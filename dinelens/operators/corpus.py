@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from dinelens.functions.text import words
 from dinelens.operators.lexicon import Lexicon
 from dinelens.operators.skew import join_lookup, use_all_cores
-from dinelens.sources.storage import materialize
+from dinelens.sources.storage import has_size, input_bytes, materialize
+
+# The stored bytes of the reviews whose words one task counts.
+BYTES_PER_WORD_COUNT = 16 << 20
 
 _SKETCH_BITS = 14
 
@@ -54,7 +57,7 @@ class Corpus:
     """The documents of a table of reviews.
 
     Texts are reduced to their matches where they are read, and counts are summed per business
-    before they meet the listings. So no text is shuffled, and a popular business is a few rows.
+    before they meet the listings. So counting terms shuffles no text, and a popular business is a few rows.
     """
 
     def __init__(self, reviews: DataFrame, businesses: DataFrame, min_chars: int) -> None:
@@ -73,9 +76,22 @@ class Corpus:
         return self.tally(found.select("*", mentions_and_total()), [*by, "term"], sums)
 
     def word_counts(self) -> DataFrame:
-        """Counts per zip code with every word as a term, with total rows."""
-        held = use_all_cores(self.reviews).select("business_id", mentions_and_total(words("text")))
-        return self.tally(held, ["zip_code", "term"])
+        """Counts per zip code with every word as a term, with total rows.
+
+        Counts of all words per business would outweigh the texts. So here the texts are dealt to
+        tasks of bounded size in order of their zip codes, a large zip code to several, and counted there.
+        """
+        texts = self.reviews.select("business_id", "text")
+        if not has_size(texts):
+            texts = materialize(texts)
+        tasks = max(texts.sparkSession.sparkContext.defaultParallelism, input_bytes(texts) // BYTES_PER_WORD_COUNT)
+        return (
+            join_lookup(texts, materialize(self.listings), ["business_id"])
+            .repartitionByRange(tasks, "zip_code", F.xxhash64("text"))
+            .select("zip_code", "copies", mentions_and_total(words("text")))
+            .groupBy("zip_code", "term")
+            .agg(F.expr("sum(copies) as hits"))
+        )
 
     def document_counts(self) -> DataFrame:
         """The number of ``documents`` per zip code."""

@@ -168,6 +168,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
+def has_size(rows: DataFrame) -> bool:
+    """Whether the size of all that a DataFrame reads is known."""
+    return input_bytes(rows) < _UNKNOWN_SIZE
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all that a DataFrame reads fits ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
