@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinelens.operators.components import connected_components
-from dinelens.operators.ratings import PAIR
+from dinelens.operators.ratings import BUSINESSES, PAIR, USERS, both_axes
 from dinelens.operators.skew import join_lookup, task_count
-from dinelens.sources.storage import materialize, release
+from dinelens.sources.storage import is_small, materialize, measure, release
 
 BLOCK_ROWS = 1_000_000
 
@@ -28,6 +28,9 @@ def rating_core(latest: DataFrame, min_raters: int, min_businesses: int) -> Data
     Every rating is given the counts of its user and its business. A task drops the thin ones,
     lowers the counts by what it dropped, and repeats. It never sees a count that is too low, so
     all it drops is outside the core. Passes continue until no count is under its threshold.
+
+    A pass shuffles all ratings, however few it drops. So once the thin ids are few enough to
+    broadcast, the rest of the cascade is followed through the ratings where they lie.
     """
 
     def peel(block: pd.DataFrame) -> pd.DataFrame:
@@ -42,18 +45,27 @@ def rating_core(latest: DataFrame, min_raters: int, min_businesses: int) -> Data
             kept = kept[~thin]
         return block.iloc[kept]
 
-    ratings = materialize(latest.select(*PAIR, "stars"))
-    size = ratings.count()
+    minimum = f"if(axis = '{USERS.name}', {min_businesses}, {min_raters})"
+    ratings, peeled = materialize(latest.select(*PAIR, "stars")), False
     while True:
-        raters = ratings.groupBy("business_id").agg(F.expr("count(*) as raters"))
-        activity = ratings.groupBy("user_id").agg(F.expr("count(*) as businesses"))
-        thin_businesses = raters.where(f"raters < {min_raters}").select("raters")
-        thin_users = activity.where(f"businesses < {min_businesses}").select("businesses")
-        if thin_businesses.union(thin_users).isEmpty():
+        tallies = both_axes(ratings).groupBy("axis", "id").count().selectExpr("*", f"count - {minimum} as slack")
+        counts, size, thin = measure(tallies, "nvl(sum(count), 0) div 2", "count_if(slack < 0)")
+        if not thin:
+            release(counts)
+            return ratings
+        dropped = materialize(counts.where("slack < 0").select("axis", "id")) if peeled else None
+        if peeled and is_small(dropped):
+            dropped, settled = _follow_cascade(ratings, counts, dropped, thin)
+            ratings = _supersede(ratings, _mark_lost(ratings, dropped).where("not lost").drop("lost"))
+        else:
+            raters, activity = (counts.where(f"axis = '{axis.name}'") for axis in (BUSINESSES, USERS))
+            counted = join_lookup(ratings, raters.selectExpr("id as business_id", "count as raters"), ["business_id"])
+            counted = join_lookup(counted, activity.selectExpr("id as user_id", "count as businesses"), ["user_id"])
+            ratings = _supersede(ratings, _map_blocks(counted, size, _PEEL_KEY, peel).select(*ratings.columns))
+            peeled, settled = True, False
+        release(counts, *([] if dropped is None else [dropped]))
+        if settled:
             return ratings
-        counted = join_lookup(join_lookup(ratings, raters, ["business_id"]), activity, ["user_id"])
-        ratings = _supersede(ratings, _map_blocks(counted, size, _PEEL_KEY, peel).select(*ratings.columns))
-        size = ratings.count()
 
 
 def mutual_links(neighbors: DataFrame) -> DataFrame:
@@ -88,6 +100,32 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return sized.selectExpr("id", "component", "nvl(count, 0) + 1 as members")
 
 
+def _follow_cascade(ratings: DataFrame, counts: DataFrame, thin: DataFrame, size: int) -> tuple[DataFrame, bool]:
+    """Add to ``size`` thin ids all that lose more than their slack with them, while they stay few.
+
+    Returns the ids, and whether the cascade has ended. Only the counts of lost ratings are shuffled.
+    """
+    while is_small(thin):
+        lost = both_axes(_mark_lost(ratings, thin).where("lost"))
+        losses = materialize(lost.groupBy("axis", "id").agg(F.expr("count(*) as loss")))
+        fallen = join_lookup(counts, losses, ["axis", "id"]).where("loss > slack")
+        previous, earlier = thin, size
+        thin, size = measure(fallen.select("axis", "id"), "count(*)")
+        release(previous, losses)
+        if size == earlier:
+            return thin, True
+    return thin, False
+
+
+def _mark_lost(ratings: DataFrame, thin: DataFrame) -> DataFrame:
+    """The ratings, and whether each is ``lost`` with its user or its business."""
+    marked = ratings
+    for axis in (USERS, BUSINESSES):
+        ids = thin.where(f"axis = '{axis.name}'").selectExpr(f"id as {axis.id}", f"true as thin_{axis.name}")
+        marked = join_lookup(marked, ids, [axis.id], "left")
+    return marked.selectExpr(*ratings.columns, "coalesce(thin_user, thin_business, false) as lost")
+
+
 def _supersede(previous: DataFrame, rows: DataFrame) -> DataFrame:
     """Store a pass and release the one before, so that the passes take the room of two."""
     stored = materialize(rows)
