@@ -43,6 +43,21 @@ class Meetings(NamedTuple):
         return self.left[self.starts], self.right[self.starts]
 
 
+def unpack(packs: pa.Table, keys: Sequence[str]) -> pa.Table:
+    """A row for each position in the parallel arrays that stand beside the ``keys``."""
+    values = {}
+    for name in packs.drop_columns(keys).column_names:
+        cells = packs[name].combine_chunks()
+        if pa.types.is_struct(cells.type):
+            cells, elements = cells.field("sizes"), cells.field("values").flatten()
+            offsets = pa.array(np.append(0, np.cumsum(cells.flatten().to_numpy())), pa.int32())
+            values[name] = pa.ListArray.from_arrays(offsets, elements)
+        else:
+            values[name] = cells.flatten()
+    repeated = packs.select(keys).take(pc.list_parent_indices(cells))
+    return pa.table(dict(zip(keys, repeated.columns)) | values)
+
+
 def meetings(left: pa.Table, right: pa.Table, keys: Sequence[str], owner: str, partner: str) -> Iterator[Meetings]:
     """The join of two tables on ``keys``, in parts of bounded size."""
     if not len(left) or not len(right):
@@ -83,14 +98,17 @@ def nearest_pairs(
     for met in parts:
         own, other = met.first()
         hub_overlap, hub_dot = hubs.shared(own, other) if hubs else np.zeros((2, len(own)), np.int64)
-        overlap, norms = met.count() + hub_overlap, np.sqrt(squares[own] * other_squares[other])
-        similarity = _rounded((met.sum(deviation[met.left] * other_deviation[met.right]) + hub_dot) / norms)
-        by_hubs = _rounded(np.where(hub_overlap >= min_overlap, hub_dot, 0) / norms)
+        overlap, dot = met.count() + hub_overlap, met.sum(deviation[met.left] * other_deviation[met.right]) + hub_dot
+        enough = np.flatnonzero(overlap >= min_overlap)
+        own, other, overlap, owners = own[enough], other[enough], overlap[enough], met.owners[enough]
+        norms = np.sqrt(squares[own] * other_squares[other])
+        similarity = _rounded(dot[enough] / norms)
+        by_hubs = _rounded(np.where(hub_overlap[enough] >= min_overlap, hub_dot[enough], 0) / norms)
         best = np.maximum(similarity, by_hubs)
 
-        order = np.flatnonzero((overlap >= min_overlap) & (best > 0) & (ids[own] != other_ids[other]))
-        order = order[np.lexsort((-similarity[order], met.owners[order]))]
-        owners = met.owners[order]
+        order = np.flatnonzero((best > 0) & (ids[own] != other_ids[other]))
+        order = order[np.lexsort((-similarity[order], owners[order]))]
+        owners = owners[order]
         top = np.searchsorted(owners, owners)
         rank = np.arange(len(order)) - top + 1
         kept = rank <= k
@@ -145,7 +163,7 @@ class _Hubs:
     """The ascending arrays of hubs in both tables, flattened so that a row's hub is found by bisection."""
 
     def __init__(self, left: pa.Table, right: pa.Table) -> None:
-        self._widths, other_widths = (
+        self._widths, self._other_widths = (
             pc.list_value_length(arrays).fill_null(0).to_numpy()
             for arrays in (left["features"], right["other_features"])
         )
@@ -155,12 +173,13 @@ class _Hubs:
             for arrays in (left["features"], left["weights"], right["other_features"], right["other_weights"])
         )
         self._stride = max(self._hubs.max(initial=0), other_hubs.max(initial=0)) + 1
-        cells = np.repeat(np.arange(len(right)), other_widths) * self._stride + other_hubs
+        cells = np.repeat(np.arange(len(right)), self._other_widths) * self._stride + other_hubs
         self._cells = np.append(cells, len(right) * self._stride)
 
     def shared(self, own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The overlap and the dot product of the arrays in each pair of rows."""
-        overlap, dot, widths = np.zeros(len(own), np.int64), np.zeros(len(own)), self._widths[own]
+        overlap, dot = np.zeros(len(own), np.int64), np.zeros(len(own))
+        widths = self._widths[own] * (self._other_widths[other] > 0)
         for i in range(widths.max(initial=0)):
             pairs = np.flatnonzero(widths > i)
             held = self._starts[own[pairs]] + i

@@ -4,18 +4,22 @@ The *owners* of the left rows are dealt to blocks of bounded load, and a right r
 block that has its key. People mostly rate places near each other, so owners that share keys are dealt
 together, and a right row then goes to few blocks. Without such a pattern it travels once per joined row
 at worst. The dealing decides only what is shuffled and never a result, so it works on short hashes.
+
+The copies of the right rows are most of the shuffle. So the rows of a key travel as one *pack* of arrays,
+and consecutive blocks are merged as long as a task holds no more rows than one block might.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, PandasCogroupedOps, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from dinelens.functions.block_sums import Meetings, meetings
+from dinelens.functions.block_sums import Meetings, meetings, unpack
 from dinelens.functions.literals import array_literal
 from dinelens.operators.skew import join_lookup
 from dinelens.sources.storage import materialize, materialize_last, measure, release
@@ -23,6 +27,12 @@ from dinelens.sources.storage import materialize, materialize_last, measure, rel
 # The joined rows of a block, which also bound the rows that its task holds.
 BLOCK_LOAD = 4_000_000
 
+# A key with more rows than this is cut into several packs.
+PACK_ROWS = 2000
+
+# The numbers of blocks that may be merged. The largest bounds the time of a task.
+_MERGES = (2, 4, 8)
+
 # A key with more owners than this says little about where they belong.
 _WIDESPREAD = 2000
 
@@ -92,26 +102,43 @@ def join_in_blocks(
         schema: The columns of the result, after those of ``by``.
     """
     owner, key = F.hash(by[0]).alias("_owner"), F.hash(*keys).alias("_key")
-    sizes = materialize(right.groupBy(key).count())
-    met = join_lookup(left.select(owner, key), sizes, ["_key"]).groupBy("_owner").agg(F.expr("sum(count) as _load"))
-    loads, heavy = measure(met, f"count_if(_load > {BLOCK_LOAD})")
+    sizes, longest = measure(right.groupBy(key).count(), "nvl(max(count), 0)")
+    met = join_lookup(left.select(owner, key), sizes, ["_key"], "left").groupBy("_owner")
+    totals = met.agg(F.expr("count(*) as _rows"), F.expr("sum(count) as _load"))
+    loads, heavy = measure(totals, f"count_if(_load > {BLOCK_LOAD})")
     blocks, count = deal(loads.where(f"_load <= {BLOCK_LOAD}"), places, BLOCK_LOAD)
+
+    asked = join_lookup(left.select(owner, key), blocks, ["_owner"]).groupBy("_key")
+    needs = materialize(asked.agg(F.expr("collect_set(_block) as _blocks")).join(sizes, "_key"))
+    merge = _blocks_per_task(blocks, needs, count)
+    packs = _pack(right, keys, by[1], materialize(sizes.where(f"count > {PACK_ROWS}")) if longest > PACK_ROWS else None)
     release(sizes)
 
-    owned = left.select("*", owner)
-    needs = materialize(join_lookup(left.select(owner, key), blocks, ["_owner"]).select("_block", "_key").distinct())
-    asking = join_lookup(owned, blocks, ["_owner"]).drop("_owner")
-    offered = join_lookup(right.select("*", key), needs, ["_key"]).drop("_key")
+    owned, task = left.select("*", owner), f"int(_block div {merge})"
+    asking = join_lookup(owned, blocks, ["_owner"]).select(
+        F.expr(task), F.lit(False), F.struct(*left.columns), _blank(packs.schema)
+    )
+    tasks = F.expr(f"explode(array_distinct(transform(_blocks, _block -> {task})))")
+    offered = join_lookup(packs.select("*", key), needs, ["_key"]).select(
+        tasks, F.lit(True), _blank(left.schema), F.struct(*packs.columns)
+    )
     schema = StructType([left.schema[by[0]], right.schema[by[1]], *schema]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
-    def run(own: pa.Table, others: pa.Table) -> pa.Table:
-        own, others = own.combine_chunks(), others.combine_chunks()
-        parts = summarize(own, others, meetings(own, others, keys, *by))
-        tables = (pa.table(part).select(arrow_schema.names).cast(arrow_schema) for part in parts)
-        return pa.concat_tables([arrow_schema.empty_table(), *tables])
-
-    found = in_blocks(asking, offered, count).applyInArrow(run, schema)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, partners = [], []
+        for batch in batches:
+            rows.append(pa.Table.from_struct_array(batch["_row"].filter(pc.invert(batch["_packed"]))))
+            partners.append(unpack(pa.Table.from_struct_array(batch["_pack"].filter(batch["_packed"])), keys))
+        if not rows:
+            return
+        rows, partners = (pa.concat_tables(tables).combine_chunks() for tables in (rows, partners))
+        for part in summarize(rows, partners, meetings(rows, partners, keys, *by)):
+            yield from pa.table(part).select(arrow_schema.names).cast(arrow_schema).to_batches()
+
+    # A partition is exactly one task's rows, so nothing is sorted, and the results leave part by part.
+    both = asking.union(offered).toDF("_task", "_packed", "_row", "_pack")
+    found = both.repartitionById(-(-count // merge), "_task").mapInArrow(run, schema)
     if not heavy:
         return found
     too_large = materialize(loads.where(f"_load > {BLOCK_LOAD}"))
@@ -122,3 +149,48 @@ def in_blocks(left: DataFrame, right: DataFrame, count: int) -> PandasCogroupedO
     """Two tables grouped together by ``_block``, in a task for each of the ``count`` blocks."""
     own, others = (rows.repartitionById(count, "_block").groupBy("_block") for rows in (left, right))
     return own.cogroup(others)
+
+
+def _blocks_per_task(blocks: DataFrame, needs: DataFrame, count: int) -> int:
+    """The most blocks to merge that leave no core idle, and no task with more than ``BLOCK_LOAD`` rows."""
+    merges = [merge for merge in _MERGES if count >= merge * blocks.sparkSession.sparkContext.defaultParallelism]
+    if not merges:
+        return 1
+    held = (
+        needs.select("_blocks", "count")
+        .union(blocks.select(F.array("_block"), "_rows"))
+        .withColumn("_merge", F.explode(array_literal(merges, "int")))
+        .selectExpr("_merge", "count", "explode(array_distinct(transform(_blocks, b -> b div _merge))) as _task")
+        .groupBy("_merge", "_task")
+        .agg(F.expr("sum(count) as _rows"))
+    )
+    fitting = held.groupBy("_merge").agg(F.expr("max(_rows) as _rows")).where(f"_rows <= {BLOCK_LOAD}")
+    return fitting.selectExpr("nvl(max(_merge), 1)").first()[0]
+
+
+def _pack(rows: DataFrame, keys: Sequence[str], partner: str, long_keys: DataFrame | None) -> DataFrame:
+    """The keys with an array for each other column, or for a column of arrays with their ``sizes`` and ``values``.
+
+    The keys in ``long_keys`` are cut by their ``count``.
+    """
+    values, cut = rows.drop(*keys).columns, []
+    if long_keys is not None:
+        rows = join_lookup(rows.withColumn("_key", F.hash(*keys)), long_keys.toDF("_key", "_rows"), ["_key"], "left")
+        cut = [F.pmod(F.xxhash64(partner), F.ceil(F.col("_rows") / PACK_ROWS))]
+    packs = rows.groupBy(*keys, *cut).agg(F.collect_list(F.struct(*values)).alias("_pack"))
+
+    def packed(name: str) -> Column:
+        cells = F.col("_pack")[name]
+        if not isinstance(rows.schema[name].dataType, ArrayType):
+            return cells
+        sizes = F.transform(cells, lambda cell: F.nvl(F.array_size(cell), F.lit(0)))
+        return F.struct(sizes.alias("sizes"), F.flatten(F.array_compact(cells)).alias("values"))
+
+    return packs.select(*keys, *(packed(name).alias(name) for name in values))
+
+
+def _blank(kind: DataType) -> Column:
+    """A value that stands for none. Its arrays are empty, since long runs of null arrays are slow to convert."""
+    if isinstance(kind, StructType):
+        return F.struct(*(_blank(field.dataType).alias(field.name) for field in kind))
+    return (F.array() if isinstance(kind, ArrayType) else F.lit(None)).cast(kind)

@@ -57,8 +57,8 @@ def explain_user_predictions(spark: SparkSession, data_dir: str, settings: Setti
 def top_ten_user_based(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write every user's best unvisited businesses, judging by similar users."""
     run = Run(spark, data_dir, settings)
-    lists = predictions.best_predictions(run.recommender.user_based(), settings.list_length)
-    return run.save("user_based_lists", lists)
+    lists = predictions.best_predictions(run.coded_recommender.user_based(), settings.list_length)
+    return run.save("user_based_lists", run.codes.decode(lists))
 
 
 def top_ten_item_based(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

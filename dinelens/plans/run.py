@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from dinelens.functions.dates import month_of
+from dinelens.operators.codes import Codes
 from dinelens.operators.corpus import Corpus
 from dinelens.operators.correlation import pair_with_usage
 from dinelens.operators.evaluation import Split, hold_out_latest
@@ -90,6 +91,16 @@ class Run:
         """Both recommenders over that matrix."""
         return Recommender(self.matrix, self.settings)
 
+    @cached_property
+    def codes(self) -> Codes:
+        """The codes of that matrix's ids."""
+        return Codes(self.matrix)
+
+    @cached_property
+    def coded_recommender(self) -> Recommender:
+        """Both recommenders over those codes, for jobs that serve all users or all businesses."""
+        return Recommender(self.codes.encode(self.matrix), self.settings)
+
     def stored_graph(self, axis: Axis, wanted: DataFrame) -> DataFrame:
         """The edges ``(id, other_id, similarity, rank)`` of an earlier job's graph that predictions need.
 

@@ -173,10 +173,10 @@ def has_size(rows: DataFrame) -> bool:
     return input_bytes(rows) < _UNKNOWN_SIZE
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that a DataFrame reads fits ``spark.sql.autoBroadcastJoinThreshold``."""
+def is_small(rows: DataFrame, factor: int = 1) -> bool:
+    """Whether all that a DataFrame reads fits ``factor`` times ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= limit
+    return input_bytes(rows) <= factor * limit
 
 
 def _resolve(spark: SparkSession, location: str):
