@@ -130,7 +130,8 @@ def neighbor_support(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def all_user_based_predictions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Step: the user-based predictions of every user, before they are cut to lists."""
-    return Run(spark, data_dir, settings).recommender.user_based()
+    run = Run(spark, data_dir, settings)
+    return run.codes.decode(run.coded_recommender.user_based())
 
 
 def all_item_based_predictions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
