@@ -64,8 +64,8 @@ def top_ten_user_based(spark: SparkSession, data_dir: str, settings: Settings =
 def top_ten_item_based(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write every user's best unvisited businesses, judging by similar businesses."""
     run = Run(spark, data_dir, settings)
-    lists = predictions.best_predictions(run.recommender.item_based(), settings.list_length)
-    return run.save("item_based_lists", lists)
+    lists = predictions.best_predictions(run.coded_recommender.item_based(), settings.list_length)
+    return run.save("item_based_lists", run.codes.decode(lists))
 
 
 def blended_recommendations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

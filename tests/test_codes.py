@@ -13,6 +13,7 @@ from tests.test_jobs import JOBS, sql_of
 CODED_JOBS = [
     "top_ten_user_based",
     "all_user_based_predictions",
+    "top_ten_item_based",
 ]
 
 
