@@ -136,7 +136,8 @@ def all_user_based_predictions(spark: SparkSession, data_dir: str, settings: Set
 
 def all_item_based_predictions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Step: the item-based predictions of every user, before they are cut to lists."""
-    return Run(spark, data_dir, settings).recommender.item_based()
+    run = Run(spark, data_dir, settings)
+    return run.codes.decode(run.coded_recommender.item_based())
 
 
 def first_predictions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

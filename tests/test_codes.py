@@ -14,6 +14,7 @@ CODED_JOBS = [
     "top_ten_user_based",
     "all_user_based_predictions",
     "top_ten_item_based",
+    "all_item_based_predictions",
 ]
 
 
