@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinelens.functions.significance import bonferroni, p_value
+from dinelens.operators.codes import Codes
 from dinelens.operators.predictions import votes_for
 from dinelens.operators.ranking import top_per_group
 from dinelens.operators.ratings import PAIR, USERS, Axis
@@ -23,6 +24,11 @@ class Split(NamedTuple):
     training: DataFrame
     held_out: DataFrame
 
+    def coded(self) -> tuple["Split", Codes]:
+        """The same split with codes for its ids, and those codes."""
+        codes = Codes(self.training.unionByName(self.held_out))
+        return Split(*map(codes.encode, self)), codes
+
 
 def hold_out_latest(dated_matrix: DataFrame) -> Split:
     """Hold out each user's latest rating; of equally late ones, that of the lowest business id."""

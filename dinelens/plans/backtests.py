@@ -52,7 +52,7 @@ def evaluate_top_ten(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def recommender_significance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Test whether the recommenders' errors differ from each other's and from those of plain averages."""
-    training, scored = Run(spark, data_dir, settings).split
+    (training, scored), _ = Run(spark, data_dir, settings).split.coded()
     recommender = Recommender(training, settings)
     graphs = {
         "user_based": (USERS, recommender.user_neighbors), "item_based": (BUSINESSES, recommender.business_neighbors)

@@ -15,6 +15,7 @@ CODED_JOBS = [
     "all_user_based_predictions",
     "top_ten_item_based",
     "all_item_based_predictions",
+    "recommender_significance",
 ]
 
 
