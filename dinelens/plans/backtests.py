@@ -32,7 +32,7 @@ def evaluate_item_based(spark: SparkSession, data_dir: str, settings: Settings =
 
 def tune_neighborhood(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Coverage and errors of the user-based recommender by neighborhood size and support."""
-    split = Run(spark, data_dir, settings).split
+    split, _ = Run(spark, data_dir, settings).split.coded()
     widest = Recommender(split.training, replace(settings, neighbors=max(NEIGHBORHOOD_SIZES)))
     neighbors = materialize(widest.user_neighbors().drop("overlap"))
     return evaluation.neighborhood_errors(split, neighbors, NEIGHBORHOOD_SIZES, SUPPORT_THRESHOLDS)

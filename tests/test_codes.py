@@ -16,6 +16,7 @@ CODED_JOBS = [
     "top_ten_item_based",
     "all_item_based_predictions",
     "recommender_significance",
+    "tune_neighborhood",
 ]
 
 
