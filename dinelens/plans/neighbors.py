@@ -32,7 +32,8 @@ def item_neighbors(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def all_user_neighbors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the most similar users of every user."""
     run = Run(spark, data_dir, settings)
-    return run.save("user_neighbors", _graph(run.recommender.user_neighbors(), USERS))
+    graph = _graph(run.coded_recommender.user_neighbors(), USERS)
+    return run.save("user_neighbors", run.codes.decode(graph, neighbor_id=USERS))
 
 
 def similar_businesses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

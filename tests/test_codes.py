@@ -17,6 +17,7 @@ CODED_JOBS = [
     "all_item_based_predictions",
     "recommender_significance",
     "tune_neighborhood",
+    "all_user_neighbors",
 ]
 
 
