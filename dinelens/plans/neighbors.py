@@ -55,8 +55,9 @@ def refresh_similar_businesses(spark: SparkSession, data_dir: str, settings: Set
 
 def approx_user_neighbors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Nearly the best neighbors of every user, from a few candidates where many businesses are hot."""
-    neighbors = Run(spark, data_dir, settings).recommender.user_neighbors(exhaustive=False)
-    return _graph(neighbors, USERS).drop("overlap")
+    run = Run(spark, data_dir, settings)
+    graph = _graph(run.coded_recommender.user_neighbors(exhaustive=False), USERS)
+    return run.codes.decode(graph.drop("overlap"), neighbor_id=USERS)
 
 
 def approx_similar_businesses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
