@@ -1,5 +1,6 @@
 """Jobs that measure the recommenders on each user's held-out latest rating."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +19,12 @@ SUPPORT_THRESHOLDS = (1, 3, 5)
 
 def evaluate_user_based(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict each held-out rating from similar users, and write coverage and errors."""
-    run = Run(spark, data_dir, settings)
-    neighbors = Recommender(run.split.training, settings).user_neighbors()
-    return _backtest(run, "user_based", neighbors, USERS)
+    return _backtest(Run(spark, data_dir, settings), "user_based", Recommender.user_neighbors, USERS)
 
 
 def evaluate_item_based(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict each held-out rating from similar businesses, and write coverage and errors."""
-    run = Run(spark, data_dir, settings)
-    neighbors = Recommender(run.split.training, settings).business_neighbors()
-    return _backtest(run, "item_based", neighbors, BUSINESSES)
+    return _backtest(Run(spark, data_dir, settings), "item_based", Recommender.business_neighbors, BUSINESSES)
 
 
 def tune_neighborhood(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -65,11 +62,10 @@ def recommender_significance(spark: SparkSession, data_dir: str, settings: Setti
     return evaluation.compare_errors(scored, [*graphs, "user_mean", "business_mean"])
 
 
-def _backtest(run: Run, name: str, neighbors: DataFrame, axis: Axis) -> DataFrame:
-    training, held_out = run.split
-    neighbors = materialize(neighbors.select("id", "other_id", "similarity"))
-    scored = run.save(
-        f"{name}_backtest", predict_pairs(held_out, neighbors, training, axis, run.settings.min_support)
-    )
+def _backtest(run: Run, name: str, find_neighbors: Callable[[Recommender], DataFrame], axis: Axis) -> DataFrame:
+    (training, held_out), codes = run.split.coded()
+    neighbors = materialize(find_neighbors(Recommender(training, run.settings)).select("id", "other_id", "similarity"))
+    predicted = predict_pairs(held_out, neighbors, training, axis, run.settings.min_support)
+    scored = run.save(f"{name}_backtest", codes.decode(predicted))
     run.save(f"{name}_errors", evaluation.prediction_errors(scored))
     return scored

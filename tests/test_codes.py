@@ -19,6 +19,7 @@ CODED_JOBS = [
     "tune_neighborhood",
     "all_user_neighbors",
     "approx_user_neighbors",
+    "evaluate_user_based",
 ]
 
 
