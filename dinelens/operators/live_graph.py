@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinelens.operators.codes import Codes
 from dinelens.operators.neighbors import NeighborSearch, strongest
 from dinelens.operators.ratings import Axis
 from dinelens.operators.skew import join_lookup
@@ -23,6 +24,14 @@ from dinelens.sources.storage import materialize, measure, share
 _EDGE = ("id", "other_id", "overlap", "similarity")
 
 
+class _CodedMatrix:
+    """The ``ratings`` of a matrix under its ``codes``, made once for all searches of that matrix."""
+
+    def __init__(self, matrix: DataFrame) -> None:
+        self.codes = Codes(matrix)
+        self.ratings = self.codes.encode(matrix)
+
+
 @dataclass(frozen=True)
 class LiveGraph:
     """The ``k`` nearest of every id of an axis, among those with an overlap of ``min_overlap``.
@@ -38,7 +47,7 @@ class LiveGraph:
 
     def build(self, matrix: DataFrame) -> DataFrame:
         """The state for a matrix, by a search of all its ids."""
-        return _state(self._nearest(matrix), self._digests(matrix))
+        return _state(self._nearest(_CodedMatrix(matrix)), self._digests(matrix))
 
     def refresh(self, state: DataFrame, matrix: DataFrame) -> DataFrame:
         """What ``build`` would give, from the state for any earlier matrix.
@@ -64,17 +73,20 @@ class LiveGraph:
         affected, steady = ids.where("affected").select("id"), share(ids.where("not affected").select("id"))
         lists = share(join_lookup(state.where("rank is not null"), steady, ["id"], "semi"))
         kept = join_lookup(lists, changed.toDF("other_id"), ["other_id"], "anti")
-        entering = self._nearest(matrix, steady, changed)
+        coded = _CodedMatrix(matrix)
+        entering = self._nearest(coded, steady, changed)
         mended = materialize(strongest(kept.select(*_EDGE).union(entering.select(*_EDGE)), self.k))
 
         stale = materialize(affected.union(self._fallen_short(lists, mended)))
-        edges = join_lookup(mended, stale, ["id"], "anti").unionByName(self._nearest(matrix, stale))
+        edges = join_lookup(mended, stale, ["id"], "anti").unionByName(self._nearest(coded, stale))
         return _state(edges, ids.where("digest is not null"))
 
     def _nearest(
-        self, matrix: DataFrame, sources: DataFrame | None = None, candidates: DataFrame | None = None
+        self, matrix: _CodedMatrix, sources: DataFrame | None = None, candidates: DataFrame | None = None
     ) -> DataFrame:
-        return NeighborSearch(matrix, self.axis, self.min_overlap, sources, candidates).nearest(self.k)
+        listed = (None if ids is None else matrix.codes.encode(ids, id=self.axis) for ids in (sources, candidates))
+        edges = NeighborSearch(matrix.ratings, self.axis, self.min_overlap, *listed).nearest(self.k)
+        return matrix.codes.decode(edges, id=self.axis, other_id=self.axis)
 
     def _digests(self, matrix: DataFrame) -> DataFrame:
         entry = F.xxhash64(F.lit(self.k), F.lit(self.min_overlap), "feature", "stars")

@@ -20,6 +20,7 @@ CODED_JOBS = [
     "all_user_neighbors",
     "approx_user_neighbors",
     "evaluate_user_based",
+    "refresh_similar_businesses",
 ]
 
 
