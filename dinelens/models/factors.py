@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dinelens.models.biases import fit_biases
 from dinelens.models.least_squares import Objective, factorize
+from dinelens.operators.codes import Codes
 from dinelens.operators.cones import best_dense_matches
 from dinelens.operators.predictions import exclude_rated
 from dinelens.operators.ranking import top_per_group
@@ -25,6 +26,8 @@ def fit_rating_model(
     training: DataFrame, seed: int, rank: int = 8, penalty: float = 0.3, iterations: int = 5
 ) -> DataFrame:
     """Fit biases, and then factors to what the biases leave unexplained."""
+    codes = Codes(training)
+    training = codes.encode(training)
     biases = materialize(fit_biases(training, penalty=3.0, tolerance=0.02).select("axis", "id", "bias"))
     overall = training.selectExpr(
         "'overall' as axis", "avg(stars) as bias", "min(stars) as lowest", "max(stars) as highest"
@@ -34,9 +37,11 @@ def fit_rating_model(
         .withColumn("mean", overall.select("bias").scalar())
         .selectExpr(*PAIR, "stars - mean - user.bias - business.bias as stars")
     )
-    factors = factorize(materialize(residuals), Objective(rank, penalty), iterations, seed, MAX_RATINGS_PER_SLICE)
+    objective = Objective(rank, penalty)
+    factors = factorize(materialize(residuals), objective, iterations, seed, MAX_RATINGS_PER_SLICE, codes)
     model = biases.join(factors, ["axis", "id"])
-    return model.unionByName(overall, allowMissingColumns=True)
+    users, businesses = (codes.decode(model.where(f"axis = '{axis.name}'"), id=axis) for axis in (USERS, BUSINESSES))
+    return users.union(businesses).unionByName(overall, allowMissingColumns=True)
 
 
 def predict_ratings(model: DataFrame, pairs: DataFrame) -> DataFrame:

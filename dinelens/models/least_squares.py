@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dinelens.operators.codes import Codes
 from dinelens.operators.locality import deal, in_blocks, localities
 from dinelens.operators.ratings import BUSINESSES, USERS
 from dinelens.operators.skew import join_lookup, task_count
@@ -60,11 +61,17 @@ class Objective:
         return np.linalg.solve(everyone + self.confidence * products + ridge, (1 + self.confidence) * plain)[..., 0]
 
 
-def factorize(matrix: DataFrame, objective: Objective, iterations: int, seed: int, slice_size: int) -> DataFrame:
-    """The ``(axis, id, factors)`` of a stored matrix. A task sums about ``slice_size`` ratings of one id at most."""
+def factorize(
+    matrix: DataFrame, objective: Objective, iterations: int, seed: int, slice_size: int, codes: Codes | None = None
+) -> DataFrame:
+    """The ``(axis, id, factors)`` of a stored matrix. A task sums about ``slice_size`` ratings of one id at most.
+
+    If the matrix holds ``codes``, the first factors are drawn from the ids behind them, so the model is the same.
+    """
     by_user, by_business = (_Ratings(axis.entries(matrix), slice_size) for axis in (USERS, BUSINESSES))
-    draw = f"xxhash64(id, i, {int(seed)}) / {2.0**63}d * sqrt(3d / {objective.rank})"
-    users = USERS.entries(matrix).select("id").distinct()
+    draw = f"xxhash64(user_id, i, {int(seed)}) / {2.0**63}d * sqrt(3d / {objective.rank})"
+    users = matrix.select("user_id").distinct().selectExpr("user_id as id", "user_id")
+    users = codes.decode(users) if codes else users
     users = materialize(users.selectExpr("id", f"transform(sequence(1, {objective.rank}), i -> {draw}) as factors"))
     businesses = users.limit(0)
     for _ in range(iterations):
