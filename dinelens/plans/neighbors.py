@@ -79,11 +79,13 @@ def lookup_pair_similarity(spark: SparkSession, data_dir: str, settings: Setting
 
 def business_communities(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Groups of businesses that are connected through mutual closest neighbors."""
-    matrix = Run(spark, data_dir, settings).matrix
+    run = Run(spark, data_dir, settings)
+    matrix = run.codes.encode(run.matrix)
     search = NeighborSearch(matrix, BUSINESSES, settings.min_business_overlap)
     links = graphs.mutual_links(search.nearest(COMMUNITY_NEIGHBORS))
     businesses = matrix.selectExpr("business_id as id").distinct()
-    return graphs.label_components(businesses, links).toDF("business_id", "community_id", "members")
+    communities = graphs.label_components(businesses, links).toDF("business_id", "community_id", "members")
+    return run.codes.decode(communities, community_id=BUSINESSES)
 
 
 def user_co_ratings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -22,6 +22,7 @@ CODED_JOBS = [
     "evaluate_user_based",
     "refresh_similar_businesses",
     "factor_model_ratings",
+    "business_communities",
 ]
 
 
