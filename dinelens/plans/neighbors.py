@@ -39,7 +39,8 @@ def all_user_neighbors(spark: SparkSession, data_dir: str, settings: Settings =
 def similar_businesses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the most similar businesses of every business."""
     run = Run(spark, data_dir, settings)
-    return run.save("business_neighbors", _graph(run.recommender.business_neighbors(), BUSINESSES))
+    graph = _graph(run.coded_recommender.business_neighbors(), BUSINESSES)
+    return run.save("business_neighbors", run.codes.decode(graph, neighbor_id=BUSINESSES))
 
 
 def refresh_user_neighbors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -23,6 +23,7 @@ CODED_JOBS = [
     "refresh_similar_businesses",
     "factor_model_ratings",
     "business_communities",
+    "similar_businesses",
 ]
 
 
